@@ -1,0 +1,171 @@
+"""What a task computes on one mini-batch: the forward and backward pass of two small networks.
+
+Weights are one flat vector, so that Spark can average them across tasks; ``layers`` gives views of its parts.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+# Takes the loss's gradient by the logits, and adds the weights' gradients into views like those of ``layers``.
+Backward = Callable[[np.ndarray, list[np.ndarray]], None]
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def sparsemax(logits: np.ndarray) -> np.ndarray:
+    """Each row's projection on the probability simplex (Martins and Astudillo, 2016); most entries become 0."""
+    falling = -np.sort(-logits, axis=1)
+    thresholds = (falling.cumsum(axis=1) - 1) / np.arange(1, logits.shape[1] + 1, dtype=logits.dtype)
+    return np.maximum(logits - thresholds.max(axis=1, keepdims=True), 0)
+
+
+@dataclass(frozen=True)
+class Architecture:
+    def shapes(self, inputs: int) -> list[tuple[int, ...]]:
+        raise NotImplementedError
+
+    def forward(self, layers: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """The logit of each row, and the function that propagates gradients back."""
+        raise NotImplementedError
+
+    def layers(self, weights: np.ndarray, inputs: int) -> list[np.ndarray]:
+        shapes = self.shapes(inputs)
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), shapes)]
+
+    def initial_weights(self, inputs: int, seed: int) -> np.ndarray:
+        """Matrices start small and random, with Glorot's scaling; biases start at zero."""
+        source = np.random.default_rng(seed)
+        parts = (source.normal(0, sum(shape) ** -0.5, shape) * (len(shape) > 1) for shape in self.shapes(inputs))
+        return np.concatenate([part.ravel() for part in parts])
+
+    def probabilities(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return sigmoid(self.forward(self.layers(weights, rows.shape[1]), rows)[0])
+
+    def loss_and_gradient(self, weights: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean log loss, and its gradient as a flat vector."""
+        logits, backward = self.forward(self.layers(weights, rows.shape[1]), rows)
+        gradient = np.zeros_like(weights)
+        backward((sigmoid(logits) - targets) / len(rows), self.layers(gradient, rows.shape[1]))
+        return float(np.mean(np.logaddexp(0, logits) - targets * logits)), gradient
+
+
+@dataclass(frozen=True)
+class Dense(Architecture):
+    """Fully connected layers with rectified linear units."""
+
+    hidden: tuple[int, ...] = (32, 16)
+
+    def shapes(self, inputs):
+        return [shape for before, after in pairwise([inputs, *self.hidden, 1]) for shape in ((before, after), (after,))]
+
+    def forward(self, layers, rows):
+        values = [rows]
+        for matrix, bias in zip(layers[0:-2:2], layers[1:-2:2]):
+            values.append(np.maximum(values[-1] @ matrix + bias, 0))
+
+        def backward(upstream, gradients):
+            upstream = upstream[:, None]
+            for depth in reversed(range(len(values))):
+                gradients[2 * depth] += values[depth].T @ upstream
+                gradients[2 * depth + 1] += upstream.sum(axis=0)
+                if depth:
+                    upstream = (upstream @ layers[2 * depth].T) * (values[depth] > 0)
+
+        return (values[-1] @ layers[-2] + layers[-1])[:, 0], backward
+
+
+@dataclass(frozen=True)
+class Attentive(Architecture):
+    """Decides in steps, each looking at the few features that a learned mask picks for the row.
+
+    A reduced form of sequential attention for tables (Arik and Pfister, 2021). A gated layer, shared by
+    all steps, turns the masked row into a decision part, which is added to the output, and an attention
+    part, which picks the next mask.
+
+    Attributes:
+        relaxation: At 1 a feature that had a step's whole attention is shut out of later steps; more allows reuse.
+        focus: The total weight that a mask spreads over the features; less makes masks sparser.
+    """
+
+    decision: int = 13
+    attention: int = 9
+    steps: int = 3
+    relaxation: float = 1.3
+    focus: float = 8.0
+
+    def shapes(self, inputs):
+        width = 2 * (self.decision + self.attention)
+        picker = [(self.attention, inputs), (inputs,)]
+        return [(inputs, width), (self.steps + 1, width), (self.decision, 1), (1,), *picker * self.steps]
+
+    def forward(self, layers, rows):
+        shared, _, output, offset, *pickers = layers
+        trace = self._trace(layers, rows)
+        decided = sum(np.maximum(step.state[:, : self.decision], 0) for step in trace[1:])
+
+        def backward(upstream, gradients):
+            gradients[2] += decided.T @ upstream[:, None]
+            gradients[3] += upstream.sum()
+            by_attention, by_prior = np.zeros_like(trace[0].state[:, self.decision :]), 0.0
+            for number, step in reversed(list(enumerate(trace))):
+                by_decision = upstream[:, None] * output.T * (step.state[:, : self.decision] > 0) * (number > 0)
+                by_state = np.hstack([by_decision, by_attention])
+                by_sums = np.hstack([by_state * step.gate, by_state * step.state * (1 - step.gate)])
+                gradients[0] += step.seen.T @ by_sums
+                gradients[1][number] += by_sums.sum(axis=0)
+                if number:
+                    chosen = step.mask > 0
+                    by_mask = ((by_sums @ shared.T) * rows * self.focus - by_prior * step.prior) * chosen
+                    by_logits = (by_mask - chosen * by_mask.sum(axis=1, keepdims=True) / chosen.sum(axis=1, keepdims=True)) / self.focus
+                    by_prior = by_prior * (self.relaxation - step.mask) + by_logits * step.preference
+                    by_preference = by_logits * step.prior
+                    gradients[2 + 2 * number] += trace[number - 1].state[:, self.decision :].T @ by_preference
+                    gradients[3 + 2 * number] += by_preference.sum(axis=0)
+                    by_attention = by_preference @ pickers[2 * number - 2].T
+
+        return (decided @ output + offset)[:, 0], backward
+
+    def masks(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Per row and feature, the overall attention and then each step's mask; all sum to 1 over the features.
+
+        A step counts by the size of its decision; if no step decides anything they count alike.
+        """
+        steps = self._trace(self.layers(weights, rows.shape[1]), rows)[1:]
+        sizes = np.stack([np.maximum(step.state[:, : self.decision], 0).sum(axis=1) for step in steps]) + 1e-12
+        masks = np.stack([step.mask for step in steps])
+        return np.stack([np.einsum("sr,srf->rf", sizes / sizes.sum(axis=0), masks), *masks], axis=2)
+
+    def _trace(self, layers: list[np.ndarray], rows: np.ndarray) -> list[_Step]:
+        """Step 0 sees the whole row and only picks the first mask."""
+        shared, biases, _, _, *pickers = layers
+
+        def gated(number: int, seen: np.ndarray, *picked: np.ndarray) -> _Step:
+            value, gate = np.split(seen @ shared + biases[number], 2, axis=1)
+            return _Step(seen, value * sigmoid(gate), sigmoid(gate), *picked)
+
+        trace, prior = [gated(0, rows)], np.ones_like(rows)
+        for number, (matrix, bias) in enumerate(zip(pickers[::2], pickers[1::2]), 1):
+            preference = trace[-1].state[:, self.decision :] @ matrix + bias
+            mask = sparsemax(prior * preference / self.focus)
+            trace.append(gated(number, self.focus * mask * rows, mask, preference, prior))
+            prior = prior * (self.relaxation - mask)
+        return trace
+
+
+@dataclass(frozen=True)
+class _Step:
+    seen: np.ndarray
+    state: np.ndarray
+    gate: np.ndarray
+    mask: np.ndarray | None = None
+    preference: np.ndarray | None = None
+    prior: np.ndarray | None = None
