@@ -7,7 +7,6 @@ squared error. Each prepares the features in the way it needs, so all can be giv
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import asdict, dataclass, replace
@@ -22,11 +21,7 @@ from panelrisk.ml.scaling import Standardiser
 from panelrisk.ml.steps import PROBABILITY, VECTOR, PredictionOutput, Vectoriser
 from panelrisk.operators.reshape import feature_names
 from panelrisk.schema import CUSTOMER, TARGET
-from panelrisk.session import materialise
-
-# A task should hold enough values to be worth its share of every exchange, and no more than fit its memory.
-_MIN_CELLS_PER_TASK = 1_000_000
-_MAX_CELLS_PER_TASK = 50_000_000
+from panelrisk.session import materialise, tasks_for
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 _CLASSIFIER_OUTPUT = {"probabilityCol": PROBABILITY, "rawPredictionCol": "", "predictionCol": ""}
@@ -38,9 +33,7 @@ def training_table(packed: DataFrame) -> DataFrame:
     Learners sample by partition and row, so a layout that depends only on the keys makes fits repeatable.
     """
     computed = materialise(packed)
-    cells = computed.count() * len(feature_names(packed))
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(math.ceil(cells / _MIN_CELLS_PER_TASK), cores), math.ceil(cells / _MAX_CELLS_PER_TASK))
+    tasks = tasks_for(packed.sparkSession, computed.count() * len(feature_names(packed)))
     return materialise(computed.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER))
 
 
@@ -154,11 +147,9 @@ def _first_trees(model: PipelineModel, count: int) -> PipelineModel:
     vectoriser, trees, output = model.stages
     if count == trees.getNumTrees:
         return model
-    ensemble = trees._java_obj
-    copy_of = type(trees)._new_java_obj
-    head = (copy_of("java.util.Arrays.copyOf", part, count) for part in (ensemble.trees(), ensemble.treeWeights()))
-    shortened = type(trees)(copy_of(ensemble.getClass().getName(), trees.uid, *head))
-    return PipelineModel([vectoriser, trees._copyValues(shortened), output])
+    ensemble, kind = trees._java_obj, type(trees)
+    head = kind._new_java_obj(ensemble.getClass().getName(), trees.uid, ensemble.trees()[:count], ensemble.treeWeights()[:count])
+    return PipelineModel([vectoriser, trees._copyValues(kind(head)), output])
 
 
 def split_counts(model: PipelineModel) -> Counter[str]:

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import sql
 from panelrisk.operators.reshape import FEATURES, append_features, feature_names, select_features, with_features
 from panelrisk.schema import PREDICTION, SENTINEL
+from panelrisk.sources import files
 
 # The working columns of an MLlib model.
 VECTOR = "_vector"
 PROBABILITY = "_probability"
+_METADATA = "metadata/part-00000"
 
 step = dataclass(eq=False, repr=False)
 
@@ -37,6 +38,16 @@ class Step(Transformer, MLReadable, MLWritable):
         return _StepReader(cls)
 
 
+def save_state(spark: SparkSession, instance: Transformer, path: str, state: dict) -> None:
+    """Write one JSON line where MLlib looks for a saved stage's class. Its own writer runs a Spark job for that."""
+    kind = type(instance)
+    files.write_json(spark, f"{path}/{_METADATA}", {"class": f"{kind.__module__}.{kind.__name__}", "state": state}, indent=None)
+
+
+def load_state(spark: SparkSession, path: str) -> dict:
+    return files.read_json(spark, f"{path}/{_METADATA}")["state"]
+
+
 class _StepWriter(MLWriter):
     def __init__(self, instance: Step) -> None:
         super().__init__()
@@ -44,7 +55,7 @@ class _StepWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         state = {field.name: getattr(self.instance, field.name) for field in fields(self.instance)}
-        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession, {"state": json.dumps(state)})
+        save_state(self.sparkSession, self.instance, path, state)
 
 
 class _StepReader(MLReader):
@@ -53,7 +64,7 @@ class _StepReader(MLReader):
         self.kind = kind
 
     def load(self, path: str) -> Step:
-        return self.kind(**json.loads(DefaultParamsReader.loadMetadata(path, self.sparkSession)["state"]))
+        return self.kind(**load_state(self.sparkSession, path))
 
 
 def save_model(model: MLWritable, path: str) -> None:

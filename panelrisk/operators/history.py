@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.reshape import FEATURES, pack
-from panelrisk.operators.skew import heavy_keys, shuffle_partitions
+from panelrisk.operators.skew import heavy_keys
 from panelrisk.schema import PanelSpec
+from panelrisk.session import tasks_for
 from panelrisk.sources.tables import union_all
 
 POSITION = "position"
 PREVIOUS = "previous"
 _SEGMENT = "_segment"
-_MAX_SEGMENTS = 20_000
+# Several segments to a task even out the luck of the hash.
+_SEGMENTS_PER_TASK = 8
+_MAX_SEGMENTS = 100_000
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -55,22 +58,24 @@ class History:
 
     @classmethod
     def of(cls, statements: DataFrame, spec: PanelSpec) -> History:
-        """The full histories. Runs a job over the key column to find the large entities."""
-        rows = _packed(statements, spec)
-        heavy = heavy_keys(rows, spec.entity)
+        """Arrange the statements. Runs jobs over the key columns only, to size the tasks and find the large entities."""
+        spark, width = statements.sparkSession, len(spec.value_columns)
+        rows = pack(statements, spec.measurements, keep=[*spec.keys, *spec.categories])
+        total = statements.count()
+        tasks = tasks_for(spark, total * width)
+        heavy = heavy_keys(statements, spec.entity, total, tasks)
         if not heavy:
-            return cls(spec, _numbered(rows, spec))
-        is_heavy = F.col(spec.entity).isin(heavy)
-        return cls(spec, _numbered(rows.where(~is_heavy), spec), _segmented(rows.where(is_heavy), spec))
-
-    @classmethod
-    def recent(cls, statements: DataFrame, spec: PanelSpec, count: int) -> History:
-        """The last statements of each history, which are few for any entity."""
-        return cls(spec, _numbered(last_statements(_packed(statements, spec), spec, count), spec))
-
-    def shortened(self, count: int) -> History:
-        """The last statements of these histories, reusing their partitioning and their cache."""
-        return History(self.spec, self.summarise(lambda rows: last_statements(rows.drop(_SEGMENT), self.spec, count)))
+            return cls(spec, _numbered(rows, spec, tasks))
+        is_heavy = F.col(spec.entity).isin(*heavy)
+        split = _segmented(rows.where(is_heavy), spec, tasks_for(spark, sum(heavy.values()) * width))
+        return cls(spec, _numbered(rows.where(~is_heavy), spec, tasks), split)
+
+    def recent(self, count: int) -> History:
+        """Only the last statements of each history, which for a split entity then make one segment."""
+        whole = last_statements(self.whole, self.spec, count)
+        if self.split is None:
+            return replace(self, whole=whole)
+        return replace(self, whole=whole, split=last_statements(self.split, self.spec, count).withColumn(_SEGMENT, F.lit(0)))
 
     @property
     def rows(self) -> DataFrame:
@@ -120,19 +125,15 @@ class History:
         return [self.whole] if self.split is None else [self.whole, self.split]
 
 
-def _packed(statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    return pack(statements, spec.measurements, keep=[*spec.keys, *spec.categories])
-
-
 def _in_order(spec: PanelSpec, *within: str):
     return Window.partitionBy(spec.entity, *within).orderBy(spec.time, spec.tiebreak)
 
 
-def _numbered(rows: DataFrame, spec: PanelSpec) -> DataFrame:
-    return rows.repartition(spec.entity).withColumn(POSITION, F.row_number().over(_in_order(spec)).cast("bigint"))
+def _numbered(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
+    return rows.repartition(tasks, spec.entity).withColumn(POSITION, F.row_number().over(_in_order(spec)).cast("bigint"))
 
 
-def _segmented(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+def _segmented(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
     """Cut rows at quantiles of their order, so that even a single date is spread over many tasks."""
     lowest, highest = rows.agg(F.min(spec.tiebreak), F.max(spec.tiebreak)).first()
     if dict(rows.dtypes)[spec.time] == "date":
@@ -142,9 +143,9 @@ def _segmented(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     # One number that never falls along (time, tiebreak).
     placed = rows.withColumn("_place", time + (F.col(spec.tiebreak) - float(lowest)) / (2.0 * (highest - lowest + 1)))
 
-    segments = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SEGMENTS)
+    segments = min(_SEGMENTS_PER_TASK * tasks, _MAX_SEGMENTS)
     cuts = placed.approxQuantile("_place", [number / segments for number in range(1, segments)], 0.25 / segments)
     bucketizer = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="_place", outputCol=_SEGMENT)
     segmented = bucketizer.transform(placed).drop("_place").withColumn(_SEGMENT, F.col(_SEGMENT).cast("bigint"))
     position = F.shiftleft(_SEGMENT, 32) + F.row_number().over(_in_order(spec, _SEGMENT))
-    return segmented.repartition(spec.entity, _SEGMENT).withColumn(POSITION, position)
+    return segmented.repartition(tasks, spec.entity, _SEGMENT).withColumn(POSITION, position)

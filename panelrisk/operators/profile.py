@@ -16,7 +16,7 @@ from panelrisk.functions.dates import month_start
 from panelrisk.functions.numbers import present
 from panelrisk.functions.text import short_key
 from panelrisk.operators.cleaning import floating_columns
-from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, for_every_column, melt
+from panelrisk.operators.reshape import COLUMN_NO, FEATURES, VALUE, column_name, feature_names, for_every_column, melt
 from panelrisk.operators.skew import join_lookup
 from panelrisk.operators.summaries import aggregate_cells
 from panelrisk.schema import NON_DEFAULT_WEIGHT, TARGET, PanelSpec
@@ -41,14 +41,14 @@ def overview(statements: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def missing_counts(table: DataFrame) -> DataFrame:
-    """Per column, the rows, nulls and NaNs, and the share that is either."""
+    """Per column, the rows, nulls and NaNs, and the share that is either. Packed features count one by one."""
     floating = set(floating_columns(table))
-    values = (
-        f"double({sql.quote(name)})" if name in floating else f"IF({sql.quote(name)} IS NULL, NULL, 0D)"
-        for name in table.columns
-    )
+    packed = feature_names(table) if FEATURES in table.columns else []
+    plain = [name for name in table.columns if name != FEATURES]
+    values = (f"double({sql.quote(name)})" if name in floating else f"IF({sql.quote(name)} IS NULL, NULL, 0D)" for name in plain)
+    cells = f"concat({FEATURES}, {sql.array(values)})" if packed else sql.array(values)
     counts = (
-        table.selectExpr(f"{sql.array(values)} AS cells")
+        table.selectExpr(f"{cells} AS cells")
         .select(F.posexplode_outer("cells").alias(COLUMN_NO, VALUE))
         .groupBy(COLUMN_NO)
         .agg(
@@ -58,7 +58,7 @@ def missing_counts(table: DataFrame) -> DataFrame:
         )
         .withColumn("missing_share", (F.col("null_count") + F.col("nan_count")) / F.col("row_count"))
     )
-    return for_every_column(counts, table.columns, ["row_count", "null_count", "nan_count"])
+    return for_every_column(counts, [*packed, *plain], ["row_count", "null_count", "nan_count"])
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def pack(wide: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
 
 def unpack(packed: DataFrame) -> DataFrame:
     """Give every feature a column of its own, where ``features`` stood."""
-    features = [f"{FEATURES}[{number}] AS {sql.quote(name)}" for number, name in enumerate(feature_names(packed))]
+    features = [f"get({FEATURES}, {number}) AS {sql.quote(name)}" for number, name in enumerate(feature_names(packed))]
     return packed.selectExpr(
         *(item for name in packed.columns for item in (features if name == FEATURES else [sql.quote(name)]))
     )

@@ -17,25 +17,19 @@ BROADCAST_MAX_ROWS = "spark.panelrisk.broadcastMaxRows"
 _NARROW_ROW = 12
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS, "1000000"))
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold more than half a shuffle partition's fair share of the rows.
+def heavy_keys(rows: DataFrame, key: str, total: int, tasks: int) -> dict:
+    """The keys that hold more than half a task's fair share of the ``total`` rows, with their row counts.
 
-    Fewer than two keys per partition can do so, which bounds the list whatever the data.
+    Fewer than two keys per task can do so, which bounds the result whatever the data.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    limit = max(int(spark.conf.get(HEAVY_KEY_MIN_ROWS, "10000")), total // (2 * shuffle_partitions(spark)))
+    limit = max(int(rows.sparkSession.conf.get(HEAVY_KEY_MIN_ROWS, "10000")), total // (2 * tasks))
     if total <= limit:
-        return []
-    return [row[key] for row in rows.groupBy(key).count().where(F.col("count") > limit).collect()]
+        return {}
+    return dict(rows.groupBy(key).count().where(F.col("count") > limit).collect())
 
 
 def join_lookup(

@@ -63,13 +63,11 @@ def build_blocks(
     spec: PanelSpec = replace(
         STATEMENTS, measurements=MEASUREMENTS if False in kinds else (), categories=STATEMENTS.categories if True in kinds else ()
     )
-    horizons = [block.horizon for block in chosen.values()]
-    longest = None if None in horizons else max(horizons)
-    history = History.of(statements, spec) if longest is None else History.recent(statements, spec, longest)
+    history = History.of(statements, spec)
 
     def build(name: str) -> object:
         block = chosen[name]
-        return keep(name, block.build(history if block.horizon == longest else history.shortened(block.horizon)))
+        return keep(name, block.build(history if block.horizon is None else history.recent(block.horizon)))
 
     is_reread = share_rows and sum(block.passes for block in chosen.values()) > 1
     with history.cached() if is_reread else nullcontext():

@@ -35,6 +35,11 @@ DROP_RULES = {
 }
 
 
+def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Parsing a field costs about as much as ten stored values do.
+    return spread(read_table(spark, data_dir, "statement_lines"), values_per_row=10 * len(STATEMENTS.value_columns))
+
+
 @job
 def ingest_statement_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered statement CSV lines into a typed Parquet table, and set malformed lines aside.
@@ -43,7 +48,7 @@ def ingest_statement_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     line and value column.
     """
     folder = output_folder(spark, output_dir, "ingest")
-    parsed = parse_statement_lines(spread(read_table(spark, data_dir, "statement_lines")))
+    parsed = parse_statement_lines(_statement_lines(spark, data_dir))
     outputs = {f"{folder}/statements": parsed.valid, f"{folder}/quarantine": parsed.quarantined}
     stored, _ = in_parallel(spark, lambda path: write_table(outputs[path], path), outputs)
     fields = {"number_value": ("{}", "double"), "text_value": ("{}", "string")}
@@ -54,7 +59,7 @@ def ingest_statement_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for each field of the delivered statement lines, with the number of values of each kind."""
-    return infer_field_types(spread(read_table(spark, data_dir, "statement_lines")), 2 + len(STATEMENTS.value_columns))
+    return infer_field_types(_statement_lines(spark, data_dir), 2 + len(STATEMENTS.value_columns))
 
 
 @job

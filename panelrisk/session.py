@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -28,6 +29,12 @@ _DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A task should hold enough values to outweigh its start-up, which for a wide table takes a second, and few
+# enough to be worked on in memory.
+_MIN_VALUES_PER_TASK = 1_500_000
+_MAX_VALUES_PER_TASK = 25_000_000
+_MAX_TASKS = 200_000
+
 _folder_lock = threading.Lock()
 
 
@@ -81,6 +88,15 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def tasks_for(spark: SparkSession, values: int) -> int:
+    """How many tasks suit a table of so many values, rows times columns.
+
+    Spark sizes partitions by their compressed bytes, which says little about rows that go on to expand a hundredfold.
+    """
+    useful = min(math.ceil(values / _MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(2, useful, min(math.ceil(values / _MAX_VALUES_PER_TASK), _MAX_TASKS))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:

@@ -33,12 +33,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write settings or a short report as one JSON file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, sort_keys=True).encode())
+        stream.write(json.dumps(document, indent=indent).encode())
     finally:
         stream.close()
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelrisk.schema import CUSTOMER, TARGET
-from panelrisk.session import in_parallel
+from panelrisk.session import in_parallel, tasks_for
 
 DATASETS = ("train", "test")
 
@@ -66,13 +66,16 @@ def check_schema(table: DataFrame, expected: StructType, label: str) -> DataFram
     return table.selectExpr(*(f"`{name}`" for name in expected.names))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to split, ahead of expensive row-by-row work.
+def spread(scan: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """Share out a scan that is too small to split, ahead of expensive row-by-row work.
 
-    A large input already has more splits than there are cores, and is returned without a shuffle.
+    A large input already has more splits than there are cores, and is returned without a shuffle. For rows
+    of text, ``values_per_row`` says how much work one is; otherwise it is the number of columns.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    spark = scan.sparkSession
+    if scan.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+        return scan
+    return scan.repartition(tasks_for(spark, scan.count() * (values_per_row or len(scan.columns))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
