@@ -17,6 +17,8 @@ def _add_job_options(parser: argparse.ArgumentParser, entry: Job) -> None:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "output_dir":
             parser.add_argument("--output", dest=name, metavar="FOLDER", help="where to write (default: a new shared folder)")
+        elif default is parameter.empty:
+            parser.add_argument(flag, required=True)
         elif isinstance(default, tuple):
             parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="(default: %(default)s)")
         else:

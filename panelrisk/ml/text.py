@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.functions.numbers import literal_array
 from panelrisk.ml.steps import Step, step
-from panelrisk.sources.tables import small_frame
 
 # A term: two or more Unicode letters, numbers or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -24,7 +25,7 @@ class TfIdf(Step):
     """Turns each document into one row per known term: the key, ``term``, ``term_count`` and ``weight``.
 
     A weight is the count times the smoothed inverse document frequency, with each document's weights
-    scaled to unit length.
+    scaled to unit length. Each document is weighed on its own, without a shuffle.
     """
 
     key: str
@@ -50,15 +51,18 @@ class TfIdf(Step):
         return cls(key, text, {term: math.log((1 + total) / (1 + held)) + 1 for term, _, held in kept.collect()})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vocabulary = small_frame(dataset.sparkSession, self.inverse_frequencies.items(), "term STRING, idf DOUBLE")
-        counts = (
-            dataset.repartition(self.key)
-            .select(self.key, F.explode_outer(terms(self.text)).alias("term"))
-            .join(F.broadcast(vocabulary), "term")
-            .groupBy(self.key, "term", "idf")
-            .agg(F.count("*").alias("term_count"))
+        # MLlib needs at least one term, and empty text is never found as one.
+        known = self.inverse_frequencies or {"": 0.0}
+        counter = CountVectorizerModel.from_vocabulary(list(known), inputCol="terms", outputCol="counts")
+        counted = counter.transform(dataset.select(self.key, F.coalesce(terms(self.text), F.array()).alias("terms")))
+        sparse, idf = F.unwrap_udt("counts"), literal_array(known.values())
+        raw = F.zip_with(sparse["indices"], sparse["values"], lambda number, count: count * idf[number])
+        length = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda total, value: total + value * value))
+        entries = F.arrays_zip(sparse["indices"].alias("number"), sparse["values"].alias("count"))
+        cells = counted.withColumn("length", length).select(self.key, "length", F.inline(entries))
+        return cells.select(
+            self.key,
+            literal_array(known, "string")[F.col("number")].alias("term"),
+            F.col("count").cast("bigint").alias("term_count"),
+            (F.col("count") * idf[F.col("number")] / F.col("length")).alias("weight"),
         )
-        raw = F.col("term_count") * F.col("idf")
-        # A document has no more rows here than the vocabulary has terms.
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(self.key)))
-        return counts.select(self.key, "term", "term_count", (raw / length).alias("weight"))

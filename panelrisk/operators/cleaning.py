@@ -10,7 +10,6 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from panelrisk.functions import sql
 from panelrisk.functions.text import parse_number
-from panelrisk.operators.reshape import FEATURES, pack
 from panelrisk.schema import PanelSpec
 
 
@@ -42,6 +41,15 @@ def fill_constant(table: DataFrame, value: float, columns: Sequence[str] | None
     return fill_values(table, dict.fromkeys(columns, value))
 
 
+def require_complete(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fail any job that meets a null or NaN in these numeric columns. The check rides on the job's own scan."""
+
+    def checked(name: str) -> str:
+        return f"coalesce({sql.present(sql.quote(name))}, raise_error({sql.string(f'{name} has a missing value')}))"
+
+    return _rewrite(table, columns, checked)
+
+
 def denoise(statements: DataFrame, spec: PanelSpec, scale: float = 100, strict: bool = False) -> DataFrame:
     """Code the text categories as TINYINT, and floor every other value to hundredths, stored as FLOAT.
 
@@ -96,14 +104,14 @@ def measurement_checksums(statements: DataFrame, spec: PanelSpec, keep: Sequence
     ``filled_measurements`` counts the present ones; ``positive_sum`` and ``negative_sum`` add value times
     column position, from 1, over those of each sign.
     """
-    weighted = f"array_compact(transform({FEATURES}, (x, place) -> {sql.present('x')} * (place + 1)))"
-    return (
-        pack(statements, spec.measurements, keep)
-        .selectExpr(*keep, f"{weighted} AS weighted")
-        .selectExpr(
-            *keep,
-            "size(weighted) AS filled_measurements",
-            "aggregate(weighted, 0D, (total, x) -> total + greatest(x, 0D)) AS positive_sum",
-            "aggregate(weighted, 0D, (total, x) -> total + least(x, 0D)) AS negative_sum",
-        )
+    values = [sql.present(sql.quote(name)) for name in spec.measurements]
+
+    def signed_sum(side: str) -> str:
+        return sql.total(f"{side}({value}, 0) * {sql.double(place)}" for place, value in enumerate(values, 1))
+
+    return statements.selectExpr(
+        *keep,
+        f"{sql.total(f'int({value} IS NOT NULL)' for value in values)} AS filled_measurements",
+        f"{signed_sum('greatest')} AS positive_sum",
+        f"{signed_sum('least')} AS negative_sum",
     )

@@ -57,9 +57,12 @@ class History:
     split: DataFrame | None = None
 
     @classmethod
-    def of(cls, statements: DataFrame, spec: PanelSpec) -> History:
-        """Arrange the statements. Runs jobs over the key columns only, to size the tasks and find the large entities."""
-        spark, width = statements.sparkSession, len(spec.value_columns)
+    def of(cls, statements: DataFrame, spec: PanelSpec, cost: int = 1) -> History:
+        """Arrange the statements. Runs jobs over the key columns only, to size the tasks and find the large entities.
+
+        ``cost`` says how many times the usual work a value will take, and makes the tasks that much smaller.
+        """
+        spark, width = statements.sparkSession, cost * len(spec.value_columns)
         rows = pack(statements, spec.measurements, keep=[*spec.keys, *spec.categories])
         total = statements.count()
         tasks = tasks_for(spark, total * width)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,11 @@ def select_features(packed: DataFrame, names: Sequence[str]) -> DataFrame:
     absent = [name for name in names if name not in place]
     if absent:
         raise ValueError(f"The table lacks {len(absent)} features, among them {absent[:5]}")
-    places = literal_array((place[name] for name in names), "int")
-    return with_features(packed, F.transform(places, lambda number: F.col(FEATURES)[number]), names)
+    # Slices rather than a lambda, into which Spark would inline the array's expression and rerun it per element.
+    numbered = enumerate(place[name] for name in names)
+    runs = ([number for _, number in run] for _, run in groupby(numbered, lambda pair: pair[1] - pair[0]))
+    slices = ", ".join(f"slice({FEATURES}, {run[0] + 1}, {len(run)})" for run in runs)
+    return with_features(packed, F.expr(f"concat({slices})" if names else f"slice({FEATURES}, 1, 0)"), names)
 
 
 def shared_features(first: DataFrame, second: DataFrame) -> list[str]:

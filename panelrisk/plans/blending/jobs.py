@@ -17,7 +17,8 @@ from panelrisk.schema import CUSTOMER, MODEL, PREDICTION, SENTINEL, STATEMENTS,
 from panelrisk.session import in_parallel, materialise, output_folder
 from panelrisk.sources import files
 from panelrisk.sources.csv import FILE_KEY, write_csv, write_submission
-from panelrisk.sources.tables import read_statements, read_table, read_template
+from panelrisk.sources.lines import parse_prediction_lines
+from panelrisk.sources.tables import read_statements, read_table, read_template, write_table
 
 log = logging.getLogger(__name__)
 
@@ -95,6 +96,22 @@ def clipped_pair_blends(
     return submit(for_customers(template, blended), output_folder(spark, output_dir, "pair-blends"), list(blends))
 
 
+@job
+def blend_exported_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blend prediction files as they were exported, stray row numbers and damaged lines included, by mean and by rank.
+
+    Each file with a valid line is one model. Writes the submissions ``mean_blend`` and ``rank_blend``, and
+    the lines that could not be used to ``quarantine``.
+    """
+    folder = output_folder(spark, output_dir, "file-blends")
+    template = read_template(spark, data_dir)
+    parsed = parse_prediction_lines(read_table(spark, data_dir, "submission_lines"))
+    write_table(parsed.quarantined, f"{folder}/quarantine")
+    ranked = ModelScores.from_predictions(parsed.valid.withColumnRenamed("file_name", MODEL)).among(template).ranked()
+    blends = {"mean_blend": ensemble.mean_score(), "rank_blend": ensemble.mean_percentile()}
+    return submit(for_customers(template, ranked.blend(**blends)), folder, list(blends))
+
+
 @job
 def consensus_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, agreement: float = 0.9) -> DataFrame:
     """Let all prediction files vote on each template customer, and turn agreement above 90% into pseudo-labels.

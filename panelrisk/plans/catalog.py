@@ -22,6 +22,7 @@ _JOB_MODULES = (
     "panelrisk.plans.modelling.boosting",
     "panelrisk.plans.modelling.searches",
     "panelrisk.plans.modelling.networks",
+    "panelrisk.plans.modelling.scoring",
     "panelrisk.plans.evaluation.jobs",
     "panelrisk.plans.blending.jobs",
     "panelrisk.streaming.jobs",

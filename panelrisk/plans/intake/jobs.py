@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelrisk.functions import dates
 from panelrisk.operators import cleaning
@@ -13,7 +14,7 @@ from panelrisk.operators.skew import join_lookup
 from panelrisk.plans.catalog import job
 from panelrisk.schema import CUSTOMER, PREDICTION, STATEMENTS, TARGET
 from panelrisk.session import in_parallel, output_folder
-from panelrisk.sources.csv import FILE_KEY, read_exported, write_csv
+from panelrisk.sources.csv import FILE_KEY, read_by_header, read_exported, read_predictions, write_csv
 from panelrisk.sources.lines import infer_field_types, parse_prediction_lines, parse_statement_lines
 from panelrisk.sources.tables import (
     DATASETS,
@@ -23,6 +24,7 @@ from panelrisk.sources.tables import (
     read_table,
     read_template,
     spread,
+    table_path,
     union_all,
     write_table,
 )
@@ -33,6 +35,12 @@ DROP_RULES = {
     "all": (("d_64", "d_66"), {"how": "all"}),
     "threshold": (STATEMENTS.value_columns, {"threshold": 153}),
 }
+_CSV_TABLES = {
+    "train_statements": STATEMENTS.schema(),
+    "test_statements": STATEMENTS.schema(),
+    "train_labels": StructType().add(CUSTOMER, "string").add(TARGET, "integer"),
+    "submission_template": StructType().add(CUSTOMER, "string").add(PREDICTION, "double"),
+}
 
 
 def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,24 @@ def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "statement_lines"), values_per_row=10 * len(STATEMENTS.value_columns))
 
 
+@job
+def import_csv_table(spark: SparkSession, data_dir: str, table: str, source: str) -> DataFrame:
+    """Add a table to the data folder from well-formed CSV files, so that the other jobs can read it.
+
+    ``table`` is train_statements, test_statements, train_labels, submission_template or model_predictions;
+    for the last, each file is one model. Statements get a ``row_id`` in file order. A malformed value fails
+    the job, and a table that is already there is never replaced.
+    """
+    if table == "model_predictions":
+        rows = read_predictions(spark, source)
+    elif table in _CSV_TABLES:
+        rows = read_by_header(spark, source, _CSV_TABLES[table], STATEMENTS.tiebreak)
+    else:
+        raise ValueError(f"Unknown table {table!r}; choose from {[*_CSV_TABLES, 'model_predictions']}")
+    rows.write.parquet(table_path(data_dir, table))
+    return read_table(spark, data_dir, table)
+
+
 @job
 def ingest_statement_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered statement CSV lines into a typed Parquet table, and set malformed lines aside.

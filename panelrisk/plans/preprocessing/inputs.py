@@ -78,21 +78,22 @@ class ScaledMatrices(NamedTuple):
     unshared: dict[str, list[str]]
 
 
-def scaled_matrices(spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS) -> ScaledMatrices:
-    """Join the three full-history blocks, keep the features both datasets have, and standardise them on train.
+def block_matrix(spark: SparkSession, data_dir: str, dataset: str, compute: bool = True) -> DataFrame:
+    """The three full-history blocks side by side, with gaps as 0.
 
-    Of a dataset that is not ``wanted`` only the category levels are read, since they decide the shared features.
+    Without ``compute`` only the category levels are read, which is enough to name the features.
     """
+    finish = materialise if compute else lambda frame: frame
+    statements = read_statements(spark, data_dir, dataset)
+    blocks = build_blocks(statements, ["cat", "num", "diff"], lambda _, block: finish(block), share_rows=compute)
+    features = join_features(blocks, CUSTOMER)
+    return finish(Imputer.constant(features).transform(features))
 
-    def joined(dataset: str) -> DataFrame:
-        is_wanted = dataset == "train" or dataset in wanted
-        keep = (lambda _, block: materialise(block)) if is_wanted else (lambda _, block: block)
-        blocks = build_blocks(read_statements(spark, data_dir, dataset), ["cat", "num", "diff"], keep, share_rows=is_wanted)
-        features = join_features(blocks, CUSTOMER)
-        complete = Imputer.constant(features).transform(features)
-        return materialise(complete) if is_wanted else complete
 
-    tables = dict(zip(DATASETS, in_parallel(spark, joined, DATASETS)))
+def scaled_matrices(spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS) -> ScaledMatrices:
+    """The ``wanted`` datasets' block matrices, cut to the features that both datasets have, standardised on train."""
+    matrices = in_parallel(spark, lambda name: block_matrix(spark, data_dir, name, name in ("train", *wanted)), DATASETS)
+    tables = dict(zip(DATASETS, matrices))
     shared = shared_features(*tables.values())
     scaler = Standardiser.fit(select_features(tables["train"], shared), keep_constant=True)
     unshared = {name: sorted(set(feature_names(table)).difference(shared)) for name, table in tables.items()}

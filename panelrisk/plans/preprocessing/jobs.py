@@ -112,8 +112,8 @@ def frequent_level_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tfidf_text_features(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id", text: str = "text") -> DataFrame:
     """Turn a text column into normalised TF-IDF word features: the text branch of model preprocessing."""
-    documents = read_table(spark, data_dir, table).select(key, text)
-    return TfIdf.fit(spread(documents, values_per_row=2_000), key, text).transform(documents)
+    documents = spread(read_table(spark, data_dir, table).select(key, text), values_per_row=2_000)
+    return TfIdf.fit(documents, key, text).transform(documents)
 
 
 @job

@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark release the checkpoints of frames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Tables with a thousand columns compile many large classes; keep them between jobs.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,7 +33,7 @@ _DEFAULT_SETTINGS = {
 }
 # A task should hold enough values to outweigh its start-up, which for a wide table takes a second, and few
 # enough to be worked on in memory.
-_MIN_VALUES_PER_TASK = 1_500_000
+_MIN_VALUES_PER_TASK = 2_000_000
 _MAX_VALUES_PER_TASK = 25_000_000
 _MAX_TASKS = 200_000
 

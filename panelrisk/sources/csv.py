@@ -6,17 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from panelrisk.functions import sql
 from panelrisk.functions.numbers import as_column
 from panelrisk.functions.text import parse_number
+from panelrisk.operators.ordering import with_position
+from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION
+from panelrisk.session import materialise
 
 # The key as the header of a prediction file spells it.
 FILE_KEY = "customer_ID"
 # What other tools call the row-number column that they write in front of the data.
 INDEX_HEADERS = ("", "Unnamed: 0")
 
+# The low bits of Spark's increasing ids, which count a task's rows.
+_ROW_BITS = 33
 # RFC 4180 quoting, and no trimming, so that text comes back as it was written.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -51,6 +57,32 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(path, schema, header=header, inferSchema=infer_types, mode="FAILFAST")
 
 
+def read_by_header(spark: SparkSession, path: str, schema: StructType, order_column: str | None = None) -> DataFrame:
+    """Read the schema's columns wherever, and in whatever case, the header has them; any others are left out.
+
+    The ``order_column``, if the files lack it, is made: a unique number that rises through the files in name order.
+    """
+    header = [name.lower() for name in read_csv(spark, path).columns]
+    absent = [name for name in schema.names if name not in (*header, order_column)]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+    # Spark can check that all files share the header, unless it had to name a blank first column itself.
+    rows = spark.read.options(**_DIALECT).csv(path, layout, header=True, enforceSchema="_c0" in header, mode="FAILFAST")
+    if order_column in schema.names and order_column not in header:
+        rows = _with_file_order(rows, order_column)
+    return rows.selectExpr(*map(sql.quote, schema.names))
+
+
+def _with_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Only the file splits are sorted; within one, the rows already come in order."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    numbered = with_position(scan.select(split).distinct(), ["_split"])
+    starts = materialise(numbered.select("_split", F.shiftleft(F.col("position") - 1, _ROW_BITS).alias("_start")))
+    placed = scan.select("*", split, (F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias(name))
+    return join_lookup(placed, starts, ["_split"]).withColumn(name, F.col("_start") + F.col(name))
+
+
 def read_exported(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, including text with line breaks. Each part is one task."""
     return spark.read.options(**_DIALECT).csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")

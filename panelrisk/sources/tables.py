@@ -15,6 +15,8 @@ from panelrisk.schema import CUSTOMER, TARGET
 from panelrisk.session import in_parallel, tasks_for
 
 DATASETS = ("train", "test")
+# A file with more work than this has enough row groups for Spark to split it by itself.
+_SPLITTABLE_TASKS_PER_CORE = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,9 +75,11 @@ def spread(scan: DataFrame, values_per_row: int | None = None) -> DataFrame:
     of text, ``values_per_row`` says how much work one is; otherwise it is the number of columns.
     """
     spark = scan.sparkSession
-    if scan.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+    cores = spark.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(tasks_for(spark, scan.count() * (values_per_row or len(scan.columns))))
+    tasks = tasks_for(spark, scan.count() * (values_per_row or len(scan.columns)))
+    return scan if tasks > _SPLITTABLE_TASKS_PER_CORE * cores else scan.repartition(tasks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

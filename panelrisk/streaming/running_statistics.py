@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from panelrisk.functions import sql
 from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, to_cells
+from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import PanelSpec
 from panelrisk.sources.keyed import KeyedTable
 
 STATISTICS = "statistics"
+# A batch holds few statements per entity, so its states are several times larger than its values.
+_STATE_COST = 5
 
 # Two states of one measurement as one. ``squares`` is the sum of squared deviations from the mean. ``first`` and
 # ``last`` start with the statement's time and tiebreak, so comparing them as structs picks by statement order.
@@ -49,7 +52,7 @@ def summarise_batch(statements: DataFrame, spec: PanelSpec) -> DataFrame:
         states = to_cells(rows, [*spec.keys, POSITION]).groupBy(spec.entity, COLUMN_NO).agg(F.expr(state).alias("state"))
         return states.groupBy(spec.entity).agg(F.sort_array(F.collect_list(F.struct(COLUMN_NO, "state")))["state"].alias(STATISTICS))
 
-    return History.of(statements, spec).summarise(summary)
+    return History.of(statements, spec, _STATE_COST).summarise(summary)
 
 
 def absorb_batch(stored: KeyedTable, statements: DataFrame, spec: PanelSpec, batch: int) -> None:
@@ -58,9 +61,10 @@ def absorb_batch(stored: KeyedTable, statements: DataFrame, spec: PanelSpec, bat
         return
     states = summarise_batch(statements, spec)
     if stored.version >= 0:
-        earlier = stored.read().withColumnRenamed(STATISTICS, "earlier")
+        touched = statements.select(spec.entity).distinct()
+        earlier = join_lookup(stored.read(), touched, [spec.entity], "left_semi").withColumnRenamed(STATISTICS, "earlier")
         merged = F.expr(f"coalesce(zip_with(earlier, {STATISTICS}, (old, new) -> {_MERGED}), {STATISTICS})")
-        states = states.join(earlier, spec.entity, "left").select(spec.entity, merged.alias(STATISTICS))
+        states = states.join(earlier.hint("merge"), spec.entity, "left").select(spec.entity, merged.alias(STATISTICS))
     stored.upsert(states, version=batch)
 
 
