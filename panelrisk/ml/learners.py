@@ -12,10 +12,11 @@ from collections import Counter
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar, NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelrisk.ml.scaling import Standardiser
 from panelrisk.ml.steps import PROBABILITY, VECTOR, PredictionOutput, Vectoriser
@@ -45,6 +46,11 @@ class Learner:
     def settings(self) -> dict:
         return asdict(self)
 
+    @property
+    def description(self) -> dict:
+        """The learner's kind and settings, ready to be written as JSON."""
+        return {"learner": self.name, "settings": self.settings}
+
     def fit(self, train: DataFrame) -> PipelineModel:
         raise NotImplementedError
 
@@ -55,9 +61,17 @@ def _is_logistic(loss: str) -> bool:
     return loss == "logistic"
 
 
-def _fit_on_vectors(estimator, train: DataFrame, *preparation: Transformer) -> PipelineModel:
+def _fit_on_vectors(estimator: Estimator, train: DataFrame, *preparation: Transformer) -> PipelineModel:
+    """MLlib passes over its input several times before it caches anything, so the vectors are made only once."""
     steps = [*preparation, Vectoriser(feature_names(train))]
-    return PipelineModel([*steps, estimator.fit(PipelineModel(steps).transform(train)), PredictionOutput()])
+    weight = [estimator.getWeightCol()] if estimator.isSet(estimator.weightCol) else []
+    # Spark shares the cache of equal plans; the label keeps a concurrent fit from releasing this one's.
+    owner = F.lit(estimator.uid).alias("_owner")
+    vectors = PipelineModel(steps).transform(train).select(VECTOR, TARGET, *weight, owner).persist()
+    try:
+        return PipelineModel([*steps, estimator.fit(vectors), PredictionOutput()])
+    finally:
+        vectors.unpersist()
 
 
 def _feature_share(share: float) -> str:

@@ -42,8 +42,8 @@ class SavedNetwork:
         """The network's output for the packed inputs. Also works on a stream."""
         return map_rows(packed, lambda rows: self._finish(self._first_sums(np.nan_to_num(rows))))[0]
 
-    def scores_with_one_replaced(self, packed: DataFrame, replacements: np.ndarray) -> Column:
-        """An array: the output for the row's own inputs, then for each input in turn set to its replacement.
+    def with_variants(self, packed: DataFrame, replacements: np.ndarray) -> DataFrame:
+        """Add the ``score``, and as ``variants`` the scores with each input in turn set to its replacement.
 
         Changing one input moves the first layer's sums along one row of weights, so that layer runs only once.
         """
@@ -54,7 +54,8 @@ class SavedNetwork:
             moved = (sums + np.outer(change, weights) for change, weights in zip(changes.T, self.layers[0][0]))
             return np.hstack([self._finish(sums), *map(self._finish, moved)])
 
-        return map_rows(packed, variants)
+        parts = {"score": F.col("_scores")[0], "variants": F.slice("_scores", 2, len(replacements))}
+        return packed.withColumn("_scores", map_rows(packed, variants)).withColumns(parts).drop("_scores")
 
     def _first_sums(self, rows: np.ndarray) -> np.ndarray:
         matrix, bias = self.layers[0]

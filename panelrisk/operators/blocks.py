@@ -8,6 +8,7 @@ per entity. Measurements are denoised on the way: floored to hundredths, with ga
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from panelrisk.functions.dates import month_start
 from panelrisk.functions.numbers import literal_array
 from panelrisk.operators.history import POSITION, PREVIOUS, History
 from panelrisk.operators.ordering import attach_ranks, rank_table
-from panelrisk.operators.reshape import COLUMN_NO, FEATURES, VALUE, as_features, from_cells, to_cells
-from panelrisk.operators.summaries import aggregate_cells, statistic, summarise_cells
+from panelrisk.operators.reshape import COLUMN_NO, FEATURES, LANES, VALUE, as_features, from_cells, to_bands, to_cells, with_features
+from panelrisk.operators.summaries import statistic, summarise_bands
 from panelrisk.schema import PanelSpec
 
 FULL_STATISTICS = ("mean", "std", "min", "max", "sum", "last")
@@ -29,41 +30,58 @@ STEP = 0.01
 # A category with more levels than this is no category, and would give a table too wide to store.
 MAX_INDICATORS = 5_000
 
-# Rounding first keeps an error in the last bit of a mean from moving it a whole step.
-_TO_STEPS = (
-    lambda value: sql.round_half_up(value, 6),
-    lambda value: f"try_cast({sql.floor_divide(value, STEP)} AS BIGINT)",
-)
 
+def _in_steps(summary: DataFrame) -> DataFrame:
+    """Features as whole steps. Rounding first keeps an error in the last bit of a mean from moving it a step."""
+    rounded = f"transform({FEATURES}, x -> {sql.round_half_up('x', 6)})"
+    steps = f"transform({rounded}, x -> try_cast({sql.floor_divide('x', STEP)} AS BIGINT))"
+    return with_features(summary, F.expr(steps))
 
-def _denoised(value: str, spec: PanelSpec) -> Column:
+
+def _denoised(value: str, number: str, spec: PanelSpec) -> Column:
+    """The denoised value of the measurement with this number; both are given as SQL."""
     fills = literal_array(0 if name in spec.zero_filled else None for name in spec.measurements)
-    return F.coalesce(F.expr(sql.quantise(value)), fills[F.col(COLUMN_NO)])
+    return F.coalesce(F.expr(sql.quantise(value)), F.get(fills, F.expr(number)))
 
 
 def denoised_cells(rows: DataFrame, spec: PanelSpec, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The cells of arranged statements, each with its entity and position."""
-    return to_cells(rows, [spec.entity, POSITION, *keep]).withColumn(VALUE, _denoised(VALUE, spec))
+    """The denoised cells of arranged statements, each with its entity and position."""
+    return to_cells(rows, [spec.entity, POSITION, *keep]).withColumn(VALUE, _denoised(VALUE, COLUMN_NO, spec))
+
+
+def denoised_bands(rows: DataFrame, spec: PanelSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The denoised bands of arranged statements, each with its entity and position."""
 
+    def value(number: str) -> Column:
+        return _denoised(f"get({FEATURES}, {number})", number, spec)
 
-def difference_cells(rows: DataFrame, spec: PanelSpec, keep: Sequence[str] = ()) -> DataFrame:
+    return to_bands(rows, [spec.entity, POSITION, *keep], value)
+
+
+def difference_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Each value minus that of the preceding statement. Null if either is missing: gaps are not bridged."""
-    before = F.when(F.col(PREVIOUS).isNotNull(), _denoised(f"{PREVIOUS}[{COLUMN_NO}]", spec))
-    return denoised_cells(rows, spec, [PREVIOUS, *keep]).withColumn(VALUE, F.col(VALUE) - before).drop(PREVIOUS)
+
+    def difference(number: str) -> Column:
+        now, before = (_denoised(f"get({values}, {number})", number, spec) for values in (FEATURES, PREVIOUS))
+        return F.when(F.col(PREVIOUS).isNotNull(), now - before)
+
+    return to_bands(rows, [spec.entity, POSITION], difference)
 
 
 def numeric_features(history: History, statistics: Sequence[str] = FULL_STATISTICS, prefix: str = "") -> DataFrame:
     """Quantised statistics of every measurement."""
     spec = history.spec
-    return history.summarise(lambda rows: summarise_cells(denoised_cells(rows, spec), spec, statistics, prefix, _TO_STEPS))
+    summary = history.summarise(lambda rows: summarise_bands(denoised_bands(rows, spec), spec, statistics, prefix))
+    return _in_steps(summary)
 
 
 def difference_features(history: History, statistics: Sequence[str] = FULL_STATISTICS, prefix: str = "") -> DataFrame:
     """Quantised statistics of the changes from one statement to the next, named ``diff_...``."""
     spec = history.spec
-    return history.with_previous().summarise(
-        lambda rows: summarise_cells(difference_cells(rows, spec), spec, statistics, f"{prefix}diff_", _TO_STEPS)
+    summary = history.with_previous().summarise(
+        lambda rows: summarise_bands(difference_bands(rows, spec), spec, statistics, f"{prefix}diff_")
     )
+    return _in_steps(summary)
 
 
 def entity_rank_features(history: History) -> DataFrame:
@@ -74,18 +92,17 @@ def entity_rank_features(history: History) -> DataFrame:
     spec = history.spec
 
     def latest(rows: DataFrame) -> DataFrame:
-        values = aggregate_cells(denoised_cells(rows, spec), [spec.entity], ["last"])
-        return from_cells(values, spec.entity, ["last"], spec.measurements).withColumnRenamed(FEATURES, "latest")
+        return summarise_bands(denoised_bands(rows, spec), spec, ["last"]).withColumnRenamed(FEATURES, "latest")
 
-    def ranks(rows: DataFrame) -> DataFrame:
-        value, last = F.col(VALUE), F.col("latest")[F.col(COLUMN_NO)]
+    def percentile(offset: int, lane: str) -> Column:
+        value, last = F.col(lane), F.get("latest", F.col(COLUMN_NO) + offset)
         rank = F.count_if(value < last) + (F.count_if(value == last) + 1) / 2
-        percentiles = (
-            denoised_cells(rows, spec, ["latest"])
-            .groupBy(spec.entity, COLUMN_NO)
-            .agg(F.try_divide(rank, F.count(value)).alias("percentile"))
-        )
-        return from_cells(percentiles, spec.entity, ["percentile"], (f"rank_{name}_last" for name in spec.measurements))
+        return F.try_divide(rank, F.count(value)).alias(lane)
+
+    def ranks(rows: DataFrame) -> DataFrame:
+        bands = denoised_bands(rows, spec, ["latest"]).groupBy(spec.entity, COLUMN_NO)
+        percentiles = bands.agg(*starmap(percentile, enumerate(LANES)))
+        return from_cells(percentiles, spec.entity, LANES, (f"rank_{name}_last" for name in spec.measurements))
 
     return history.with_summary(latest).summarise(ranks)
 
@@ -102,9 +119,9 @@ def month_rank_features(history: History) -> DataFrame:
 
     def summary(rows: DataFrame) -> DataFrame:
         ranked = attach_ranks(denoised_cells(rows, spec, [month]), ranks, VALUE, cohort)
-        return summarise_cells(ranked.withColumn(VALUE, F.col("percentile")), spec, FULL_STATISTICS, "ym_rank_", _TO_STEPS)
+        return summarise_bands(ranked, spec, FULL_STATISTICS, "ym_rank_", lanes=["percentile"])
 
-    return history.summarise(summary)
+    return _in_steps(history.summarise(summary))
 
 
 def _category_code(name: str, spec: PanelSpec) -> str:

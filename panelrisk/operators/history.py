@@ -7,13 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelrisk.operators.reshape import FEATURES, pack
-from panelrisk.operators.skew import heavy_keys
+from panelrisk.operators.skew import heavy_keys, join_lookup
 from panelrisk.schema import PanelSpec
-from panelrisk.session import tasks_for
+from panelrisk.session import materialise, tasks_for
 from panelrisk.sources.tables import union_all
 
 POSITION = "position"
@@ -84,9 +84,9 @@ class History:
     def rows(self) -> DataFrame:
         return self.summarise(lambda rows: rows.drop(_SEGMENT))
 
-    def summarise(self, summary: Summary) -> DataFrame:
-        """Apply a function that groups rows by entity to both kinds of entity."""
-        return union_all(summary(part) for part in self._parts)
+    def summarise(self, summary: Summary, for_split: Summary | None = None) -> DataFrame:
+        """Apply a function that groups rows by entity to both kinds of entity, unless the split ones need their own."""
+        return union_all(function(part) for function, part in zip([summary, for_split or summary], self._parts))
 
     def with_summary(self, summary: Summary) -> History:
         """Join each entity's one-row summary back onto its statements."""
@@ -94,8 +94,9 @@ class History:
         whole = self.whole.join(summary(self.whole).hint("merge"), entity)
         if self.split is None:
             return replace(self, whole=whole)
-        # heavy_keys bounds the number of split entities, and so the size of this broadcast.
-        return replace(self, whole=whole, split=self.split.join(F.broadcast(summary(self.split)), entity))
+        summaries = materialise(summary(self.split))
+        split = join_lookup(self.split, summaries, [entity], row_width=len(self.spec.value_columns))
+        return replace(self, whole=whole, split=split)
 
     def with_previous(self) -> History:
         """Add the features of the entity's preceding statement as ``previous``; null for its first."""
@@ -128,7 +129,7 @@ class History:
         return [self.whole] if self.split is None else [self.whole, self.split]
 
 
-def _in_order(spec: PanelSpec, *within: str):
+def _in_order(spec: PanelSpec, *within: str) -> WindowSpec:
     return Window.partitionBy(spec.entity, *within).orderBy(spec.time, spec.tiebreak)
 
 

@@ -3,12 +3,12 @@
 *Wide* has a named column per feature, and is what jobs write. *Packed* holds the features in one array
 column, ``features``, whose metadata names them; its plans stay small and fully compiled however many
 features there are. *Cells* have one row per feature, numbered by ``column_no``, so that one short
-expression serves every column.
+expression serves every column; *bands* are cells that hold a few neighbouring features each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -22,6 +22,8 @@ from panelrisk.functions.numbers import absolute_sum, literal_array
 FEATURES = "features"
 COLUMN_NO = "column_no"
 VALUE = "value"
+# The value columns of a band. With many more, the code generated for an aggregate is too long for the JVM to compile.
+LANES = ("value_0", "value_1", "value_2", "value_3")
 
 
 def as_features(values: Column, names: Iterable[str]) -> Column:
@@ -89,6 +91,11 @@ def unpack(packed: DataFrame) -> DataFrame:
     )
 
 
+def feature_at(number: str) -> Column:
+    """The feature whose number this SQL gives; null for NaN and past the end."""
+    return F.expr(sql.present(f"get({FEATURES}, {number})"))
+
+
 def to_cells(packed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per feature: the kept columns, ``column_no`` and ``value``, with NaN as null."""
     # The outer form keeps the optimiser from adding an emptiness filter that builds every array twice.
@@ -96,15 +103,26 @@ def to_cells(packed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     return cells.drop(FEATURES).withColumn(VALUE, F.expr(sql.present(VALUE)))
 
 
+def to_bands(packed: DataFrame, keep: Sequence[str], value: Callable[[str], Column] = feature_at) -> DataFrame:
+    """One row per few features, from ``column_no`` on. An aggregate then hashes its key that much less often.
+
+    ``value`` takes the SQL for a feature's number, which in the last band may lie past the end.
+    """
+    starts = literal_array(range(0, max(len(feature_names(packed)), 1), len(LANES)), "int")
+    lanes = (value(f"{COLUMN_NO} + {offset}").alias(lane) for offset, lane in enumerate(LANES))
+    return packed.select("*", F.explode(starts).alias(COLUMN_NO)).select(*keep, COLUMN_NO, *lanes)
+
+
 def melt(wide: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells of a wide table's numeric columns."""
     return to_cells(pack(wide, columns, keep), keep)
 
 
 def from_cells(cells: DataFrame, key: str, values: Sequence[str], names: Iterable[str]) -> DataFrame:
-    """Pack rows that are unique by key and ``column_no``; a group is never larger than the number of columns."""
+    """Pack cells or bands that are unique by key and ``column_no``, so that no group outnumbers the columns."""
+    names = list(names)
     ordered = F.sort_array(F.collect_list(F.struct(COLUMN_NO, F.array(*values).alias("values"))))
-    return cells.groupBy(key).agg(as_features(F.flatten(ordered["values"]), names))
+    return cells.groupBy(key).agg(as_features(F.slice(F.flatten(ordered["values"]), 1, len(names)), names))
 
 
 def column_name(columns: Sequence[str], alias: str = "column_name", number: str = COLUMN_NO) -> Column:

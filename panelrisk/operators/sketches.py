@@ -13,7 +13,7 @@ from panelrisk.functions.numbers import literal_array
 from panelrisk.operators.cleaning import floating_columns
 from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.ordering import with_count_below
-from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, for_every_column, melt, to_cells
+from panelrisk.operators.reshape import COLUMN_NO, VALUE, as_features, column_name, for_every_column, melt, to_cells
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import PanelSpec
 from panelrisk.session import materialise, session_settings
@@ -51,14 +51,16 @@ def approximate_quantiles(table: DataFrame, columns: Sequence[str], percent_poin
 
 def approximate_distinct_counts(table: DataFrame) -> DataFrame:
     """Per column of any type, the exact ``value_count`` and a ``distinct_estimate``."""
-    floating = set(floating_columns(table))
+    floating = floating_columns(table)
+    others = [name for name in table.columns if name not in floating]
+    # Other types join the numbers as a 53-bit hash, which a double holds exactly.
+    hashed = (f"IF({name} IS NULL, NULL, double(shiftright(xxhash64({name}), 11)))" for name in map(sql.quote, others))
+    values = F.expr(sql.array([*map(sql.quote, floating), *hashed]))
+    cells = to_cells(table.select(as_features(values, floating + others)))
     # Adding zero turns -0.0 into 0.0.
-    values = (f"{sql.present(sql.quote(name))} + 0" if name in floating else sql.quote(name) for name in table.columns)
-    hashes = sql.array(f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values)
-    cells = table.selectExpr(f"{hashes} AS hashes").select(F.posexplode_outer("hashes").alias(COLUMN_NO, VALUE))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(VALUE, _DISTINCT_SKETCH_BITS))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(F.col(VALUE) + 0), _DISTINCT_SKETCH_BITS))
     sketched = sketch_cells(cells, [], F.count("*").alias("value_count"), estimate.alias("distinct_estimate"))
-    return for_every_column(sketched, table.columns, ["value_count", "distinct_estimate"])
+    return for_every_column(sketched, floating + others, ["value_count", "distinct_estimate"])
 
 
 def approximate_month_percentiles(history: History) -> DataFrame:

@@ -5,9 +5,11 @@ Nulls and NaN are skipped column by column, so ``last`` is the latest value that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
+from itertools import product, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -16,10 +18,11 @@ from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.reshape import (
     COLUMN_NO,
     FEATURES,
+    LANES,
     VALUE,
     append_features,
     from_cells,
-    to_cells,
+    to_bands,
     with_features,
 )
 from panelrisk.schema import PanelSpec
@@ -45,8 +48,7 @@ def statistic(name: str, value: str = VALUE) -> str:
         "last": last,
         "last_lag_sub": f"{last} - {first}",
         "last_lag_div": sql.signed_ratio(last, first),
-        # For categories only: the set holds their few levels, and spares the extra shuffle of a distinct count.
-        "nunique": f"bigint(size(collect_set({value})))",
+        "nunique": f"count(DISTINCT {value})",
     }
     if name not in aggregates:
         raise ValueError(f"Unknown statistic {name!r}; choose from {sorted(aggregates)}")
@@ -58,35 +60,36 @@ def aggregate_cells(cells: DataFrame, group: Sequence[str], statistics: Sequence
     return cells.groupBy(*group, COLUMN_NO).agg(*(F.expr(statistic(name)).alias(name) for name in statistics))
 
 
-def summarise_cells(
-    cells: DataFrame,
-    spec: PanelSpec,
-    statistics: Sequence[str],
-    prefix: str = "",
-    finish: Sequence[Callable[[str], str]] = (),
+def summarise_bands(
+    bands: DataFrame, spec: PanelSpec, statistics: Sequence[str], prefix: str = "", lanes: Sequence[str] = LANES
 ) -> DataFrame:
-    """Pack each entity's statistics as ``<prefix><column>_<statistic>``, passing each through the ``finish`` steps."""
-    summary = aggregate_cells(cells, [spec.entity], statistics)
-    for step in finish:
-        summary = summary.withColumns({name: F.expr(step(sql.quote(name))) for name in statistics})
+    """Pack each entity's statistics as ``<prefix><column>_<statistic>``. Cells count as bands with one lane."""
+    aggregates = {f"{lane}_{name}": statistic(name, lane) for lane in lanes for name in statistics}
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    summary = bands.groupBy(spec.entity, COLUMN_NO).agg(*columns)
     names = (f"{prefix}{column}_{name}" for column in spec.measurements for name in statistics)
-    return from_cells(summary, spec.entity, statistics, names)
+    return from_cells(summary, spec.entity, list(aggregates), names)
+
 
+def summarise_categories(rows: DataFrame, spec: PanelSpec, statistics: Sequence[str], bounded: bool) -> DataFrame:
+    """One column ``<category>_<statistic>`` each; ``first`` and ``last`` keep the category's type.
 
-def summarise_categories(rows: DataFrame, spec: PanelSpec, statistics: Sequence[str]) -> DataFrame:
-    """One column ``<category>_<statistic>`` each; ``first`` and ``last`` keep the category's type."""
+    If the histories are of ``bounded`` length, their levels are counted in a set, which spares a shuffle.
+    """
     floating = {column.name for column in rows.schema if isinstance(column.dataType, FractionalType)}
-    # Adding zero turns -0.0 into 0.0, so that they are one level.
-    levels = (f"{sql.present(sql.quote(name))} + 0" if name in floating else sql.quote(name) for name in spec.categories)
-    cleaned = rows.selectExpr(
-        sql.quote(spec.entity), POSITION, *(f"{level} AS {sql.quote(name)}" for level, name in zip(levels, spec.categories))
-    )
-    aggregates = (
-        F.expr(f"{statistic(name, sql.quote(column))} AS {sql.quote(f'{column}_{name}')}")
-        for column in spec.categories
-        for name in statistics
-    )
-    return cleaned.groupBy(spec.entity).agg(*aggregates)
+
+    def level(column: str) -> str:
+        # Adding zero turns -0.0 into 0.0, so that they are one level.
+        value = f"{sql.present(sql.quote(column))} + 0" if column in floating else sql.quote(column)
+        return f"{value} AS {sql.quote(column)}"
+
+    def aggregate(column: str, name: str) -> Column:
+        value = sql.quote(column)
+        text = f"bigint(size(collect_set({value})))" if bounded and name == "nunique" else statistic(name, value)
+        return F.expr(f"{text} AS {sql.quote(f'{column}_{name}')}")
+
+    levels = rows.selectExpr(sql.quote(spec.entity), POSITION, *map(level, spec.categories))
+    return levels.groupBy(spec.entity).agg(*starmap(aggregate, product(spec.categories, statistics)))
 
 
 def history_features(
@@ -100,13 +103,14 @@ def history_features(
     The defaults give the baseline feature set, 918 features for card statements. ``unpack`` makes it wide.
     """
 
-    def summary(rows: DataFrame) -> DataFrame:
-        measurements = summarise_cells(to_cells(rows, [spec.entity, POSITION]), spec, statistics)
+    def summary(rows: DataFrame, bounded: bool = True) -> DataFrame:
+        measurements = summarise_bands(to_bands(rows, [spec.entity, POSITION]), spec, statistics)
         if not (spec.categories and category_statistics):
             return measurements
-        return measurements.join(summarise_categories(rows, spec, category_statistics).hint("merge"), spec.entity)
+        categories = summarise_categories(rows, spec, category_statistics, bounded)
+        return measurements.join(categories.hint("merge"), spec.entity)
 
-    return History.of(statements, spec).summarise(summary)
+    return History.of(statements, spec).summarise(summary, for_split=partial(summary, bounded=False))
 
 
 def lag_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:

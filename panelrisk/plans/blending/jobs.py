@@ -12,11 +12,12 @@ from panelrisk.functions.numbers import clip, exceeds, present, share_of
 from panelrisk.operators import ensemble
 from panelrisk.operators.ensemble import PAIR_WEIGHTS, ModelScores, for_customers
 from panelrisk.operators.ordering import with_position
+from panelrisk.operators.skew import join_lookup
 from panelrisk.plans.catalog import job
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION, SENTINEL, STATEMENTS, TARGET
-from panelrisk.session import in_parallel, materialise, output_folder
+from panelrisk.session import materialise, output_folder
 from panelrisk.sources import files
-from panelrisk.sources.csv import FILE_KEY, write_csv, write_submission
+from panelrisk.sources.csv import FILE_KEY, write_csv, write_submission, write_submissions
 from panelrisk.sources.lines import parse_prediction_lines
 from panelrisk.sources.tables import read_statements, read_table, read_template, write_table
 
@@ -33,13 +34,6 @@ def _scores_reporting_conflicts(spark: SparkSession, data_dir: str, folder: str)
     return ModelScores.from_ranges(ranges)
 
 
-def submit(predictions: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Write each of the columns as a submission CSV under its own name, computing the table once."""
-    predictions = materialise(predictions)
-    in_parallel(predictions.sparkSession, lambda name: write_submission(predictions, f"{folder}/{name}", name), columns)
-    return predictions
-
-
 @job
 def prediction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every prediction file against the template: gaps, strangers, repeats, conflicts and values out of range."""
@@ -85,6 +79,7 @@ def clipped_pair_blends(
 
     Writes the submissions ``mean_blend``, ``rank_blend`` and ``weighted_blend``. No blend feeds another.
     """
+    folder = output_folder(spark, output_dir, "pair-blends")
     template = read_template(spark, data_dir)
     received = ModelScores.from_predictions(_predictions(spark, data_dir).where(F.col(MODEL).isin(*models)))
     blends = {
@@ -93,7 +88,7 @@ def clipped_pair_blends(
         "weighted_blend": ensemble.weighted_score(dict(zip(models, weights, strict=True))),
     }
     blended = ModelScores(received.scores, len(models)).among(template).clipped().ranked().blend(**blends)
-    return submit(for_customers(template, blended), output_folder(spark, output_dir, "pair-blends"), list(blends))
+    return write_submissions(for_customers(template, blended), folder, list(blends))
 
 
 @job
@@ -109,7 +104,7 @@ def blend_exported_files(spark: SparkSession, data_dir: str, output_dir: str | N
     write_table(parsed.quarantined, f"{folder}/quarantine")
     ranked = ModelScores.from_predictions(parsed.valid.withColumnRenamed("file_name", MODEL)).among(template).ranked()
     blends = {"mean_blend": ensemble.mean_score(), "rank_blend": ensemble.mean_percentile()}
-    return submit(for_customers(template, ranked.blend(**blends)), folder, list(blends))
+    return write_submissions(for_customers(template, ranked.blend(**blends)), folder, list(blends))
 
 
 @job
@@ -145,11 +140,13 @@ def at_risk_watchlist(spark: SparkSession, data_dir: str, share: float = 0.04, p
         F.count_if(exceeds(PREDICTION)).alias("default_votes"),
     )
     placed = with_position(risks, [F.desc("risk"), F.desc(CUSTOMER)])
-    listed = placed.where(F.col("position") <= share_of("position_total", share, round_up=True))
+    listed = materialise(placed.where(F.col("position") <= share_of("position_total", share, round_up=True)))
 
     value = present(payment)
     order = F.when(value.isNotNull(), F.struct(STATEMENTS.time, STATEMENTS.tiebreak))
-    trends = read_statements(spark, data_dir, "test").groupBy(CUSTOMER).agg(
+    statements = read_statements(spark, data_dir, "test").select(*STATEMENTS.keys, payment)
+    histories = join_lookup(statements, listed.select(CUSTOMER), [CUSTOMER], "left_semi")
+    trends = histories.groupBy(CUSTOMER).agg(
         F.max(STATEMENTS.time).alias("last_statement"),
         F.max_by(value, order).alias(f"{payment}_last"),
         (F.max_by(value, order) - F.min_by(value, order)).alias(f"{payment}_change"),

@@ -21,6 +21,7 @@ _JOB_MODULES = (
     "panelrisk.plans.sampling.jobs",
     "panelrisk.plans.modelling.boosting",
     "panelrisk.plans.modelling.searches",
+    "panelrisk.plans.modelling.pseudo_labels",
     "panelrisk.plans.modelling.networks",
     "panelrisk.plans.modelling.scoring",
     "panelrisk.plans.evaluation.jobs",

@@ -20,6 +20,9 @@ from panelrisk.schema import CUSTOMER, SENTINEL, STATEMENTS
 from panelrisk.session import all_at_once, in_parallel, materialise
 from panelrisk.sources.tables import DATASETS, read_labelled, read_statements, read_template
 
+# Adds columns such as a fold or a weight to the keys and targets of the labelled customers.
+Split = Callable[[DataFrame], DataFrame]
+
 
 def latest_values(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Each customer's latest present value of the 177 measurements."""
@@ -40,13 +43,20 @@ def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_table(
-    spark: SparkSession, data_dir: str, features: Callable[[], DataFrame], split: Callable[[DataFrame], DataFrame] = materialise
+    spark: SparkSession, data_dir: str, features: Callable[[], DataFrame], split: Split = materialise
 ) -> DataFrame:
-    """The labelled customers' features, laid out for training, with their target and what ``split`` adds to their keys."""
+    """The labelled customers' features and target, laid out for training, with what ``split`` adds to their keys."""
     packed, customers = all_at_once(spark, features, lambda: split(labelled_customers(spark, data_dir)))
     return training_table(packed.join(customers, CUSTOMER))
 
 
+def labelled_baseline(
+    spark: SparkSession, data_dir: str, split: Split = materialise, fill_first: bool = False
+) -> DataFrame:
+    """The labelled table of the 918 baseline features."""
+    return labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train", fill_first), split)
+
+
 def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False) -> DataFrame:
     """The baseline features of the template customers that have test statements."""
     return materialise(baseline_matrix(spark, data_dir, "test", fill_first).join(read_template(spark, data_dir), CUSTOMER))

@@ -37,7 +37,7 @@ from panelrisk.operators.reshape import (
 from panelrisk.operators.splits import with_balanced_weights, with_folds
 from panelrisk.operators.summaries import history_features, latest_measurements
 from panelrisk.plans.catalog import job
-from panelrisk.plans.preprocessing.inputs import baseline_matrix, fit_role_based, labelled_table, latest_values, scaled_matrices
+from panelrisk.plans.preprocessing.inputs import baseline_matrix, fit_role_based, labelled_baseline, latest_values, scaled_matrices
 from panelrisk.schema import CATEGORIES, CUSTOMER, FOLD, MEASUREMENTS, PREDICTION, STATEMENTS, TARGET
 from panelrisk.session import all_at_once, in_parallel, materialise, output_folder
 from panelrisk.sources import files
@@ -260,7 +260,7 @@ def auto_feature_engineering(
 
     labelled, test = all_at_once(
         spark,
-        lambda: labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train"), split),
+        lambda: labelled_baseline(spark, data_dir, split),
         lambda: materialise(baseline_matrix(spark, data_dir, "test")),
     )
 

@@ -38,6 +38,7 @@ _MAX_VALUES_PER_TASK = 25_000_000
 _MAX_TASKS = 200_000
 
 _folder_lock = threading.Lock()
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,18 +49,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change runtime settings for the jobs started within the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Change runtime settings for the jobs started within the block. Threads take turns, so none undoes another's."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -104,7 +106,9 @@ def in_parallel(
 ) -> list[Result]:
     """Submit the Spark jobs of independent pieces of work side by side; results keep their order."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        # Wrapped per item: one wrapper would make the threads share, and overwrite, one set of job properties.
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]
 
 
 def all_at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:

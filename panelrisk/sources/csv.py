@@ -14,7 +14,7 @@ from panelrisk.functions.text import parse_number
 from panelrisk.operators.ordering import with_position
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION
-from panelrisk.session import materialise
+from panelrisk.session import in_parallel, materialise
 
 # The key as the header of a prediction file spells it.
 FILE_KEY = "customer_ID"
@@ -93,6 +93,13 @@ def write_submission(scores: DataFrame, path: str, prediction: Column | str = PR
     write_csv(scores.select(F.col(CUSTOMER).alias(FILE_KEY), as_column(prediction).alias(PREDICTION)), path)
 
 
+def write_submissions(predictions: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Write each of the columns as a submission under its own name. The table is computed once, and returned."""
+    predictions = materialise(predictions)
+    in_parallel(predictions.sparkSession, lambda name: write_submission(predictions, f"{folder}/{name}", name), columns)
+    return predictions
+
+
 def read_predictions(spark: SparkSession, path: str | list[str], model_from: str = "file") -> DataFrame:
     """Read submission files in one scan as ``(customer_id, model, prediction)``.
 

@@ -16,7 +16,7 @@ from panelrisk.operators.cleaning import denoise
 from panelrisk.operators.ensemble import ModelScores, prediction_ranges
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, melt, pack, to_cells
 from panelrisk.plans.catalog import job
-from panelrisk.plans.modelling.networks import stored_network
+from panelrisk.plans.modelling.scoring import stored_network
 from panelrisk.schema import CUSTOMER, LINE_SCHEMA, MEASUREMENTS, MODEL, PREDICTION_SCHEMA, STATEMENTS, TARGET
 from panelrisk.session import output_folder
 from panelrisk.sources.keyed import KeyedTable
