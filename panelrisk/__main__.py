@@ -16,7 +16,9 @@ def _add_job_options(parser: argparse.ArgumentParser, entry: Job) -> None:
     for name, parameter in list(inspect.signature(entry).parameters.items())[2:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "output_dir":
-            parser.add_argument("--output", dest=name, metavar="FOLDER", help="where to write (default: a new shared folder)")
+            parser.add_argument(
+                "--output", dest=name, metavar="FOLDER", help="where to write (default: a new shared folder)"
+            )
         elif default is parameter.empty:
             parser.add_argument(flag, required=True)
         elif isinstance(default, tuple):
@@ -27,16 +29,25 @@ def _add_job_options(parser: argparse.ArgumentParser, entry: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelrisk", description="Run one credit-risk job on a folder of Parquet tables.")
+    parser = argparse.ArgumentParser(
+        prog="panelrisk", description="Run one credit-risk job on a folder of Parquet tables."
+    )
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, entry in all_jobs().items():
         text = inspect.getdoc(entry)
         command = jobs.add_parser(
-            name, help=text.splitlines()[0].replace("%", "%%"), description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=text.splitlines()[0].replace("%", "%%"),
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=entry)
-        command.add_argument("--data", dest="data_dir", metavar="FOLDER", required=True, help="holds the <table>.parquet inputs")
-        command.add_argument("--result", metavar="FOLDER", help="store the returned table as Parquet, rather than show its start")
+        command.add_argument(
+            "--data", dest="data_dir", metavar="FOLDER", required=True, help="holds the <table>.parquet inputs"
+        )
+        command.add_argument(
+            "--result", metavar="FOLDER", help="store the returned table as Parquet, rather than show its start"
+        )
         _add_job_options(command, entry)
     return parser
 

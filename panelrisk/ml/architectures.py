@@ -6,6 +6,7 @@ Weights are one flat vector, so that Spark can average them across tasks; ``laye
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,13 +29,16 @@ def sparsemax(logits: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Architecture:
+class Architecture(ABC):
+    """The shape of a network that ends in one logit, apart from its weights."""
+
+    @abstractmethod
     def shapes(self, inputs: int) -> list[tuple[int, ...]]:
-        raise NotImplementedError
+        """The shapes of the matrices and biases, in the order in which the flat vector holds them."""
 
+    @abstractmethod
     def forward(self, layers: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, Backward]:
         """The logit of each row, and the function that propagates gradients back."""
-        raise NotImplementedError
 
     def layers(self, weights: np.ndarray, inputs: int) -> list[np.ndarray]:
         shapes = self.shapes(inputs)
@@ -64,15 +68,15 @@ class Dense(Architecture):
 
     hidden: tuple[int, ...] = (32, 16)
 
-    def shapes(self, inputs):
+    def shapes(self, inputs: int) -> list[tuple[int, ...]]:
         return [shape for before, after in pairwise([inputs, *self.hidden, 1]) for shape in ((before, after), (after,))]
 
-    def forward(self, layers, rows):
+    def forward(self, layers: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, Backward]:
         values = [rows]
         for matrix, bias in zip(layers[0:-2:2], layers[1:-2:2]):
             values.append(np.maximum(values[-1] @ matrix + bias, 0))
 
-        def backward(upstream, gradients):
+        def backward(upstream: np.ndarray, gradients: list[np.ndarray]) -> None:
             upstream = upstream[:, None]
             for depth in reversed(range(len(values))):
                 gradients[2 * depth] += values[depth].T @ upstream
@@ -102,17 +106,17 @@ class Attentive(Architecture):
     relaxation: float = 1.3
     focus: float = 8.0
 
-    def shapes(self, inputs):
+    def shapes(self, inputs: int) -> list[tuple[int, ...]]:
         width = 2 * (self.decision + self.attention)
         picker = [(self.attention, inputs), (inputs,)]
         return [(inputs, width), (self.steps + 1, width), (self.decision, 1), (1,), *picker * self.steps]
 
-    def forward(self, layers, rows):
+    def forward(self, layers: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, Backward]:
         shared, _, output, offset, *pickers = layers
         trace = self._trace(layers, rows)
         decided = sum(np.maximum(step.state[:, : self.decision], 0) for step in trace[1:])
 
-        def backward(upstream, gradients):
+        def backward(upstream: np.ndarray, gradients: list[np.ndarray]) -> None:
             gradients[2] += decided.T @ upstream[:, None]
             gradients[3] += upstream.sum()
             by_attention, by_prior = np.zeros_like(trace[0].state[:, self.decision :]), 0.0
@@ -125,7 +129,8 @@ class Attentive(Architecture):
                 if number:
                     chosen = step.mask > 0
                     by_mask = ((by_sums @ shared.T) * rows * self.focus - by_prior * step.prior) * chosen
-                    by_logits = (by_mask - chosen * by_mask.sum(axis=1, keepdims=True) / chosen.sum(axis=1, keepdims=True)) / self.focus
+                    average = by_mask.sum(axis=1, keepdims=True) / chosen.sum(axis=1, keepdims=True)
+                    by_logits = (by_mask - chosen * average) / self.focus
                     by_prior = by_prior * (self.relaxation - step.mask) + by_logits * step.preference
                     by_preference = by_logits * step.prior
                     gradients[2 + 2 * number] += trace[number - 1].state[:, self.decision :].T @ by_preference

@@ -17,7 +17,15 @@ from panelrisk.ml.scaling import feature_moments
 from panelrisk.ml.steps import VECTOR, Step, Vectoriser, step
 from panelrisk.operators.matrices import cross_products, map_rows
 from panelrisk.operators.ordering import with_count_below
-from panelrisk.operators.reshape import COLUMN_NO, FEATURES, VALUE, append_features, feature_names, select_features, to_cells
+from panelrisk.operators.reshape import (
+    COLUMN_NO,
+    FEATURES,
+    VALUE,
+    append_features,
+    feature_names,
+    select_features,
+    to_cells,
+)
 from panelrisk.operators.sketches import sketch_cells
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import TARGET
@@ -124,7 +132,8 @@ class Binner(Step):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         place = {name: number for number, name in enumerate(feature_names(dataset))}
-        places, edges = literal_array((place[name] for name in self.names), "int"), literal_array(self.edges, "array<double>")
+        places = literal_array((place[name] for name in self.names), "int")
+        edges = literal_array(self.edges, "array<double>")
 
         def bin_of(number: Column, inner: Column) -> Column:
             value = present(F.col(FEATURES)[number])
@@ -147,7 +156,8 @@ class Clusterer(Step):
         vectors = Vectoriser(names, 0.0).transform(packed).select(VECTOR)
         best: list[list[float]] = []
         for attempt in range(_CLUSTER_ATTEMPTS):
-            model = KMeans(featuresCol=VECTOR, k=clusters, seed=seed + attempt, initSteps=2 + 3 * attempt, maxIter=50).fit(vectors)
+            start = {"seed": seed + attempt, "initSteps": 2 + 3 * attempt}
+            model = KMeans(featuresCol=VECTOR, k=clusters, maxIter=50, **start).fit(vectors)
             used = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
             best = max(best, used, key=len)
             if len(best) == clusters:
@@ -163,7 +173,8 @@ class Clusterer(Step):
 
         selected = select_features(dataset, self.names)
         found = selected.withColumn("_nearest", map_rows(selected, nearest))
-        return found.withColumns({"cluster_id": F.expr("int(_nearest[0])"), "distance": F.expr("_nearest[1]")}).drop("_nearest")
+        parts = {"cluster_id": F.expr("int(_nearest[0])"), "distance": F.expr("_nearest[1]")}
+        return found.withColumns(parts).drop("_nearest")
 
 
 @step

@@ -8,6 +8,7 @@ squared error. Each prepares the features in the way it needs, so all can be giv
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar, NamedTuple
@@ -39,7 +40,9 @@ def training_table(packed: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Learner:
+class Learner(ABC):
+    """The settings of one kind of model."""
+
     name: ClassVar[str]
 
     @property
@@ -51,8 +54,9 @@ class Learner:
         """The learner's kind and settings, ready to be written as JSON."""
         return {"learner": self.name, "settings": self.settings}
 
+    @abstractmethod
     def fit(self, train: DataFrame) -> PipelineModel:
-        raise NotImplementedError
+        """Fit on packed features with a ``target``."""
 
 
 def _is_logistic(loss: str) -> bool:
@@ -162,7 +166,9 @@ def _first_trees(model: PipelineModel, count: int) -> PipelineModel:
     if count == trees.getNumTrees:
         return model
     ensemble, kind = trees._java_obj, type(trees)
-    head = kind._new_java_obj(ensemble.getClass().getName(), trees.uid, ensemble.trees()[:count], ensemble.treeWeights()[:count])
+    head = kind._new_java_obj(
+        ensemble.getClass().getName(), trees.uid, ensemble.trees()[:count], ensemble.treeWeights()[:count]
+    )
     return PipelineModel([vectoriser, trees._copyValues(kind(head)), output])
 
 
@@ -229,4 +235,5 @@ class Linear(Learner):
             estimator = LogisticRegression(**shared, **_CLASSIFIER_OUTPUT, family="binomial")
         else:
             estimator = LinearRegression(**shared, solver="l-bfgs")
-        return _fit_on_vectors(estimator, train, *([Standardiser.fit(train, limit=self.limit)] if self.standardise else []))
+        scaling = [Standardiser.fit(train, limit=self.limit)] if self.standardise else []
+        return _fit_on_vectors(estimator, train, *scaling)

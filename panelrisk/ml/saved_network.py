@@ -22,7 +22,8 @@ class SavedNetwork:
 
     def __init__(self, connections: DataFrame, inputs: Sequence[str], depth: int = 3) -> None:
         """Read ``(layer, from_unit, to_unit, weight)`` rows. A connection from an unknown unit has no effect."""
-        summed = connections.groupBy("layer", "from_unit", "to_unit").agg(F.sum("weight")).limit(MAX_CONNECTIONS + 1).collect()
+        distinct = connections.groupBy("layer", "from_unit", "to_unit").agg(F.sum("weight"))
+        summed = distinct.limit(MAX_CONNECTIONS + 1).collect()
         if len(summed) > MAX_CONNECTIONS:
             raise ValueError(f"The network has more than {MAX_CONNECTIONS} connections.")
         self.layers: list[tuple[np.ndarray, np.ndarray]] = []

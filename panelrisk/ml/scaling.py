@@ -13,7 +13,15 @@ from panelrisk.functions.numbers import literal_array, present
 from panelrisk.ml.steps import Step, step
 from panelrisk.operators.distributions import medians
 from panelrisk.operators.matrices import cross_products, map_rows
-from panelrisk.operators.reshape import COLUMN_NO, FEATURES, VALUE, feature_names, select_features, to_cells, with_features
+from panelrisk.operators.reshape import (
+    COLUMN_NO,
+    FEATURES,
+    VALUE,
+    feature_names,
+    select_features,
+    to_cells,
+    with_features,
+)
 
 # A direction with less than this share of the largest variance is rounding noise.
 _RANK_TOLERANCE = 1e-11

@@ -41,7 +41,8 @@ class Step(Transformer, MLReadable, MLWritable):
 def save_state(spark: SparkSession, instance: Transformer, path: str, state: dict) -> None:
     """Write one JSON line where MLlib looks for a saved stage's class. Its own writer runs a Spark job for that."""
     kind = type(instance)
-    files.write_json(spark, f"{path}/{_METADATA}", {"class": f"{kind.__module__}.{kind.__name__}", "state": state}, indent=None)
+    metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": state}
+    files.write_json(spark, f"{path}/{_METADATA}", metadata, indent=None)
 
 
 def load_state(spark: SparkSession, path: str) -> dict:
@@ -109,7 +110,8 @@ class Assembler(Step):
     names: list[str] | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return append_features(dataset, F.expr(sql.doubles(self.columns)), self.names or self.columns).drop(*self.columns)
+        values = F.expr(sql.doubles(self.columns))
+        return append_features(dataset, values, self.names or self.columns).drop(*self.columns)
 
 
 @step

@@ -34,20 +34,28 @@ class TfIdf(Step):
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, key: str, text: str, min_share: float = 0.001, max_share: float = 0.999, max_terms: int = 10_000
+        cls,
+        documents: DataFrame,
+        key: str,
+        text: str,
+        min_share: float = 0.001,
+        max_share: float = 0.999,
+        max_terms: int = 10_000,
     ) -> TfIdf:
         """Of the terms held by a share of the documents within the bounds, keep those that occur most."""
         total = documents.count()
         # Listing a document's distinct terms after all its terms gives both counts without grouping by document.
         listed = documents.select(terms(text).alias("terms")).select(
-            F.size("terms").alias("length"), F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
+            F.size("terms").alias("length"),
+            F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
         )
         counts = listed.groupBy("term").agg(
             F.count_if(F.col("place") < F.col("length")).alias("occurrences"),
             F.count_if(F.col("place") >= F.col("length")).alias("documents"),
         )
         low, high = math.ceil(Fraction(str(min_share)) * total), math.floor(Fraction(str(max_share)) * total)
-        kept = counts.where(F.col("documents").between(max(low, 1), high)).orderBy(F.desc("occurrences"), "term").limit(max_terms)
+        eligible = counts.where(F.col("documents").between(max(low, 1), high))
+        kept = eligible.orderBy(F.desc("occurrences"), "term").limit(max_terms)
         return cls(key, text, {term: math.log((1 + total) / (1 + held)) + 1 for term, _, held in kept.collect()})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -18,7 +18,17 @@ from panelrisk.functions.dates import month_start
 from panelrisk.functions.numbers import literal_array
 from panelrisk.operators.history import POSITION, PREVIOUS, History
 from panelrisk.operators.ordering import attach_ranks, rank_table
-from panelrisk.operators.reshape import COLUMN_NO, FEATURES, LANES, VALUE, as_features, from_cells, to_bands, to_cells, with_features
+from panelrisk.operators.reshape import (
+    COLUMN_NO,
+    FEATURES,
+    LANES,
+    VALUE,
+    as_features,
+    from_cells,
+    to_bands,
+    to_cells,
+    with_features,
+)
 from panelrisk.operators.summaries import statistic, summarise_bands
 from panelrisk.schema import PanelSpec
 
@@ -137,7 +147,8 @@ def category_codes(statements: DataFrame, spec: PanelSpec) -> dict[str, list[int
     if len(found) > MAX_INDICATORS:
         raise ValueError(f"The categories have more than {MAX_INDICATORS} levels; is one of them a measurement?")
     return {
-        name: sorted(row["code"] for row in found if row[COLUMN_NO] == number) for number, name in enumerate(spec.categories)
+        name: sorted(row["code"] for row in found if row[COLUMN_NO] == number)
+        for number, name in enumerate(spec.categories)
     }
 
 
@@ -163,7 +174,8 @@ def category_features(
             aggregates[total] = f"count_if({code} = {level})"
             feature = f"onehot_{name}_{level}"
             indicators[f"{feature}_mean"] = f"{total} / statements"
-            indicators[f"{feature}_std"] = f"sqrt(try_divide({total} / statements * (statements - {total}), statements - 1))"
+            squares = f"{total} / statements * (statements - {total})"
+            indicators[f"{feature}_std"] = f"sqrt(try_divide({squares}, statements - 1))"
             indicators[f"{feature}_sum"] = total
             if with_last:
                 indicators[f"{feature}_last"] = f"int(final_{number} <=> {level})"

@@ -88,7 +88,9 @@ def is_complete(table: DataFrame, columns: Sequence[str], how: str = "any", thre
     return present_count(table, columns) >= threshold
 
 
-def drop_incomplete(table: DataFrame, columns: Sequence[str], how: str = "any", threshold: int | None = None) -> DataFrame:
+def drop_incomplete(
+    table: DataFrame, columns: Sequence[str], how: str = "any", threshold: int | None = None
+) -> DataFrame:
     """Keep the rows that are complete enough; see ``is_complete``."""
     return table.where(is_complete(table, columns, how, threshold))
 

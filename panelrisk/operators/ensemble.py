@@ -39,7 +39,8 @@ class ModelScores:
     def from_ranges(cls, ranges: DataFrame) -> ModelScores:
         """A model scores a customer if it gave exactly one distinct prediction. Models without scores still count."""
         agreed = ranges.where(F.col(CUSTOMER).isNotNull() & (F.col("lowest") == F.col("highest")))
-        return cls(agreed.select(CUSTOMER, MODEL, F.col("lowest").alias(PREDICTION)), ranges.select(MODEL).distinct().count())
+        scores = agreed.select(CUSTOMER, MODEL, F.col("lowest").alias(PREDICTION))
+        return cls(scores, ranges.select(MODEL).distinct().count())
 
     @classmethod
     def from_predictions(cls, predictions: DataFrame) -> ModelScores:
@@ -64,7 +65,8 @@ class ModelScores:
 
     def blend(self, **blends: Column) -> DataFrame:
         """One row per customer that every model scored, with a column per blend; see the aggregates below."""
-        blended = self.scores.groupBy(CUSTOMER).agg(F.count("*").alias("_models"), *(c.alias(n) for n, c in blends.items()))
+        named = (blend.alias(name) for name, blend in blends.items())
+        blended = self.scores.groupBy(CUSTOMER).agg(F.count("*").alias("_models"), *named)
         return blended.where(F.col("_models") == self.model_count).drop("_models")
 
     def consensus(self, customers: DataFrame, agreement: float = 0.9, threshold: float = 0.5) -> DataFrame:
@@ -80,7 +82,8 @@ class ModelScores:
         # Whole numbers, so that a share of exactly the agreement abstains on both sides.
         needed = int(Fraction(str(agreement)) * models) + 1
         target = F.when(votes_for >= needed, 1).when(models - votes_for >= needed, 0).otherwise(SENTINEL)
-        return for_customers(customers, votes).fillna(0).withColumns({"default_pct": votes_for / models, TARGET: target})
+        counted = for_customers(customers, votes).fillna(0)
+        return counted.withColumns({"default_pct": votes_for / models, TARGET: target})
 
 
 def mean_score() -> Column:
@@ -134,5 +137,7 @@ def audit_predictions(predictions: DataFrame, template: DataFrame) -> DataFrame:
         "unknown_customers": F.count_if(has_key & F.col("listed").isNull()),
         "absent_customers": template.count() - F.count("listed"),
     }
-    audit = listed.groupBy(MODEL).agg(F.sum("rows").alias("row_count"), *(count.alias(n) for n, count in faults.items()))
+    audit = listed.groupBy(MODEL).agg(
+        F.sum("rows").alias("row_count"), *(count.alias(n) for n, count in faults.items())
+    )
     return audit.withColumn("is_clean", F.greatest(*faults) == 0)

@@ -78,7 +78,8 @@ class History:
         whole = last_statements(self.whole, self.spec, count)
         if self.split is None:
             return replace(self, whole=whole)
-        return replace(self, whole=whole, split=last_statements(self.split, self.spec, count).withColumn(_SEGMENT, F.lit(0)))
+        split = last_statements(self.split, self.spec, count).withColumn(_SEGMENT, F.lit(0))
+        return replace(self, whole=whole, split=split)
 
     @property
     def rows(self) -> DataFrame:
@@ -104,11 +105,9 @@ class History:
         whole = self.whole.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec)))
         if self.split is None:
             return replace(self, whole=whole)
-        handed_on = (
-            self.split.groupBy(entity, _SEGMENT)
-            .agg(F.max_by(FEATURES, POSITION).alias("_closing"))
-            .select(entity, _SEGMENT, F.lag("_closing").over(Window.partitionBy(entity).orderBy(_SEGMENT)).alias("_opening"))
-        )
+        closings = self.split.groupBy(entity, _SEGMENT).agg(F.max_by(FEATURES, POSITION).alias("_closing"))
+        opening = F.lag("_closing").over(Window.partitionBy(entity).orderBy(_SEGMENT))
+        handed_on = closings.select(entity, _SEGMENT, opening.alias("_opening"))
         within = self.split.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec, _SEGMENT)))
         split = within.join(handed_on, [entity, _SEGMENT]).withColumn(PREVIOUS, F.coalesce(PREVIOUS, "_opening"))
         return replace(self, whole=whole, split=split.drop("_opening"))
@@ -134,7 +133,8 @@ def _in_order(spec: PanelSpec, *within: str) -> WindowSpec:
 
 
 def _numbered(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
-    return rows.repartition(tasks, spec.entity).withColumn(POSITION, F.row_number().over(_in_order(spec)).cast("bigint"))
+    position = F.row_number().over(_in_order(spec)).cast("bigint")
+    return rows.repartition(tasks, spec.entity).withColumn(POSITION, position)
 
 
 def _segmented(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
@@ -149,7 +149,8 @@ def _segmented(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
 
     segments = min(_SEGMENTS_PER_TASK * tasks, _MAX_SEGMENTS)
     cuts = placed.approxQuantile("_place", [number / segments for number in range(1, segments)], 0.25 / segments)
-    bucketizer = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="_place", outputCol=_SEGMENT)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=_SEGMENT)
     segmented = bucketizer.transform(placed).drop("_place").withColumn(_SEGMENT, F.col(_SEGMENT).cast("bigint"))
     position = F.shiftleft(_SEGMENT, 32) + F.row_number().over(_in_order(spec, _SEGMENT))
     return segmented.repartition(tasks, spec.entity, _SEGMENT).withColumn(POSITION, position)

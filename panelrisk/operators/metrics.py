@@ -82,7 +82,8 @@ def risk_by_fold(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 def area_under_roc(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact ``auc``, with ties counting half; null if a class is absent."""
     tied = scores.groupBy(*group, PREDICTION).agg(
-        F.count_if(F.col(TARGET) == 1).cast("double").alias("positives"), F.count_if(F.col(TARGET) == 0).alias("negatives")
+        F.count_if(F.col(TARGET) == 1).cast("double").alias("positives"),
+        F.count_if(F.col(TARGET) == 0).alias("negatives"),
     )
     ordered = running_totals(tied, [PREDICTION], {"at_most": F.col("negatives")}, group)
     outranked = F.sum(F.col("positives") * (F.col("at_most") - F.col("negatives") / 2))
@@ -107,7 +108,12 @@ def error_scores(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 def confusion_scores(scores: DataFrame, group: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
     """Per group, the confusion counts at a threshold and the scores that follow; null where one would divide by 0."""
     flagged, defaulted = exceeds(PREDICTION, threshold), F.col(TARGET) == 1
-    cases = {"tp": flagged & defaulted, "fp": flagged & ~defaulted, "tn": ~flagged & ~defaulted, "fn": ~flagged & defaulted}
+    cases = {
+        "tp": flagged & defaulted,
+        "fp": flagged & ~defaulted,
+        "tn": ~flagged & ~defaulted,
+        "fn": ~flagged & defaulted,
+    }
     counts = scores.groupBy(*group).agg(*(F.count_if(case).alias(name) for name, case in cases.items()))
     tp, fp, tn, fn = (F.col(name).cast("double") for name in cases)
     recall = F.try_divide(tp, tp + fn)

@@ -62,9 +62,8 @@ def rank_table(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFr
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("frequency"))
     totals = running_totals(counts, [value], {"at_most": F.col("frequency")}, group)
     rank = F.col("at_most") - (F.col("frequency") - 1) / 2
-    return materialise(
-        totals.select(*group, value, "frequency", rank.alias("rank"), (rank / F.col("at_most_total")).alias("percentile"))
-    )
+    percentile = rank / F.col("at_most_total")
+    return materialise(totals.select(*group, value, "frequency", rank.alias("rank"), percentile.alias("percentile")))
 
 
 def attach_ranks(rows: DataFrame, ranks: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +82,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def with_count_below(rows: DataFrame, name: str, edges: str, value: str, max_edges: int, or_equal: bool = False) -> DataFrame:
+def with_count_below(
+    rows: DataFrame, name: str, edges: str, value: str, max_edges: int, or_equal: bool = False
+) -> DataFrame:
     """Add how many elements of the sorted array ``edges`` are below the value, by binary search.
 
     Each halving is its own projection, so the search is compiled rather than interpreted.

@@ -45,7 +45,10 @@ def missing_counts(table: DataFrame) -> DataFrame:
     floating = set(floating_columns(table))
     packed = feature_names(table) if FEATURES in table.columns else []
     plain = [name for name in table.columns if name != FEATURES]
-    values = (f"double({sql.quote(name)})" if name in floating else f"IF({sql.quote(name)} IS NULL, NULL, 0D)" for name in plain)
+    values = (
+        f"double({sql.quote(name)})" if name in floating else f"IF({sql.quote(name)} IS NULL, NULL, 0D)"
+        for name in plain
+    )
     cells = f"concat({FEATURES}, {sql.array(values)})" if packed else sql.array(values)
     counts = (
         table.selectExpr(f"{cells} AS cells")
@@ -89,7 +92,8 @@ _LEVEL_TEXT = "coalesce(text, IF(number = rint(number), format_string('%.0f', nu
 
 def category_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per category, its values, its levels and the commonest level; ties go to the smallest as text."""
-    levels = level_cells(table, columns).groupBy(COLUMN_NO, "number", "text").count().withColumn("level", F.expr(_LEVEL_TEXT))
+    counts = level_cells(table, columns).groupBy(COLUMN_NO, "number", "text").count()
+    levels = counts.withColumn("level", F.expr(_LEVEL_TEXT))
     figures = levels.groupBy(COLUMN_NO).agg(
         F.sum("count").alias("value_count"),
         F.count("*").alias("distinct_count"),
@@ -138,9 +142,12 @@ def histogram(rows: DataFrame, value: str, group: str, bins: int = 100) -> DataF
     """
     values = rows.select(group, present(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
     margin = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
-    ranges = materialise(values.groupBy(group).agg((F.min(VALUE) - margin).alias("low"), (F.max(VALUE) + margin).alias("high")))
+    ranges = materialise(
+        values.groupBy(group).agg((F.min(VALUE) - margin).alias("low"), (F.max(VALUE) + margin).alias("high"))
+    )
     place = F.try_divide(F.col(VALUE) - F.col("low"), F.col("high") - F.col("low"))
-    counts = join_lookup(values, ranges, [group]).groupBy(group, F.least(F.floor(place * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+    number = F.least(F.floor(place * bins), F.lit(bins - 1)).cast("int")
+    counts = join_lookup(values, ranges, [group]).groupBy(group, number.alias("bin"))
     every_bin = ranges.select(group, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "low", "high")
     return every_bin.join(counts.count(), [group, "bin"], "left").fillna(0, "count")
 

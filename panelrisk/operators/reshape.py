@@ -162,7 +162,8 @@ def rows_per_column(
 def rows_per_feature(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     """List a wide numeric table as the kept columns, ``feature`` and ``feature_value``."""
     features = [name for name in wide.columns if name not in keep]
-    return melt(wide, features, keep).select(*keep, column_name(features, "feature"), F.col(VALUE).alias("feature_value"))
+    cells = melt(wide, features, keep)
+    return cells.select(*keep, column_name(features, "feature"), F.col(VALUE).alias("feature_value"))
 
 
 def feature_totals(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -170,7 +171,8 @@ def feature_totals(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     features = [column for column in wide.schema if column.name not in keep]
     texts = [column.name for column in features if isinstance(column.dataType, StringType)]
     numbers = [column.name for column in features if column.name not in texts]
-    filled = " + ".join([f"size(array_compact({FEATURES}))", *(f"int({sql.quote(name)} IS NOT NULL)" for name in texts)])
+    filled_texts = (f"int({sql.quote(name)} IS NOT NULL)" for name in texts)
+    filled = sql.total([f"size(array_compact({FEATURES}))", *filled_texts])
     return pack(wide, numbers, [*keep, *texts]).select(
         *keep, F.expr(filled).alias("filled_features"), absolute_sum(FEATURES).alias("absolute_sum")
     )

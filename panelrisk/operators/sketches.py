@@ -15,7 +15,6 @@ from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.ordering import with_count_below
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, as_features, column_name, for_every_column, melt, to_cells
 from panelrisk.operators.skew import join_lookup
-from panelrisk.schema import PanelSpec
 from panelrisk.session import materialise, session_settings
 
 # Beyond this many groups in a task, Spark sorts every row rather than keep their sketches in memory.
@@ -39,7 +38,7 @@ def quantile_sketch(shares: Sequence[float], size: int = FINE_SKETCH) -> Column:
 
 
 def approximate_quantiles(table: DataFrame, columns: Sequence[str], percent_points: Sequence[int]) -> DataFrame:
-    """Per column and percent point, the exact ``value_count`` and an ``estimate`` that is one of the column's values."""
+    """Per column and percent point, the exact ``value_count`` and an ``estimate`` that is one of its values."""
     estimates = quantile_sketch([point / 100 for point in percent_points]).alias("estimates")
     sketched = sketch_cells(melt(table, columns), [], F.count("*").alias("value_count"), estimates)
     return (

@@ -29,7 +29,9 @@ def _finish(placed: DataFrame, name: str, value: Column) -> DataFrame:
     return placed.withColumn(name, value).drop("position", "position_total")
 
 
-def with_folds(rows: DataFrame, folds: int = 5, seed: int = 42, stratify_by: str | None = None, key: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+def with_folds(
+    rows: DataFrame, folds: int = 5, seed: int = 42, stratify_by: str | None = None, key: Sequence[str] = (CUSTOMER,)
+) -> DataFrame:
     """Add ``fold``, from 0. Sizes differ by at most one, overall and within each stratum."""
     placed = _shuffled(rows, key, "folds", seed, *([stratify_by] if stratify_by else []))
     return _finish(placed, FOLD, ((F.col("position") - 1) % folds).cast("int"))
@@ -53,9 +55,10 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int = 42, key: Sequence
 
 
 def with_ordered_sides(rows: DataFrame, train_fraction: float = 0.7) -> DataFrame:
-    """Add ``position`` in key order, and ``side``: 'train' for the leading fraction, multiplied in doubles, else 'test'."""
+    """Add ``position`` in key order, and ``side``: 'train' for the leading fraction, in doubles, else 'test'."""
     is_train = F.col("position") <= F.floor(F.col("position_total") * float(train_fraction))
-    return with_position(rows, [CUSTOMER]).withColumn("side", F.when(is_train, "train").otherwise("test")).drop("position_total")
+    side = F.when(is_train, "train").otherwise("test")
+    return with_position(rows, [CUSTOMER]).withColumn("side", side).drop("position_total")
 
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:

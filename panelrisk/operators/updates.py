@@ -29,7 +29,10 @@ def newest_versions(updates: DataFrame, spec: PanelSpec) -> DataFrame:
 def as_stored(statements: DataFrame) -> DataFrame:
     """Original statements with the columns that a merge keeps track of."""
     return statements.selectExpr(
-        "*", f"'kept' AS {MERGE_ACTION}", "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at", "CAST(NULL AS BIGINT) AS update_id"
+        "*",
+        f"'kept' AS {MERGE_ACTION}",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
+        "CAST(NULL AS BIGINT) AS update_id",
     )
 
 

@@ -108,19 +108,23 @@ def blend_exported_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 @job
-def consensus_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, agreement: float = 0.9) -> DataFrame:
+def consensus_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, agreement: float = 0.9
+) -> DataFrame:
     """Let all prediction files vote on each template customer, and turn agreement above 90% into pseudo-labels.
 
     Writes ``votes`` and ``pseudo_labels`` as CSV, and the customers per label to ``label_counts.json``.
     A target of -127 is an abstention.
     """
     folder = output_folder(spark, output_dir, "consensus")
-    votes = ModelScores.from_predictions(_predictions(spark, data_dir)).consensus(read_template(spark, data_dir), agreement)
+    scores = ModelScores.from_predictions(_predictions(spark, data_dir))
+    votes = scores.consensus(read_template(spark, data_dir), agreement)
     votes = materialise(votes.select(CUSTOMER, "default_count", "default_pct", TARGET))
     keyed = votes.withColumnRenamed(CUSTOMER, FILE_KEY)
     write_csv(keyed.drop(TARGET), f"{folder}/votes")
     write_csv(keyed.select(FILE_KEY, TARGET), f"{folder}/pseudo_labels")
-    counts = votes.agg(*(F.count_if(F.col(TARGET) == label).alias(str(label)) for label in (1, 0, SENTINEL))).first().asDict()
+    per_label = (F.count_if(F.col(TARGET) == label).alias(str(label)) for label in (1, 0, SENTINEL))
+    counts = votes.agg(*per_label).first().asDict()
     files.write_json(spark, f"{folder}/label_counts.json", counts)
     log.info("Customers per pseudo-label: %s", counts)
     return votes

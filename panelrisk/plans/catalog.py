@@ -42,7 +42,8 @@ def all_jobs() -> dict[str, Job]:
     """Every job by its name, in the order of the work: intake first, streams last."""
     for module in _JOB_MODULES:
         importlib.import_module(module)
-    return {entry.__name__: entry for entry in sorted(_registered, key=lambda entry: _JOB_MODULES.index(entry.__module__))}
+    in_order = sorted(_registered, key=lambda entry: _JOB_MODULES.index(entry.__module__))
+    return {entry.__name__: entry for entry in in_order}
 
 
 def sql_definition(entry: Job) -> str | None:

@@ -58,7 +58,9 @@ def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_weight_customers(spark: SparkSession, data_dir: str, share: float = metrics.TOP_SHARE) -> DataFrame:
     """List the customers that each model places in the riskiest 4% of the population weight."""
     curve = metrics.lorenz(_scores(spark, data_dir).drop(FOLD), [MODEL])
-    return curve.where(metrics.is_top_weight(share)).select(MODEL, CUSTOMER, F.col(PREDICTION).alias("oof_pred"), TARGET, "cum_weight")
+    return curve.where(metrics.is_top_weight(share)).select(
+        MODEL, CUSTOMER, F.col(PREDICTION).alias("oof_pred"), TARGET, "cum_weight"
+    )
 
 
 @job
@@ -90,7 +92,9 @@ def blend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     figures = metrics.risk_metric(union_all([singles, blends]), ["candidate"])
     candidates = small_frame(spark, ([name] for name in (*names, "mean", "rank")), "candidate STRING")
-    return candidates.join(figures, "candidate", "left").select("candidate", F.zeroifnull("customers").alias("customers"), *_RISK_FIGURES)
+    return candidates.join(figures, "candidate", "left").select(
+        "candidate", F.zeroifnull("customers").alias("customers"), *_RISK_FIGURES
+    )
 
 
 @job
@@ -115,7 +119,8 @@ def stack_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(folds) > _MAX_FOLDS:
         raise ValueError(f"The scores have more than {_MAX_FOLDS} folds.")
     learnable = [fold for fold in folds if len({target for other, target in cells if other != fold}) == 2]
-    models = fit_folds(table, learnable, lambda split: Linear(l1=0.0, l2=0.005, limit=5.0, tolerance=1e-6).fit(split.train))
+    learner = Linear(l1=0.0, l2=0.005, limit=5.0, tolerance=1e-6)
+    models = fit_folds(table, learnable, lambda split: learner.fit(split.train))
     unscored = table.where(~F.col(FOLD).isin(learnable)).withColumn(PREDICTION, F.lit(None).cast("double"))
     scored = union_all([out_of_fold(table, models), unscored]) if models else unscored
     return scored.select(CUSTOMER, FOLD, TARGET, PREDICTION)

@@ -61,7 +61,9 @@ def build_blocks(
     chosen = {name: BLOCKS[name] for name in names}
     kinds = {block.of_categories for block in chosen.values()}
     spec: PanelSpec = replace(
-        STATEMENTS, measurements=MEASUREMENTS if False in kinds else (), categories=STATEMENTS.categories if True in kinds else ()
+        STATEMENTS,
+        measurements=MEASUREMENTS if False in kinds else (),
+        categories=STATEMENTS.categories if True in kinds else (),
     )
     history = History.of(statements, spec)
 
@@ -74,13 +76,17 @@ def build_blocks(
         return in_parallel(statements.sparkSession, build, names)
 
 
-def write_blocks(spark: SparkSession, data_dir: str, folder: str, dataset: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def write_blocks(
+    spark: SparkSession, data_dir: str, folder: str, dataset: str, names: Sequence[str]
+) -> dict[str, DataFrame]:
     """Write a dataset's blocks, except those that an earlier run finished from the same statements, and read them."""
     made_from = files.signature(spark, [table_path(data_dir, f"{dataset}_statements")])
     paths = {name: f"{folder}/{dataset}/{name}" for name in names}
 
     def write(name: str, block: DataFrame) -> None:
-        files.produce_once(spark, paths[name], made_from, lambda: unpack(block).write.mode("overwrite").parquet(paths[name]))
+        files.produce_once(
+            spark, paths[name], made_from, lambda: unpack(block).write.mode("overwrite").parquet(paths[name])
+        )
 
     unfinished = [name for name in names if not files.is_finished(spark, paths[name], made_from)]
     if unfinished:
@@ -96,7 +102,8 @@ def _one_block(
 
 
 def _per_measurement(statistics: Sequence[str], prefix: str = "") -> Callable[[DataFrame], DataFrame]:
-    return lambda stored: rows_per_column(stored, [CUSTOMER], MEASUREMENTS, statistic_fields(statistics, prefix, "bigint"))
+    fields = statistic_fields(statistics, prefix, "bigint")
+    return lambda stored: rows_per_column(stored, [CUSTOMER], MEASUREMENTS, fields)
 
 
 def _per_feature(stored: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def _per_feature(stored: DataFrame) -> DataFrame:
 
 @job
 def category_block(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise each customer's categories: an indicator per level, latest codes, distinct counts and history length."""
+    """Summarise each customer's categories: level indicators, latest codes, distinct counts and history length."""
     return _one_block(spark, data_dir, output_dir, "cat", _per_feature)
 
 
@@ -125,7 +132,9 @@ def difference_block(spark: SparkSession, data_dir: str, output_dir: str | None
 def customer_rank_block(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show where each customer's latest value of every measurement stands within that customer's own history."""
     fields = {"rank_last": ("rank_{}_last", "double")}
-    return _one_block(spark, data_dir, output_dir, "rank", lambda stored: rows_per_column(stored, [CUSTOMER], MEASUREMENTS, fields))
+    return _one_block(
+        spark, data_dir, output_dir, "rank", lambda stored: rows_per_column(stored, [CUSTOMER], MEASUREMENTS, fields)
+    )
 
 
 @job
@@ -154,7 +163,9 @@ def recent_numeric_blocks(spark: SparkSession, data_dir: str, output_dir: str |
 
     def build(dataset: str) -> DataFrame:
         stored = write_blocks(spark, data_dir, folder, dataset, list(names.values()))
-        listed = {count: _per_measurement(RECENT_STATISTICS, f"last{count}_")(stored[name]) for count, name in names.items()}
+        listed = {
+            count: _per_measurement(RECENT_STATISTICS, f"last{count}_")(stored[name]) for count, name in names.items()
+        }
         return tagged_union(listed, "horizon")
 
     return per_dataset(spark, build)

@@ -136,7 +136,8 @@ def strip_index_column(spark: SparkSession, data_dir: str, output_dir: str | Non
     parsed = parse_prediction_lines(read_table(spark, data_dir, "submission_lines"))
     # Sorting by range keeps each file's lines in order across its parts, and lets tasks share a large file.
     in_order = parsed.valid.orderBy("file_name", "line_no")
-    write_csv(in_order.select("file_name", F.col(CUSTOMER).alias(FILE_KEY), PREDICTION), f"{folder}/repaired", ["file_name"])
+    repaired = in_order.select("file_name", F.col(CUSTOMER).alias(FILE_KEY), PREDICTION)
+    write_csv(repaired, f"{folder}/repaired", partition_by=["file_name"])
     write_table(parsed.quarantined, f"{folder}/quarantine")
     return parsed.valid
 
@@ -153,7 +154,8 @@ def drop_sparse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the train statements that survive each of three rules on missing values, judged in one scan."""
     statements = read_statements(spark, data_dir)
     passed = (
-        F.when(cleaning.is_complete(statements, columns, **options), rule) for rule, (columns, options) in DROP_RULES.items()
+        F.when(cleaning.is_complete(statements, columns, **options), rule)
+        for rule, (columns, options) in DROP_RULES.items()
     )
     judged = statements.select(
         F.array(*passed).alias("rules"),
@@ -161,7 +163,8 @@ def drop_sparse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         CUSTOMER,
         cleaning.present_count(statements, STATEMENTS.value_columns).alias("present_count"),
     )
-    return judged.select(F.explode_outer("rules").alias("drop_rule"), *judged.columns[1:]).where("drop_rule IS NOT NULL")
+    per_rule = judged.select(F.explode_outer("rules").alias("drop_rule"), *judged.columns[1:])
+    return per_rule.where("drop_rule IS NOT NULL")
 
 
 @job

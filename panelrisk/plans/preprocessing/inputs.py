@@ -59,7 +59,8 @@ def labelled_baseline(
 
 def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False) -> DataFrame:
     """The baseline features of the template customers that have test statements."""
-    return materialise(baseline_matrix(spark, data_dir, "test", fill_first).join(read_template(spark, data_dir), CUSTOMER))
+    features = baseline_matrix(spark, data_dir, "test", fill_first)
+    return materialise(features.join(read_template(spark, data_dir), CUSTOMER))
 
 
 def fit_role_based(baseline: DataFrame) -> PipelineModel:
@@ -102,7 +103,9 @@ def block_matrix(spark: SparkSession, data_dir: str, dataset: str, compute: bool
 
 def scaled_matrices(spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS) -> ScaledMatrices:
     """The ``wanted`` datasets' block matrices, cut to the features that both datasets have, standardised on train."""
-    matrices = in_parallel(spark, lambda name: block_matrix(spark, data_dir, name, name in ("train", *wanted)), DATASETS)
+    matrices = in_parallel(
+        spark, lambda name: block_matrix(spark, data_dir, name, name in ("train", *wanted)), DATASETS
+    )
     tables = dict(zip(DATASETS, matrices))
     shared = shared_features(*tables.values())
     scaler = Standardiser.fit(select_features(tables["train"], shared), keep_constant=True)

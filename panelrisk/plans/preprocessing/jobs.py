@@ -37,7 +37,13 @@ from panelrisk.operators.reshape import (
 from panelrisk.operators.splits import with_balanced_weights, with_folds
 from panelrisk.operators.summaries import history_features, latest_measurements
 from panelrisk.plans.catalog import job
-from panelrisk.plans.preprocessing.inputs import baseline_matrix, fit_role_based, labelled_baseline, latest_values, scaled_matrices
+from panelrisk.plans.preprocessing.inputs import (
+    baseline_matrix,
+    fit_role_based,
+    labelled_baseline,
+    latest_values,
+    scaled_matrices,
+)
 from panelrisk.schema import CATEGORIES, CUSTOMER, FOLD, MEASUREMENTS, PREDICTION, STATEMENTS, TARGET
 from panelrisk.session import all_at_once, in_parallel, materialise, output_folder
 from panelrisk.sources import files
@@ -60,7 +66,9 @@ _STACKING_FOLDS = 3
 
 
 @job
-def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "median") -> DataFrame:
+def impute_missing_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "median"
+) -> DataFrame:
     """Learn exact mean, median and mode fills from the train statements, and fill train and test with one of them.
 
     Writes ``train`` and ``test``. Returns, per dataset and measurement, the fills, the cells filled and the new mean.
@@ -90,7 +98,10 @@ def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str |
 def ordinal_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace category levels by codes learned on train; rare, unseen and missing levels share one code."""
     encoder = OrdinalEncoder(frequent_levels(read_statements(spark, data_dir), CATEGORIES))
-    return per_dataset(spark, lambda name: encoder.transform(read_statements(spark, data_dir, name).select(STATEMENTS.tiebreak, *CATEGORIES)))
+    return per_dataset(
+        spark,
+        lambda name: encoder.transform(read_statements(spark, data_dir, name).select(STATEMENTS.tiebreak, *CATEGORIES)),
+    )
 
 
 @job
@@ -103,14 +114,18 @@ def frequent_level_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = F.posexplode_outer(encoder.slots()).alias(COLUMN_NO, "slot")
 
     def encode(dataset: str) -> DataFrame:
-        indicators = read_statements(spark, data_dir, dataset).select(STATEMENTS.tiebreak, slots).where("slot IS NOT NULL")
-        return indicators.select(STATEMENTS.tiebreak, column_name(CATEGORIES), "slot", F.lit(encoder.slot_count).alias("slot_count"))
+        indicators = read_statements(spark, data_dir, dataset).select(STATEMENTS.tiebreak, slots)
+        return indicators.where("slot IS NOT NULL").select(
+            STATEMENTS.tiebreak, column_name(CATEGORIES), "slot", F.lit(encoder.slot_count).alias("slot_count")
+        )
 
     return per_dataset(spark, encode)
 
 
 @job
-def tfidf_text_features(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id", text: str = "text") -> DataFrame:
+def tfidf_text_features(
+    spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Turn a text column into normalised TF-IDF word features: the text branch of model preprocessing."""
     documents = spread(read_table(spark, data_dir, table).select(key, text), values_per_row=2_000)
     return TfIdf.fit(documents, key, text).transform(documents)
@@ -155,14 +170,19 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
             F.max(VALUE).alias("scaled_max"),
             F.avg(F.abs(VALUE)).alias("scaled_abs_mean"),
         )
-        scaling = small_frame(spark, zip(scaler.names, scaler.centre, scaler.spread), "feature STRING, centre DOUBLE, spread DOUBLE")
-        return scaling.join(for_every_column(figures, scaler.names, ["customers"]).withColumnRenamed("column_name", "feature"), "feature")
+        scaling = small_frame(
+            spark, zip(scaler.names, scaler.centre, scaler.spread), "feature STRING, centre DOUBLE, spread DOUBLE"
+        )
+        named = for_every_column(figures, scaler.names, ["customers"]).withColumnRenamed("column_name", "feature")
+        return scaling.join(named, "feature")
 
     return per_dataset(spark, write)
 
 
 @job
-def whitened_component_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 128) -> DataFrame:
+def whitened_component_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 128
+) -> DataFrame:
     """Reduce the scaled feature matrix to whitened principal components, fitted on train and applied to test.
 
     Writes ``train`` and ``test`` as CSV. Returns one row per dataset, customer and component.
@@ -185,7 +205,9 @@ def whitened_component_matrix(spark: SparkSession, data_dir: str, output_dir: st
 
 
 @job
-def polynomial_features(spark: SparkSession, data_dir: str, measurements: Sequence[str] = ("b_1", "d_39", "p_2", "r_1", "s_3")) -> DataFrame:
+def polynomial_features(
+    spark: SparkSession, data_dir: str, measurements: Sequence[str] = ("b_1", "d_39", "p_2", "r_1", "s_3")
+) -> DataFrame:
     """Give the squares and pairwise products of each train customer's latest values of the chosen measurements."""
     crosser = Crosser(list(measurements))
     crossed = crosser.transform(latest_measurements(read_statements(spark, data_dir), STATEMENTS.only(measurements)))
@@ -209,13 +231,18 @@ def supervised_bins(spark: SparkSession, data_dir: str, output_dir: str | None =
     labelled = _labelled_latest(spark, data_dir)
     binner = Binner.fit(labelled, max_bins)
     binned = select_features(binner.transform(labelled), [f"{name}_bin" for name in binner.names])
-    write_table(unpack(with_features(binned, F.col(FEATURES).cast("array<int>"))), f"{output_folder(spark, output_dir, 'bins')}/bins")
+    folder = output_folder(spark, output_dir, "bins")
+    write_table(unpack(with_features(binned, F.col(FEATURES).cast("array<int>"))), f"{folder}/bins")
     rows = (
         (name, number, lower, upper, *sizes)
         for name, edges, counts in zip(binner.names, binner.edges, binner.counts)
         for number, (lower, upper, sizes) in enumerate(zip([None, *edges], [*edges, None], counts))
     )
-    return small_frame(spark, rows, "column_name STRING, bin INT, lower_edge DOUBLE, upper_edge DOUBLE, customers BIGINT, positives BIGINT")
+    return small_frame(
+        spark,
+        rows,
+        "column_name STRING, bin INT, lower_edge DOUBLE, upper_edge DOUBLE, customers BIGINT, positives BIGINT",
+    )
 
 
 @job
@@ -228,10 +255,13 @@ def prune_correlated_features(spark: SparkSession, data_dir: str, max_correlatio
 @job
 def cluster_feature(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Group the train customers by k-means on their standardised latest measurements, and place all customers."""
-    latest = dict(zip(DATASETS, in_parallel(spark, lambda name: training_table(latest_values(spark, data_dir, name)), DATASETS)))
+    tables = in_parallel(spark, lambda name: training_table(latest_values(spark, data_dir, name)), DATASETS)
+    latest = dict(zip(DATASETS, tables))
     scaler = Standardiser.fit(latest["train"])
     model = PipelineModel([scaler, Clusterer.fit(scaler.transform(latest["train"]), clusters, seed)])
-    return per_dataset(spark, lambda dataset: model.transform(latest[dataset]).select(CUSTOMER, "cluster_id", "distance"))
+    return per_dataset(
+        spark, lambda dataset: model.transform(latest[dataset]).select(CUSTOMER, "cluster_id", "distance")
+    )
 
 
 @job
@@ -271,14 +301,23 @@ def auto_feature_engineering(
     scaler = Standardiser.fit(selector.transform(labelled), limit=5.0)
     scaled = training_table(scaler.transform(labelled))
     clusterer, binner = all_at_once(
-        spark, lambda: Clusterer.fit(scaled, clusters, seed), lambda: Binner.fit(select_features(scaled, names[:binned]))
+        spark,
+        lambda: Clusterer.fit(scaled, clusters, seed),
+        lambda: Binner.fit(select_features(scaled, names[:binned])),
     )
-    derived = [clusterer, Assembler(["cluster_id", "distance"], ["cluster", "cluster_distance"]), binner, Crosser(names[:crossed])]
+    derived = [
+        clusterer,
+        Assembler(["cluster_id", "distance"], ["cluster", "cluster_distance"]),
+        binner,
+        Crosser(names[:crossed]),
+    ]
     engineered = materialise(PipelineModel(derived).transform(scaled))
 
     linear = Linear(standardise=False, tolerance=1e-5)
     stacker, fold_models = all_at_once(
-        spark, lambda: linear.fit(engineered), lambda: fit_folds(engineered, range(_STACKING_FOLDS), lambda split: linear.fit(split.train))
+        spark,
+        lambda: linear.fit(engineered),
+        lambda: fit_folds(engineered, range(_STACKING_FOLDS), lambda split: linear.fit(split.train)),
     )
     stacked = Assembler([PREDICTION], ["stacked_score"])
     train = training_table(stacked.transform(out_of_fold(engineered, fold_models)))
@@ -289,11 +328,15 @@ def auto_feature_engineering(
     all_at_once(
         spark,
         lambda: save_model(PipelineModel([*preparation, *trees.stages]), f"{folder}/model"),
-        lambda: write_table(trees.transform(reduced["test"]).select(CUSTOMER, PREDICTION), f"{folder}/test_predictions"),
+        lambda: write_table(
+            trees.transform(reduced["test"]).select(CUSTOMER, PREDICTION), f"{folder}/test_predictions"
+        ),
     )
 
     def write(dataset: str) -> DataFrame:
         stored = write_table(unpack(reduced[dataset]), f"{folder}/{dataset}")
-        return rows_per_feature(stored if dataset == "train" else stored.withColumn(TARGET, F.lit(None).cast("int")), [CUSTOMER, TARGET])
+        if dataset == "test":
+            stored = stored.withColumn(TARGET, F.lit(None).cast("int"))
+        return rows_per_feature(stored, [CUSTOMER, TARGET])
 
     return per_dataset(spark, write)

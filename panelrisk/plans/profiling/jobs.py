@@ -36,7 +36,9 @@ def preview_statements(spark: SparkSession, data_dir: str, rows: int = 20) -> Da
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and the NaNs in every column of the statements and the labels."""
     names = ("train_statements", "test_statements", "train_labels")
-    return tagged_union({name: profile.missing_counts(read_table(spark, data_dir, name)) for name in names}, "table_name")
+    return tagged_union(
+        {name: profile.missing_counts(read_table(spark, data_dir, name)) for name in names}, "table_name"
+    )
 
 
 @job
@@ -51,7 +53,8 @@ def describe_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, the number of levels and the commonest level of every category."""
     return per_dataset(
-        spark, lambda dataset: profile.category_summary(read_statements(spark, data_dir, dataset), STATEMENTS.categories)
+        spark,
+        lambda dataset: profile.category_summary(read_statements(spark, data_dir, dataset), STATEMENTS.categories),
     )
 
 
@@ -84,7 +87,8 @@ def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each measurement has shifted between the train period and the later test period."""
-    return distribution_shift(*(spread(read_statements(spark, data_dir, dataset)) for dataset in DATASETS), MEASUREMENTS)
+    train, test = (spread(read_statements(spark, data_dir, dataset)) for dataset in DATASETS)
+    return distribution_shift(train, test, MEASUREMENTS)
 
 
 @job
@@ -98,12 +102,12 @@ def approx_measurement_quantiles(
 @job
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every statement column, to tell keys, measurements and categories apart."""
-    return tagged_union(
-        {dataset: sketches.approximate_distinct_counts(spread(read_statements(spark, data_dir, dataset))) for dataset in DATASETS}
-    )
+    tables = {dataset: spread(read_statements(spark, data_dir, dataset)) for dataset in DATASETS}
+    return tagged_union({dataset: sketches.approximate_distinct_counts(table) for dataset, table in tables.items()})
 
 
 @job
 def approx_month_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate where each train customer's latest values stand in their month: a cheap form of the monthly ranks."""
-    return sketches.approximate_month_percentiles(History.of(read_statements(spark, data_dir), STATEMENTS.only(MEASUREMENTS)))
+    history = History.of(read_statements(spark, data_dir), STATEMENTS.only(MEASUREMENTS))
+    return sketches.approximate_month_percentiles(history)

@@ -58,7 +58,8 @@ def signature(spark: SparkSession, inputs: Iterable[str], *settings: Any) -> str
     for path in inputs:
         system, location = _locate(spark, path)
         content = system.getContentSummary(location)
-        facts.append([path, content.getLength(), content.getFileCount(), system.getFileStatus(location).getModificationTime()])
+        modified = system.getFileStatus(location).getModificationTime()
+        facts.append([path, content.getLength(), content.getFileCount(), modified])
     return hashlib.sha256(json.dumps(facts).encode()).hexdigest()
 
 

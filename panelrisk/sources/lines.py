@@ -49,7 +49,8 @@ def _has_bad_number(spec: PanelSpec) -> Column:
     overflowing = F.filter(
         _fields(), lambda field, place: ~place.isin(text_fields) & (F.abs(field.try_cast("double")) == float("inf"))
     )
-    return ~matches("line_text", ",".join(shape)) | (F.col("line_text").rlike(_MAY_OVERFLOW) & (F.size(overflowing) > 0))
+    overflows = F.col("line_text").rlike(_MAY_OVERFLOW) & (F.size(overflowing) > 0)
+    return ~matches("line_text", ",".join(shape)) | overflows
 
 
 def _has_unknown_code(spec: PanelSpec) -> Column:
@@ -100,9 +101,8 @@ def parse_prediction_lines(lines: DataFrame) -> Parsed:
     """
     has_index = F.substring_index("line_text", ",", 1).isin(*INDEX_HEADERS) & F.col("line_text").contains(",")
     indexed_files = lines.where((F.col("line_no") == HEADER_LINE) & has_index).select("file_name").distinct()
-    body = join_lookup(
-        lines.where(F.col("line_no") != HEADER_LINE), indexed_files.withColumn("skipped", F.lit(1)), ["file_name"], "left"
-    )
+    offsets = indexed_files.withColumn("skipped", F.lit(1))
+    body = join_lookup(lines.where(F.col("line_no") != HEADER_LINE), offsets, ["file_name"], "left")
     skipped = F.coalesce("skipped", F.lit(0))
     key, text = F.get(_fields(), skipped), F.get(_fields(), skipped + 1)
     reason = (

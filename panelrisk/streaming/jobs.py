@@ -31,7 +31,9 @@ def _statements(spark: SparkSession, data_dir: str, dataset: str, folder: str, b
 
 
 @job
-def stream_denoise_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_denoise_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Validate and denoise arriving statement CSV lines, each exactly once.
 
     Appends to ``statements`` and ``quarantine``. Returns one row per valid line and value column.
@@ -41,11 +43,19 @@ def stream_denoise_statements(spark: SparkSession, data_dir: str, output_dir: st
     parsed = parse_statement_lines(lines, known_codes_only=True)
     stored = append_streams({"statements": denoise(parsed.valid, STATEMENTS), "quarantine": parsed.quarantined}, folder)
     cells = melt(stored["statements"], STATEMENTS.value_columns, ["line_id", CUSTOMER, STATEMENTS.time])
-    return cells.select("line_id", column_name(STATEMENTS.value_columns), CUSTOMER, STATEMENTS.time, F.col(VALUE).alias("denoised_value"))
+    return cells.select(
+        "line_id",
+        column_name(STATEMENTS.value_columns),
+        CUSTOMER,
+        STATEMENTS.time,
+        F.col(VALUE).alias("denoised_value"),
+    )
 
 
 @job
-def stream_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep each customer's history statistics current as train statements arrive, however late.
 
     Upserts the changed customers into ``features`` after each batch. Returns one row per customer and measurement.
@@ -59,7 +69,9 @@ def stream_customer_features(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @job
-def stream_monthly_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_monthly_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Monitor the volume, gaps and level of every measurement per statement month as test statements arrive.
 
     Keeps ``profile`` current. There is no watermark, since no row is too late; the state grows only with the months.
@@ -84,7 +96,9 @@ def stream_monthly_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def stream_consensus_votes(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_consensus_votes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep votes and pseudo-labels current as predictions arrive; a later conflicting prediction withdraws a vote.
 
     Keeps each model's range of predictions in ``ranges``, and the result in ``votes``. A new model changes
@@ -92,7 +106,8 @@ def stream_consensus_votes(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "stream-votes")
     template = read_template(spark, data_dir)
-    ranges, votes = KeyedTable(spark, f"{folder}/ranges", [CUSTOMER, MODEL]), KeyedTable(spark, f"{folder}/votes", [CUSTOMER])
+    ranges = KeyedTable(spark, f"{folder}/ranges", [CUSTOMER, MODEL])
+    votes = KeyedTable(spark, f"{folder}/votes", [CUSTOMER])
 
     def store(changed: DataFrame, batch: int) -> None:
         ranges.upsert(changed, version=batch)
@@ -105,7 +120,9 @@ def stream_consensus_votes(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def stream_network_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_network_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Score each arriving test statement with the saved network, and flag those above 0.5 as at risk.
 
     Appends to ``scores``.

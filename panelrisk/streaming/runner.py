@@ -40,7 +40,8 @@ def _drain(writers: Mapping[str, DataStreamWriter], folder: str) -> None:
     queries = []
     try:
         for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(availableNow=True).start())
+            resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+            queries.append(resumable.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -53,8 +54,10 @@ def append_streams(streams: Mapping[str, DataFrame], folder: str) -> dict[str, D
 
     Spark's file sink logs the files of every batch, and readers see only logged ones, so no row appears twice.
     """
-    _drain({name: stream.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, stream in streams.items()}, folder)
-    return {name: stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}") for name, stream in streams.items()}
+    paths = {name: f"{folder}/{name}" for name in streams}
+    writers = {name: streams[name].writeStream.format("parquet").option("path", path) for name, path in paths.items()}
+    _drain(writers, folder)
+    return {name: rows.sparkSession.read.schema(rows.schema).parquet(paths[name]) for name, rows in streams.items()}
 
 
 def for_each_batch(stream: DataFrame, folder: str, name: str, store: Callable[[DataFrame, int], None]) -> None:
@@ -67,5 +70,6 @@ def for_each_update(aggregate: DataFrame, folder: str, name: str, store: Callabl
 
     The rows are computed first, since Spark's state advances only when they are, and must do so exactly once.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(materialise(rows), number))
+    changes = aggregate.writeStream.outputMode("update")
+    writer = changes.foreachBatch(lambda rows, number: store(materialise(rows), number))
     _drain({name: writer}, folder)

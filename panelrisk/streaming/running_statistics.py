@@ -26,7 +26,8 @@ _MERGED = """
     CASE WHEN old.count = 0 THEN new WHEN new.count = 0 THEN old ELSE named_struct(
         'count', old.count + new.count,
         'mean', old.mean + (new.mean - old.mean) * new.count / (old.count + new.count),
-        'squares', old.squares + new.squares + pow(new.mean - old.mean, 2) * old.count * new.count / (old.count + new.count),
+        'squares', old.squares + new.squares
+            + pow(new.mean - old.mean, 2) * old.count * new.count / (old.count + new.count),
         'min', least(old.min, new.min),
         'max', greatest(old.max, new.max),
         'first', least(old.first, new.first),
@@ -49,8 +50,10 @@ def summarise_batch(statements: DataFrame, spec: PanelSpec) -> DataFrame:
     )"""
 
     def summary(rows: DataFrame) -> DataFrame:
-        states = to_cells(rows, [*spec.keys, POSITION]).groupBy(spec.entity, COLUMN_NO).agg(F.expr(state).alias("state"))
-        return states.groupBy(spec.entity).agg(F.sort_array(F.collect_list(F.struct(COLUMN_NO, "state")))["state"].alias(STATISTICS))
+        cells = to_cells(rows, [*spec.keys, POSITION])
+        states = cells.groupBy(spec.entity, COLUMN_NO).agg(F.expr(state).alias("state"))
+        in_order = F.sort_array(F.collect_list(F.struct(COLUMN_NO, "state")))
+        return states.groupBy(spec.entity).agg(in_order["state"].alias(STATISTICS))
 
     return History.of(statements, spec, _STATE_COST).summarise(summary)
 
@@ -62,7 +65,8 @@ def absorb_batch(stored: KeyedTable, statements: DataFrame, spec: PanelSpec, bat
     states = summarise_batch(statements, spec)
     if stored.version >= 0:
         touched = statements.select(spec.entity).distinct()
-        earlier = join_lookup(stored.read(), touched, [spec.entity], "left_semi").withColumnRenamed(STATISTICS, "earlier")
+        known = stored.read().withColumnRenamed(STATISTICS, "earlier")
+        earlier = join_lookup(known, touched, [spec.entity], "left_semi")
         merged = F.expr(f"coalesce(zip_with(earlier, {STATISTICS}, (old, new) -> {_MERGED}), {STATISTICS})")
         states = states.join(earlier.hint("merge"), spec.entity, "left").select(spec.entity, merged.alias(STATISTICS))
     stored.upsert(states, version=batch)

@@ -1,15 +1,58 @@
-"""Helpers shared by the tests: the data folders, DuckDB, and comparing tables."""
+"""Helpers shared by the tests: job outcomes, DuckDB, comparing tables and brute-force metrics."""
 
 from __future__ import annotations
 
+import json
 import os
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from panelrisk.operators.reshape import pack
+from panelrisk.schema import MEASUREMENTS
+
+
+@dataclass
+class Run:
+    """What a job read, returned and wrote."""
+
+    data_dir: str
+    table: pa.Table
+    folder: Path
+
+    @cached_property
+    def rows(self) -> pd.DataFrame:
+        return self.table.to_pandas()
+
+    def source(self, name: str) -> pd.DataFrame:
+        return pd.read_parquet(f"{self.data_dir}/{name}.parquet")
+
+    def latest(self, dataset: str) -> pd.DataFrame:
+        """Each customer's latest present value of every measurement."""
+        statements = self.source(f"{dataset}_statements").sort_values(["s_2", "row_id"])
+        return statements.groupby("customer_id")[list(MEASUREMENTS)].last()
+
+    @cached_property
+    def targets(self) -> pd.Series:
+        """The known outcomes of the customers that have train statements."""
+        labels = self.source("train_labels").set_index("customer_id")["target"].sort_index()
+        return labels[labels.isin([0, 1]) & labels.index.isin(self.source("train_statements")["customer_id"])]
+
+    def parquet(self, name: str) -> pd.DataFrame:
+        return pd.read_parquet(self.folder / name)
+
+    def csv(self, name: str) -> pd.DataFrame:
+        parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted((self.folder / name).glob("*.csv"))]
+        return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+    def json(self, name: str) -> dict | list:
+        return json.loads((self.folder / name).read_text())
 
 
 def data_folder(scale: str) -> str:
@@ -38,8 +81,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         same = actual[name].is_null().to_numpy() == expected[name].is_null().to_numpy()
         same &= (found == wanted) if name in exact else np.isclose(found, wanted, rtol=1e-9, atol=1e-9)
         same |= actual[name].is_null().to_numpy() & expected[name].is_null().to_numpy()
-        first = np.flatnonzero(~same)[:3]
-        assert same.all(), f"{(~same).sum()} rows differ in {name}: {actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
+        examples = [table.take(np.flatnonzero(~same)[:3]).to_pylist() for table in (actual, expected)]
+        assert same.all(), f"{(~same).sum()} rows differ in {name}: {examples[0]} != {examples[1]}"
+
+
+def packed(spark: SparkSession, features: pd.DataFrame, **others) -> DataFrame:
+    """Numeric columns as packed features, with a numbered ``customer_id`` and any other columns."""
+    rows = features.assign(customer_id=[f"c{number:05}" for number in range(len(features))], **others)
+    return pack(spark.createDataFrame(rows), list(features.columns), ["customer_id", *others])
+
+
+def file_versions(folder: Path) -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def auc(targets, predictions) -> float:
