@@ -96,7 +96,8 @@ class BoostingRun(NamedTuple):
 class BoostedTrees(Learner):
     """Gradient-boosted trees. Missing values become the sentinel, so that trees can split on them.
 
-    MLlib gives its first tree full weight, and draws the feature sample per node.
+    MLlib gives its first tree full weight, so that tree dominates a fit of few rounds. The rate scales the
+    later ones, which under squared error are fitted to twice the residual. Features are sampled per node.
     """
 
     name: ClassVar[str] = "boosted_trees"

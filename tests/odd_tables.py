@@ -47,13 +47,14 @@ def _measurement(source: np.random.Generator, number: int, count: int) -> pa.Arr
 
 
 def _statements(source: np.random.Generator, owners: list[str], first_day: date, rare_level: float) -> pa.Table:
-    """One row per owner, on few dates, with the last rows repeating the first under a new ``row_id``."""
+    """One row per owner, on few dates. One column copies another, and the last rows repeat the first."""
     count = len(owners)
     columns = {
         "customer_id": owners,
         "s_2": [first_day + timedelta(days=20 * int(step)) for step in source.integers(9, size=count)],
         **{name: _measurement(source, number, count) for number, name in enumerate(MEASUREMENTS)},
     }
+    columns["r_7"] = columns["p_2"]
     texts = {"d_63": ["CR", "CR", "CO", "XL", "cr", " CO", "", 'a,"b"\nü', None], "d_64": ["O", "-1", "U", "NaN", None]}
     for name in STATEMENTS.categories:
         columns[name] = _pick(source, texts.get(name, [*[-1.0, 0.0, 2.0, 10.0] * 5, rare_level, NAN, None]), count)

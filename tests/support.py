@@ -12,9 +12,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.operators.reshape import pack
+from panelrisk.plans.catalog import Job
 from panelrisk.schema import MEASUREMENTS
 
 
@@ -55,6 +57,12 @@ class Run:
         return json.loads((self.folder / name).read_text())
 
 
+def on_sample_and_odd_tables(job: Job) -> pytest.MarkDecorator:
+    """Run the job, and a test that takes ``run`` and ``data``, on both kinds of table."""
+    cases = [pytest.param(data, marks=pytest.mark.job(job, data)) for data in ("medium", "odd")]
+    return pytest.mark.parametrize("data", cases)
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
