@@ -8,7 +8,6 @@ and returns SQL; wrap the result in ``F.expr`` to use it as a Column.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from itertools import batched
 
 # From here on every double is a whole number.
 _WHOLE_FROM = 2.0**52
@@ -35,14 +34,6 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def total(terms: Iterable[str]) -> str:
-    """The sum of the terms, added pairwise: a long chain of additions would overflow the planner's stack."""
-    level = list(terms) or ["0"]
-    while len(level) > 1:
-        level = [f"({' + '.join(pair)})" for pair in batched(level, 2)]
-    return level[0]
-
-
 def doubles(columns: Iterable[str]) -> str:
     """The named columns as one array of doubles."""
     return f"CAST({array(quote(name) for name in columns)} AS ARRAY<DOUBLE>)"

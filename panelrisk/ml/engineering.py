@@ -152,6 +152,8 @@ class Clusterer(Step):
     @classmethod
     def fit(cls, packed: DataFrame, clusters: int = 5, seed: int = 42) -> Clusterer:
         """Run k-means on complete features. If a start leaves a cluster empty, others are tried."""
+        if packed.isEmpty():
+            raise ValueError("There are no customers to cluster.")
         names = feature_names(packed)
         vectors = Vectoriser(names, 0.0).transform(packed).select(VECTOR)
         best: list[list[float]] = []

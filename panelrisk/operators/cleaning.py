@@ -106,14 +106,10 @@ def measurement_checksums(statements: DataFrame, spec: PanelSpec, keep: Sequence
     ``filled_measurements`` counts the present ones; ``positive_sum`` and ``negative_sum`` add value times
     column position, from 1, over those of each sign.
     """
-    values = [sql.present(sql.quote(name)) for name in spec.measurements]
-
-    def signed_sum(side: str) -> str:
-        return sql.total(f"{side}({value}, 0) * {sql.double(place)}" for place, value in enumerate(values, 1))
-
-    return statements.selectExpr(
+    terms = f"array_compact(transform({sql.doubles(spec.measurements)}, (x, n) -> {sql.present('x')} * (n + 1)))"
+    return statements.selectExpr(*keep, f"{terms} AS _terms").selectExpr(
         *keep,
-        f"{sql.total(f'int({value} IS NOT NULL)' for value in values)} AS filled_measurements",
-        f"{signed_sum('greatest')} AS positive_sum",
-        f"{signed_sum('least')} AS negative_sum",
+        "size(_terms) AS filled_measurements",
+        "aggregate(_terms, 0D, (total, x) -> total + greatest(x, 0D)) AS positive_sum",
+        "aggregate(_terms, 0D, (total, x) -> total + least(x, 0D)) AS negative_sum",
     )

@@ -172,7 +172,7 @@ def feature_totals(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     texts = [column.name for column in features if isinstance(column.dataType, StringType)]
     numbers = [column.name for column in features if column.name not in texts]
     filled_texts = (f"int({sql.quote(name)} IS NOT NULL)" for name in texts)
-    filled = sql.total([f"size(array_compact({FEATURES}))", *filled_texts])
+    filled = " + ".join([f"size(array_compact({FEATURES}))", *filled_texts])
     return pack(wide, numbers, [*keep, *texts]).select(
         *keep, F.expr(filled).alias("filled_features"), absolute_sum(FEATURES).alias("absolute_sum")
     )

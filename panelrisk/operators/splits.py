@@ -65,5 +65,5 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
     """Add ``class_size`` and a ``weight`` that gives every target the same total and keeps the overall one."""
     sizes = materialise(rows.groupBy(TARGET).agg(F.count("*").alias("class_size")))
     total, classes = sizes.agg(F.sum("class_size"), F.count("*")).first()
-    weights = sizes.withColumn("weight", (total or 0) / (F.col("class_size") * classes))
+    weights = sizes.withColumn("weight", F.try_divide(F.lit(total or 0), F.col("class_size") * classes))
     return join_lookup(rows, weights, [TARGET]).select(*rows.columns, "class_size", "weight")

@@ -14,6 +14,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -82,8 +84,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """Where a job writes: the caller's folder, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """Where a job writes: the caller's folder, if it is empty or this job's, or by default a new shared one."""
+    if not chosen:
+        return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    files.claim_folder(spark, chosen, job)
+    return chosen.rstrip("/")
 
 
 def materialise(frame: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ import json
 from collections.abc import Callable, Iterable
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files whose name starts with an underscore.
 FINISHED_MARKER = "_FINISHED"
+OWNER_MARKER = "_OUTPUT_OF"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path, which PySpark does not wrap."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -52,6 +55,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, owner: str) -> None:
+    """Mark a new or empty folder as the owner's. Any other is refused, so a rerun replaces only its own output."""
+    system, location = _locate(spark, folder)
+    marker = f"{folder}/{OWNER_MARKER}_{owner}"
+    if exists(spark, marker):
+        return
+    if system.exists(location) and system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{folder} holds files that this job did not write; choose a new or empty folder.")
+    write_json(spark, marker, {})
+
+
 def signature(spark: SparkSession, inputs: Iterable[str], *settings: Any) -> str:
     """A digest that changes when an input's size, file count or modification time, or a setting, does."""
     facts: list[Any] = [repr(setting) for setting in settings]

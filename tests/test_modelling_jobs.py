@@ -142,6 +142,18 @@ def test_no_single_model_beats_the_blend(run):
     assert len(run.csv("submission")) == len(run.source("submission_template"))
 
 
+@pytest.mark.job(searches.classifier_leaderboard, "medium")
+def test_the_saved_classifier_makes_the_calls_that_lead_the_board(spark, run):
+    board = run.rows.sort_values("position")
+    assert board["learner"].nunique() == 4 and board["balanced_accuracy"].is_monotonic_decreasing
+    features = scoring.FEATURE_SETS["baseline"](spark, run.data_dir, "train")
+    rescored = load_model(spark, f"{run.folder}/model").transform(features).select("customer_id", "prediction")
+    targets = run.targets[int(0.7 * len(run.targets)) :]
+    is_right = (by_customer(rescored.toPandas(), "prediction")[targets.index] > 0.5) == targets
+    assert is_right.groupby(targets).mean().mean() == pytest.approx(board["balanced_accuracy"].max())
+    assert board["balanced_accuracy"].max() > 0.7
+
+
 @pytest.mark.job(searches.preprocessing_candidate_search, "medium")
 def test_the_best_candidate_is_saved_with_its_preprocessing(spark, run):
     best = run.rows.sort_values("position").iloc[0]

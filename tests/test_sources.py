@@ -92,6 +92,17 @@ def test_pseudo_labels_are_written_without_the_votes(run):
     assert run.json("label_counts.json") == {str(label): (run.rows["target"] == label).sum() for label in (1, 0, -127)}
 
 
+def test_a_rerun_replaces_its_own_output_but_no_other_folder(spark, folders, tmp_path):
+    first = intake.ingest_statement_csv(spark, folders["odd"], str(tmp_path)).toArrow()
+    assert_same_rows(intake.ingest_statement_csv(spark, folders["odd"], str(tmp_path)), first)
+
+    written = file_versions(tmp_path)
+    for taken in (tmp_path, tmp_path / "statements"):
+        with pytest.raises(FileExistsError):
+            intake.strip_index_column(spark, folders["odd"], str(taken))
+    assert file_versions(tmp_path) == written
+
+
 def test_work_is_redone_only_when_its_input_changes(spark, tmp_path):
     source, calls = tmp_path / "input", []
 
