@@ -66,6 +66,15 @@ def floor_divide(value: str, step: float) -> str:
     return f"(rint(({value} - {remainder}) / {double(step)}) - IF({remainder} < 0, 1, 0))"
 
 
+def in_own_method(value: str) -> str:
+    """The same value, for projections of many long expressions.
+
+    Spark generates a separate method for a repeated expression. Inlined, they would make one method that is too
+    long for the JVM to compile.
+    """
+    return f"greatest({value}, {value})"
+
+
 def signed_ratio(numerator: str, denominator: str) -> str:
     """A quotient that is infinite, with the numerator's sign, for a zero denominator; 0/0 is null."""
     infinite = present(f"signum({numerator}) * double('Infinity')")

@@ -29,14 +29,17 @@ _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 _CLASSIFIER_OUTPUT = {"probabilityCol": PROBABILITY, "rawPredictionCol": "", "predictionCol": ""}
 
 
-def training_table(packed: DataFrame) -> DataFrame:
+def training_table(packed: DataFrame, rows: int | None = None) -> DataFrame:
     """Store features in a fixed layout, sized for iterative fits.
 
     Learners sample by partition and row, so a layout that depends only on the keys makes fits repeatable.
+    Unless the number of ``rows`` is given, the features are stored once more, to be counted.
     """
-    computed = materialise(packed)
-    tasks = tasks_for(packed.sparkSession, computed.count() * len(feature_names(packed)))
-    return materialise(computed.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER))
+    if rows is None:
+        packed = materialise(packed)
+        rows = packed.count()
+    tasks = tasks_for(packed.sparkSession, rows * len(feature_names(packed)))
+    return materialise(packed.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER))
 
 
 @dataclass(frozen=True)

@@ -25,9 +25,9 @@ from panelrisk.operators.reshape import (
     VALUE,
     as_features,
     from_cells,
+    join_features,
     to_bands,
     to_cells,
-    with_features,
 )
 from panelrisk.operators.summaries import statistic, summarise_bands
 from panelrisk.schema import PanelSpec
@@ -41,11 +41,9 @@ STEP = 0.01
 MAX_INDICATORS = 5_000
 
 
-def _in_steps(summary: DataFrame) -> DataFrame:
-    """Features as whole steps. Rounding first keeps an error in the last bit of a mean from moving it a step."""
-    rounded = f"transform({FEATURES}, x -> {sql.round_half_up('x', 6)})"
-    steps = f"transform({rounded}, x -> try_cast({sql.floor_divide('x', STEP)} AS BIGINT))"
-    return with_features(summary, F.expr(steps))
+def _in_steps(value: str) -> str:
+    """A statistic as whole steps. Rounding first keeps an error in the last bit of a mean from moving it a step."""
+    return sql.in_own_method(f"try_cast({sql.floor_divide(sql.round_half_up(value, 6), STEP)} AS BIGINT)")
 
 
 def _denoised(value: str, number: str, spec: PanelSpec) -> Column:
@@ -68,30 +66,31 @@ def denoised_bands(rows: DataFrame, spec: PanelSpec, keep: Sequence[str] = ()) -
     return to_bands(rows, [spec.entity, POSITION, *keep], value)
 
 
-def difference_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Each value minus that of the preceding statement. Null if either is missing: gaps are not bridged."""
+def difference(number: str, spec: PanelSpec) -> Column:
+    """A denoised value minus that of the preceding statement. Null if either is missing: gaps are not bridged."""
+    now, before = (_denoised(f"get({values}, {number})", number, spec) for values in (FEATURES, PREVIOUS))
+    return F.when(F.col(PREVIOUS).isNotNull(), now - before)
 
-    def difference(number: str) -> Column:
-        now, before = (_denoised(f"get({values}, {number})", number, spec) for values in (FEATURES, PREVIOUS))
-        return F.when(F.col(PREVIOUS).isNotNull(), now - before)
 
-    return to_bands(rows, [spec.entity, POSITION], difference)
+def difference_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The bands of differences, for statements that know their ``previous``."""
+    return to_bands(rows, [spec.entity, POSITION], lambda number: difference(number, spec))
 
 
 def numeric_features(history: History, statistics: Sequence[str] = FULL_STATISTICS, prefix: str = "") -> DataFrame:
     """Quantised statistics of every measurement."""
     spec = history.spec
-    summary = history.summarise(lambda rows: summarise_bands(denoised_bands(rows, spec), spec, statistics, prefix))
-    return _in_steps(summary)
+    return history.summarise(
+        lambda rows: summarise_bands(denoised_bands(rows, spec), spec, statistics, prefix, finish=_in_steps)
+    )
 
 
 def difference_features(history: History, statistics: Sequence[str] = FULL_STATISTICS, prefix: str = "") -> DataFrame:
     """Quantised statistics of the changes from one statement to the next, named ``diff_...``."""
     spec = history.spec
-    summary = history.with_previous().summarise(
-        lambda rows: summarise_bands(difference_bands(rows, spec), spec, statistics, f"{prefix}diff_")
+    return history.with_previous().summarise(
+        lambda rows: summarise_bands(difference_bands(rows, spec), spec, statistics, f"{prefix}diff_", finish=_in_steps)
     )
-    return _in_steps(summary)
 
 
 def entity_rank_features(history: History) -> DataFrame:
@@ -129,12 +128,13 @@ def month_rank_features(history: History) -> DataFrame:
 
     def summary(rows: DataFrame) -> DataFrame:
         ranked = attach_ranks(denoised_cells(rows, spec, [month]), ranks, VALUE, cohort)
-        return summarise_bands(ranked, spec, FULL_STATISTICS, "ym_rank_", lanes=["percentile"])
+        return summarise_bands(ranked, spec, FULL_STATISTICS, "ym_rank_", lanes=["percentile"], finish=_in_steps)
 
-    return _in_steps(history.summarise(summary))
+    return history.summarise(summary)
 
 
-def _category_code(name: str, spec: PanelSpec) -> str:
+def category_code(name: str, spec: PanelSpec) -> str:
+    """The SQL for a category's denoised value, a whole number."""
     column = sql.quote(name)
     code = sql.encode(column, spec.codes[name]) if name in spec.codes else sql.quantise(column)
     return f"try_cast({code} AS BIGINT)"
@@ -142,7 +142,7 @@ def _category_code(name: str, spec: PanelSpec) -> str:
 
 def category_codes(statements: DataFrame, spec: PanelSpec) -> dict[str, list[int]]:
     """The denoised codes that occur in each category, ascending."""
-    codes = F.posexplode_outer(F.expr(sql.array(_category_code(name, spec) for name in spec.categories)))
+    codes = F.posexplode_outer(F.expr(sql.array(category_code(name, spec) for name in spec.categories)))
     found = statements.select(codes.alias(COLUMN_NO, "code")).dropna().distinct().limit(MAX_INDICATORS + 1).collect()
     if len(found) > MAX_INDICATORS:
         raise ValueError(f"The categories have more than {MAX_INDICATORS} levels; is one of them a measurement?")
@@ -182,7 +182,7 @@ def category_features(
     features = {**indicators, **categories, f"{spec.time}_count": "statements"}
 
     def summary(rows: DataFrame) -> DataFrame:
-        coded = (f"{_category_code(name, spec)} AS code_{number}" for number, name in enumerate(spec.categories))
+        coded = (f"{category_code(name, spec)} AS code_{number}" for number, name in enumerate(spec.categories))
         return (
             rows.selectExpr(sql.quote(spec.entity), POSITION, *coded)
             .groupBy(spec.entity)
@@ -191,3 +191,14 @@ def category_features(
 
     values = F.expr(sql.array(f"double({feature})" for feature in features.values()))
     return history.summarise(summary).select(spec.entity, as_features(values, (prefix + name for name in features)))
+
+
+def full_history_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The category, numeric and difference blocks side by side, joined in the tasks that computed them."""
+    codes = category_codes(statements, spec)
+
+    def joined(history: History) -> DataFrame:
+        parts = [category_features(history, codes), numeric_features(history), difference_features(history)]
+        return join_features(parts, spec.entity)
+
+    return History.of(statements, spec, cost=2).separately(joined)

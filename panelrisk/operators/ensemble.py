@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.numbers import clip, exceeds, present
 from panelrisk.operators.ordering import with_average_rank
+from panelrisk.operators.skew import join_narrow
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION, SENTINEL, TARGET
 from panelrisk.session import materialise
 from panelrisk.sources.tables import union_all
@@ -114,7 +115,7 @@ def conflicts(ranges: DataFrame) -> DataFrame:
 def extend_with_pseudo_labels(train: DataFrame, unlabelled: DataFrame, consensus: DataFrame) -> DataFrame:
     """Append the unlabelled rows on which the models agree, under a ``dataset`` column. No vote column comes along."""
     labels = consensus.where(F.col(TARGET) != SENTINEL).select(CUSTOMER, TARGET)
-    parts = {"train": train, "test": unlabelled.join(labels, CUSTOMER)}
+    parts = {"train": train, "test": join_narrow(unlabelled, labels, [CUSTOMER])}
     return union_all(part.select(F.lit(name).alias("dataset"), "*") for name, part in parts.items())
 
 

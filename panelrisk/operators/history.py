@@ -89,6 +89,13 @@ class History:
         """Apply a function that groups rows by entity to both kinds of entity, unless the split ones need their own."""
         return union_all(function(part) for function, part in zip([summary, for_split or summary], self._parts))
 
+    def separately(self, build: Callable[[History], DataFrame]) -> DataFrame:
+        """Build on each kind of entity alone. Summaries of the ordinary ones can then be joined without a shuffle."""
+        results = [build(replace(self, split=None))]
+        if self.split is not None:
+            results.append(build(replace(self, whole=self.whole.limit(0))))
+        return union_all(results)
+
     def with_summary(self, summary: Summary) -> History:
         """Join each entity's one-row summary back onto its statements."""
         entity = self.spec.entity
@@ -109,8 +116,9 @@ class History:
         opening = F.lag("_closing").over(Window.partitionBy(entity).orderBy(_SEGMENT))
         handed_on = closings.select(entity, _SEGMENT, opening.alias("_opening"))
         within = self.split.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec, _SEGMENT)))
-        split = within.join(handed_on, [entity, _SEGMENT]).withColumn(PREVIOUS, F.coalesce(PREVIOUS, "_opening"))
-        return replace(self, whole=whole, split=split.drop("_opening"))
+        split = within.join(handed_on.hint("merge"), [entity, _SEGMENT])
+        split = split.withColumn(PREVIOUS, F.coalesce(PREVIOUS, "_opening")).drop("_opening")
+        return replace(self, whole=whole, split=split)
 
     @contextmanager
     def cached(self) -> Iterator[History]:

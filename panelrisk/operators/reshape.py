@@ -72,7 +72,8 @@ def join_features(blocks: Sequence[DataFrame], key: str, how: str = "inner") ->
     """Join packed blocks that have one row per key. In an outer join a block's absent rows give nulls."""
     names = [feature_names(block) for block in blocks]
     parts = [block.select(key, F.col(FEATURES).cast("array<double>").alias(f"_{n}")) for n, block in enumerate(blocks)]
-    joined = reduce(lambda left, right: left.join(right, key, how), parts)
+    # Spark estimates an array as one number, so without the hint it may broadcast gigabytes of features.
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), key, how), parts)
     nothing = F.lit(None).cast("double")
     filled = (F.coalesce(f"_{n}", F.array_repeat(nothing, len(block))) for n, block in enumerate(names))
     return joined.select(key, as_features(F.concat(*filled), (name for block in names for name in block)))

@@ -20,7 +20,7 @@ from panelrisk.session import materialise, session_settings
 # Beyond this many groups in a task, Spark sorts every row rather than keep their sketches in memory.
 _IN_MEMORY_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8192}
 # Sketch sizes. With 99% confidence the rank errors are below 0.02% and 0.15%, and the count error below 2.1%.
-FINE_SKETCH = 16_384
+_FINE_SKETCH = 16_384
 _MONTH_SKETCH = 2_048
 _DISTINCT_SKETCH_BITS = 14
 _GRID_POINTS = 511
@@ -32,7 +32,7 @@ def sketch_cells(cells: DataFrame, group: Sequence[str], *aggregates: Column) ->
         return materialise(cells.where(F.col(VALUE).isNotNull()).groupBy(*group, COLUMN_NO).agg(*aggregates))
 
 
-def quantile_sketch(shares: Sequence[float], size: int = FINE_SKETCH) -> Column:
+def quantile_sketch(shares: Sequence[float], size: int = _FINE_SKETCH) -> Column:
     """An aggregate: the values at the given shares of a KLL sketch. Exact up to ``size`` values."""
     return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(VALUE, size), literal_array(shares))
 

@@ -32,6 +32,16 @@ def heavy_keys(rows: DataFrame, key: str, total: int, tasks: int) -> dict:
     return dict(rows.groupBy(key).count().where(F.col("count") > limit).collect())
 
 
+def join_narrow(packed: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add a few columns, such as a label or a fold, to packed features. Both sides have one row per key.
+
+    The narrow side is broadcast if counting shows it to be small. The features never are, though Spark, which
+    estimates an array as one number, would often take them for the smaller side.
+    """
+    is_small = narrow.count() <= broadcast_max_rows(packed.sparkSession)
+    return packed.join(narrow.hint("broadcast" if is_small else "merge"), list(keys), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,5 +74,5 @@ def join_lookup(
     for key in keys:
         skips_shuffle |= F.col(key).isNull()
     common = marked.where(skips_shuffle).join(F.broadcast(lookup.join(frequent, keys, "left_semi")), keys, how)
-    rare = marked.where(~skips_shuffle).join(lookup, keys, how)
+    rare = marked.where(~skips_shuffle).join(lookup.hint("merge"), keys, how)
     return common.unionByName(rare).drop("_frequent")

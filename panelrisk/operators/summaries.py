@@ -5,7 +5,7 @@ Nulls and NaN are skipped column by column, so ``last`` is the latest value that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product, starmap
 
@@ -61,12 +61,22 @@ def aggregate_cells(cells: DataFrame, group: Sequence[str], statistics: Sequence
 
 
 def summarise_bands(
-    bands: DataFrame, spec: PanelSpec, statistics: Sequence[str], prefix: str = "", lanes: Sequence[str] = LANES
+    bands: DataFrame,
+    spec: PanelSpec,
+    statistics: Sequence[str],
+    prefix: str = "",
+    lanes: Sequence[str] = LANES,
+    finish: Callable[[str], str] | None = None,
 ) -> DataFrame:
-    """Pack each entity's statistics as ``<prefix><column>_<statistic>``. Cells count as bands with one lane."""
+    """Pack each entity's statistics as ``<prefix><column>_<statistic>``. Cells count as bands with one lane.
+
+    ``finish`` rewrites the SQL of every statistic. Here that is compiled; on packed features it would be interpreted.
+    """
     aggregates = {f"{lane}_{name}": statistic(name, lane) for lane in lanes for name in statistics}
     columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
     summary = bands.groupBy(spec.entity, COLUMN_NO).agg(*columns)
+    if finish:
+        summary = summary.withColumns({name: F.expr(finish(name)) for name in aggregates})
     names = (f"{prefix}{column}_{name}" for column in spec.measurements for name in statistics)
     return from_cells(summary, spec.entity, list(aggregates), names)
 

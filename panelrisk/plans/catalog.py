@@ -15,6 +15,7 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (
     "panelrisk.plans.intake.jobs",
     "panelrisk.plans.profiling.jobs",
+    "panelrisk.plans.features.statements",
     "panelrisk.plans.features.tables",
     "panelrisk.plans.features.blocks",
     "panelrisk.plans.preprocessing.jobs",

@@ -21,7 +21,7 @@ from panelrisk.plans.features.tables import statistic_fields
 from panelrisk.schema import CUSTOMER, MEASUREMENTS, STATEMENTS, PanelSpec
 from panelrisk.session import in_parallel, output_folder
 from panelrisk.sources import files
-from panelrisk.sources.tables import per_dataset, read_statements, table_path, tagged_union
+from panelrisk.sources.tables import per_dataset, read_statements, table_path, tagged_union, write_parquet
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,8 @@ BLOCKS = {
 }
 
 
-def build_blocks(
-    statements: DataFrame, names: Sequence[str], keep: Callable[[str, DataFrame], object], share_rows: bool = True
-) -> list:
-    """Build blocks from just the columns they need, and hand each, packed, to ``keep``, which should store it.
-
-    With ``share_rows`` all of them share one scan and one shuffle of the statements.
-    """
+def build_blocks(statements: DataFrame, names: Sequence[str], store: Callable[[str, DataFrame], None]) -> None:
+    """Build blocks from one scan and shuffle of just the columns they need, and hand each, packed, to ``store``."""
     chosen = {name: BLOCKS[name] for name in names}
     kinds = {block.of_categories for block in chosen.values()}
     spec: PanelSpec = replace(
@@ -67,13 +62,13 @@ def build_blocks(
     )
     history = History.of(statements, spec)
 
-    def build(name: str) -> object:
+    def build(name: str) -> None:
         block = chosen[name]
-        return keep(name, block.build(history if block.horizon is None else history.recent(block.horizon)))
+        store(name, block.build(history if block.horizon is None else history.recent(block.horizon)))
 
-    is_reread = share_rows and sum(block.passes for block in chosen.values()) > 1
+    is_reread = sum(block.passes for block in chosen.values()) > 1
     with history.cached() if is_reread else nullcontext():
-        return in_parallel(statements.sparkSession, build, names)
+        in_parallel(statements.sparkSession, build, names)
 
 
 def write_blocks(
@@ -84,9 +79,7 @@ def write_blocks(
     paths = {name: f"{folder}/{dataset}/{name}" for name in names}
 
     def write(name: str, block: DataFrame) -> None:
-        files.produce_once(
-            spark, paths[name], made_from, lambda: unpack(block).write.mode("overwrite").parquet(paths[name])
-        )
+        files.produce_once(spark, paths[name], made_from, lambda: write_parquet(unpack(block), paths[name]))
 
     unfinished = [name for name in names if not files.is_finished(spark, paths[name], made_from)]
     if unfinished:

@@ -12,10 +12,11 @@ from panelrisk.ml.encoding import OrdinalEncoder, frequent_levels
 from panelrisk.ml.learners import training_table
 from panelrisk.ml.scaling import Imputer, Standardiser
 from panelrisk.ml.steps import Assembler
+from panelrisk.operators.blocks import full_history_features
 from panelrisk.operators.cleaning import fill_constant
-from panelrisk.operators.reshape import feature_names, join_features, select_features, shared_features
+from panelrisk.operators.reshape import feature_names, select_features, shared_features
+from panelrisk.operators.skew import join_narrow
 from panelrisk.operators.summaries import category_feature_names, fully_packed, history_features, latest_measurements
-from panelrisk.plans.features.blocks import build_blocks
 from panelrisk.schema import CUSTOMER, SENTINEL, STATEMENTS
 from panelrisk.session import all_at_once, in_parallel, materialise
 from panelrisk.sources.tables import DATASETS, read_labelled, read_statements, read_template
@@ -43,15 +44,20 @@ def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_table(
-    spark: SparkSession, data_dir: str, features: Callable[[], DataFrame], split: Split = materialise
+    spark: SparkSession, data_dir: str, features: Callable[[], DataFrame], split: Split | None = None
 ) -> DataFrame:
     """The labelled customers' features and target, laid out for training, with what ``split`` adds to their keys."""
-    packed, customers = all_at_once(spark, features, lambda: split(labelled_customers(spark, data_dir)))
-    return training_table(packed.join(customers, CUSTOMER))
+
+    def keys() -> DataFrame:
+        labelled = labelled_customers(spark, data_dir)
+        return materialise(split(labelled) if split else labelled)
+
+    packed, customers = all_at_once(spark, features, keys)
+    return training_table(join_narrow(packed, customers, [CUSTOMER]), customers.count())
 
 
 def labelled_baseline(
-    spark: SparkSession, data_dir: str, split: Split = materialise, fill_first: bool = False
+    spark: SparkSession, data_dir: str, split: Split | None = None, fill_first: bool = False
 ) -> DataFrame:
     """The labelled table of the 918 baseline features."""
     return labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train", fill_first), split)
@@ -60,7 +66,7 @@ def labelled_baseline(
 def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False) -> DataFrame:
     """The baseline features of the template customers that have test statements."""
     features = baseline_matrix(spark, data_dir, "test", fill_first)
-    return materialise(features.join(read_template(spark, data_dir), CUSTOMER))
+    return materialise(join_narrow(features, read_template(spark, data_dir), [CUSTOMER]))
 
 
 def fit_role_based(baseline: DataFrame) -> PipelineModel:
@@ -89,24 +95,21 @@ class ScaledMatrices(NamedTuple):
     unshared: dict[str, list[str]]
 
 
-def block_matrix(spark: SparkSession, data_dir: str, dataset: str, compute: bool = True) -> DataFrame:
-    """The three full-history blocks side by side, with gaps as 0.
-
-    Without ``compute`` only the category levels are read, which is enough to name the features.
-    """
-    finish = materialise if compute else lambda frame: frame
-    statements = read_statements(spark, data_dir, dataset)
-    blocks = build_blocks(statements, ["cat", "num", "diff"], lambda _, block: finish(block), share_rows=compute)
-    features = join_features(blocks, CUSTOMER)
-    return finish(Imputer.constant(features).transform(features))
+def block_matrix(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The three full-history blocks side by side, with gaps as 0."""
+    features = full_history_features(read_statements(spark, data_dir, dataset), STATEMENTS)
+    return Imputer.constant(features).transform(features)
 
 
 def scaled_matrices(spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS) -> ScaledMatrices:
     """The ``wanted`` datasets' block matrices, cut to the features that both datasets have, standardised on train."""
-    matrices = in_parallel(
-        spark, lambda name: block_matrix(spark, data_dir, name, name in ("train", *wanted)), DATASETS
-    )
-    tables = dict(zip(DATASETS, matrices))
+
+    def matrix(dataset: str) -> DataFrame:
+        features = block_matrix(spark, data_dir, dataset)
+        # Of any other dataset only the feature names are needed.
+        return materialise(features) if dataset in ("train", *wanted) else features
+
+    tables = dict(zip(DATASETS, in_parallel(spark, matrix, DATASETS)))
     shared = shared_features(*tables.values())
     scaler = Standardiser.fit(select_features(tables["train"], shared), keep_constant=True)
     unshared = {name: sorted(set(feature_names(table)).difference(shared)) for name, table in tables.items()}

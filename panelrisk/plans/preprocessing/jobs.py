@@ -34,6 +34,7 @@ from panelrisk.operators.reshape import (
     unpack,
     with_features,
 )
+from panelrisk.operators.skew import join_narrow
 from panelrisk.operators.splits import with_balanced_weights, with_folds
 from panelrisk.operators.summaries import history_features, latest_measurements
 from panelrisk.plans.catalog import job
@@ -219,7 +220,7 @@ def polynomial_features(
 
 
 def _labelled_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(latest_values(spark, data_dir, "train").join(read_labelled(spark, data_dir), CUSTOMER))
+    return materialise(join_narrow(latest_values(spark, data_dir, "train"), read_labelled(spark, data_dir), [CUSTOMER]))
 
 
 @job

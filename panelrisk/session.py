@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -32,7 +33,13 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A row is read across all the columns of a batch, so a batch should fit the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "500",
 }
+# Batch work gains more from throughput than from short pauses, and wide rows touch many memory pages.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+# For a JVM that this process starts. Under spark-submit it is already running, as its command line set it up.
+_OWN_JVM_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
 # A task should hold enough values to outweigh its start-up, which for a wide table takes a second, and few
 # enough to be worked on in memory.
 _MIN_VALUES_PER_TASK = 2_000_000
@@ -45,7 +52,8 @@ _settings_lock = threading.RLock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits wide tables. The library also works in any other session."""
-    builder = SparkSession.builder.appName("panelrisk").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
+    jvm = {} if "PYSPARK_GATEWAY_PORT" in os.environ else _OWN_JVM_SETTINGS
+    builder = SparkSession.builder.appName("panelrisk").config(map={**_DEFAULT_SETTINGS, **jvm, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

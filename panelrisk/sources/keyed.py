@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.sources import files
-from panelrisk.sources.tables import union_all
+from panelrisk.sources.tables import union_all, write_parquet
 
 _COMMITTED = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
@@ -73,7 +73,7 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version > latest:
             folder = f"{self.path}/{version:012d}-{kind}"
-            rows.write.mode("overwrite").parquet(folder)
+            write_parquet(rows, folder)
             files.write_json(self.spark, f"{folder}/{_COMMITTED}", {})
 
     def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:

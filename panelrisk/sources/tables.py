@@ -17,6 +17,13 @@ from panelrisk.session import in_parallel, tasks_for
 DATASETS = ("train", "test")
 # A file with more work than this has enough row groups for Spark to split it by itself.
 _SPLITTABLE_TASKS_PER_CORE = 4
+# A table with more columns holds features. It is searched by key alone, so other statistics would only slow writes.
+_MAX_SEARCHABLE_COLUMNS = 500
+_KEY_STATISTICS_ONLY = {
+    "parquet.size.statistics.enabled": False,
+    "parquet.column.statistics.enabled": False,
+    f"parquet.column.statistics.enabled#{CUSTOMER}": True,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,9 +55,15 @@ def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_template").select(CUSTOMER)
 
 
+def write_parquet(table: DataFrame, path: str) -> None:
+    """Replace the Parquet table at the path."""
+    options = _KEY_STATISTICS_ONLY if len(table.columns) > _MAX_SEARCHABLE_COLUMNS else {}
+    table.write.mode("overwrite").options(**options).parquet(path)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path, and return what was written."""
-    table.write.mode("overwrite").parquet(path)
+    write_parquet(table, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

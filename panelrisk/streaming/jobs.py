@@ -30,6 +30,12 @@ def _statements(spark: SparkSession, data_dir: str, dataset: str, folder: str, b
     return read_arrivals(spark, table_path(data_dir, f"{dataset}_statements"), STATEMENTS.schema(), folder, batches)
 
 
+def _tally(scores: ModelScores, customers: DataFrame) -> DataFrame:
+    """The customers' votes and labels, with the number of models that the labels rest on."""
+    model_count = F.lit(scores.model_count).alias("model_count")
+    return scores.consensus(customers).select(CUSTOMER, "scored_models", "default_count", TARGET, model_count)
+
+
 @job
 def stream_denoise_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
@@ -101,8 +107,8 @@ def stream_consensus_votes(
 ) -> DataFrame:
     """Keep votes and pseudo-labels current as predictions arrive; a later conflicting prediction withdraws a vote.
 
-    Keeps each model's range of predictions in ``ranges``, and the result in ``votes``. A new model changes
-    every customer's share, so the votes are recounted from the ranges after each batch.
+    Keeps each model's range of predictions in ``ranges``, and the result in ``votes``. A batch recounts only its
+    own customers, unless it brings a new model, which changes everybody's share.
     """
     folder = output_folder(spark, output_dir, "stream-votes")
     template = read_template(spark, data_dir)
@@ -111,12 +117,17 @@ def stream_consensus_votes(
 
     def store(changed: DataFrame, batch: int) -> None:
         ranges.upsert(changed, version=batch)
-        counted = ModelScores.from_ranges(ranges.read()).consensus(template)
-        votes.replace(counted.select(CUSTOMER, "scored_models", "default_count", TARGET), version=batch)
+        scores = ModelScores.from_ranges(ranges.read())
+        earlier = votes.read().select("model_count").first() if votes.version >= 0 else None
+        if earlier and earlier["model_count"] == scores.model_count:
+            touched = template.join(changed, CUSTOMER, "left_semi")
+            votes.upsert(_tally(scores.among(touched), touched), version=batch)
+        else:
+            votes.replace(_tally(scores, template), version=batch)
 
     predictions = read_arrivals(spark, table_path(data_dir, "model_predictions"), PREDICTION_SCHEMA, folder, batches)
     for_each_update(prediction_ranges(predictions), folder, "votes", store)
-    return votes.read()
+    return votes.read().drop("model_count")
 
 
 @job

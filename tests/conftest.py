@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from panelrisk import build_session
 from panelrisk.operators.skew import BROADCAST_MAX_ROWS, HEAVY_KEY_MIN_ROWS
 from panelrisk.plans.catalog import Job
+from panelrisk.session import JVM_OPTIONS
 from tests import odd_tables
 from tests.support import Run, data_folder
 
@@ -22,7 +23,8 @@ _JOBS_AT_ONCE = 5
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "8g",
+        # On tables this small the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelrisk import PanelSpec
@@ -92,6 +93,12 @@ def test_the_baseline_tables_have_918_features_in_key_order(run):
         assert stored["customer_id"].tolist() == sorted(set(run.source(f"{dataset}_statements")["customer_id"]))
 
 
+@pytest.mark.job(blocks.numeric_block, "small")
+def test_a_stored_block_can_be_searched_by_key(run):
+    key = pq.read_metadata(next((run.folder / "train/num").glob("*.parquet"))).row_group(0).column(0)
+    assert key.path_in_schema == "customer_id" and key.statistics.has_min_max
+
+
 @pytest.mark.job(tables.lag_feature_tables, "small")
 def test_the_lag_tables_equal_pandas_and_report_their_gaps(run):
     stored = run.parquet("train").set_index("customer_id").sort_index()

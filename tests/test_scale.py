@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 
 from panelrisk import PanelSpec
 from panelrisk.operators import blocks
+from panelrisk.operators.distributions import medians
 from panelrisk.operators.history import History
 from panelrisk.operators.ordering import running_totals, with_average_rank
-from panelrisk.operators.skew import join_lookup
+from panelrisk.operators.skew import BROADCAST_MAX_ROWS, join_lookup, join_narrow
 from panelrisk.operators.summaries import history_features
 from panelrisk.schema import STATEMENTS
 from panelrisk.session import CHECKPOINT_DIR, materialise, output_folder, tasks_for
-from panelrisk.sources.tables import read_statements
+from panelrisk.sources.tables import read_statements, small_frame
 from tests.support import assert_same_rows
 
+# The JVM only ever interprets a method with more bytes of code.
+LONGEST_COMPILED_METHOD = 8_000
 
-def plan(frame) -> str:
+
+def plan(frame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 
@@ -53,6 +57,22 @@ def test_ranks_average_their_ties(request, session, tied):
     np.testing.assert_allclose(ranked.toPandas().sort_values("id")["percentile"], expected)
 
 
+def test_medians_are_exact_at_any_scale_and_across_buckets(strained):
+    source = np.random.default_rng(5)
+    columns = [
+        source.normal(size=501),
+        1e9 + source.random(200),
+        source.random(100) * 1e-300,
+        [-1e300, -2.0, 7e12, 1e300],
+        [-5e-324, -0.0, 0.0, 5e-324, 5e-324],
+        [1.0, np.inf, np.inf],
+        [-3.5],
+    ]
+    cells = [(number, value) for number, values in enumerate([*columns, []]) for value in [*values, None]]
+    found = medians(small_frame(strained, cells, "column_no INT, value DOUBLE"))
+    assert found == {number: np.median(values) for number, values in enumerate(columns)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_too_large_to_broadcast_gives_the_plain_join(strained, tied, how):
     rows = strained.createDataFrame(tied)
@@ -94,3 +114,27 @@ def test_work_goes_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in materialise(spark.range(3)).rdd.toDebugString().decode()
     assert shared in spark.sparkContext.getCheckpointDir()
     assert output_folder(spark, None, "job").startswith(shared)
+
+
+def test_the_full_history_blocks_meet_without_a_shuffle_or_broadcast_of_features(spark, folders):
+    text = plan(blocks.full_history_features(read_statements(spark, folders["small"]), STATEMENTS))
+    assert "Broadcast" not in text
+    assert "ENSURE_REQUIREMENTS" not in text
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(1_000, "BuildRight"), (5, "SortMergeJoin")])
+def test_features_are_not_broadcast_when_they_look_like_the_smaller_side(spark, limit, strategy):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_MAX_ROWS, limit)
+    features = session.range(10).selectExpr("id", "array_repeat(double(id), 2000) AS features")
+    joined = join_narrow(features, session.range(100).selectExpr("id", "id % 2 AS target"), ["id"])
+    assert strategy in plan(joined)
+    assert joined.count() == 10
+
+
+@pytest.mark.parametrize("build", [blocks.numeric_features, blocks.difference_features, blocks.entity_rank_features])
+def test_a_blocks_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, folders, build):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    code = plan(build(History.of(read_statements(session, folders["small"]), STATEMENTS)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD

@@ -37,7 +37,7 @@ def test_quantiles_of_a_large_table(large):
     assert_quantiles(estimates.toPandas(), large.toPandas())
 
 
-def test_medians_are_exact_although_a_sketch_brackets_them(large):
+def test_medians_are_exact_although_few_values_are_sorted(large):
     assert medians(melt(large, large.columns)) == dict(enumerate(large.toPandas().median()))
 
 

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -40,3 +41,20 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, folders, job, tmp_path
 @pytest.mark.job(jobs.stream_network_scores, "small")
 def test_a_table_in_one_file_still_arrives_in_several_batches(run):
     assert len(list(run.folder.glob("checkpoints/scores/commits/[0-9]*"))) == 3
+
+
+def test_a_late_conflict_rewrites_only_its_own_customers_votes(spark, tmp_path):
+    predictions, output = tmp_path / "model_predictions.parquet", tmp_path / "output"
+    predictions.mkdir()
+    pq.write_table(pa.table({"customer_id": ["a", "b"]}), tmp_path / "submission_template.parquet")
+
+    def labels_after(file: str, scores: dict[str, float]) -> dict:
+        rows = [{"customer_id": key, "model": "trees", "prediction": score} for key, score in scores.items()]
+        pq.write_table(pa.Table.from_pylist(rows), predictions / file)
+        votes = jobs.stream_consensus_votes(spark, str(tmp_path), str(output))
+        return dict(votes.select("customer_id", "target").collect())
+
+    assert labels_after("early.parquet", {"a": 0.9, "b": 0.8}) == {"a": 1, "b": 1}
+    assert labels_after("late.parquet", {"a": 0.7}) == {"a": 0, "b": 1}
+    [changes] = output.glob("votes/*-changes")
+    assert pq.read_table(changes)["customer_id"].to_pylist() == ["a"]
