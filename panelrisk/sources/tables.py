@@ -15,8 +15,6 @@ from panelrisk.schema import CUSTOMER, TARGET
 from panelrisk.session import in_parallel, tasks_for
 
 DATASETS = ("train", "test")
-# A file with more work than this has enough row groups for Spark to split it by itself.
-_SPLITTABLE_TASKS_PER_CORE = 4
 # A table with more columns holds features. It is searched by key alone, so other statistics would only slow writes.
 _MAX_SEARCHABLE_COLUMNS = 500
 _KEY_STATISTICS_ONLY = {
@@ -84,15 +82,17 @@ def check_schema(table: DataFrame, expected: StructType, label: str) -> DataFram
 def spread(scan: DataFrame, values_per_row: int | None = None) -> DataFrame:
     """Share out a scan that is too small to split, ahead of expensive row-by-row work.
 
-    A large input already has more splits than there are cores, and is returned without a shuffle. For rows
+    An input whose files or row groups already keep most cores busy is returned without a shuffle. For rows
     of text, ``values_per_row`` says how much work one is; otherwise it is the number of columns.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores:
         return scan
-    tasks = tasks_for(spark, scan.count() * (values_per_row or len(scan.columns)))
-    return scan if tasks > _SPLITTABLE_TASKS_PER_CORE * cores else scan.repartition(tasks)
+    placed = scan.select(F.spark_partition_id().alias("split"))
+    rows, splits = placed.agg(F.count("*"), F.approx_count_distinct("split")).first()
+    tasks = tasks_for(spark, rows * (values_per_row or len(scan.columns)))
+    return scan if 2 * splits > min(tasks, cores) else scan.repartition(tasks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

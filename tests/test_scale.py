@@ -18,7 +18,7 @@ from panelrisk.operators.skew import BROADCAST_MAX_ROWS, join_lookup, join_narro
 from panelrisk.operators.summaries import history_features
 from panelrisk.schema import STATEMENTS
 from panelrisk.session import CHECKPOINT_DIR, materialise, output_folder, tasks_for
-from panelrisk.sources.tables import read_statements, small_frame
+from panelrisk.sources.tables import read_statements, small_frame, spread
 from tests.support import assert_same_rows
 
 # The JVM only ever interprets a method with more bytes of code.
@@ -105,6 +105,12 @@ def test_a_summary_reads_only_the_columns_it_needs(spark, folders):
     assert re.findall(r"ReadSchema: struct<(.*)>", text) == ["row_id:bigint,customer_id:string,s_2:date,p_2:double"]
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_shuffled(spark):
+    splits = spark.sparkContext.defaultParallelism
+    assert "Exchange" in plan(spread(spark.range(1_000, numPartitions=1), values_per_row=100_000))
+    assert "Exchange" not in plan(spread(spark.range(1_000, numPartitions=splits), values_per_row=100_000))
+
+
 def test_tasks_grow_with_the_data(spark):
     assert tasks_for(spark, 10**12) == 100 * tasks_for(spark, 10**10)
 
