@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from panelrisk.plans.catalog import Job, all_jobs
 from panelrisk.session import build_session
@@ -28,12 +28,11 @@ def _add_job_options(parser: argparse.ArgumentParser, entry: Job) -> None:
             parser.add_argument(flag, type=kind, default=default, help="(default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="panelrisk", description="Run one credit-risk job on a folder of Parquet tables."
-    )
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with a command for each offered job; by default these are the credit-risk jobs."""
+    parser = argparse.ArgumentParser(prog="panelrisk", description="Run one job on a folder of Parquet tables.")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, entry in all_jobs().items():
+    for name, entry in (offered or all_jobs()).items():
         text = inspect.getdoc(entry)
         command = jobs.add_parser(
             name,
@@ -52,8 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     entry, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelrisk").setLevel(logging.INFO)

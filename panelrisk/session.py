@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.sources import files
@@ -46,7 +46,6 @@ _MIN_VALUES_PER_TASK = 2_000_000
 _MAX_VALUES_PER_TASK = 25_000_000
 _MAX_TASKS = 200_000
 
-_folder_lock = threading.Lock()
 _settings_lock = threading.RLock()
 
 
@@ -75,22 +74,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    with _folder_lock:
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder on storage that all executors share.")
-            folder = tempfile.mkdtemp(prefix="panelrisk-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir() or _own_work_folder(spark)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _own_work_folder(spark: SparkSession) -> str:
+    """A new folder in the session's warehouse, which lasts as long as the application."""
+    places = [files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))]
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        # One JVM does all the work, so its own scratch space will do if the warehouse cannot be written.
+        places.append(SparkFiles.getRootDirectory())
+    elif places[0].startswith("file:"):
+        places = []
+    for place in places:
+        if files.make_transient_folder(spark, folder := f"{place}/_panelrisk-{uuid.uuid4().hex}"):
+            return folder
+    raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder on storage that all executors share.")
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Where a job writes: the caller's folder, if it is empty or this job's, or by default a new shared one."""
     if not chosen:

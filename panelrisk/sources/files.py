@@ -36,16 +36,38 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
-    """Write settings or a short report as one JSON file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, which means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The qualified path with its special characters escaped."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> bool:
+    """Make a new folder that goes when the application ends, and tell whether that was possible."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) and system.mkdirs(location) and system.deleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=indent).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
+    """Write settings or a short report as one JSON file."""
+    write_bytes(spark, path, json.dumps(document, indent=indent).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
