@@ -70,7 +70,8 @@ class SpotSigs:
         # As many content words come before an anchor as its place, less the anchors before it.
         spotted = F.transform(spots, lambda place, earlier: chain(words[place], place - earlier))
         everywhere = F.transform(content, lambda word, place: chain(word, place + 1))
-        return F.array_append(F.when(F.size(spots) > 0, spotted).otherwise(everywhere), chain(F.lit(""), F.lit(0)))
+        opening = chain(F.lit("<start>"), F.lit(0))
+        return F.array_append(F.when(F.size(spots) > 0, spotted).otherwise(everywhere), opening)
 
     def compare(self, rows: DataFrame, text: str, others: Sequence[str], floor: float = 0.05) -> DataFrame:
         """Fingerprint several text columns, and compare the first with the others in each row.
