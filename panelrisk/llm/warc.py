@@ -209,7 +209,7 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
             yield pa.RecordBatch.from_pylist([_normalise(path, folder, level) for path in batch["path"].to_pylist()])
 
     # Without the content column, Spark only lists the files and deals them out by size.
-    paths = spark.read.format("binaryFile").load(source).select("path")
+    paths = spark.read.format("binaryFile").load(source).select(F.col("_metadata.file_path").alias("path"))
     return materialise(paths.mapInArrow(normalise, "source string, archive string, records long"))
 
 
@@ -237,8 +237,8 @@ def _parse_record(member: bytes) -> dict:
     if fields.get("warc-type") == "revisit":
         algorithm, _, digest = fields.get("warc-payload-digest", "").lower().partition(":")
         # Other writers give the 20 bytes of a SHA-1 in base 32.
-        digest = (base64.b32decode(digest, True).hex() if len(digest) == 32 else digest) if algorithm == "sha1" else None
-        size, payload = _number(http.get("content-length")), None
+        digest = base64.b32decode(digest, casefold=True).hex() if len(digest) == 32 and algorithm == "sha1" else digest
+        size, digest, payload = _number(http.get("content-length")), digest if algorithm == "sha1" else None, None
     else:
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     ids = {"page_id": _number(fields.get("page-id")), "refers_to": _number(fields.get("refers-to-page-id"))}
