@@ -71,16 +71,14 @@ class Page:
         return best and _path(best)
 
     def main_text(self, winning_paths: Sequence[str]) -> str:
-        """The text at the first winning path that has any; if the page has none of the paths, that of its own best."""
+        """The text at the first winning path that the page has; if it has none of them, at its own best path."""
         by_path = defaultdict(list)
         for container in self._scores:
             by_path[_path(container)].append(container)
-        present = [path for path in winning_paths if path in by_path] or [self.best_path()]
-        for path in present:
-            if top := max(map(self._scores.get, by_path[path]), default=0):
-                chosen = [box for box in by_path[path] if self._scores[box] >= top * _MIN_SHARE_OF_BEST]
-                return " ".join(filter(None, (box.text() for box in _outermost(chosen))))
-        return ""
+        containers = by_path[next((path for path in winning_paths if path in by_path), None) or self.best_path()]
+        least = _MIN_SHARE_OF_BEST * max(map(self._scores.get, containers), default=0)
+        chosen = _outermost([container for container in containers if self._scores[container] >= least])
+        return " ".join(filter(None, (container.text() for container in chosen)))
 
 
 def _lineage(element: Element | None, steps: int = -1) -> list[Element]:
@@ -110,10 +108,9 @@ def _path(container: Element) -> str:
 
 def _settle_furniture(elements: list[Element]) -> None:
     """Correct what names suggest by what elements hold: find unnamed menus, and spare wrappers and headlines."""
-    prose, linked, links, headed = Counter(), Counter(), Counter(), set()
+    prose, links, headed = Counter(), Counter(), set()
     for element in reversed(elements):
         prose[element] += element.prose
-        linked[element] += element.linked
         if element in headed and element.tag not in ("aside", "footer", "nav"):
             titles_article = element.parent is not None and element.parent.tag == "article"
             element.is_furniture &= not titles_article and (prose[element] < _WRAPPER_CHARS or element.tag == "header")
@@ -122,7 +119,6 @@ def _settle_furniture(elements: list[Element]) -> None:
             element.is_furniture |= prose[element] <= links[element]
         if not (element.is_furniture or element.is_unread):
             prose[element.parent] += prose[element]
-            linked[element.parent] += linked[element]
             links[element.parent] += links[element] + (element.tag == "a")
             if element in headed or element.tag in ("h1", "main"):
                 headed.add(element.parent)
