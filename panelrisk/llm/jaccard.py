@@ -200,13 +200,15 @@ class _Index:
         return blocks.applyInArrow(lambda block: join.search_block(block, None, merging), from_arrow_schema(_LINK))
 
     def search_away(self, hosts: DataFrame, visits: DataFrame, merging: bool) -> DataFrame:
+        """Probe the trees of the ``hosts``, who include every visitor, so that only their texts travel."""
         join = self._join
 
         def search(residents: pa.Table, visitors: pa.Table) -> pa.Table:
             return join.search_block(residents, visitors, merging)
 
-        sides = self._with_text(materialise(hosts)), self._with_text(visits)
-        return visit_blocks(*sides, "doc_id", join.block_places, search, _LINK)
+        residents = materialise(self._with_text(materialise(hosts)))
+        visitors = join_narrow(residents.select("doc_id", "text"), visits, ["doc_id"])
+        return visit_blocks(residents, visitors, "doc_id", join.block_places, search, _LINK)
 
     def expand(self, labels: DataFrame, name: str) -> DataFrame:
         """Give every document the label of its text's representative, or else that representative's id."""
