@@ -8,6 +8,7 @@ per entity. Measurements are denoised on the way: floored to hundredths, with ga
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,12 @@ from panelrisk.operators.reshape import (
     LANES,
     VALUE,
     as_features,
+    feature_names,
     from_cells,
-    join_features,
     to_bands,
     to_cells,
 )
-from panelrisk.operators.summaries import statistic, summarise_bands
+from panelrisk.operators.summaries import Aggregates, aggregate_rows, statistic, summarise_bands, summarise_together
 from panelrisk.schema import PanelSpec
 
 FULL_STATISTICS = ("mean", "std", "min", "max", "sum", "last")
@@ -120,17 +121,18 @@ def month_rank_features(history: History) -> DataFrame:
     """Quantised statistics of each value's percentile among all statements of its month, named ``ym_rank_...``.
 
     Denoised values repeat a lot, so the distinct ones are ranked and looked up; the statements are not sorted.
+    If the ranks are too many to broadcast, only the cells with rare values leave their entity's partition.
     """
     spec = history.spec
     month = month_start(spec.time).alias("month")
     cohort = ["month", COLUMN_NO]
     ranks = rank_table(denoised_cells(history.rows, spec, [month]), VALUE, cohort).drop("rank")
 
-    def summary(rows: DataFrame) -> DataFrame:
-        ranked = attach_ranks(denoised_cells(rows, spec, [month]), ranks, VALUE, cohort)
+    def summary(rows: DataFrame, **options) -> DataFrame:
+        ranked = attach_ranks(denoised_cells(rows, spec, [month]), ranks, VALUE, cohort, **options)
         return summarise_bands(ranked, spec, FULL_STATISTICS, "ym_rank_", lanes=["percentile"], finish=_in_steps)
 
-    return history.summarise(summary)
+    return history.summarise(partial(summary, rejoin=history.rejoin), for_split=summary)
 
 
 def category_code(name: str, spec: PanelSpec) -> str:
@@ -152,14 +154,13 @@ def category_codes(statements: DataFrame, spec: PanelSpec) -> dict[str, list[int
     }
 
 
-def category_features(
-    history: History, codes: Mapping[str, Sequence[int]], with_last: bool = True, prefix: str = ""
-) -> DataFrame:
-    """Statistics of a 0/1 indicator per code, each category's latest code and distinct count, and the history length.
+def _category_block(
+    spec: PanelSpec, codes: Mapping[str, Sequence[int]], with_last: bool
+) -> tuple[Aggregates, dict[str, str]]:
+    """The aggregates that the category features need, and each feature as SQL over those.
 
     An indicator's mean and spread follow from its sum, so no indicator column is ever built.
     """
-    spec = history.spec
     aggregates = {"statements": "count(*)"}
     indicators, categories = {}, {}
     for number, name in enumerate(spec.categories):
@@ -180,25 +181,46 @@ def category_features(
             if with_last:
                 indicators[f"{feature}_last"] = f"int(final_{number} <=> {level})"
     features = {**indicators, **categories, f"{spec.time}_count": "statements"}
+    return lambda over: {name: aggregate + over for name, aggregate in aggregates.items()}, features
 
-    def summary(rows: DataFrame) -> DataFrame:
-        coded = (f"{category_code(name, spec)} AS code_{number}" for number, name in enumerate(spec.categories))
-        return (
-            rows.selectExpr(sql.quote(spec.entity), POSITION, *coded)
-            .groupBy(spec.entity)
-            .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
-        )
 
-    values = F.expr(sql.array(f"double({feature})" for feature in features.values()))
-    return history.summarise(summary).select(spec.entity, as_features(values, (prefix + name for name in features)))
+def _with_codes(history: History) -> History:
+    spec = history.spec
+    coded = [f"{category_code(name, spec)} AS code_{number}" for number, name in enumerate(spec.categories)]
+    return history.map(lambda rows: rows.selectExpr("*", *coded))
 
 
-def full_history_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The category, numeric and difference blocks side by side, joined in the tasks that computed them."""
-    codes = category_codes(statements, spec)
+def _as_doubles(features: Mapping[str, str]) -> Column:
+    return F.expr(sql.array(f"double({feature})" for feature in features.values()))
 
-    def joined(history: History) -> DataFrame:
-        parts = [category_features(history, codes), numeric_features(history), difference_features(history)]
-        return join_features(parts, spec.entity)
 
-    return History.of(statements, spec, cost=2).separately(joined)
+def category_features(
+    history: History, codes: Mapping[str, Sequence[int]], with_last: bool = True, prefix: str = ""
+) -> DataFrame:
+    """Statistics of a 0/1 indicator per code, each category's latest code and distinct count, and history length."""
+    spec = history.spec
+    aggregates, features = _category_block(spec, codes, with_last)
+    summary = _with_codes(history).summarise(lambda rows: aggregate_rows(rows, spec, aggregates))
+    return summary.select(spec.entity, as_features(_as_doubles(features), (prefix + name for name in features)))
+
+
+def full_history_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The category, numeric and difference blocks side by side, from one pass over the statements."""
+    aggregates, features = _category_block(spec, category_codes(statements, spec), with_last=True)
+    width = len(spec.measurements)
+    # Differences get the same statistics as values, so they pass through the bands as further measurements.
+    doubled = spec.only([*spec.measurements, *(f"diff_{name}" for name in spec.measurements)])
+
+    def value(number: str) -> Column:
+        own = f"({number}) % {width}"
+        now, before = (_denoised(f"get({values}, {own})", own, spec) for values in (FEATURES, PREVIOUS))
+        return now - F.when(F.expr(f"{number} < {width}"), 0).when(F.col(PREVIOUS).isNotNull(), before)
+
+    def measurements(rows: DataFrame, carry: list[str]) -> DataFrame:
+        bands = to_bands(rows, [spec.entity, POSITION, *carry], value, 2 * width)
+        return summarise_bands(bands, doubled, FULL_STATISTICS, finish=_in_steps, carry=carry)
+
+    history = _with_codes(History.of(statements, spec, cost=2))
+    summary = summarise_together(history, measurements, aggregates, with_previous=True)
+    values = F.concat(_as_doubles(features), F.col(FEATURES).cast("array<double>"))
+    return summary.select(spec.entity, as_features(values, [*features, *feature_names(summary)]))

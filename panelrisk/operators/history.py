@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
+from panelrisk.functions import sql
 from panelrisk.operators.reshape import FEATURES, pack
-from panelrisk.operators.skew import heavy_keys, join_lookup
+from panelrisk.operators.skew import heavy_key_limit, join_lookup
 from panelrisk.schema import PanelSpec
 from panelrisk.session import materialise, tasks_for
 from panelrisk.sources.tables import union_all
@@ -43,59 +45,65 @@ def last_statements(statements: DataFrame, spec: PanelSpec, count: int) -> DataF
 class History:
     """Packed statements with a ``position`` that rises through each entity's history.
 
-    Every row is shuffled once, while it is still one row rather than one per measurement.
+    A position is computed from the row's own time and tiebreak, so no history is sorted to get it.
 
     Attributes:
-        whole: The ordinary entities, each within one partition. Whatever is then grouped by entity
-            needs no further shuffle.
-        split: The entities that are too large for one task, cut into segments of time. They are few,
-            so their aggregates shrink to almost nothing before they are shuffled together.
+        whole: The ordinary entities, shuffled once into ``tasks`` partitions while each statement is still one row.
+            Whatever is then grouped by entity needs no further shuffle.
+        split: The entities that are too large for one task, left in the tasks that scan them. They are few, so
+            their aggregates shrink to almost nothing before they are shuffled together.
     """
 
     spec: PanelSpec
+    tasks: int
     whole: DataFrame
     split: DataFrame | None = None
 
     @classmethod
     def of(cls, statements: DataFrame, spec: PanelSpec, cost: int = 1) -> History:
-        """Arrange the statements. Runs jobs over the key columns only, to size the tasks and find the large entities.
+        """Arrange the statements after one pass over their key columns, and a second only if an entity is large.
 
         ``cost`` says how many times the usual work a value will take, and makes the tasks that much smaller.
         """
-        spark, width = statements.sparkSession, cost * len(spec.value_columns)
-        rows = pack(statements, spec.measurements, keep=[*spec.keys, *spec.categories])
-        total = statements.count()
-        tasks = tasks_for(spark, total * width)
-        heavy = heavy_keys(statements, spec.entity, total, tasks)
-        if not heavy:
-            return cls(spec, _numbered(rows, spec, tasks))
-        is_heavy = F.col(spec.entity).isin(*heavy)
-        split = _segmented(rows.where(is_heavy), spec, tasks_for(spark, sum(heavy.values()) * width))
-        return cls(spec, _numbered(rows.where(~is_heavy), spec, tasks), split)
+        spark, order = statements.sparkSession, _order_numbers(statements, spec)
+        bounds = [(pick, name) for name in order for pick in (F.min, F.max)]
+        sizes = statements.groupBy(spec.entity).agg(
+            F.count("*").alias("_rows"), *(pick(F.expr(name)).alias(f"_{n}") for n, (pick, name) in enumerate(bounds))
+        )
+        overall = sizes.agg(F.sum("_rows"), F.max("_rows"), *(pick(f"_{n}") for n, (pick, _) in enumerate(bounds)))
+        total, largest, *ranges = (figure or 0 for figure in overall.first())
+        tasks = tasks_for(spark, total * cost * len(spec.value_columns))
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            packed = pack(rows, spec.measurements, keep=[*spec.keys, *spec.categories])
+            return packed.withColumn(POSITION, _position(*order, *ranges))
+
+        if largest <= (limit := heavy_key_limit(spark, total, tasks)):
+            return cls(spec, tasks, arranged(statements).repartition(tasks, spec.entity))
+        heavy = F.broadcast(materialise(sizes.where(F.col("_rows") > limit).select(spec.entity)))
+        whole, split = (arranged(statements.join(heavy, spec.entity, how)) for how in ("left_anti", "left_semi"))
+        return cls(spec, tasks, whole.repartition(tasks, spec.entity), split)
+
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> History:
+        """Add columns to, or choose among, the statements of both kinds of entity."""
+        return History(self.spec, self.tasks, *map(change, self._parts))
 
     def recent(self, count: int) -> History:
-        """Only the last statements of each history, which for a split entity then make one segment."""
-        whole = last_statements(self.whole, self.spec, count)
-        if self.split is None:
-            return replace(self, whole=whole)
-        split = last_statements(self.split, self.spec, count).withColumn(_SEGMENT, F.lit(0))
-        return replace(self, whole=whole, split=split)
+        """Only the last statements of each history."""
+        return self.map(lambda rows: last_statements(rows, self.spec, count))
 
     @property
     def rows(self) -> DataFrame:
-        return self.summarise(lambda rows: rows.drop(_SEGMENT))
+        return union_all(self._parts)
+
+    def rejoin(self, rows: DataFrame) -> DataFrame:
+        """Send rows that had to leave their entity's partition back to it."""
+        return rows.repartition(self.tasks, self.spec.entity)
 
     def summarise(self, summary: Summary, for_split: Summary | None = None) -> DataFrame:
         """Apply a function that groups rows by entity to both kinds of entity, unless the split ones need their own."""
         return union_all(function(part) for function, part in zip([summary, for_split or summary], self._parts))
 
-    def separately(self, build: Callable[[History], DataFrame]) -> DataFrame:
-        """Build on each kind of entity alone. Summaries of the ordinary ones can then be joined without a shuffle."""
-        results = [build(replace(self, split=None))]
-        if self.split is not None:
-            results.append(build(replace(self, whole=self.whole.limit(0))))
-        return union_all(results)
-
     def with_summary(self, summary: Summary) -> History:
         """Join each entity's one-row summary back onto its statements."""
         entity = self.spec.entity
@@ -112,12 +120,13 @@ class History:
         whole = self.whole.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec)))
         if self.split is None:
             return replace(self, whole=whole)
-        closings = self.split.groupBy(entity, _SEGMENT).agg(F.max_by(FEATURES, POSITION).alias("_closing"))
+        segments = _segmented(self.split, self.spec, self.tasks)
+        closings = segments.groupBy(entity, _SEGMENT).agg(F.max_by(FEATURES, POSITION).alias("_closing"))
         opening = F.lag("_closing").over(Window.partitionBy(entity).orderBy(_SEGMENT))
         handed_on = closings.select(entity, _SEGMENT, opening.alias("_opening"))
-        within = self.split.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec, _SEGMENT)))
+        within = segments.withColumn(PREVIOUS, F.lag(FEATURES).over(_in_order(self.spec, _SEGMENT)))
         split = within.join(handed_on.hint("merge"), [entity, _SEGMENT])
-        split = split.withColumn(PREVIOUS, F.coalesce(PREVIOUS, "_opening")).drop("_opening")
+        split = split.withColumn(PREVIOUS, F.coalesce(PREVIOUS, "_opening")).drop("_opening", _SEGMENT)
         return replace(self, whole=whole, split=split)
 
     @contextmanager
@@ -137,28 +146,32 @@ class History:
 
 
 def _in_order(spec: PanelSpec, *within: str) -> WindowSpec:
-    return Window.partitionBy(spec.entity, *within).orderBy(spec.time, spec.tiebreak)
+    return Window.partitionBy(spec.entity, *within).orderBy(POSITION)
+
 
+def _order_numbers(statements: DataFrame, spec: PanelSpec) -> tuple[str, str]:
+    """The SQL for time and tiebreak as whole numbers."""
+    time, kind = sql.quote(spec.time), statements.schema[spec.time].dataType
+    if isinstance(kind, DateType):
+        time = f"unix_date({time})"
+    elif kind.typeName() == "timestamp":
+        time = f"unix_micros({time})"
+    elif not isinstance(kind, IntegralType):
+        time = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', CAST({time} AS TIMESTAMP_NTZ))"
+    return f"bigint({time})", f"bigint({sql.quote(spec.tiebreak)})"
 
-def _numbered(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
-    position = F.row_number().over(_in_order(spec)).cast("bigint")
-    return rows.repartition(tasks, spec.entity).withColumn(POSITION, position)
+
+def _position(time: str, tiebreak: str, first: int, last: int, lowest: int, highest: int) -> Column:
+    """One number that rises along (time, tiebreak). Unlike a struct, it lets aggregates that pick by it be hashed."""
+    span = highest - lowest + 1
+    kind = "BIGINT" if (last - first + 1) * span < 2**63 else "DECIMAL(20, 0)"
+    return F.expr(f"(CAST({time} AS {kind}) - {first}L) * {span} + (CAST({tiebreak} AS {kind}) - {lowest}L)")
 
 
 def _segmented(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
     """Cut rows at quantiles of their order, so that even a single date is spread over many tasks."""
-    lowest, highest = rows.agg(F.min(spec.tiebreak), F.max(spec.tiebreak)).first()
-    if dict(rows.dtypes)[spec.time] == "date":
-        time = F.unix_date(spec.time)
-    else:
-        time = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', `{spec.time}`)")
-    # One number that never falls along (time, tiebreak).
-    placed = rows.withColumn("_place", time + (F.col(spec.tiebreak) - float(lowest)) / (2.0 * (highest - lowest + 1)))
-
     segments = min(_SEGMENTS_PER_TASK * tasks, _MAX_SEGMENTS)
-    cuts = placed.approxQuantile("_place", [number / segments for number in range(1, segments)], 0.25 / segments)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=_SEGMENT)
-    segmented = bucketizer.transform(placed).drop("_place").withColumn(_SEGMENT, F.col(_SEGMENT).cast("bigint"))
-    position = F.shiftleft(_SEGMENT, 32) + F.row_number().over(_in_order(spec, _SEGMENT))
-    return segmented.repartition(tasks, spec.entity, _SEGMENT).withColumn(POSITION, position)
+    cuts = rows.approxQuantile(POSITION, [number / segments for number in range(1, segments)], 0.25 / segments)
+    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
+    segmented = Bucketizer(splits=splits, inputCol=POSITION, outputCol=_SEGMENT).transform(rows)
+    return segmented.withColumn(_SEGMENT, F.col(_SEGMENT).cast("bigint")).repartition(tasks, spec.entity, _SEGMENT)

@@ -66,9 +66,9 @@ def rank_table(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFr
     return materialise(totals.select(*group, value, "frequency", rank.alias("rank"), percentile.alias("percentile")))
 
 
-def attach_ranks(rows: DataFrame, ranks: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
-    """Look up ``rank`` and ``percentile`` in a rank table; both are null for a null value."""
-    return join_lookup(rows, ranks, [*group, value], "left", frequency="frequency").drop("frequency")
+def attach_ranks(rows: DataFrame, ranks: DataFrame, value: str, group: Sequence[str] = (), **options) -> DataFrame:
+    """Look up ``rank`` and ``percentile`` with the options of ``join_lookup``; both are null for a null value."""
+    return join_lookup(rows, ranks, [*group, value], "left", frequency="frequency", **options).drop("frequency")
 
 
 def with_average_rank(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:

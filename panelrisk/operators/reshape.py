@@ -104,12 +104,15 @@ def to_cells(packed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     return cells.drop(FEATURES).withColumn(VALUE, F.expr(sql.present(VALUE)))
 
 
-def to_bands(packed: DataFrame, keep: Sequence[str], value: Callable[[str], Column] = feature_at) -> DataFrame:
+def to_bands(
+    packed: DataFrame, keep: Sequence[str], value: Callable[[str], Column] = feature_at, width: int | None = None
+) -> DataFrame:
     """One row per few features, from ``column_no`` on. An aggregate then hashes its key that much less often.
 
-    ``value`` takes the SQL for a feature's number, which in the last band may lie past the end.
+    ``value`` takes the SQL for a feature's number, which in the last band may lie past the end. It may derive more
+    features than are packed, ``width`` in all.
     """
-    starts = literal_array(range(0, max(len(feature_names(packed)), 1), len(LANES)), "int")
+    starts = literal_array(range(0, width or max(len(feature_names(packed)), 1), len(LANES)), "int")
     lanes = (value(f"{COLUMN_NO} + {offset}").alias(lane) for offset, lane in enumerate(LANES))
     return packed.select("*", F.explode(starts).alias(COLUMN_NO)).select(*keep, COLUMN_NO, *lanes)
 
@@ -119,11 +122,17 @@ def melt(wide: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return to_cells(pack(wide, columns, keep), keep)
 
 
-def from_cells(cells: DataFrame, key: str, values: Sequence[str], names: Iterable[str]) -> DataFrame:
-    """Pack cells or bands that are unique by key and ``column_no``, so that no group outnumbers the columns."""
+def from_cells(
+    cells: DataFrame, key: str, values: Sequence[str], names: Iterable[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Pack cells or bands that are unique by key and ``column_no``, so that no group outnumbers the columns.
+
+    A column to ``carry`` has a value in one of a key's rows, which is kept.
+    """
     names = list(names)
     ordered = F.sort_array(F.collect_list(F.struct(COLUMN_NO, F.array(*values).alias("values"))))
-    return cells.groupBy(key).agg(as_features(F.slice(F.flatten(ordered["values"]), 1, len(names)), names))
+    features = as_features(F.slice(F.flatten(ordered["values"]), 1, len(names)), names)
+    return cells.groupBy(key).agg(features, *(F.first(name, ignorenulls=True).alias(name) for name in carry))
 
 
 def column_name(columns: Sequence[str], alias: str = "column_name", number: str = COLUMN_NO) -> Column:

@@ -41,18 +41,21 @@ def percentiles(history: History) -> DataFrame:
     def cells(rows: DataFrame) -> DataFrame:
         return denoised_cells(rows, spec, [spec.tiebreak, spec.time, month]).where(F.col(VALUE).isNotNull())
 
+    month_ranks = rank_table(cells(history.rows), VALUE, cohort).drop("rank")
+    month_ranks = month_ranks.withColumnRenamed("percentile", "month_percentile")
+
     def in_place(rows: DataFrame) -> DataFrame:
         ascending = Window.partitionBy(*own).orderBy(VALUE)
         everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rank = (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
-        return cells(rows).withColumn("own_percentile", rank / F.count("*").over(everything))
+        ranked = attach_ranks(cells(rows), month_ranks, VALUE, cohort, rejoin=history.rejoin)
+        return ranked.withColumn("percentile", rank / F.count("*").over(everything))
 
     def by_lookup(rows: DataFrame) -> DataFrame:
-        return with_average_rank(cells(rows), VALUE, own).withColumnRenamed("percentile", "own_percentile").drop("rank")
+        return attach_ranks(with_average_rank(cells(rows), VALUE, own).drop("rank"), month_ranks, VALUE, cohort)
 
-    month_ranks = rank_table(cells(history.rows), VALUE, cohort).drop("rank")
-    ranked = attach_ranks(history.summarise(in_place, for_split=by_lookup), month_ranks, VALUE, cohort)
-    return ranked.select(*spec.keys, COLUMN_NO, VALUE, "own_percentile", F.col("percentile").alias("month_percentile"))
+    ranked = history.summarise(in_place, for_split=by_lookup)
+    return ranked.select(*spec.keys, COLUMN_NO, VALUE, F.col("percentile").alias("own_percentile"), "month_percentile")
 
 
 def indicators(statements: DataFrame, spec: PanelSpec, codes: Mapping[str, Sequence[int]]) -> DataFrame:

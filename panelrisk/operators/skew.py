@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,9 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS, "1000000"))
 
 
-def heavy_keys(rows: DataFrame, key: str, total: int, tasks: int) -> dict:
-    """The keys that hold more than half a task's fair share of the ``total`` rows, with their row counts.
-
-    Fewer than two keys per task can do so, which bounds the result whatever the data.
-    """
-    limit = max(int(rows.sparkSession.conf.get(HEAVY_KEY_MIN_ROWS, "10000")), total // (2 * tasks))
-    if total <= limit:
-        return {}
-    return dict(rows.groupBy(key).count().where(F.col("count") > limit).collect())
+def heavy_key_limit(spark: SparkSession, total: int, tasks: int) -> int:
+    """A key with more rows holds over half a task's fair share of the ``total``. Fewer than two per task can."""
+    return max(int(spark.conf.get(HEAVY_KEY_MIN_ROWS, "10000")), total // (2 * tasks))
 
 
 def join_narrow(packed: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,6 +43,7 @@ def join_lookup(
     how: str = "inner",
     frequency: str | None = None,
     row_width: int = _NARROW_ROW,
+    rejoin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Join rows, whose keys may be badly skewed, to a table that has one row per key.
 
@@ -59,6 +54,7 @@ def join_lookup(
         how: ``inner``, ``left`` or ``left_semi``.
         frequency: A lookup column that already tells how many rows have each key, which saves counting them.
         row_width: How many numbers a lookup row holds, if it is wide; fewer rows are then broadcast.
+        rejoin: Partitions the shuffled rows like the others again, so that the result keeps that partitioning.
     """
     keys = list(keys)
     limit = max(1, broadcast_max_rows(rows.sparkSession) * _NARROW_ROW // max(row_width, _NARROW_ROW))
@@ -75,4 +71,4 @@ def join_lookup(
         skips_shuffle |= F.col(key).isNull()
     common = marked.where(skips_shuffle).join(F.broadcast(lookup.join(frequent, keys, "left_semi")), keys, how)
     rare = marked.where(~skips_shuffle).join(lookup.hint("merge"), keys, how)
-    return common.unionByName(rare).drop("_frequent")
+    return common.unionByName(rejoin(rare)).drop("_frequent")

@@ -5,11 +5,11 @@ Nulls and NaN are skipped column by column, so ``last`` is the latest value that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import product, starmap
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -32,23 +32,28 @@ BASELINE_CATEGORY_STATISTICS = ("count", "last", "nunique")
 LAG_STATISTICS = ("first", "mean", "std", "min", "max", "last", "last_lag_sub", "last_lag_div")
 LAG_CATEGORY_STATISTICS = ("count", "first", "last", "nunique")
 
+# Gives SQL aggregates by name, with the given window clause, or nothing, after each aggregate function.
+Aggregates = Callable[[str], Mapping[str, str]]
 
-def statistic(name: str, value: str = VALUE) -> str:
+
+def statistic(name: str, value: str = VALUE, over: str = "") -> str:
     """The SQL aggregate for a statistic. Spark computes an aggregate that several of them share only once."""
-    first, last = (f"{pick}({value}, IF({value} IS NULL, NULL, {POSITION}))" for pick in ("min_by", "max_by"))
+    first, last = (f"{pick}({value}, IF({value} IS NULL, NULL, {POSITION})){over}" for pick in ("min_by", "max_by"))
+    lowest, highest = f"min({value}){over}", f"max({value}){over}"
     aggregates = {
-        "count": f"count({value})",
-        "mean": f"avg({value})",
+        "count": f"count({value}){over}",
+        "mean": f"avg({value}){over}",
         # Merging partial results can leave a trace of spread among equal values.
-        "std": f"stddev_samp({value}) * int(min({value}) < max({value}))",
-        "min": f"min({value})",
-        "max": f"max({value})",
-        "sum": f"coalesce(sum({value}), 0)",
+        "std": f"stddev_samp({value}){over} * int({lowest} < {highest})",
+        "min": lowest,
+        "max": highest,
+        "sum": f"coalesce(sum({value}){over}, 0)",
         "first": first,
         "last": last,
         "last_lag_sub": f"{last} - {first}",
         "last_lag_div": sql.signed_ratio(last, first),
-        "nunique": f"count(DISTINCT {value})",
+        # A category has few levels, so a set is small however long the history.
+        "nunique": f"bigint(size(collect_set({value}){over}))",
     }
     if name not in aggregates:
         raise ValueError(f"Unknown statistic {name!r}; choose from {sorted(aggregates)}")
@@ -67,39 +72,51 @@ def summarise_bands(
     prefix: str = "",
     lanes: Sequence[str] = LANES,
     finish: Callable[[str], str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Pack each entity's statistics as ``<prefix><column>_<statistic>``. Cells count as bands with one lane.
 
     ``finish`` rewrites the SQL of every statistic. Here that is compiled; on packed features it would be interpreted.
+    The columns to ``carry`` are constant within an entity, and are kept.
     """
     aggregates = {f"{lane}_{name}": statistic(name, lane) for lane in lanes for name in statistics}
     columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    summary = bands.groupBy(spec.entity, COLUMN_NO).agg(*columns)
+    # In the key of the first band they cost little, and unlike in an aggregate they may be of any type.
+    carried = (F.when(F.col(COLUMN_NO) == 0, F.col(name)).alias(name) for name in carry)
+    summary = bands.groupBy(spec.entity, COLUMN_NO, *carried).agg(*columns)
     if finish:
         summary = summary.withColumns({name: F.expr(finish(name)) for name in aggregates})
     names = (f"{prefix}{column}_{name}" for column in spec.measurements for name in statistics)
-    return from_cells(summary, spec.entity, list(aggregates), names)
+    return from_cells(summary, spec.entity, list(aggregates), names, carry)
+
 
+def aggregate_rows(rows: DataFrame, spec: PanelSpec, aggregates: Aggregates) -> DataFrame:
+    return rows.groupBy(spec.entity).agg(*(F.expr(text).alias(name) for name, text in aggregates("").items()))
 
-def summarise_categories(rows: DataFrame, spec: PanelSpec, statistics: Sequence[str], bounded: bool) -> DataFrame:
-    """One column ``<category>_<statistic>`` each; ``first`` and ``last`` keep the category's type.
 
-    If the histories are of ``bounded`` length, their levels are counted in a set, which spares a shuffle.
+def summarise_together(
+    history: History,
+    of_bands: Callable[[DataFrame, list[str]], DataFrame],
+    aggregates: Aggregates,
+    with_previous: bool = False,
+) -> DataFrame:
+    """The packed summary that ``of_bands`` makes of rows and the columns to carry, and a column per aggregate of rows.
+
+    For ordinary entities the aggregates are window functions that are carried through the bands, so one scan and one
+    shuffle serve both. A split entity is too large for a window; its aggregates scan their own few columns.
     """
-    floating = {column.name for column in rows.schema if isinstance(column.dataType, FractionalType)}
+    entity = history.spec.entity
 
-    def level(column: str) -> str:
-        # Adding zero turns -0.0 into 0.0, so that they are one level.
-        value = f"{sql.present(sql.quote(column))} + 0" if column in floating else sql.quote(column)
-        return f"{value} AS {sql.quote(column)}"
+    def in_one_pass(rows: DataFrame) -> DataFrame:
+        windowed = aggregates(f" OVER (PARTITION BY {sql.quote(entity)})")
+        fields = ", ".join(f"{text} AS {sql.quote(name)}" for name, text in windowed.items())
+        summary = of_bands(rows.selectExpr("*", f"struct({fields}) AS _others"), ["_others"])
+        return summary.select(entity, FEATURES, "_others.*")
 
-    def aggregate(column: str, name: str) -> Column:
-        value = sql.quote(column)
-        text = f"bigint(size(collect_set({value})))" if bounded and name == "nunique" else statistic(name, value)
-        return F.expr(f"{text} AS {sql.quote(f'{column}_{name}')}")
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        return of_bands(rows, []).join(aggregate_rows(history.split, history.spec, aggregates).hint("merge"), entity)
 
-    levels = rows.selectExpr(sql.quote(spec.entity), POSITION, *map(level, spec.categories))
-    return levels.groupBy(spec.entity).agg(*starmap(aggregate, product(spec.categories, statistics)))
+    return (history.with_previous() if with_previous else history).summarise(in_one_pass, for_split=side_by_side)
 
 
 def history_features(
@@ -112,15 +129,23 @@ def history_features(
 
     The defaults give the baseline feature set, 918 features for card statements. ``unpack`` makes it wide.
     """
+    history = History.of(statements, spec)
+    floating = {column.name for column in statements.schema if isinstance(column.dataType, FractionalType)}
+
+    def measurements(rows: DataFrame, carry: list[str]) -> DataFrame:
+        return summarise_bands(to_bands(rows, [spec.entity, POSITION, *carry]), spec, statistics, carry=carry)
+
+    def level(column: str) -> str:
+        # Adding zero turns -0.0 into 0.0, so that they are one level.
+        return f"({sql.present(sql.quote(column))} + 0)" if column in floating else sql.quote(column)
 
-    def summary(rows: DataFrame, bounded: bool = True) -> DataFrame:
-        measurements = summarise_bands(to_bands(rows, [spec.entity, POSITION]), spec, statistics)
-        if not (spec.categories and category_statistics):
-            return measurements
-        categories = summarise_categories(rows, spec, category_statistics, bounded)
-        return measurements.join(categories.hint("merge"), spec.entity)
+    def categories(over: str) -> dict[str, str]:
+        pairs = product(spec.categories, category_statistics)
+        return {f"{column}_{name}": statistic(name, level(column), over) for column, name in pairs}
 
-    return History.of(statements, spec).summarise(summary, for_split=partial(summary, bounded=False))
+    if spec.categories and category_statistics:
+        return summarise_together(history, measurements, categories)
+    return history.summarise(partial(measurements, carry=[]))
 
 
 def lag_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:

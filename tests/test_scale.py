@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from panelrisk import PanelSpec
 from panelrisk.operators import blocks
-from panelrisk.operators.distributions import medians
+from panelrisk.operators.distributions import central_values, distribution_shift, medians
 from panelrisk.operators.history import History
 from panelrisk.operators.ordering import running_totals, with_average_rank
+from panelrisk.operators.reshape import melt
 from panelrisk.operators.skew import BROADCAST_MAX_ROWS, join_lookup, join_narrow
 from panelrisk.operators.summaries import history_features
 from panelrisk.schema import STATEMENTS
@@ -122,10 +124,50 @@ def test_work_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None, "job").startswith(shared)
 
 
-def test_the_full_history_blocks_meet_without_a_shuffle_or_broadcast_of_features(spark, folders):
-    text = plan(blocks.full_history_features(read_statements(spark, folders["small"]), STATEMENTS))
-    assert "Broadcast" not in text
-    assert "ENSURE_REQUIREMENTS" not in text
+@pytest.mark.parametrize("build", [history_features, blocks.full_history_features])
+def test_a_summary_of_ordinary_customers_is_one_scan_and_one_shuffle(spark, folders, build):
+    text = plan(build(read_statements(spark, folders["small"]), STATEMENTS))
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
+    assert not re.search("Join|Expand|SortAggregate", text)
+
+
+@pytest.mark.parametrize(
+    ("build", "scans", "shuffles"), [(history_features, 3, 1), (blocks.full_history_features, 4, 3)]
+)
+def test_a_hot_customer_is_marked_by_a_join_and_its_rows_are_not_expanded(strained, folders, build, scans, shuffles):
+    text = plan(build(read_statements(strained, folders["odd"]), STATEMENTS))
+    assert (text.count("FileScan"), text.count("REPARTITION_BY_NUM")) == (scans, shuffles)
+    assert "LeftAnti" in text and not re.search("Expand| IN |INSET", text)
+
+
+def test_only_rare_cells_leave_their_customers_partition_to_be_ranked(spark, folders):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_MAX_ROWS, 50)
+    history = History.of(read_statements(session, folders["small"]), STATEMENTS.only(["p_2", "r_2"]))
+    text = plan(blocks.month_rank_features(history))
+    assert "SortMergeJoin" in text and not re.search(r"hashpartitioning\(customer_id.*ENSURE_REQUIREMENTS", text)
+
+
+def test_gaps_and_central_values_are_exact_on_all_distinct_doubles(strained):
+    source = np.random.default_rng(6)
+    train, test = (
+        pd.DataFrame({"same": source.normal(size=rows), "narrow": 1e9 + source.random(rows) + shift})
+        for rows, shift in [(3_000, 0), (2_001, 0.1)]
+    )
+    found = distribution_shift(*map(strained.createDataFrame, (train, test)), list(train))
+    for name, gap in found.select("column_name", "max_gap").collect():
+        values = np.concatenate([train[name], test[name]])
+        first, second = (np.searchsorted(np.sort(side[name]), values, "right") / len(side) for side in (train, test))
+        assert gap == pytest.approx(np.abs(first - second).max(), rel=1e-12)
+    central = central_values(melt(strained.createDataFrame(train), list(train))).toPandas().sort_values("column_no")
+    np.testing.assert_allclose(central[["mean", "median", "mode"]], train.agg(["mean", "median", "min"]).T, rtol=1e-12)
+
+
+def test_positions_keep_their_order_when_times_and_tiebreaks_outgrow_a_long(spark):
+    lines = -(2**63), 2**62
+    rows = [(0, datetime(year, 1, 1), line, float(year + (line > 0))) for year in (1990, 2020) for line in lines]
+    panel = small_frame(spark, rows, "who INT, at TIMESTAMP_NTZ, line BIGINT, x DOUBLE")
+    assert history_features(panel, PanelSpec("who", "at", "line", ("x",)), ["first", "last"]).first()[1] == [1990, 2021]
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(1_000, "BuildRight"), (5, "SortMergeJoin")])
