@@ -29,6 +29,13 @@ def prediction_ranges(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy(CUSTOMER, MODEL).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
 
 
+def widened_ranges(ranges: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ranges, each widened by the earlier one of its customer and model, if there is one."""
+    both = ranges.join(earlier.withColumnsRenamed({"lowest": "_low", "highest": "_high"}), [CUSTOMER, MODEL], "left")
+    ends = F.least("lowest", "_low").alias("lowest"), F.greatest("highest", "_high").alias("highest")
+    return both.select(CUSTOMER, MODEL, *ends)
+
+
 @dataclass(frozen=True)
 class ModelScores:
     """At most one score per customer and model, and the number of models that were asked."""
@@ -37,11 +44,11 @@ class ModelScores:
     model_count: int
 
     @classmethod
-    def from_ranges(cls, ranges: DataFrame) -> ModelScores:
+    def from_ranges(cls, ranges: DataFrame, model_count: int | None = None) -> ModelScores:
         """A model scores a customer if it gave exactly one distinct prediction. Models without scores still count."""
         agreed = ranges.where(F.col(CUSTOMER).isNotNull() & (F.col("lowest") == F.col("highest")))
         scores = agreed.select(CUSTOMER, MODEL, F.col("lowest").alias(PREDICTION))
-        return cls(scores, ranges.select(MODEL).distinct().count())
+        return cls(scores, ranges.select(MODEL).distinct().count() if model_count is None else model_count)
 
     @classmethod
     def from_predictions(cls, predictions: DataFrame) -> ModelScores:

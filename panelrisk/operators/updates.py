@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.reshape import unpack
-from panelrisk.operators.skew import join_lookup
+from panelrisk.operators.skew import join_lookup, join_narrow
 from panelrisk.operators.summaries import history_features
 from panelrisk.schema import PanelSpec
 from panelrisk.session import materialise
 from panelrisk.sources.keyed import KeyedTable
 
 MERGE_ACTION = "merge_action"
+# In a feature table: a digest of the updates that an entity's features reflect, or null if there are none.
+APPLIED = "applied_updates"
 # Of two versions of a statement, the one that is greater in these columns wins.
 VERSION = ("issued_at", "update_id")
 
@@ -52,20 +54,33 @@ def merge_updates(stored: KeyedTable, updates: DataFrame, spec: PanelSpec) -> No
         stored.upsert(changes)
 
 
-def refresh_features(stored: KeyedTable, statements: DataFrame, updates: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Recompute the stored features of the entities that the updates touch, and return those entities.
+def original_features(statements: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The feature table that ``refresh_features`` starts from."""
+    return unpack(history_features(statements, spec)).withColumn(APPLIED, F.lit(None).cast("bigint"))
 
-    An entity is touched if a winning update names it, or takes a statement away from it. One that is left
-    without statements is removed. ``statements`` are the originals and ``updates`` all updates to them.
+
+def refresh_features(stored: KeyedTable, statements: DataFrame, updates: DataFrame, spec: PanelSpec) -> None:
+    """Make the stored features equal a rebuild from ``statements``, the originals, and all ``updates`` to them.
+
+    A winning update touches the entity that it names, and the one whose original statement it replaces. Each stored
+    row holds a digest of the updates that touched it, and is recomputed when that digest changes. This includes an
+    entity that an earlier update gave a statement to and a later one took it from. One left without any is removed.
     """
     columns = [*spec.keys, *spec.value_columns]
-    winners = materialise(newest_versions(updates.selectExpr(*VERSION, *columns), spec).drop(*VERSION))
-    replaced = winners.select(spec.tiebreak)
-    losers = statements.join(replaced, spec.tiebreak, "left_semi")
-    affected = materialise(winners.select(spec.entity).union(losers.select(spec.entity)).distinct())
-
-    originals = join_lookup(statements.selectExpr(*columns), affected, [spec.entity], "left_semi")
-    merged = originals.join(replaced, spec.tiebreak, "left_anti").unionByName(winners)
-    rebuilt = materialise(history_features(merged, spec))
-    stored.upsert(unpack(rebuilt), removed_keys=affected.join(rebuilt, spec.entity, "left_anti"))
-    return affected
+    winners = materialise(newest_versions(updates.selectExpr(*VERSION, *columns), spec))
+    touched = [spec.entity, spec.tiebreak, *VERSION]
+    losers = statements.select(spec.entity, spec.tiebreak).join(winners.select(touched[1:]), spec.tiebreak)
+    touches = winners.select(touched).unionByName(losers).distinct()
+    digests = touches.groupBy(spec.entity).agg(F.bit_xor(F.xxhash64(*touched[1:])).alias(APPLIED))
+    before = stored.read().where(F.col(APPLIED).isNotNull()).select(spec.entity, F.col(APPLIED).alias("_before"))
+    stale = digests.join(before, spec.entity, "full").where(~F.col(APPLIED).eqNullSafe(F.col("_before")))
+    stale = materialise(stale.drop("_before"))
+    if stale.isEmpty():
+        return
+
+    originals, newer = (
+        join_lookup(rows.selectExpr(*columns), stale, [spec.entity], "left_semi") for rows in (statements, winners)
+    )
+    merged = originals.join(winners.select(spec.tiebreak), spec.tiebreak, "left_anti").unionByName(newer)
+    rebuilt = materialise(join_narrow(history_features(merged, spec), stale, [spec.entity]))
+    stored.upsert(unpack(rebuilt), removed_keys=stale.join(rebuilt, spec.entity, "left_anti"))

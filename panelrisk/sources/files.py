@@ -54,6 +54,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> bool:
     return not system.exists(location) and system.mkdirs(location) and system.deleteOnExit(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that was just written its final name, which must be free."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

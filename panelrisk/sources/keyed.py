@@ -2,88 +2,126 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelrisk.sources import files
 from panelrisk.sources.tables import union_all, write_parquet
 
-_COMMITTED = "_COMMITTED"
+_BUCKET = "key_bucket"
 _FULL, _CHANGES = "full", "changes"
+# Unless told otherwise, a table gets a bucket for so many of the session's shuffle partitions.
+_PARTITIONS_PER_BUCKET = 25
+_MIN_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered Parquet folders: a full copy, then the rows changed since.
+    """Rows in buckets by the hash of their first key. A bucket is a full copy, then the rows changed since.
 
-    An upsert writes only the changed rows, so its cost follows the size of the change. A folder counts
-    once its marker exists, so a stop leaves either the old table or the new one. After ``max_changes``
-    upserts the next one writes a full copy, which keeps reads cheap. Nothing is ever deleted: folders
-    before the latest full copy can be expired by the storage's own retention rules. One writer at a time.
+    An upsert writes only the changed rows, and a bucket that has taken ``max_changes`` is compacted on its own, so
+    cost follows the change. Each version ends by publishing a manifest of every bucket's folders, so a stop leaves
+    either the old table or the new one. Nothing is ever deleted: folders that the latest manifest does not name can
+    be expired by the storage's retention rules. One writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     max_changes: int = 8
+    buckets: int | None = None
 
     @property
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
-        folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) if folders else -1
+        manifests = files.glob(self.spark, f"{self.path}/_versions/*.json")
+        return int(manifests[-1].rpartition("/")[2].removesuffix(".json")) if manifests else -1
 
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"No version of {self.path} has been committed.")
-        full, *changes = (self.spark.read.parquet(f"{self.path}/{folder}") for folder in folders)
-        return self._apply(full, changes)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the buckets in which the first keys of the rows ``near`` lie."""
+        manifest = self._manifest()
+        if near is None:
+            return self._read(manifest, range(len(manifest["folders"])))
+        touched = near.select(self._bucket(manifest)).distinct().collect()
+        return self._read(manifest, [bucket for (bucket,) in touched])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table. A given version that is already committed is not written again."""
-        self._commit(rows, _FULL, version)
+        if (version := self._uncommitted(version)) is None:
+            return
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.buckets or max(_MIN_BUCKETS, partitions // _PARTITIONS_PER_BUCKET)
+        manifest = {"schema": rows.schema.jsonValue(), "folders": [[] for _ in range(buckets)]}
+        self._write(manifest, rows, version, _FULL)
+        self._commit(manifest, version)
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace rows by key, and remove other keys. No key may be in both frames.
 
         A stream passes its batch number as the version, which makes a repeated batch harmless.
         """
-        folders = self._live_folders()
-        if not folders:
+        if self.version < 0:
             self.replace(rows, version)
             return
-        changes = rows.withColumn("_removed", F.lit(False))
+        if (version := self._uncommitted(version)) is None:
+            return
+        manifest, changes = self._manifest(), rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             changes = union_all([changes, removed_keys.select(*self.keys, F.lit(True).alias("_removed"))])
-        if len(folders) > self.max_changes:
-            self.replace(self._apply(self.read(), [changes]), version)
-        else:
-            self._commit(changes, _CHANGES, version)
+        self._write(manifest, changes.withColumn("_version", F.lit(version).cast("bigint")), version, _CHANGES)
+        if due := [bucket for bucket, folders in enumerate(manifest["folders"]) if len(folders) > self.max_changes + 1]:
+            compacted = self._read(manifest, due)
+            for bucket in due:
+                manifest["folders"][bucket].clear()
+            self._write(manifest, compacted, version, _FULL)
+        self._commit(manifest, version)
+
+    def _uncommitted(self, version: int | None) -> int | None:
+        latest = self.version
+        return latest + 1 if version is None else version if version > latest else None
 
-    def _live_folders(self) -> list[str]:
-        folders = [marker.split("/")[-2] for marker in files.glob(self.spark, f"{self.path}/*/{_COMMITTED}")]
-        return folders[max((place for place, name in enumerate(folders) if name.endswith(_FULL)), default=0) :]
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:012d}.json"
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        latest = self.version
-        version = latest + 1 if version is None else version
-        if version > latest:
-            folder = f"{self.path}/{version:012d}-{kind}"
-            write_parquet(rows, folder)
-            files.write_json(self.spark, f"{folder}/{_COMMITTED}", {})
-
-    def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
+    def _manifest(self) -> dict:
+        if (version := self.version) < 0:
+            raise FileNotFoundError(f"No version of {self.path} has been committed.")
+        return files.read_json(self.spark, self._manifest_path(version))
+
+    def _commit(self, manifest: dict, version: int) -> None:
+        path = self._manifest_path(version)
+        files.write_json(self.spark, f"{path}.draft", manifest, indent=None)
+        files.rename(self.spark, f"{path}.draft", path)
+
+    def _bucket(self, manifest: dict) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(len(manifest["folders"])))
+
+    def _write(self, manifest: dict, rows: DataFrame, version: int, kind: str) -> None:
+        """Write a folder, and enter it in the manifest for the buckets that got rows."""
+        folder = f"{version:012d}-{kind}"
+        placed = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
+        write_parquet(placed, f"{self.path}/{folder}", [_BUCKET])
+        for written in files.glob(self.spark, f"{self.path}/{folder}/{_BUCKET}=*"):
+            manifest["folders"][int(written.rpartition("=")[2])].append(folder)
+
+    def _read(self, manifest: dict, buckets: Iterable[int]) -> DataFrame:
+        paths = {_FULL: [], _CHANGES: []}
+        for bucket in buckets:
+            for folder in manifest["folders"][bucket]:
+                paths[folder.partition("-")[2]].append(f"{self.path}/{folder}/{_BUCKET}={bucket}")
+        schema = StructType.fromJson(manifest["schema"])
+        full = self.spark.read.schema(schema).parquet(*paths[_FULL])
+        if not paths[_CHANGES]:
             return full
-        changed = latest = union_all(rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))
-            latest = changed.withColumn("_order", F.row_number().over(newest_first)).where("_order = 1")
+        marked = StructType(list(schema)).add("_removed", "boolean").add("_version", "long")
+        changed = self.spark.read.schema(marked).parquet(*paths[_CHANGES])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        latest = changed.withColumn("_version", age).where("_version = 1 AND NOT _removed")
         # Comparing structs matches null keys with each other.
         key = F.struct(*self.keys)
         untouched = full.join(changed.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-        return untouched.unionByName(latest.where("NOT _removed").drop("_order", "_removed"))
+        return untouched.unionByName(latest.drop("_version", "_removed"))

@@ -30,8 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, *paths: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The parts of one or more files or folders as one table."""
-    table = spark.read.parquet(*paths)
+    """The parts of one or more files or folders as one table, their columns matched by name."""
+    table = union_all(spark.read.parquet(path) for path in paths)
     return table if columns is None else table.select(*columns)
 
 
@@ -53,10 +53,10 @@ def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_template").select(CUSTOMER)
 
 
-def write_parquet(table: DataFrame, path: str) -> None:
+def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at the path."""
     options = _KEY_STATISTICS_ONLY if len(table.columns) > _MAX_SEARCHABLE_COLUMNS else {}
-    table.write.mode("overwrite").options(**options).parquet(path)
+    table.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

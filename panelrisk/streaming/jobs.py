@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from panelrisk.functions.dates import month_start, year_month
 from panelrisk.functions.numbers import exceeds
 from panelrisk.operators.cleaning import denoise
-from panelrisk.operators.ensemble import ModelScores, prediction_ranges
+from panelrisk.operators.ensemble import ModelScores, prediction_ranges, widened_ranges
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, melt, pack, to_cells
 from panelrisk.plans.catalog import job
 from panelrisk.plans.modelling.scoring import stored_network
 from panelrisk.schema import CUSTOMER, LINE_SCHEMA, MEASUREMENTS, MODEL, PREDICTION_SCHEMA, STATEMENTS, TARGET
-from panelrisk.session import output_folder
+from panelrisk.session import materialise, output_folder
 from panelrisk.sources.keyed import KeyedTable
 from panelrisk.sources.lines import parse_statement_lines
 from panelrisk.sources.tables import read_template, table_path
@@ -96,7 +96,7 @@ def stream_monthly_profile(
         )
     )
     named = figures.select(year_month("month").alias("year_month"), column_name(MEASUREMENTS), *figures.columns[2:])
-    stored = KeyedTable(spark, f"{folder}/profile", ["year_month", "column_name"])
+    stored = KeyedTable(spark, f"{folder}/profile", ["year_month", "column_name"], buckets=1)
     for_each_update(named, folder, "profile", lambda rows, batch: stored.upsert(rows, version=batch))
     return stored.read()
 
@@ -107,26 +107,31 @@ def stream_consensus_votes(
 ) -> DataFrame:
     """Keep votes and pseudo-labels current as predictions arrive; a later conflicting prediction withdraws a vote.
 
-    Keeps each model's range of predictions in ``ranges``, and the result in ``votes``. A batch recounts only its
-    own customers, unless it brings a new model, which changes everybody's share.
+    Keeps each model's range of predictions in ``ranges``, their names in ``models``, and the result in ``votes``.
+    A batch reads and recounts only its own customers, unless it brings a new model, which changes everybody's share.
     """
     folder = output_folder(spark, output_dir, "stream-votes")
     template = read_template(spark, data_dir)
     ranges = KeyedTable(spark, f"{folder}/ranges", [CUSTOMER, MODEL])
+    models = KeyedTable(spark, f"{folder}/models", [MODEL], buckets=1)
     votes = KeyedTable(spark, f"{folder}/votes", [CUSTOMER])
 
-    def store(changed: DataFrame, batch: int) -> None:
-        ranges.upsert(changed, version=batch)
-        scores = ModelScores.from_ranges(ranges.read())
-        earlier = votes.read().select("model_count").first() if votes.version >= 0 else None
-        if earlier and earlier["model_count"] == scores.model_count:
-            touched = template.join(changed, CUSTOMER, "left_semi")
+    def store(predictions: DataFrame, batch: int) -> None:
+        arrived = materialise(prediction_ranges(predictions))
+        merged = arrived if ranges.version < 0 else widened_ranges(arrived, ranges.read(near=arrived))
+        ranges.upsert(merged, version=batch)
+        models.upsert(arrived.select(MODEL).distinct(), version=batch)
+        model_count = models.read().count()
+        earlier = votes.read(near=arrived).select("model_count").first() if votes.version >= 0 else None
+        if earlier and earlier["model_count"] == model_count:
+            touched = template.join(arrived, CUSTOMER, "left_semi")
+            scores = ModelScores.from_ranges(ranges.read(near=arrived), model_count)
             votes.upsert(_tally(scores.among(touched), touched), version=batch)
         else:
-            votes.replace(_tally(scores, template), version=batch)
+            votes.replace(_tally(ModelScores.from_ranges(ranges.read(), model_count), template), version=batch)
 
     predictions = read_arrivals(spark, table_path(data_dir, "model_predictions"), PREDICTION_SCHEMA, folder, batches)
-    for_each_update(prediction_ranges(predictions), folder, "votes", store)
+    for_each_batch(predictions, folder, "votes", store)
     return votes.read().drop("model_count")
 
 

@@ -14,6 +14,7 @@ from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, column_name, to_cells
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import PanelSpec
+from panelrisk.session import materialise
 from panelrisk.sources.keyed import KeyedTable
 
 STATISTICS = "statistics"
@@ -64,8 +65,8 @@ def absorb_batch(stored: KeyedTable, statements: DataFrame, spec: PanelSpec, bat
         return
     states = summarise_batch(statements, spec)
     if stored.version >= 0:
-        touched = statements.select(spec.entity).distinct()
-        known = stored.read().withColumnRenamed(STATISTICS, "earlier")
+        touched = materialise(statements.select(spec.entity).distinct())
+        known = stored.read(near=touched).withColumnRenamed(STATISTICS, "earlier")
         earlier = join_lookup(known, touched, [spec.entity], "left_semi")
         merged = F.expr(f"coalesce(zip_with(earlier, {STATISTICS}, (old, new) -> {_MERGED}), {STATISTICS})")
         states = states.join(earlier.hint("merge"), spec.entity, "left").select(spec.entity, merged.alias(STATISTICS))

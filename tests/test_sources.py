@@ -139,6 +139,17 @@ class TestKeyedTable:
         assert table.read().count() == 3
         assert original.items() <= file_versions(tmp_path).items()
 
+    def test_one_key_reads_and_compacts_only_its_own_bucket(self, table, rows, tmp_path):
+        everyone = {f"key {number}": 0 for number in range(100)}
+        table.replace(rows(everyone))
+        before = file_versions(tmp_path)
+        for value in range(3):
+            table.upsert(rows({"key 7": value}))
+        [read] = table.read(near=rows({"key 7": 0})).inputFiles()
+        written = {path.parent.name for path in file_versions(tmp_path).keys() - before if path.suffix == ".parquet"}
+        assert written == {read.split("/")[-2]} and f"{table.version}-full" in read
+        assert dict(table.read().collect()) == everyone | {"key 7": 2}
+
     def test_a_repeated_version_is_ignored(self, table, rows):
         table.upsert(rows({"a": 1}), version=1)
         table.upsert(rows({"a": 2}), version=1)
