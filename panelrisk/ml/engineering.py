@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from panelrisk.operators.sketches import sketch_cells
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import TARGET
 
+log = logging.getLogger(__name__)
+
 # Cuts are tried at every half percent of the values, which includes the deciles.
 _CUT_CANDIDATES = 199
 # A cut must gain more than rounding noise, in bits per customer.
@@ -164,6 +167,8 @@ class Clusterer(Step):
             best = max(best, used, key=len)
             if len(best) == clusters:
                 break
+        else:
+            log.warning("Only %d of %d clusters have members after %d starts.", len(best), clusters, _CLUSTER_ATTEMPTS)
         return cls(names, best)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

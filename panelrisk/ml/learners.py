@@ -7,24 +7,35 @@ squared error. Each prepares the features in the way it needs, so all can be giv
 
 from __future__ import annotations
 
+import logging
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.ml.scaling import Standardiser
 from panelrisk.ml.steps import PROBABILITY, VECTOR, PredictionOutput, Vectoriser
-from panelrisk.operators.reshape import feature_names
+from panelrisk.operators.reshape import FEATURES, feature_names
 from panelrisk.schema import CUSTOMER, TARGET
 from panelrisk.session import materialise, tasks_for
 
+log = logging.getLogger(__name__)
+
+# Boosting stops this many rounds after the best one, or at a limit that by default is this.
+PATIENCE = 100
+ROUNDS = 120
+# Training tables are laid out as if for this many cores, so that a fit is the same on a cluster of any size.
+_LAYOUT_CORES = 32
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET}
 _CLASSIFIER_OUTPUT = {"probabilityCol": PROBABILITY, "rawPredictionCol": "", "predictionCol": ""}
 
@@ -38,7 +49,7 @@ def training_table(packed: DataFrame, rows: int | None = None) -> DataFrame:
     if rows is None:
         packed = materialise(packed)
         rows = packed.count()
-    tasks = tasks_for(packed.sparkSession, rows * len(feature_names(packed)))
+    tasks = tasks_for(packed.sparkSession, rows * len(feature_names(packed)), _LAYOUT_CORES)
     return materialise(packed.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER))
 
 
@@ -68,19 +79,29 @@ def _is_logistic(loss: str) -> bool:
     return loss == "logistic"
 
 
-def _fit_on_vectors(estimator: Estimator, train: DataFrame, *preparation: Transformer) -> PipelineModel:
-    """MLlib passes over its input several times before it caches anything, so the vectors are made only once."""
-    steps = [*preparation, Vectoriser(feature_names(train))]
-    weight = [estimator.getWeightCol()] if estimator.isSet(estimator.weightCol) else []
+@contextmanager
+def shared_vectors(table: DataFrame) -> Iterator[DataFrame]:
+    """The table with cached vectors in place of its features, for all the fits, folds and passes within the block.
+
+    MLlib passes over its input several times before it caches anything. A table that already has vectors is
+    handed on as it is.
+    """
+    if VECTOR in table.columns:
+        yield table
+        return
     # Spark shares the cache of equal plans; the label keeps a concurrent fit from releasing this one's.
-    owner = F.lit(estimator.uid).alias("_owner")
-    vectors = PipelineModel(steps).transform(train).select(VECTOR, TARGET, *weight, owner).persist()
+    vectors = Vectoriser.of(table).transform(table).drop(FEATURES).withColumn("_owner", F.lit(uuid.uuid4().hex))
     try:
-        return PipelineModel([*steps, estimator.fit(vectors), PredictionOutput()])
+        yield vectors.persist()
     finally:
         vectors.unpersist()
 
 
+def _fit_on_vectors(estimator: Estimator, train: DataFrame, *preparation: Transformer) -> PipelineModel:
+    with shared_vectors(PipelineModel(list(preparation)).transform(train)) as vectors:
+        return PipelineModel([*preparation, Vectoriser.of(vectors), estimator.fit(vectors), PredictionOutput()])
+
+
 def _feature_share(share: float) -> str:
     """MLlib reads '1' as one feature rather than as all of them."""
     return "all" if share >= 1 else repr(float(share))
@@ -106,7 +127,7 @@ class BoostedTrees(Learner):
     name: ClassVar[str] = "boosted_trees"
 
     loss: str = "logistic"
-    rounds: int = 30
+    rounds: int = ROUNDS
     depth: int = 4
     rate: float = 0.05
     row_sample: float = 0.8
@@ -133,27 +154,23 @@ class BoostedTrees(Learner):
         return _fit_on_vectors(estimator, train)
 
     def fit_until_no_gain(
-        self, train: DataFrame, holdout: DataFrame, patience: int = 100, trace_training: bool = False
+        self, train: DataFrame, holdout: DataFrame, patience: int = PATIENCE, trace_training: bool = False
     ) -> BoostingRun:
         """Stop ``patience`` rounds after the lowest held-out loss, or at ``rounds``, and keep the best round.
 
-        MLlib's own early stopping has no patience, and it cannot resume a fit. So the number of rounds is
-        doubled until the stop is reached; with a fixed seed each fit repeats the trees of the one before.
+        MLlib's own early stopping has no patience, and it cannot resume a fit. So every tree up to the limit is
+        fitted, once, and the ensemble is then cut where a stopped run would have ended.
         """
-        budget = min(self.rounds, 2 * patience)
-        while True:
-            model = replace(self, rounds=budget).fit(train)
-            losses = self._losses(model, holdout)
-            best = 0
-            for index, loss in enumerate(losses):
-                if index - best > patience:
-                    break
-                best = index if loss < losses[best] else best
-            run = best + 1 + patience
-            if run <= budget or budget == self.rounds:
-                traced = self._losses(model, train)[:run] if trace_training else None
-                return BoostingRun(_first_trees(model, best + 1), best + 1, losses[:run], traced)
-            budget = min(self.rounds, 2 * budget)
+        model = self.fit(train)
+        losses = self._losses(model, holdout)
+        best = 0
+        for index, loss in enumerate(losses):
+            if index - best > patience:
+                break
+            best = index if loss < losses[best] else best
+        run = best + 1 + patience
+        traced = self._losses(model, train)[:run] if trace_training else None
+        return BoostingRun(_first_trees(model, best + 1), best + 1, losses[:run], traced)
 
     def _losses(self, model: PipelineModel, rows: DataFrame) -> list[float]:
         vectoriser, trees, _ = model.stages
@@ -184,7 +201,7 @@ def split_counts(model: PipelineModel) -> Counter[str]:
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Averaged regression trees, so predictions stay within [0, 1]."""
+    """Averaged trees, so predictions stay within [0, 1]. They split by variance, or to ``classify`` by impurity."""
 
     name: ClassVar[str] = "random_forest"
 
@@ -192,11 +209,15 @@ class RandomForest(Learner):
     depth: int = 6
     feature_sample: float = 0.1
     min_leaf: int = 5
+    classify: bool = False
+    weight_column: str | None = None
     seed: int = 42
 
     def fit(self, train: DataFrame) -> PipelineModel:
-        estimator = RandomForestRegressor(
+        estimator = (RandomForestClassifier if self.classify else RandomForestRegressor)(
             **_COLUMNS,
+            **(_CLASSIFIER_OUTPUT if self.classify else {}),
+            **({"weightCol": self.weight_column} if self.weight_column else {}),
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=_feature_share(self.feature_sample),
@@ -221,7 +242,7 @@ class Linear(Learner):
     l2: float = 0.01
     standardise: bool = True
     limit: float | None = None
-    max_iterations: int = 200
+    max_iterations: int = 1_000
     tolerance: float = 1e-8
 
     def fit(self, train: DataFrame) -> PipelineModel:
@@ -239,5 +260,8 @@ class Linear(Learner):
             estimator = LogisticRegression(**shared, **_CLASSIFIER_OUTPUT, family="binomial")
         else:
             estimator = LinearRegression(**shared, solver="l-bfgs")
-        scaling = [Standardiser.fit(train, limit=self.limit)] if self.standardise else []
-        return _fit_on_vectors(estimator, train, *scaling)
+        scaling = [Standardiser.fit(train, limit=self.limit or None)] if self.standardise else []
+        model = _fit_on_vectors(estimator, train, *scaling)
+        if model.stages[-2].summary.totalIterations >= self.max_iterations:
+            log.warning("%s had not converged after its last iteration.", self)
+        return model

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.ml.architectures import sigmoid
 from panelrisk.operators.matrices import map_rows
 
 BIAS_UNIT = "bias"
@@ -65,4 +64,5 @@ class SavedNetwork:
     def _finish(self, sums: np.ndarray) -> np.ndarray:
         for matrix, bias in self.layers[1:]:
             sums = np.maximum(sums, 0) @ matrix + bias
-        return sigmoid(sums)
+        # The sigmoid, in a form that cannot overflow.
+        return np.exp(-np.logaddexp(0, -sums))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import sql
-from panelrisk.operators.reshape import FEATURES, append_features, feature_names, select_features, with_features
+from panelrisk.operators.reshape import FEATURES, append_features, feature_names, pack, select_features, with_features
 from panelrisk.schema import PREDICTION, SENTINEL
 from panelrisk.sources import files
 
 # The working columns of an MLlib model.
 VECTOR = "_vector"
 PROBABILITY = "_probability"
+MARGIN = "_margin"
 _METADATA = "metadata/part-00000"
 
 step = dataclass(eq=False, repr=False)
@@ -102,6 +103,17 @@ class FeatureSelector(Step):
         return select_features(dataset, self.names)
 
 
+@step
+class Packer(Step):
+    """Gathers the named columns of a wide table into packed features."""
+
+    names: list[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        gathered = set(self.names)
+        return pack(dataset, self.names, [name for name in dataset.columns if name not in gathered])
+
+
 @step
 class Assembler(Step):
     """Moves numeric columns into the packed features, under their own names or the given ones."""
@@ -121,9 +133,17 @@ class Vectoriser(Step):
     names: list[str]
     fill: float = SENTINEL
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Vectoriser:
+        """For packed features, or for a table that holds only their vectors."""
+        return cls(table.schema[FEATURES if FEATURES in table.columns else VECTOR].metadata["names"])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if VECTOR in dataset.columns and dataset.schema[VECTOR].metadata.get("names") == self.names:
+            return dataset
         finite = f"transform({FEATURES}, x -> IF(abs(x) < double('Infinity'), x, {sql.double(self.fill)}))"
-        return select_features(dataset, self.names).withColumn(VECTOR, array_to_vector(F.expr(finite)))
+        vector = array_to_vector(F.expr(finite)).alias(VECTOR, metadata={"names": self.names})
+        return select_features(dataset, self.names).select("*", vector)
 
 
 @step
@@ -133,4 +153,4 @@ class PredictionOutput(Step):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if PROBABILITY in dataset.columns:
             dataset = dataset.withColumn(PREDICTION, vector_to_array(F.col(PROBABILITY))[1])
-        return dataset.drop(VECTOR, PROBABILITY)
+        return dataset.drop(VECTOR, PROBABILITY, MARGIN)

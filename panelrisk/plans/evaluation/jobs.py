@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.functions.numbers import literal_array
 from panelrisk.ml import blending
+from panelrisk.ml.calibration import calibrate
 from panelrisk.ml.learners import Linear, training_table
 from panelrisk.ml.validation import fit_folds, out_of_fold
 from panelrisk.operators import metrics
+from panelrisk.operators.ensemble import ModelScores
 from panelrisk.operators.ordering import with_average_rank
 from panelrisk.operators.reshape import VALUE, column_name, to_cells
 from panelrisk.plans.catalog import job
 from panelrisk.schema import CUSTOMER, FOLD, MODEL, PREDICTION, TARGET
-from panelrisk.session import materialise
-from panelrisk.sources.tables import read_labelled, read_table, small_frame, union_all
+from panelrisk.session import in_parallel, materialise
+from panelrisk.sources.tables import read_labelled, read_table, read_template, small_frame, union_all
 
 _RISK_FIGURES = ("capture_rate", "gini", "risk_score")
 # One second-level model is fitted per fold.
@@ -108,10 +111,11 @@ def greedy_blend_weights(spark: SparkSession, data_dir: str, rounds: int = 20) -
 
 
 @job
-def stack_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_model_scores(spark: SparkSession, data_dir: str, clip: float = 0.0) -> DataFrame:
     """Learn a logistic second-level model from the models' scores, and score it out of fold.
 
-    A fold gets no prediction if the other folds lack a class.
+    A fold gets no prediction if the other folds lack a class. A ``clip`` above 0 cuts scores off at so many
+    standard deviations.
     """
     table = training_table(_score_matrix(spark, data_dir)[1])
     cells = table.select(FOLD, TARGET).distinct().limit(2 * _MAX_FOLDS + 1).collect()
@@ -119,8 +123,28 @@ def stack_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(folds) > _MAX_FOLDS:
         raise ValueError(f"The scores have more than {_MAX_FOLDS} folds.")
     learnable = [fold for fold in folds if len({target for other, target in cells if other != fold}) == 2]
-    learner = Linear(l1=0.0, l2=0.005, limit=5.0, tolerance=1e-6)
+    learner = Linear(l1=0.0, l2=0.005, limit=clip, tolerance=1e-6)
     models = fit_folds(table, learnable, lambda split: learner.fit(split.train))
     unscored = table.where(~F.col(FOLD).isin(learnable)).withColumn(PREDICTION, F.lit(None).cast("double"))
     scored = union_all([out_of_fold(table, models), unscored]) if models else unscored
     return scored.select(CUSTOMER, FOLD, TARGET, PREDICTION)
+
+
+@job
+def calibrate_default_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's scores for the template customers into default probabilities for the real population.
+
+    The mapping is learned from the model's out-of-fold scores, with the downsampling of non-defaults undone. A
+    customer to whom the model gave no score, or several, gets no probability.
+    """
+    labelled, predictions = materialise(_scores(spark, data_dir)), read_table(spark, data_dir, "model_predictions")
+    models = sorted(set(blending.model_names(labelled)).intersection(blending.model_names(predictions)))
+    scores = ModelScores.from_predictions(predictions.where(F.col(MODEL).isin(models))).scores
+
+    def calibrated(model: str) -> DataFrame:
+        return calibrate(*(rows.where(F.col(MODEL) == model) for rows in (labelled, scores)))
+
+    nothing = scores.limit(0).withColumn("probability", F.lit(None).cast("double"))
+    found = union_all([nothing, *in_parallel(spark, calibrated, models)])
+    wanted = read_template(spark, data_dir).select(F.explode(literal_array(models, "string")).alias(MODEL), CUSTOMER)
+    return wanted.join(found, [MODEL, CUSTOMER], "left").withColumnRenamed(PREDICTION, "score")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrisk.ml.encoding import OrdinalEncoder, frequent_levels
 from panelrisk.ml.learners import training_table
@@ -14,10 +15,16 @@ from panelrisk.ml.scaling import Imputer, Standardiser
 from panelrisk.ml.steps import Assembler
 from panelrisk.operators.blocks import full_history_features
 from panelrisk.operators.cleaning import fill_constant
-from panelrisk.operators.reshape import feature_names, select_features, shared_features
+from panelrisk.operators.reshape import feature_names, pack, select_features, shared_features
 from panelrisk.operators.skew import join_narrow
-from panelrisk.operators.summaries import category_feature_names, fully_packed, history_features, latest_measurements
-from panelrisk.schema import CUSTOMER, SENTINEL, STATEMENTS
+from panelrisk.operators.summaries import (
+    BASELINE_STATISTICS,
+    category_feature_names,
+    fully_packed,
+    history_features,
+    latest_measurements,
+)
+from panelrisk.schema import CUSTOMER, SENTINEL, STATEMENTS, TARGET
 from panelrisk.session import all_at_once, in_parallel, materialise
 from panelrisk.sources.tables import DATASETS, read_labelled, read_statements, read_template
 
@@ -56,16 +63,32 @@ def labelled_table(
     return training_table(join_narrow(packed, customers, [CUSTOMER]), customers.count())
 
 
-def labelled_baseline(
-    spark: SparkSession, data_dir: str, split: Split | None = None, fill_first: bool = False
-) -> DataFrame:
-    """The labelled table of the 918 baseline features."""
-    return labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train", fill_first), split)
+def stored_baseline(spark: SparkSession, features_dir: str, dataset: str) -> DataFrame:
+    """A stored table of the 918 baseline features as ``baseline_matrix`` gives them, with its ``target`` if any."""
+    wide = spark.read.parquet(f"{features_dir}/{dataset}")
+    numeric = [f"{column}_{name}" for column in STATEMENTS.measurements for name in BASELINE_STATISTICS]
+    keep = [name for name in (CUSTOMER, TARGET) if name in wide.columns]
+    return fully_packed(pack(wide, numeric, [*keep, *category_feature_names(STATEMENTS)]), STATEMENTS)
 
 
-def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False) -> DataFrame:
-    """The baseline features of the template customers that have test statements."""
-    features = baseline_matrix(spark, data_dir, "test", fill_first)
+def labelled_baseline(
+    spark: SparkSession, data_dir: str, split: Split | None = None, fill_first: bool = False, features_dir: str = ""
+) -> DataFrame:
+    """The labelled table of the 918 baseline features: those stored in ``features_dir``, or else built anew."""
+    if not features_dir:
+        return labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train", fill_first), split)
+    stored = stored_baseline(spark, features_dir, "train").where(F.col(TARGET).isin(0, 1))
+    keys = stored.select(CUSTOMER, TARGET)
+    keys = materialise(split(keys) if split else keys)
+    return training_table(join_narrow(stored.drop(TARGET), keys, [CUSTOMER]), keys.count())
+
+
+def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False, features_dir: str = "") -> DataFrame:
+    """The baseline features, stored or built anew, of the template customers that have test statements."""
+    if features_dir:
+        features = stored_baseline(spark, features_dir, "test").drop(TARGET)
+    else:
+        features = baseline_matrix(spark, data_dir, "test", fill_first)
     return materialise(join_narrow(features, read_template(spark, data_dir), [CUSTOMER]))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.numbers import literal_array
 from panelrisk.ml.encoding import OneHotEncoder, OrdinalEncoder, frequent_levels
 from panelrisk.ml.engineering import Binner, Clusterer, Crosser, prune_correlated
-from panelrisk.ml.learners import BoostedTrees, Linear, training_table
+from panelrisk.ml.learners import ROUNDS, BoostedTrees, Linear, training_table
 from panelrisk.ml.scaling import Standardiser, WhitenedComponents
 from panelrisk.ml.steps import Assembler, FeatureSelector, save_model
 from panelrisk.ml.text import TfIdf
@@ -274,15 +274,17 @@ def auto_feature_engineering(
     binned: int = 10,
     crossed: int = 5,
     clusters: int = 5,
-    rounds: int = 20,
+    rounds: int = ROUNDS,
     seed: int = 42,
+    clip: float = 0.0,
 ) -> DataFrame:
     """Reduce the 918 baseline features to a small engineered set, and fit class-balanced boosted trees on it.
 
     The most relevant features that repeat no other are kept and standardised. Added to them are a k-means
     cluster, supervised bins and pairwise products of the leading ones, and a logistic model's stacked score,
     which for train customers is out of fold. Writes the reduced ``train`` and ``test`` tables, the whole chain
-    as ``model``, and its ``test_predictions``. Returns one row per dataset, customer and feature.
+    as ``model``, and its ``test_predictions``. Returns one row per dataset, customer and feature. A ``clip``
+    above 0 cuts the kept features off at so many standard deviations.
     """
     folder = output_folder(spark, output_dir, "auto-features")
 
@@ -299,7 +301,7 @@ def auto_feature_engineering(
     if not names:
         raise ValueError("No feature is related to the target; are both classes among the labelled customers?")
     selector = FeatureSelector(names)
-    scaler = Standardiser.fit(selector.transform(labelled), limit=5.0)
+    scaler = Standardiser.fit(selector.transform(labelled), limit=clip or None)
     scaled = training_table(scaler.transform(labelled))
     clusterer, binner = all_at_once(
         spark,

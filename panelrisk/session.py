@@ -110,12 +110,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def tasks_for(spark: SparkSession, values: int) -> int:
-    """How many tasks suit a table of so many values, rows times columns.
+def tasks_for(spark: SparkSession, values: int, cores: int | None = None) -> int:
+    """How many tasks suit a table of so many values, rows times columns, on these cores or else the session's.
 
     Spark sizes partitions by their compressed bytes, which says little about rows that go on to expand a hundredfold.
     """
-    useful = min(math.ceil(values / _MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    useful = min(math.ceil(values / _MIN_VALUES_PER_TASK), cores or spark.sparkContext.defaultParallelism)
     return max(2, useful, min(math.ceil(values / _MAX_VALUES_PER_TASK), _MAX_TASKS))
 
 

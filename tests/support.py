@@ -122,3 +122,13 @@ def risk_score(rows: pd.DataFrame) -> float:
 
     area, captured = curve(["prediction", "customer_id"])
     return (area / curve(["target"])[0] + captured) / 2
+
+
+def network_scores(weights: pd.DataFrame, values: pd.DataFrame) -> pd.Series:
+    """Run a saved network connection by connection."""
+    for _, layer in weights.groupby("layer"):
+        sums = dict.fromkeys(layer["to_unit"], 0.0)
+        for link in layer.itertuples():
+            sums[link.to_unit] += link.weight * (1 if link.from_unit == "bias" else values.get(link.from_unit, 0))
+        values = pd.DataFrame(sums).clip(lower=0)
+    return (1 + np.tanh(sums["score"] / 2)) / 2

@@ -1,0 +1,203 @@
+"""Jobs against their definitions written out in pandas, on the odd tables and with the code paths for large data."""
+
+import math
+import re
+from collections import Counter
+from datetime import datetime
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from panelrisk.plans.blending import jobs as blending
+from panelrisk.plans.evaluation import jobs as evaluation
+from panelrisk.plans.features import blocks, statements, tables
+from panelrisk.plans.modelling import scoring
+from panelrisk.plans.preprocessing import jobs as preprocessing
+from panelrisk.schema import CATEGORIES, MEASUREMENTS, TEXT_CODES
+from tests.support import network_scores
+
+COLUMNS = list(MEASUREMENTS)
+RECENT = ["mean", "std", "min", "max", "sum"]
+
+
+def assert_close(found: pd.DataFrame, expected: pd.DataFrame) -> None:
+    found, expected = (frame.astype(float).sort_index() for frame in (found, expected))
+    pd.testing.assert_frame_equal(found, expected, check_like=True, check_names=False, rtol=1e-9, atol=1e-9)
+
+
+def in_order(run, dataset: str = "train") -> pd.DataFrame:
+    return run.source(f"{dataset}_statements").sort_values(["s_2", "row_id"]).set_index("customer_id")
+
+
+def denoised(rows: pd.DataFrame) -> pd.DataFrame:
+    return np.floor(100 * rows[COLUMNS]).fillna({name: 0 for name in COLUMNS if name[0] in "ps"})
+
+
+def coded(rows: pd.DataFrame) -> pd.DataFrame:
+    def code(column: pd.Series) -> pd.Series:
+        return column.map(TEXT_CODES[column.name].get) if column.name in TEXT_CODES else 100 * column
+
+    return rows[list(CATEGORIES)].apply(code).astype("Int64")
+
+
+def summary(values: pd.DataFrame, statistics: list[str]) -> pd.DataFrame:
+    figures = values.groupby(level=0).agg(statistics)
+    return figures.set_axis(figures.columns.map("_".join), axis=1)
+
+
+def history_blocks(rows: pd.DataFrame, statistics: list[str]) -> dict[str, pd.DataFrame]:
+    values, codes = denoised(rows), coded(rows)
+    flags = pd.get_dummies(codes, columns=list(codes), dtype=float).add_prefix("onehot_")
+    indicators = summary(flags, [name for name in statistics if name not in ("min", "max")])
+    levels = summary(codes, ["nunique", *statistics[5:]]).assign(s_2_count=rows.groupby(level=0).size())
+    return {
+        "cat": indicators.join(levels),
+        "num": summary(values, statistics).round(6) // 0.01,
+        "diff": summary(values.groupby(level=0).diff().add_prefix("diff_"), statistics).round(6) // 0.01,
+    }
+
+
+def month_percentiles(rows: pd.DataFrame) -> pd.DataFrame:
+    return denoised(rows).groupby([f"{day:%Y-%m}" for day in rows["s_2"]]).rank(pct=True)
+
+
+@pytest.mark.job(blocks.multi_horizon_feature_run, "odd")
+def test_the_nine_stored_blocks(run):
+    rows = in_order(run)
+    age = pd.to_datetime(rows["s_2"]).groupby(level=0).rank(ascending=False)
+    last3, last6 = (history_blocks(rows[age <= count], RECENT) for count in (3, 6))
+    expected = {
+        **history_blocks(rows, [*RECENT, "last"]),
+        **{f"last3_{name}": block.add_prefix("last3_") for name, block in last3.items()},
+        "last6_num": last6["num"].add_prefix("last6_"),
+        "rank": summary(denoised(rows).groupby(level=0).rank(pct=True), ["last"]).add_prefix("rank_"),
+        "ym_rank": summary(month_percentiles(rows), [*RECENT, "last"]).add_prefix("ym_rank_").round(6) // 0.01,
+    }
+    for name, block in expected.items():
+        assert_close(run.parquet(f"train/{name}").set_index("customer_id"), block)
+
+
+@pytest.mark.job(preprocessing.scaled_feature_matrix, "odd")
+def test_both_matrices_are_scaled_by_the_train_customers(run):
+    train, test = (
+        pd.concat(history_blocks(in_order(run, name), [*RECENT, "last"]).values(), axis=1).astype(float).fillna(0)
+        for name in ("train", "test")
+    )
+    shared = train.columns.intersection(test.columns)
+    centre, spread = train[shared].mean(), train[shared].std(ddof=0).where(train[shared].nunique() > 1, 1)
+    for name, matrix in {"train": train, "test": test}.items():
+        assert_close(run.csv(name).set_index("customer_id"), (matrix[shared] - centre) / spread)
+        assert run.json("unshared_features.json")[name] == sorted(matrix.columns.difference(shared))
+
+
+@pytest.mark.job(statements.statement_percentiles, "odd")
+def test_every_value_is_placed_in_its_history_and_its_month(run):
+    rows, found = in_order(run), run.rows.set_index(["row_id", "column_name"])
+    own = denoised(rows).groupby(level=0).rank(pct=True)
+    ranks = {"own_percentile": own, "month_percentile": month_percentiles(rows)}
+    expected = pd.DataFrame({name: cells.set_index(rows["row_id"]).stack() for name, cells in ranks.items()})
+    assert_close(found[list(ranks)], expected)
+
+
+@pytest.mark.job(statements.statement_differences, "odd")
+def test_every_change_since_the_previous_statement_is_listed(run):
+    rows, found = in_order(run), run.rows.set_index(["row_id", "column_name"])
+    expected = denoised(rows).groupby(level=0).diff().set_index(rows["row_id"]).stack()
+    assert_close(found[["difference"]], expected.to_frame("difference"))
+
+
+def kept_levels(run) -> dict[str, list]:
+    counts = {name: run.source("train_statements")[name].value_counts() for name in CATEGORIES}
+    return {name: sorted(found.index[found >= 10]) for name, found in counts.items()}
+
+
+@pytest.mark.job(preprocessing.ordinal_encode_categories, "odd")
+def test_rare_unseen_and_missing_levels_share_the_last_code(run):
+    test = run.source("test_statements").set_index("row_id")
+    expected = {
+        name: [levels.index(level) if level in levels else len(levels) for level in test[name]]
+        for name, levels in kept_levels(run).items()
+    }
+    found = run.rows.query("dataset == 'test'").set_index("row_id")
+    assert_close(found[list(CATEGORIES)], pd.DataFrame(expected, test.index))
+
+
+@pytest.mark.job(preprocessing.frequent_level_one_hot, "odd")
+def test_only_frequent_train_levels_set_a_slot(run):
+    slots = [(name, level) for name, levels in kept_levels(run).items() for level in levels]
+    cells = run.source("test_statements").melt("row_id", CATEGORIES).values
+    kept = [(key, name, level) for key, name, level in cells if (name, level) in slots]
+    expected = {("test", key, name, slots.index((name, level)), len(slots)) for key, name, level in kept}
+    assert set(run.rows.query("dataset == 'test'").itertuples(index=False)) == expected
+
+
+@pytest.mark.job(preprocessing.tfidf_text_features, "odd")
+def test_word_weights_have_unit_length(run):
+    texts = run.source("documents").set_index("doc_id")["text"].fillna("")
+    counts = pd.DataFrame([Counter(re.findall(r"\w\w+", text.lower())) for text in texts], texts.index)
+    weights = counts * (np.log((1 + len(texts)) / (1 + counts.count())) + 1)
+    expected = {"term_count": counts.stack(), "weight": weights.div((weights**2).sum(axis=1) ** 0.5, axis=0).stack()}
+    assert_close(run.rows.set_index(["doc_id", "term"]), pd.DataFrame(expected))
+
+
+def agreed_scores(run) -> pd.DataFrame:
+    """Template customers by models, holding each one's only distinct prediction."""
+    given = run.source("model_predictions").dropna().groupby(["customer_id", "model"])["prediction"]
+    return given.first()[given.nunique() == 1].unstack().reindex(run.source("submission_template")["customer_id"])
+
+
+@pytest.mark.job(blending.at_risk_watchlist, "medium")
+def test_the_watchlist_holds_the_riskiest_twenty_fifth(run):
+    scores, payments = agreed_scores(run).dropna(how="all"), in_order(run, "test").groupby(level=0)["p_2"]
+    figures = {"risk": scores.clip(0, 1).mean(axis=1).round(12), "default_votes": (scores > 0.5).sum(axis=1)}
+    expected = pd.DataFrame(figures).sort_values(["risk", "customer_id"], ascending=False)
+    expected = expected[: math.ceil(len(scores) / 25)]
+    expected = expected.assign(position=range(1, len(expected) + 1), p_2_change=payments.last() - payments.first())
+    assert_close(run.rows.set_index("customer_id")[expected.columns], expected)
+
+
+@pytest.mark.job(evaluation.calibrate_default_probabilities, "medium")
+def test_probabilities_equal_pooling_adjacent_violators_one_by_one(run):
+    labelled = run.source("validation_scores").dropna().drop_duplicates().merge(run.source("train_labels").dropna())
+    labelled, scores = labelled.assign(weight=20 - 19 * labelled["target"]), agreed_scores(run)
+    assert set(run.rows["model"]) == set(labelled["model"]) & set(scores) != set()
+    for model, found in run.rows.groupby("model"):
+        points, pools = labelled[labelled["model"] == model].groupby("oof_pred")[["target", "weight"]].sum(), []
+        for point in points.assign(members=1).values:
+            pools.append(point)
+            while len(pools) > 1 and pools[-2][0] / pools[-2][1] > pools[-1][0] / pools[-1][1]:
+                pools.append(pools.pop() + pools.pop())
+        rates = [defaults / weight for defaults, weight, members in pools for _ in range(int(members))]
+        expected = pd.DataFrame({"score": scores[model], "probability": np.interp(scores[model], points.index, rates)})
+        assert_close(found.set_index("customer_id").drop(columns="model"), expected)
+
+
+@pytest.mark.job(scoring.monthly_risk_alerts, "medium")
+def test_alerts_follow_what_was_known_at_the_end_of_each_month(run):
+    rows = in_order(run, "test")
+    months = rows[COLUMNS].groupby(level=0).ffill().groupby([rows.index, [f"{day:%Y-%m}" for day in rows["s_2"]]])
+    scores = network_scores(run.source("network_weights"), months.last().fillna(0))
+    found = run.rows.set_index(["customer_id", "statement_month"]).sort_index()
+    assert_close(found[["statements", "score"]], pd.DataFrame({"statements": months.size(), "score": scores}))
+    streaks = Counter()
+    for (customer, _), _, score, streak, alert in found.itertuples():
+        before, streaks[customer] = streaks[customer], streaks[customer] + 1 if score > 0.5 else 0
+        assert streak == streaks[customer]
+        assert alert == ("raised" if streak == 1 else "cleared" if before and not streak else None)
+    assert len(run.parquet("alerts")) == found["alert"].count() > 0
+
+
+def test_each_refresh_equals_a_rebuild_while_a_statement_moves_on_and_back(spark, folders, tmp_path):
+    original = pq.read_table(f"{folders['odd']}/train_statements.parquet")[:12]
+    pq.write_table(original, tmp_path / "train_statements.parquet")
+    (tmp_path / "statement_updates.parquet").mkdir()
+    for number, owner in enumerate(["second", "third", original["customer_id"][0].as_py()]):
+        moved = original[:1].set_column(1, "customer_id", pa.array([owner]))
+        update = moved.add_column(0, "issued_at", [[datetime(2018, 4, 1)]]).add_column(0, "update_id", [[number]])
+        pq.write_table(update, tmp_path / f"statement_updates.parquet/{number}.parquet")
+        found = tables.refresh_feature_table(spark, str(tmp_path), f"{tmp_path}/stored").toPandas()
+        rebuilt = pa.concat_tables([moved, original[1:]]).to_pandas().groupby("customer_id")[COLUMNS].mean()
+        assert_close(found.pivot(index="customer_id", columns="column_name", values="mean_value"), rebuilt)

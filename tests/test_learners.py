@@ -1,18 +1,21 @@
 """Learners, early stopping and searches on a small table with a planted signal."""
 
+import inspect
+import time
 from dataclasses import replace
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelrisk.ml import search
-from panelrisk.ml.architectures import Attentive, Dense, sparsemax
 from panelrisk.ml.blending import Blend
-from panelrisk.ml.learners import BoostedTrees, Linear, RandomForest, split_counts, training_table
-from panelrisk.ml.networks import Network, train_until_no_gain
+from panelrisk.ml.learners import PATIENCE, BoostedTrees, Linear, RandomForest, split_counts, training_table
+from panelrisk.ml.networks import Network
 from panelrisk.ml.steps import reloaded
 from panelrisk.operators.splits import train_and_holdout
+from panelrisk.plans.catalog import all_jobs
 from tests.support import auc, packed
 
 
@@ -33,13 +36,13 @@ def scored(model, rows) -> pd.DataFrame:
 @pytest.mark.parametrize(
     "learner",
     [
-        BoostedTrees("logistic"),
-        BoostedTrees("squared"),
+        BoostedTrees("logistic", rounds=30),
+        BoostedTrees("squared", rounds=30),
         RandomForest(trees=10, depth=3, feature_sample=1),
         Linear("logistic"),
         Linear("squared"),
-        Network(rate=0.02),
-        Network(Attentive(focus=2.0), rate=0.05, epochs=6),
+        RandomForest(trees=10, depth=3, feature_sample=1, classify=True),
+        Network(),
     ],
     ids=lambda learner: learner.name,
 )
@@ -74,41 +77,44 @@ def test_a_reloaded_blend_weights_its_members(spark, tables, tmp_path):
     np.testing.assert_allclose(scored(blend, tables[1])["prediction"], 0.25 * first + 0.75 * second)
 
 
-@pytest.mark.parametrize("architecture", [Dense((5, 3)), Attentive(3, 2, steps=3, focus=1.5)], ids=repr)
-def test_gradients_equal_finite_differences(architecture):
-    source = np.random.default_rng(4)
-    rows, targets = source.normal(size=(9, 6)), source.integers(2, size=9)
-    weights = source.normal(0, 0.6, len(architecture.initial_weights(6, seed=0)))
+def test_a_network_learns_the_same_on_2_and_on_48_partitions_and_from_no_held_out_label(tables):
+    train, holdout = tables
+    flipped = holdout.withColumn("target", 1 - holdout["target"])
+    few, many, misled = (
+        Network(max_epochs=2).fit_until_no_gain(train.repartition(partitions), rows)
+        for partitions, rows in [(2, holdout), (48, holdout), (2, flipped)]
+    )
+    np.testing.assert_allclose(many.history, few.history)
+    assert [loss for loss, _ in misled.history] == pytest.approx([loss for loss, _ in few.history])
+    assert misled.best_score != few.best_score
 
-    def loss(shift):
-        return architecture.loss_and_gradient(weights + shift, rows, targets)[0]
 
-    expected = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(architecture.loss_and_gradient(weights, rows, targets)[1], expected, atol=1e-7)
+def test_a_search_draws_different_repeatable_settings():
+    first, second = (list(islice(search.random_learners(search.regressor_spaces(5)), 9)) for _ in range(2))
+    assert len(set(first)) == 9 and first == second
+    assert len(list(search.random_learners([search.Space(Linear(), {"l1": search.choice(0.1, 0.2)})]))) == 2
 
 
-def test_sparsemax_projects_on_the_simplex():
-    np.testing.assert_allclose(sparsemax(np.array([[1.0, 0.5, -1.0], [9.0, 0.0, 0.0]])), [[0.75, 0.25, 0], [1, 0, 0]])
+def test_a_longer_budget_runs_more_of_an_endless_search(spark):
+    def trial(number: int) -> int:
+        time.sleep(0.05)
+        return -number
 
-
-def test_held_out_labels_never_change_the_weights(tables):
-    train, holdout = tables
-    flipped = holdout.withColumn("target", 1 - holdout["target"])
-    [honest], [misled] = (train_until_no_gain([Network()], train, rows, max_epochs=2) for rows in (holdout, flipped))
-    np.testing.assert_array_equal(honest.weights, misled.weights)
-    assert honest.best_score != misled.best_score
+    (short, _), (long, results) = (search.within_budget(spark, trial, count(), limit, 3) for limit in (0, 1))
+    assert len(short) == 3 < len(long)
+    assert results == [-number for number in range(len(long))]
 
 
-def test_a_search_draws_different_repeatable_settings():
-    learners = search.random_learners(search.REGRESSOR_SPACES, 9)
-    assert len(set(learners)) == 9
-    assert learners == search.random_learners(search.REGRESSOR_SPACES, 9)
-    assert len(search.random_learners([search.Space(Linear(), {"l1": search.choice(0.1, 0.2)})], 9)) == 2
+def test_by_default_boosting_outlasts_its_patience_and_time_ends_a_search():
+    for job in all_jobs().values():
+        defaults = {name: option.default for name, option in inspect.signature(job).parameters.items()}
+        if ".modelling." in job.__module__:
+            assert defaults.get("rounds", PATIENCE + 1) > PATIENCE and defaults.get("trials", 250) >= 250
 
 
-def test_no_further_trial_starts_after_the_time_limit(tables):
+def test_no_further_trial_starts_after_the_time_limit(spark, tables):
     grid = list(search.grid_learners(BoostedTrees(rounds=1), depth=[1, 2], rate=[0.1, 0.2]))
-    trials = search.run_trials(grid, lambda _: tables, time_limit=0, min_trials=2)
+    trials = search.run_trials(spark, grid, lambda _: tables, time_limit=0, min_trials=2)
     assert (len(grid), trials.learners) == (4, grid[:2])
     assert [figures["customers"] for figures in search.errors(trials.scores, 2)] == [200, 200]
 

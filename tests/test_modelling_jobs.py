@@ -2,14 +2,16 @@
 
 import json
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelrisk.ml.steps import load_model
-from panelrisk.plans.modelling import boosting, networks, pseudo_labels, scoring, searches
-from tests.support import assert_same_rows, auc, file_versions, risk_score
+from panelrisk.plans.features import tables
+from panelrisk.plans.modelling import boosting, networks, pseudo_labels, scoring, searches, stored_features
+from tests.support import assert_same_rows, auc, file_versions, network_scores, risk_score
 
 # A model that has learned anything from 400 customers does better than this on unseen ones.
 MIN_AUC = 0.7
@@ -47,23 +49,23 @@ def assert_cross_validated(run) -> None:
     assert_submitted(run, "submission", by_customer(run.rows.query("dataset == 'test'"), "prediction"))
 
 
-@pytest.mark.job(boosting.boosted_classifier_submission, "medium")
+@pytest.mark.job(boosting.boosted_classifier_submission, "medium", rounds=20)
 def test_boosted_classifiers_and_a_restart_that_reuses_them(spark, run):
     assert_cross_validated(run)
     assert run.rows["prediction"].dropna().between(0, 1).all()
     models = file_versions(run.folder / "models")
-    assert_same_rows(boosting.boosted_classifier_submission(spark, run.data_dir, str(run.folder)), run.table)
+    assert_same_rows(boosting.boosted_classifier_submission(spark, run.data_dir, str(run.folder), rounds=20), run.table)
     assert file_versions(run.folder / "models") == models
 
 
-@pytest.mark.job(boosting.boosted_regressor_submission, "medium")
+@pytest.mark.job(boosting.boosted_regressor_submission, "medium", rounds=20)
 def test_boosted_regressors_and_scoring_again_with_the_saved_ones(spark, run):
     assert_cross_validated(run)
     rescored = scoring.predict_submission(spark, run.data_dir, f"{run.folder}/models/fold_*", "sentinel")
     assert_submitted(run, "submission", by_customer(rescored.toPandas(), "prediction"))
 
 
-@pytest.mark.job(boosting.fold_feature_importance, "medium")
+@pytest.mark.job(boosting.fold_feature_importance, "medium", rounds=10)
 def test_importances_rank_all_features_by_their_splits(run):
     ranked = run.rows.sort_values(["importance", "feature"], ascending=[False, True])
     per_fold = run.csv("importances").set_index("feature").filter(like="importance_")
@@ -73,7 +75,7 @@ def test_importances_rank_all_features_by_their_splits(run):
     assert ranked["feature"][ranked["is_top"]].str.startswith("p_2_").any()
 
 
-@pytest.mark.job(boosting.early_stopping_curve, "medium")
+@pytest.mark.job(boosting.early_stopping_curve, "medium", rounds=20)
 def test_the_loss_curve_marks_the_round_that_is_saved(spark, run):
     curve = run.rows.set_index("round_no").sort_index()
     best = curve["holdout_loss"].idxmin()
@@ -83,7 +85,7 @@ def test_the_loss_curve_marks_the_round_that_is_saved(spark, run):
     assert load_model(spark, f"{run.folder}/model").stages[1].getNumTrees == best
 
 
-@pytest.mark.job(boosting.tuned_refit_submissions, "medium")
+@pytest.mark.job(boosting.tuned_refit_submissions, "medium", rounds=10)
 def test_refitted_models_see_risk_in_low_payments_and_are_blended(run):
     found = run.rows.set_index("customer_id").sort_index()
     models = found.filter(like="prediction_")
@@ -113,18 +115,18 @@ def test_the_linear_model_reaches_the_optimum_of_proximal_gradient_descent(run):
         np.testing.assert_allclose(by_customer(found, "prediction"), expected, atol=0.01)
 
 
-@pytest.mark.job(searches.tune_boosted_models, "medium")
+@pytest.mark.job(searches.tune_boosted_models, "medium", time_limit=0, rounds=10)
 def test_the_search_over_classifiers(run):
     assert_trials(run, 8)
     assert set(run.rows["learner"]) == {"trees", "linear"}
 
 
-@pytest.mark.job(searches.tune_boosted_regressors, "medium")
+@pytest.mark.job(searches.tune_boosted_regressors, "medium", time_limit=0, rounds=10)
 def test_the_search_over_regressors(run):
     assert_trials(run, 4)
 
 
-@pytest.mark.job(searches.automl_regression_submission, "medium")
+@pytest.mark.job(searches.automl_regression_submission, "medium", trials=6, time_limit=3_600, rounds=20)
 def test_the_automatic_search_submits_with_its_winner(run):
     holdout = run.rows.query("dataset == 'holdout'")
     assert auc(holdout["target"], holdout["prediction"]) > MIN_AUC
@@ -132,7 +134,7 @@ def test_the_automatic_search_submits_with_its_winner(run):
     assert_submitted(run, "submission", by_customer(run.rows.query("dataset == 'test'"), "prediction"))
 
 
-@pytest.mark.job(searches.holdout_leaderboard_submission, "medium")
+@pytest.mark.job(searches.holdout_leaderboard_submission, "medium", rounds=20)
 def test_no_single_model_beats_the_blend(run):
     board = run.rows.sort_values("position").set_index("model")
     assert board["rmse"].is_monotonic_increasing and board["rmse"]["blend"] == board["rmse"].min()
@@ -142,7 +144,7 @@ def test_no_single_model_beats_the_blend(run):
     assert len(run.csv("submission")) == len(run.source("submission_template"))
 
 
-@pytest.mark.job(searches.classifier_leaderboard, "medium")
+@pytest.mark.job(searches.classifier_leaderboard, "medium", time_limit=3_600, rounds=20)
 def test_the_saved_classifier_makes_the_calls_that_lead_the_board(spark, run):
     board = run.rows.sort_values("position")
     assert board["learner"].nunique() == 4 and board["balanced_accuracy"].is_monotonic_decreasing
@@ -154,7 +156,7 @@ def test_the_saved_classifier_makes_the_calls_that_lead_the_board(spark, run):
     assert board["balanced_accuracy"].max() > 0.7
 
 
-@pytest.mark.job(searches.preprocessing_candidate_search, "medium")
+@pytest.mark.job(searches.preprocessing_candidate_search, "medium", time_limit=0, rounds=20)
 def test_the_best_candidate_is_saved_with_its_preprocessing(spark, run):
     best = run.rows.sort_values("position").iloc[0]
     assert set(run.rows["candidate"]) == {"trees", "network"} and best["mse"] == run.rows["mse"].min()
@@ -166,7 +168,7 @@ def test_the_best_candidate_is_saved_with_its_preprocessing(spark, run):
     assert auc(targets, predictions) > MIN_AUC
 
 
-@pytest.mark.job(pseudo_labels.pseudo_label_retraining, "medium")
+@pytest.mark.job(pseudo_labels.pseudo_label_retraining, "medium", time_limit=0, rounds=20)
 def test_retrained_models_agree_with_the_pseudo_labels(run):
     found = run.rows.set_index("customer_id").sort_index()
     labelled = found.dropna()
@@ -177,7 +179,7 @@ def test_retrained_models_agree_with_the_pseudo_labels(run):
     assert set(run.json("settings/fold_1.json")) == {"learner", "settings"}
 
 
-@pytest.mark.job(pseudo_labels.pseudo_label_comparison, "medium")
+@pytest.mark.job(pseudo_labels.pseudo_label_comparison, "medium", rounds=20)
 def test_both_training_sets_are_judged_on_the_same_true_labels(run):
     found, held_out = run.rows.set_index("training_set"), math.ceil(len(run.targets) / 5)
     assert set(found["holdout_customers"]) == {held_out}
@@ -199,39 +201,49 @@ def test_the_network_of_the_best_epoch_predicts(spark, run):
     assert by_customer(submitted, "prediction").corr(run.latest("test")["p_2"]) < -0.2
 
 
-@pytest.mark.job(networks.tune_neural_network, "medium")
+@pytest.mark.job(networks.tune_neural_network, "medium", time_limit=0)
 def test_every_network_trial_stops_three_epochs_after_its_best(run):
     assert_trials(run, 4)
     assert (run.rows["epochs"] == run.rows["best_epoch"] + 3).all()
     assert len(list(run.folder.glob("models/trial_*"))) == 4
 
 
-@pytest.mark.job(networks.tune_attentive_network, "medium")
-def test_the_search_over_attentive_networks(run):
-    assert_trials(run, 3)
+@pytest.mark.job(stored_features.grid_search_stored_features, "medium")
+def test_the_whole_grid_is_tried_and_the_saved_winner_reads_the_stored_table(spark, run):
+    trials = run.rows.sort_values("trial", ignore_index=True)
+    [best] = trials[trials["is_best"]].itertuples()
+    assert len(set(trials["settings"])) == 4 and best.trial == trials["cv_score"].idxmax()
+    assert run.json("best_settings.json") == json.loads(best.settings) and trials["holdout_score"].count() == 1
+    rescored = load_model(spark, f"{run.folder}/model").transform(spark.read.parquet(f"{run.folder}/features"))
+    calls = by_customer(rescored.select("customer_id", "prediction").toPandas(), "prediction") > 0.5
+    targets = run.targets[int(0.7 * len(run.targets)) :]
+    assert (best.train_customers, best.holdout_customers) == (len(run.targets) - len(targets), len(targets))
+    assert (calls[targets.index] == targets).groupby(targets).mean().mean() == pytest.approx(best.holdout_score)
+    assert best.holdout_score > 0.65
 
 
-@pytest.mark.job(networks.attentive_network_masks, "medium")
-def test_attention_is_sparse_and_sums_to_one_for_every_customer(run):
-    customers = run.rows.groupby(["dataset", "customer_id"])
-    assert customers.ngroups == len(run.latest("train")) + len(run.latest("test"))
-    np.testing.assert_allclose(customers[["attention", "step_1", "step_2", "step_3"]].sum(), 1)
-    assert customers.size().median() < 500
-    assert run.json("epochs.json")[-1]["train_loss"] < run.json("epochs.json")[0]["train_loss"]
+@pytest.mark.job(stored_features.engineered_search_submission, "medium", time_limit=0, rounds=5)
+def test_each_family_submits_with_the_settings_of_its_best_trial(run):
+    for family, rows in run.rows.groupby("family"):
+        trials = [trial for trial in run.json("trials.json") if trial["family"] == family]
+        best, holdout = max(trials, key=lambda trial: trial["risk_score"]), rows.query("dataset == 'holdout'")
+        assert set(rows["trials"]) == {len(trials)} == {2}
+        assert run.json(f"settings/{family}.json") == best["settings"] == json.loads(rows["settings"].iloc[0])
+        assert risk_score(holdout) == pytest.approx(best["risk_score"])
+        assert_submitted(run, family, by_customer(rows.query("dataset == 'test'"), "prediction"))
+    assert_submitted(run, "mean_blend", run.rows.query("dataset == 'test'").groupby("customer_id")["prediction"].mean())
+    assert max(trial["auc"] for trial in run.json("trials.json")) > MIN_AUC
 
 
-def attributions(run) -> pd.DataFrame:
-    """Run the saved network connection by connection, on every customer with each input in turn at its mean."""
-    inputs, weights = run.latest("test").fillna(0), run.source("network_weights")
+@pytest.mark.job(tables.baseline_feature_tables, "small")
+def test_stored_features_give_the_models_that_rebuilt_ones_give(spark, run):
+    refit = partial(boosting.tuned_refit_submissions, spark, run.data_dir, rounds=2)
+    assert_same_rows(refit(features_dir=str(run.folder)), refit().toArrow())
 
-    def score(values: pd.DataFrame) -> pd.Series:
-        for _, layer in weights.groupby("layer"):
-            sums = dict.fromkeys(layer["to_unit"], 0.0)
-            for link in layer.itertuples():
-                sums[link.to_unit] += link.weight * (1 if link.from_unit == "bias" else values.get(link.from_unit, 0))
-            values = pd.DataFrame(sums).clip(lower=0)
-        return (1 + np.tanh(sums["score"] / 2)) / 2
 
+def attributions(run) -> pd.DataFrame:
+    """Run the saved network on every customer, with each input in turn at its mean."""
+    inputs, score = run.latest("test").fillna(0), partial(network_scores, run.source("network_weights"))
     variants = pd.concat({name: inputs.assign(**{name: inputs[name].mean()}) for name in inputs}, names=["column_name"])
     return score(variants).to_frame("score_at_mean").join(score(inputs).rename("score")).swaplevel().sort_index()
 
