@@ -22,7 +22,8 @@ def _add_job_options(parser: argparse.ArgumentParser, entry: Job) -> None:
         elif default is parameter.empty:
             parser.add_argument(flag, required=True)
         elif isinstance(default, tuple):
-            parser.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="(default: %(default)s)")
+            kind = type(default[0]) if default else str
+            parser.add_argument(flag, nargs="+", type=kind, default=default, help="(default: %(default)s)")
         else:
             kind = float if parameter.annotation == "float" else type(default)
             parser.add_argument(flag, type=kind, default=default, help="(default: %(default)s)")

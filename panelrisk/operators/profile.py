@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from panelrisk.functions import sql
 from panelrisk.functions.dates import month_start
@@ -159,3 +159,31 @@ def surrogate_keys(rows: DataFrame, key: str) -> DataFrame:
     return join_lookup(keys, materialise(shared), ["short_key"], "left").select(
         key, F.md5(key).alias("hash_key"), "short_key", F.col("count").isNotNull().alias("collides")
     )
+
+
+def column_checksums(table: DataFrame) -> DataFrame:
+    """Per column of a flat table, in one scan, figures that reveal lost or changed values.
+
+    All columns get ``row_count`` and ``null_count``. Numbers get the ``positive_sum`` and ``negative_sum`` of the
+    values of that sign, and other types the ``min_text`` and ``max_text`` of their text form.
+    """
+    numeric = [column.name for column in table.schema if isinstance(column.dataType, NumericType)]
+    others = [name for name in table.columns if name not in numeric]
+    texts = f"CAST({sql.array(f'string({sql.quote(name)})' for name in others)} AS ARRAY<STRING>)"
+    cells = (
+        table.selectExpr(f"{sql.doubles(numeric)} AS numbers", f"{texts} AS texts")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(table.columns) - 1))).alias(COLUMN_NO))
+        .selectExpr(COLUMN_NO, f"get(numbers, {COLUMN_NO}) AS x", f"get(texts, {COLUMN_NO} - {len(numeric)}) AS text")
+    )
+    # Numbers are added up first: an aggregate over text needs a sort, which then sees one row per numeric column.
+    added = cells.groupBy(COLUMN_NO, "text").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("x") & F.isnull("text")).alias("null_count"),
+        F.sum(F.when(F.col("x") > 0, F.col("x"))).alias("positive_sum"),
+        F.sum(F.when(F.col("x") < 0, F.col("x"))).alias("negative_sum"),
+    )
+    totals = (F.sum(name).alias(name) for name in added.columns[2:])
+    figures = added.groupBy(COLUMN_NO).agg(*totals, F.min("text").alias("min_text"), F.max("text").alias("max_text"))
+    named = for_every_column(figures, numeric + others, ["row_count", "null_count"])
+    is_number = ~F.col("column_name").isin(others)
+    return named.withColumns({name: F.when(is_number, F.zeroifnull(name)) for name in ("positive_sum", "negative_sum")})

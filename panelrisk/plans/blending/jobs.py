@@ -95,13 +95,17 @@ def clipped_pair_blends(
 def blend_exported_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Blend prediction files as they were exported, stray row numbers and damaged lines included, by mean and by rank.
 
-    Each file with a valid line is one model. Writes the submissions ``mean_blend`` and ``rank_blend``, and
-    the lines that could not be used to ``quarantine``.
+    Each file with a valid line is one model. Writes the submissions ``mean_blend`` and ``rank_blend``, the lines
+    that could not be used to ``quarantine``, and the names of the files without a valid line to ``unused_files``.
     """
     folder = output_folder(spark, output_dir, "file-blends")
     template = read_template(spark, data_dir)
-    parsed = parse_prediction_lines(read_table(spark, data_dir, "submission_lines"))
+    lines = read_table(spark, data_dir, "submission_lines")
+    parsed = parse_prediction_lines(lines)
     write_table(parsed.quarantined, f"{folder}/quarantine")
+    received, usable = (rows.select("file_name").distinct() for rows in (lines, parsed.valid))
+    if unused := write_table(received.subtract(usable), f"{folder}/unused_files").count():
+        log.warning("%d files have no valid line and are left out of the blends.", unused)
     ranked = ModelScores.from_predictions(parsed.valid.withColumnRenamed("file_name", MODEL)).among(template).ranked()
     blends = {"mean_blend": ensemble.mean_score(), "rank_blend": ensemble.mean_percentile()}
     return write_submissions(for_customers(template, ranked.blend(**blends)), folder, list(blends))

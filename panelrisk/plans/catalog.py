@@ -14,6 +14,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     "panelrisk.plans.intake.jobs",
+    "panelrisk.plans.intake.deliveries",
     "panelrisk.plans.profiling.jobs",
     "panelrisk.plans.features.statements",
     "panelrisk.plans.features.tables",
@@ -22,6 +23,7 @@ _JOB_MODULES = (
     "panelrisk.plans.sampling.jobs",
     "panelrisk.plans.modelling.boosting",
     "panelrisk.plans.modelling.searches",
+    "panelrisk.plans.modelling.stored_features",
     "panelrisk.plans.modelling.pseudo_labels",
     "panelrisk.plans.modelling.networks",
     "panelrisk.plans.modelling.scoring",

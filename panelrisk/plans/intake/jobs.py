@@ -14,7 +14,14 @@ from panelrisk.operators.skew import join_lookup
 from panelrisk.plans.catalog import job
 from panelrisk.schema import CUSTOMER, PREDICTION, STATEMENTS, TARGET
 from panelrisk.session import in_parallel, output_folder
-from panelrisk.sources.csv import FILE_KEY, read_by_header, read_exported, read_predictions, write_csv
+from panelrisk.sources.csv import (
+    FILE_KEY,
+    read_by_header,
+    read_exported,
+    read_predictions,
+    write_csv,
+    write_unquoted_files,
+)
 from panelrisk.sources.lines import infer_field_types, parse_prediction_lines, parse_statement_lines
 from panelrisk.sources.tables import (
     DATASETS,
@@ -130,14 +137,15 @@ def strip_index_column(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Repair exported prediction files that carry a stray column of row numbers.
 
     Writes each file as two-column CSV under ``repaired/file_name=<name>``, and bad lines to ``quarantine``.
-    The source is only read. Returns the valid lines.
+    A file without a valid line keeps just its header. The source is only read. Returns the valid lines.
     """
     folder = output_folder(spark, output_dir, "repair")
-    parsed = parse_prediction_lines(read_table(spark, data_dir, "submission_lines"))
+    lines = read_table(spark, data_dir, "submission_lines")
+    parsed = parse_prediction_lines(lines)
     # Sorting by range keeps each file's lines in order across its parts, and lets tasks share a large file.
     in_order = parsed.valid.orderBy("file_name", "line_no")
     repaired = in_order.select("file_name", F.col(CUSTOMER).alias(FILE_KEY), PREDICTION)
-    write_csv(repaired, f"{folder}/repaired", partition_by=["file_name"])
+    write_unquoted_files(repaired, lines.select("file_name").distinct(), f"{folder}/repaired")
     write_table(parsed.quarantined, f"{folder}/quarantine")
     return parsed.valid
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from panelrisk.operators.ordering import with_position
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION
 from panelrisk.session import in_parallel, materialise
+from panelrisk.sources.tables import small_frame, union_all
 
 # The key as the header of a prediction file spells it.
 FILE_KEY = "customer_ID"
@@ -42,6 +47,18 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), sin
     writer.options(**_DIALECT).csv(path, header=True, emptyValue="", lineSep="\n")
 
 
+def write_unquoted_files(rows: DataFrame, names: DataFrame, path: str) -> None:
+    """Replace a folder of CSV parts under ``file_name=<name>``, with fields exactly as they are, never quoted.
+
+    Each of the ``names`` without rows gets a part that holds only the header.
+    """
+    verbatim = {**_DIALECT, "quote": "", "escape": "", "comment": "\0", "emptyValue": "", "lineSep": "\n"}
+    rows.write.mode("overwrite").partitionBy("file_name").options(**verbatim).csv(path, header=True)
+    header = [name if name == "file_name" else F.lit(name).alias(name) for name in rows.columns]
+    bare = names.join(rows.select("file_name").distinct(), "file_name", "left_anti").select(header)
+    bare.write.mode("append").partitionBy("file_name").options(**verbatim).csv(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -57,30 +74,96 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(path, schema, header=header, inferSchema=infer_types, mode="FAILFAST")
 
 
+class Delivery(NamedTuple):
+    """CSV files as their own first lines describe them. Files are named by URI, as in ``_metadata.file_path``."""
+
+    spark: SparkSession
+    path: str | list[str]
+    by_header: dict[str, list[str]]
+    without_data: list[str]
+    has_line_breaks: bool
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, path: str | list[str]) -> Delivery:
+        """Scan the files as text. One row per file is collected, as Spark's own listing of them is."""
+        text = spark.read.text(path, recursiveFileLookup=True)
+        place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+        lines = text.select("_metadata.file_path", "value", place.alias("place"))
+        # With a set among the aggregates Spark hashes the lines, where for text alone it would sort them.
+        facts = F.min_by("value", "place"), F.count_if(F.col("value") != ""), F.collect_set(quotes % 2)
+        found = sorted(lines.groupBy("file_path").agg(*facts).collect())
+        by_header = defaultdict(list)
+        for file, header, _, _ in found:
+            by_header[header].append(file)
+        with_data = {_plain(file) for file, _, filled, _ in found if filled > 1}
+        without_data = sorted(set(map(_plain, text.inputFiles())) - with_data)
+        return cls(spark, path, dict(by_header), without_data, any(1 in parities for *_, parities in found))
+
+    def lines(self, header: str) -> DataFrame:
+        """``file_name`` and ``line_text`` of every line, other than the header, in the files that start with it."""
+        text = self._only(self.spark.read.text(self.path, recursiveFileLookup=True), header)
+        name = path_part("_metadata.file_path").alias("file_name")
+        return text.where(F.col("value") != header).select(name, F.col("value").alias("line_text"))
+
+    def records(self, header: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
+        """The files that start with the header; of its columns, those that the schema names get their types."""
+        layout = [
+            schema[name] if name in schema.names else StructField(f"_unused_{place}", StringType())
+            for place, name in enumerate(header_names(header))
+        ]
+        reader = self.spark.read.options(**_DIALECT, header=True, mode=mode, recursiveFileLookup=True)
+        return self._only(reader.csv(self.path, StructType(layout), multiLine=self.has_line_breaks), header)
+
+    def _only(self, scan: DataFrame, header: str) -> DataFrame:
+        """Spark applies a condition on the path to its list of files, so the others are not opened."""
+        is_wanted = F.expr(f"_metadata.file_path IN ({', '.join(map(sql.string, self.by_header[header]))})")
+        return scan if len(self.by_header) == 1 else scan.where(is_wanted)
+
+
+def _plain(uri: str) -> str:
+    return re.sub("^([a-z]+):///", r"\1:/", uri)
+
+
+def header_names(header: str) -> list[str]:
+    return [name.lower() for name in next(csv.reader([header]))]
+
+
+def path_part(uri: str, place: int = -1) -> Column:
+    """The file name in a URI, or with -2 the name of its folder."""
+    escaped = F.element_at(F.split(uri, "/"), place)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_by_header(spark: SparkSession, path: str, schema: StructType, order_column: str | None = None) -> DataFrame:
-    """Read the schema's columns wherever, and in whatever case, the header has them; any others are left out.
+    """Read the schema's columns wherever, and in whatever case, each file's header has them; others are left out.
 
-    The ``order_column``, if the files lack it, is made: a unique number that rises through the files in name order.
+    The ``order_column``, if a file lacks it, is made: a unique number that rises through the files in name order.
     """
-    header = [name.lower() for name in read_csv(spark, path).columns]
-    absent = [name for name in schema.names if name not in (*header, order_column)]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    # Spark can check that all files share the header, unless it had to name a blank first column itself.
-    rows = spark.read.options(**_DIALECT).csv(path, layout, header=True, enforceSchema="_c0" in header, mode="FAILFAST")
-    if order_column in schema.names and order_column not in header:
+    delivery = Delivery.inspect(spark, path)
+    if not delivery.by_header:
+        raise ValueError(f"There is no CSV header at {path}")
+    is_numbered = all(order_column in header_names(header) for header in delivery.by_header)
+    given = [name for name in schema.names if is_numbered or name != order_column]
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    row = (F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("_row")
+
+    def read(header: str) -> DataFrame:
+        if absent := [name for name in given if name not in header_names(header)]:
+            raise ValueError(f"{delivery.by_header[header][0]} lacks the columns {absent}")
+        return delivery.records(header, schema).select(*map(sql.quote, given), split, row)
+
+    rows = union_all(map(read, delivery.by_header))
+    if given != schema.names:
         rows = _with_file_order(rows, order_column)
     return rows.selectExpr(*map(sql.quote, schema.names))
 
 
-def _with_file_order(scan: DataFrame, name: str) -> DataFrame:
+def _with_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Only the file splits are sorted; within one, the rows already come in order."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    numbered = with_position(scan.select(split).distinct(), ["_split"])
+    numbered = with_position(rows.select("_split").distinct(), ["_split"])
     starts = materialise(numbered.select("_split", F.shiftleft(F.col("position") - 1, _ROW_BITS).alias("_start")))
-    placed = scan.select("*", split, (F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias(name))
-    return join_lookup(placed, starts, ["_split"]).withColumn(name, F.col("_start") + F.col(name))
+    return join_lookup(rows, starts, ["_split"]).withColumn(name, F.col("_start") + F.col("_row"))
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -100,19 +183,32 @@ def write_submissions(predictions: DataFrame, folder: str, columns: Sequence[str
     return predictions
 
 
+def read_prediction_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``(file_path, customer_id, prediction)`` from files of any layout, and for each file without rows the reason.
+
+    A prediction that is not a finite number is null.
+    """
+    delivery, texts = Delivery.inspect(spark, path), StructType().add(CUSTOMER, "string").add(PREDICTION, "string")
+    parts = [small_frame(spark, [], f"file_path STRING, {CUSTOMER} STRING, {PREDICTION} DOUBLE")]
+    unused = dict.fromkeys(delivery.without_data, "no_data_rows")
+    for header, names in delivery.by_header.items():
+        if all(header_names(header).count(column) == 1 for column in texts.names):
+            rows = delivery.records(header, texts, "PERMISSIVE")
+            parts.append(rows.select("_metadata.file_path", CUSTOMER, parse_number(PREDICTION).alias(PREDICTION)))
+        else:
+            unused |= dict.fromkeys(names, "missing_columns")
+    return union_all(parts), unused
+
+
 def read_predictions(spark: SparkSession, path: str | list[str], model_from: str = "file") -> DataFrame:
-    """Read submission files in one scan as ``(customer_id, model, prediction)``.
+    """Read submission files as ``(customer_id, model, prediction)``; one that lacks either column fails the job.
 
-    A model is named after its ``'file'``, or after its ``'folder'`` when it was written in parts. A
-    prediction that is not a finite number is null.
+    A model is named after its ``'file'``, or after its ``'folder'`` when it was written in parts.
     """
     if model_from not in ("file", "folder"):
         raise ValueError(f"model_from must be 'file' or 'folder', not {model_from!r}")
-    rows = spark.read.options(**_DIALECT).csv(
-        path, f"{CUSTOMER} STRING, {PREDICTION} STRING", header=True, enforceSchema=False, recursiveFileLookup=True
-    )
-    escaped = F.element_at(F.split("_metadata.file_path", "/"), -1 if model_from == "file" else -2)
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return rows.select(
-        CUSTOMER, F.regexp_replace(name, r"\.csv$", "").alias(MODEL), parse_number(PREDICTION).alias(PREDICTION)
-    )
+    rows, unused = read_prediction_files(spark, path)
+    if unreadable := [file for file, reason in unused.items() if reason == "missing_columns"]:
+        raise ValueError(f"{unreadable[0]} does not have the columns {FILE_KEY} and {PREDICTION}")
+    name = path_part("file_path", -1 if model_from == "file" else -2)
+    return rows.select(CUSTOMER, F.regexp_replace(name, r"\.csv$", "").alias(MODEL), PREDICTION)

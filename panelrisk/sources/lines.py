@@ -2,22 +2,24 @@
 
 Deliveries are unquoted, and some of their lines are damaged. Working on lines rather than through the
 CSV reader lets every bad line be set aside unchanged, with its place in the file and the reason.
-Apart from the repair of prediction files, everything here also works on a stream.
+Statement lines can also be parsed on a stream, or straight from their files.
 """
 
 from __future__ import annotations
 
 import re
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import sql
 from panelrisk.functions.text import INTEGER_PATTERN, MISSING_NUMBERS, NUMBER_PATTERN, matches, parse_date, parse_number
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import CUSTOMER, PREDICTION, STATEMENTS, PanelSpec
-from panelrisk.sources.csv import INDEX_HEADERS
+from panelrisk.sources.csv import INDEX_HEADERS, Delivery
+from panelrisk.sources.tables import small_frame, union_all
 
 HEADER_LINE = 1
 _LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -59,39 +61,69 @@ def _has_unknown_code(spec: PanelSpec) -> Column:
     return ~matches("line_text", ",".join([_ANY_FIELD, _ANY_FIELD, *values]))
 
 
-def parse_statement_lines(lines: DataFrame, spec: PanelSpec = STATEMENTS, known_codes_only: bool = False) -> Parsed:
-    """Type the lines that hold a key, a date and the panel's value columns, and quarantine the others.
-
-    Valid rows have ``line_id`` and the typed fields; empty fields and numeric 'NaN' are null. With
-    ``known_codes_only`` a text category outside its dictionary also makes a line invalid.
-    """
+def _statement_fault(spec: PanelSpec) -> Column:
     date = F.substring_index(F.substring_index("line_text", ",", 2), ",", -1)
-    reason = (
+    return (
         F.when(_field_count() != 2 + len(spec.value_columns), "wrong_field_count")
         .when(F.col("line_text").startswith(","), "empty_key")
         .when(parse_date(date).isNull(), "bad_date")
         .when(_has_bad_number(spec), "bad_number")
     )
-    if known_codes_only:
-        reason = reason.when(_has_unknown_code(spec), "unknown_code")
-    judged = lines.where(F.col("line_no") != HEADER_LINE).select(*_LINE_COLUMNS, reason.alias("reason"))
 
+
+def _typed_statements(valid: DataFrame, spec: PanelSpec, keep: str) -> DataFrame:
     def typed(place: int, name: str) -> str:
         field = f"fields[{place}]"
         value = field if name in spec.codes else sql.present(f"try_cast({field} AS DOUBLE)")
         return f"IF({field} = '', NULL, {value}) AS {sql.quote(name)}"
 
-    valid = (
-        judged.where(F.col("reason").isNull())
-        .select("line_id", _fields().alias("fields"))
-        .selectExpr(
-            "line_id",
-            f"fields[0] AS {sql.quote(spec.entity)}",
-            f"try_cast(fields[1] AS DATE) AS {sql.quote(spec.time)}",
-            *(typed(place, name) for place, name in enumerate(spec.value_columns, 2)),
-        )
+    return valid.select(keep, _fields().alias("fields")).selectExpr(
+        keep,
+        f"fields[0] AS {sql.quote(spec.entity)}",
+        f"try_cast(fields[1] AS DATE) AS {sql.quote(spec.time)}",
+        *(typed(place, name) for place, name in enumerate(spec.value_columns, 2)),
     )
-    return Parsed(valid, judged.where(F.col("reason").isNotNull()))
+
+
+def parse_statement_lines(lines: DataFrame, spec: PanelSpec = STATEMENTS, known_codes_only: bool = False) -> Parsed:
+    """Type the lines that hold a key, a date and the panel's value columns, and quarantine the others.
+
+    Valid rows have ``line_id`` and the typed fields; empty fields and numeric 'NaN' are null. With
+    ``known_codes_only`` a text category outside its dictionary also makes a line invalid.
+    """
+    reason = _statement_fault(spec)
+    if known_codes_only:
+        reason = reason.when(_has_unknown_code(spec), "unknown_code")
+    judged = lines.where(F.col("line_no") != HEADER_LINE).select(*_LINE_COLUMNS, reason.alias("reason"))
+    is_valid = F.col("reason").isNull()
+    return Parsed(_typed_statements(judged.where(is_valid), spec, "line_id"), judged.where(~is_valid))
+
+
+def read_statement_files(spark: SparkSession, path: str, spec: PanelSpec = STATEMENTS) -> Parsed:
+    """Parse statement files as text, each by its own header, which may name the fields in any order and case.
+
+    Valid rows have ``file_name`` and the typed fields. The quarantine has ``file_name``, ``line_text`` and ``reason``
+    for every bad line, and for the first line of a file whose header does not name exactly the panel's fields.
+    """
+    delivery, fields = Delivery.inspect(spark, path), [spec.entity, spec.time, *spec.value_columns]
+    parts, refused = [small_frame(spark, [], "file_name STRING, line_text STRING, delivered STRING")], []
+    for header, names in delivery.by_header.items():
+        given = header.lower().split(",")
+        if sorted(given) != sorted(fields):
+            refused += [(unquote(name.rpartition("/")[2]), header, "bad_header") for name in names]
+            continue
+        lines = delivery.lines(header).withColumn("delivered", F.col("line_text"))
+        if given != fields:
+            in_order = F.expr(f"concat_ws(',', {', '.join(f'fields[{given.index(name)}]' for name in fields)})")
+            is_whole = F.size("fields") == len(fields)
+            lines = lines.withColumn("fields", _fields())
+            lines = lines.withColumn("line_text", F.when(is_whole, in_order).otherwise(F.col("delivered")))
+        parts.append(lines.drop("fields"))
+    judged = union_all(parts).withColumn("reason", _statement_fault(spec))
+    bad_lines = judged.where(F.col("reason").isNotNull()).select("file_name", "delivered", "reason")
+    bad_files = small_frame(spark, refused, "file_name STRING, line_text STRING, reason STRING")
+    valid = _typed_statements(judged.where(F.col("reason").isNull()), spec, "file_name")
+    return Parsed(valid, bad_files.union(bad_lines))
 
 
 def parse_prediction_lines(lines: DataFrame) -> Parsed:
