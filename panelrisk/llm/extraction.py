@@ -22,18 +22,20 @@ from panelrisk.session import materialise
 # A path names the last steps down to a container, which bounds its length however deep the page.
 _PATH_STEPS = 8
 _STEP_CHARS = 40
-# What a container passes on to the one around it, and the gain of one whose tag or name suggests an article.
+# What a container passes on to the one around it, and its gain for each sign of being the article.
 _PASSED_ON = 0.6
 _ARTICLE_GAIN = 3.0
+# The article begins with the first run of so many characters after the headline.
+_LEAD_CHARS = 80
 # So much text in an element that holds the headline shows it to be a wrapper of the page, whatever its name.
 _WRAPPER_CHARS = 250
 _MENU_LINKS = 3
-# Where several containers have the winning path, one with less than this share of the best score is something else.
+# Of nameless containers side by side, one with less than this share of the best one's text is something else.
 _MIN_SHARE_OF_BEST = 0.2
 
 
 class Page:
-    """The containers of one page that may hold its article, with their scores."""
+    """The containers of one page that may hold its article, scored by their text outside links and furniture."""
 
     def __init__(self, html: str) -> None:
         elements = read_elements(html)
@@ -44,41 +46,53 @@ class Page:
                 excluded.add(element)
         elements = [element for element in elements if element not in excluded]
 
-        weights: dict[Element | None, float] = defaultdict(float)
+        self._weights: dict[Element | None, float] = defaultdict(float)
         for element in reversed(elements):
-            weights[element] += element.prose + element.linked / 10
-            weights[element.parent] += weights[element] * (_PASSED_ON if element.is_container else 1)
-        self._headline = next((element for element in elements if element.tag == "h1"), None)
-        self._scores = {
-            element: weights[element] * _ARTICLE_GAIN ** (element.is_article + (element.tag == "article"))
-            for element in elements
-            if element.is_container
-        }
-
-    def _best(self) -> Element | None:
-        """The container of highest score, widened to the article element or the headline just around it."""
-        best = max(self._scores, key=self._scores.get)
-        if not self._scores[best]:
-            return None
-        around = _lineage(best)
-        if article := next((element for element in around if element.tag == "article"), None):
-            return article
-        titled = next((element for element in _lineage(self._headline) if element.is_container), None)
-        return titled if titled in around[:2] and titled.parent else best
+            self._weights[element] += element.prose + element.linked / 10
+            self._weights[element.parent] += self._weights[element] * (_PASSED_ON if element.is_container else 1)
+        self._containers = [element for element in elements if element.is_container]
+        self._headline = self._lead = None
+        for element in elements:
+            if element.tag == "h1":
+                self._headline = element
+            elif self._headline and element.prose >= _LEAD_CHARS:
+                self._lead = _container_of(element)
+                break
+
+    def _score(self, container: Element) -> float:
+        signs = container.is_article + (container.tag == "article") + (container is self._lead)
+        return self._weights[container] * _ARTICLE_GAIN**signs
 
     def best_path(self) -> str | None:
-        best = self._best()
-        return best and _path(best)
+        """The path of the container of highest score, or of the article element around it."""
+        best = max(self._containers, key=self._score)
+        article = next((element for element in _lineage(best) if element.tag == "article"), best)
+        return _path(article) if self._weights[best] else None
 
     def main_text(self, winning_paths: Sequence[str]) -> str:
         """The text at the first winning path that the page has; if it has none of them, at its own best path."""
         by_path = defaultdict(list)
-        for container in self._scores:
+        for container in self._containers:
             by_path[_path(container)].append(container)
         containers = by_path[next((path for path in winning_paths if path in by_path), None) or self.best_path()]
-        least = _MIN_SHARE_OF_BEST * max(map(self._scores.get, containers), default=0)
-        chosen = _outermost([container for container in containers if self._scores[container] >= least])
-        return " ".join(filter(None, (container.text() for container in chosen)))
+        return " ".join(filter(None, (part.text() for part in self._parts(containers)))) if containers else ""
+
+    def _parts(self, containers: list[Element]) -> list[Element]:
+        """The best container. Unless it is a whole article, also its like siblings and a headline just before them."""
+        best = max(containers, key=self._score)
+        above_headline = _lineage(self._headline)
+        if best in above_headline or best.tag == "article":
+            return [best]
+        least = _MIN_SHARE_OF_BEST * self._weights[best] if best.step in ("div", "td") else 0
+        parts = [part for part in containers if part.parent is best.parent and self._weights[part] >= least]
+        is_titled = best.parent in above_headline[: 3 if best.parent and best.parent.parent else 2]
+        return [self._headline, *parts] if is_titled and set(parts).isdisjoint(above_headline) else parts
+
+
+def _container_of(element: Element) -> Element:
+    while not element.is_container:
+        element = element.parent
+    return element
 
 
 def _lineage(element: Element | None, steps: int = -1) -> list[Element]:
@@ -89,19 +103,6 @@ def _lineage(element: Element | None, steps: int = -1) -> list[Element]:
     return line
 
 
-def _outermost(containers: list[Element]) -> list[Element]:
-    """Those of the containers, given in page order, that lie in no other."""
-    outer, covered = [], set()
-    for container in containers:
-        above = container.parent
-        while above and above not in covered:
-            above = above.parent
-        if not above:
-            outer.append(container)
-        covered.add(container)
-    return outer
-
-
 def _path(container: Element) -> str:
     return ">".join(element.step[:_STEP_CHARS] for element in reversed(_lineage(container, _PATH_STEPS)))
 
@@ -112,7 +113,7 @@ def _settle_furniture(elements: list[Element]) -> None:
     for element in reversed(elements):
         prose[element] += element.prose
         if element in headed and element.tag not in ("aside", "footer", "nav"):
-            titles_article = element.parent is not None and element.parent.tag == "article"
+            titles_article = element.parent is not None and element.parent.is_article
             element.is_furniture &= not titles_article and (prose[element] < _WRAPPER_CHARS or element.tag == "header")
         elif element.tag in ("div", "ol", "td", "ul") and links[element] >= _MENU_LINKS:
             # Between the links of a menu there is at most a separator.

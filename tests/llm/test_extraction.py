@@ -22,6 +22,9 @@ LAYOUTS = {
     "named": f"<div id=cookieNotice>Accept</div><div class=post>{BODY}</div><div class=side-bar>{CHATTER}</div>",
     "comments": f"<main><article>{BODY}<div id=comments><article><p>{CHATTER}</article></div></article></main>",
     "unnamed": f"<div>{MENU}</div><div>{BODY}</div><div>Imprint</div>",
+    "unnamed talk": f"<div><h1>Site</h1></div><main><div>{BODY}</div><div><div>{STORY[:200]}</div></div></main>",
+    "talk beside": f"<div><h1>Storm</h1><div class=a><p>{STORY}<p>It passed.</div><div class=b>{STORY * 2}</div></div>",
+    "sections": f"<div><h1>Storm</h1><section><p>{STORY}</section><section><p>It passed.</section></div><p>Imprint",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint</table>",
     "wrapped": f"<form><div class='layout-sidebar'><div class='post has-comments'>{BODY}</div></div></form>",
     "own header": f"<article><header><h1>Storm</h1></header><div><p>{STORY}</div><div><p>It passed.</div></article>",
