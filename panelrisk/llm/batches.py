@@ -60,7 +60,8 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, kind: np.typing.DTypeLike = np.ui
 
 def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each exceeding ``max_bytes`` by one text at most. Null becomes empty."""
-    texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).fill_null("")
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    texts = (texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), len(texts)]):
         yield texts[start:stop]

@@ -88,11 +88,10 @@ def test_the_size_of_the_lexicon_changes_no_id(spark, library, max_words):
     "data", [pytest.param(data, marks=pytest.mark.job(jobs.token_digests, data)) for data in ("small", "empty")]
 )
 def test_the_job_reports_the_digests_of_the_library(run, library, data):
-    expected = {
-        (key, len(ids := packed_ids(library, text)) // 4, *(hashlib.sha256(part).hexdigest() for part in (ids, encoded)))
-        for key, text in run.source("documents")[["doc_id", "text"]].values
-        for encoded in [text.encode()]
-    }
+    expected = set()
+    for key, text in run.source("documents")[["doc_id", "text"]].values:
+        ids = packed_ids(library, text)
+        expected.add((key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
     assert set(run.rows.itertuples(index=False)) == expected
 
 
