@@ -15,7 +15,7 @@ from panelrisk.operators.history import POSITION, History
 from panelrisk.operators.ordering import with_count_below
 from panelrisk.operators.reshape import COLUMN_NO, VALUE, as_features, column_name, for_every_column, melt, to_cells
 from panelrisk.operators.skew import join_lookup
-from panelrisk.session import materialise, session_settings
+from panelrisk.session import materialise_with
 
 # Beyond this many groups in a task, Spark sorts every row rather than keep their sketches in memory.
 _IN_MEMORY_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8192}
@@ -28,8 +28,8 @@ _GRID_POINTS = 511
 
 def sketch_cells(cells: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate the present values of each group and column with sketches, and keep the small result."""
-    with session_settings(cells.sparkSession, _IN_MEMORY_GROUPS):
-        return materialise(cells.where(F.col(VALUE).isNotNull()).groupBy(*group, COLUMN_NO).agg(*aggregates))
+    sketched = cells.where(F.col(VALUE).isNotNull()).groupBy(*group, COLUMN_NO).agg(*aggregates)
+    return materialise_with(sketched, _IN_MEMORY_GROUPS)
 
 
 def quantile_sketch(shares: Sequence[float], size: int = _FINE_SKETCH) -> Column:

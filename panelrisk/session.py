@@ -5,11 +5,9 @@ from __future__ import annotations
 import math
 import os
 import re
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
@@ -46,8 +44,6 @@ _MIN_VALUES_PER_TASK = 2_000_000
 _MAX_VALUES_PER_TASK = 25_000_000
 _MAX_TASKS = 200_000
 
-_settings_lock = threading.RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits wide tables. The library also works in any other session."""
@@ -56,23 +52,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change runtime settings for the jobs started within the block. Threads take turns, so none undoes another's."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -110,6 +89,25 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_with(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """Materialise a frame under other runtime settings. A session of its own keeps them from concurrent jobs."""
+    spark = frame.sparkSession
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, str(value))
+    shared_folder(spark)
+    return _in_session(_in_session(frame, own).checkpoint(), spark)
+
+
+def _in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    frame.createGlobalTempView(view := f"moved_{uuid.uuid4().hex}")
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def tasks_for(spark: SparkSession, values: int, cores: int | None = None) -> int:
     """How many tasks suit a table of so many values, rows times columns, on these cores or else the session's.
 
