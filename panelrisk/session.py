@@ -70,7 +70,7 @@ def _own_work_folder(spark: SparkSession) -> str:
     elif places[0].startswith("file:"):
         places = []
     for place in places:
-        if files.make_transient_folder(spark, folder := f"{place}/_panelrisk-{uuid.uuid4().hex}"):
+        if files.make_transient_folder(spark, folder := f"{place}/panelrisk-{uuid.uuid4().hex}"):
             return folder
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder on storage that all executors share.")
 

@@ -59,8 +59,14 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session")
+def known_runs() -> dict[tuple, Future]:
+    """The jobs that have been started, so that tests of the same job, tables and options share one run."""
+    return {}
+
+
 @pytest.fixture(scope="module")
-def started_runs(request, spark, strained, folders, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def started_runs(request, spark, strained, folders, known_runs, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The jobs of the module's selected tests. One small job leaves most cores idle, so several run at once."""
 
     def execute(folder: Path, function: Job, data: str, **options) -> Run:
@@ -69,13 +75,15 @@ def started_runs(request, spark, strained, folders, tmp_path_factory) -> Iterato
         result = function(strained if data == "odd" else spark, folders[data], **options)
         return Run(folders[data], result.toArrow(), folder)
 
+    def started(mark: pytest.Mark) -> Future:
+        key = (*mark.args, *mark.kwargs.items())
+        if key not in known_runs or known_runs[key].cancelled():
+            known_runs[key] = pool.submit(execute, tmp_path_factory.mktemp("output"), *mark.args, **mark.kwargs)
+        return known_runs[key]
+
     tests = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        yield {
-            test.nodeid: pool.submit(execute, tmp_path_factory.mktemp("output"), *mark.args, **mark.kwargs)
-            for test in tests
-            if (mark := test.get_closest_marker("job"))
-        }
+        yield {test.nodeid: started(mark) for test in tests if (mark := test.get_closest_marker("job"))}
         pool.shutdown(cancel_futures=True)
 
 

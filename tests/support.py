@@ -93,6 +93,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert same.all(), f"{(~same).sum()} rows differ in {name}: {examples[0]} != {examples[1]}"
 
 
+def assert_close(found: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """Same labels in any order, and the same numbers but for the last digits."""
+    found, expected = (frame.astype(float).sort_index() for frame in (found, expected))
+    options = {"check_like": True, "check_names": False, "check_index_type": False, "rtol": 1e-9, "atol": 1e-9}
+    pd.testing.assert_frame_equal(found, expected, **options)
+
+
 def packed(spark: SparkSession, features: pd.DataFrame, **others) -> DataFrame:
     """Numeric columns as packed features, with a numbered ``customer_id`` and any other columns."""
     rows = features.assign(customer_id=[f"c{number:05}" for number in range(len(features))], **others)

@@ -1,6 +1,5 @@
-"""Jobs against their definitions written out in pandas, on the odd tables and with the code paths for large data."""
+"""Feature jobs against their definitions in pandas, on the odd tables and with the code paths for large data."""
 
-import math
 import re
 from collections import Counter
 from datetime import datetime
@@ -11,23 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from panelrisk.plans.blending import jobs as blending
-from panelrisk.plans.evaluation import jobs as evaluation
 from panelrisk.plans.features import blocks, statements, tables
 from panelrisk.plans.modelling import scoring
 from panelrisk.plans.preprocessing import jobs as preprocessing
 from panelrisk.schema import CATEGORIES, MEASUREMENTS, TEXT_CODES
-from tests.support import network_scores
+from panelrisk.streaming import jobs as streaming
+from tests.support import assert_close, network_scores
 
 COLUMNS = list(MEASUREMENTS)
 RECENT = ["mean", "std", "min", "max", "sum"]
 
 
-def assert_close(found: pd.DataFrame, expected: pd.DataFrame) -> None:
-    found, expected = (frame.astype(float).sort_index() for frame in (found, expected))
-    pd.testing.assert_frame_equal(found, expected, check_like=True, check_names=False, rtol=1e-9, atol=1e-9)
-
-
 def in_order(run, dataset: str = "train") -> pd.DataFrame:
     return run.source(f"{dataset}_statements").sort_values(["s_2", "row_id"]).set_index("customer_id")
 
@@ -143,36 +136,61 @@ def test_word_weights_have_unit_length(run):
     assert_close(run.rows.set_index(["doc_id", "term"]), pd.DataFrame(expected))
 
 
-def agreed_scores(run) -> pd.DataFrame:
-    """Template customers by models, holding each one's only distinct prediction."""
-    given = run.source("model_predictions").dropna().groupby(["customer_id", "model"])["prediction"]
-    return given.first()[given.nunique() == 1].unstack().reindex(run.source("submission_template")["customer_id"])
-
-
-@pytest.mark.job(blending.at_risk_watchlist, "medium")
-def test_the_watchlist_holds_the_riskiest_twenty_fifth(run):
-    scores, payments = agreed_scores(run).dropna(how="all"), in_order(run, "test").groupby(level=0)["p_2"]
-    figures = {"risk": scores.clip(0, 1).mean(axis=1).round(12), "default_votes": (scores > 0.5).sum(axis=1)}
-    expected = pd.DataFrame(figures).sort_values(["risk", "customer_id"], ascending=False)
-    expected = expected[: math.ceil(len(scores) / 25)]
-    expected = expected.assign(position=range(1, len(expected) + 1), p_2_change=payments.last() - payments.first())
-    assert_close(run.rows.set_index("customer_id")[expected.columns], expected)
-
-
-@pytest.mark.job(evaluation.calibrate_default_probabilities, "medium")
-def test_probabilities_equal_pooling_adjacent_violators_one_by_one(run):
-    labelled = run.source("validation_scores").dropna().drop_duplicates().merge(run.source("train_labels").dropna())
-    labelled, scores = labelled.assign(weight=20 - 19 * labelled["target"]), agreed_scores(run)
-    assert set(run.rows["model"]) == set(labelled["model"]) & set(scores) != set()
-    for model, found in run.rows.groupby("model"):
-        points, pools = labelled[labelled["model"] == model].groupby("oof_pred")[["target", "weight"]].sum(), []
-        for point in points.assign(members=1).values:
-            pools.append(point)
-            while len(pools) > 1 and pools[-2][0] / pools[-2][1] > pools[-1][0] / pools[-1][1]:
-                pools.append(pools.pop() + pools.pop())
-        rates = [defaults / weight for defaults, weight, members in pools for _ in range(int(members))]
-        expected = pd.DataFrame({"score": scores[model], "probability": np.interp(scores[model], points.index, rates)})
-        assert_close(found.set_index("customer_id").drop(columns="model"), expected)
+@pytest.mark.job(statements.statement_indicators, "odd")
+def test_test_statements_get_the_indicators_of_the_train_codes(run):
+    train, test = (
+        pd.get_dummies(coded(run.source(f"{name}_statements").set_index("row_id")), columns=list(CATEGORIES))
+        for name in ("train", "test")
+    )
+    found = run.parquet("test").set_index("row_id").filter(like="onehot_")
+    assert_close(found, test.reindex(columns=train.columns, fill_value=False).add_prefix("onehot_"))
+
+
+@pytest.mark.job(tables.sentinel_feature_table, "odd")
+def test_the_sentinel_counts_like_any_value(run):
+    rows, found = in_order(run), run.parquet("train").set_index("customer_id")
+    numeric = [name for name in CATEGORIES if name not in TEXT_CODES]
+    parts = [
+        summary(rows[COLUMNS].fillna(-127), ["mean", "std", "min", "max", "last"]),
+        summary(rows[numeric].fillna(-127), ["count", "last", "nunique"]),
+        summary(rows[list(TEXT_CODES)], ["count", "nunique"]),
+        run.source("train_labels").set_index("customer_id"),
+    ]
+    assert_close(found.select_dtypes("number"), pd.concat(parts, axis=1))
+    assert found["d_63_last"].dropna().to_dict() == rows.groupby(level=0)["d_63"].last().dropna().to_dict()
+
+
+@pytest.mark.job(preprocessing.impute_missing_values, "odd")
+def test_test_gaps_are_filled_by_the_train_medians(run):
+    train, test = (run.source(f"{name}_statements").set_index("row_id")[COLUMNS] for name in ("train", "test"))
+    fills = pd.DataFrame({"mean_fill": train.mean(), "median_fill": train.median(), "mode_fill": train.mode().min()})
+    assert_close(run.rows.query("dataset == 'test'").set_index("column_name")[fills.columns], fills.fillna(0))
+    assert_close(run.parquet("test").set_index("row_id")[COLUMNS], test.fillna(fills["median_fill"].fillna(0)))
+
+
+@pytest.mark.job(preprocessing.polynomial_features, "odd")
+def test_latest_values_are_multiplied(run):
+    latest = run.latest("train")
+    expected = [latest.at[who, left] * latest.at[who, right] for who, left, right, _ in run.rows.values]
+    assert len(expected) == 15 * len(latest)
+    np.testing.assert_allclose(run.rows["product"], expected)
+
+
+@pytest.mark.job(streaming.stream_customer_features, "odd")
+def test_streamed_statistics_are_those_of_the_whole_history(run):
+    names = ["mean", "std", "min", "max", "first", "last"]
+    expected = in_order(run)[COLUMNS].groupby(level=0).agg(names).stack(0, future_stack=True).add_suffix("_value")
+    assert_close(run.rows.set_index(["customer_id", "column_name"]).drop(columns="value_count"), expected)
+
+
+@pytest.mark.job(tables.merge_statement_updates, "odd")
+def test_the_newest_version_of_every_statement_is_stored(run):
+    original, updates = run.source("train_statements"), run.source("statement_updates")
+    updates["merge_action"] = np.where(updates["row_id"].isin(original["row_id"]), "updated", "inserted")
+    merged = pd.concat([original.assign(merge_action="kept"), updates.sort_values(["issued_at", "update_id"])])
+    merged = merged.assign(filled_measurements=merged[COLUMNS].count(axis=1)).drop_duplicates("row_id", keep="last")
+    facts = ["row_id", "merge_action", "customer_id", "s_2", "filled_measurements"]
+    assert sorted(run.rows[facts].values.tolist()) == sorted(merged[facts].values.tolist())
 
 
 @pytest.mark.job(scoring.monthly_risk_alerts, "medium")
