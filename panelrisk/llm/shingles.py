@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import grouped, sliced_function, slices, split_words, unpacked
+from panelrisk.llm.batches import Ragged, grouped, offsets_of, sliced_function, slices, split_words, unpacked
 from panelrisk.llm.frames import shuffle_partitions
 from panelrisk.operators.skew import join_lookup
 from panelrisk.session import materialise
@@ -64,7 +64,8 @@ def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> Data
 
     Only a ``share`` of the hash space is counted, and hashes are shortened; both can only lower the bound. They
     travel packed by range, and one that a batch holds twice is sent once, so common shingles make no hot task.
-    ``total`` is the number of shingles in all rows.
+    Each range answers each batch, and the answers to one batch are counted together. ``total`` is the number of
+    shingles in all rows.
     """
     ranges = max(shuffle_partitions(docs.sparkSession), math.ceil(total * share / _HASHES_PER_RANGE))
     highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
@@ -79,21 +80,29 @@ def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> Data
             yield pa.record_batch(
                 {
                     "range": used,
+                    "sender": np.full(len(used), batch["doc_id"][0].as_py()),
                     "single": grouped(single.astype(np.int32), places[: len(single)], len(used)).packed(),
                     "owners": grouped(owners[once], places[: len(single)], len(used)).packed(),
                     "repeated": grouped(repeated.astype(np.int32), places[len(single) :], len(used)).packed(),
                 }
             )
 
-    def count_lone(dealt: pa.Table) -> pa.Table:
+    def find_lone(dealt: pa.Table) -> pa.Table:
         single, repeated = (unpacked(dealt[name], np.int32).values for name in ("single", "repeated"))
         is_lone = _occurs_once(np.concatenate([single, repeated]))[: len(single)]
-        owners, counts = np.unique(unpacked(dealt["owners"], np.int64).values[is_lone], return_counts=True)
+        owners, bounds = unpacked(dealt["owners"], np.int64)
+        answers = Ragged(owners[is_lone], offsets_of(is_lone)[bounds])
+        return pa.table({"sender": dealt["sender"], "owners": answers.packed()})
+
+    def count_lone(answers: pa.Table) -> pa.Table:
+        owners, counts = np.unique(unpacked(answers["owners"], np.int64).values, return_counts=True)
         return pa.table({"doc_id": owners, "lone": counts})
 
     return (
-        docs.mapInArrow(deal, "range long, single binary, owners binary, repeated binary")
+        docs.mapInArrow(deal, "range long, sender long, single binary, owners binary, repeated binary")
         .groupBy("range")
+        .applyInArrow(find_lone, "sender long, owners binary")
+        .groupBy("sender")
         .applyInArrow(count_lone, "doc_id long, lone long")
         .groupBy("doc_id")
         .agg(F.sum("lone").alias("lone"))
