@@ -32,6 +32,7 @@ _WRAPPER_CHARS = 250
 _MENU_LINKS = 3
 # Of nameless containers side by side, one with less than this share of the best one's text is something else.
 _MIN_SHARE_OF_BEST = 0.2
+_NAMELESS = ("body", "div", "td")
 
 
 class Page:
@@ -70,11 +71,18 @@ class Page:
         return _path(article) if self._weights[best] else None
 
     def main_text(self, winning_paths: Sequence[str]) -> str:
-        """The text at the first winning path that the page has; if it has none of them, at its own best path."""
+        """The text at the first winning path that the page has; if it has none of them, at its own best path.
+
+        A path to a nameless container fits any template by chance, so it does not overrule a marked article.
+        """
         by_path = defaultdict(list)
         for container in self._containers:
             by_path[_path(container)].append(container)
-        containers = by_path[next((path for path in winning_paths if path in by_path), None) or self.best_path()]
+        own = by_path[self.best_path()]
+        fitting = (by_path[path] for path in winning_paths if path in by_path)
+        if own and own[0].is_article:
+            fitting = (found for found in fitting if found[0].step not in _NAMELESS or own[0] in _lineage(found[0]))
+        containers = next(fitting, own)
         return " ".join(filter(None, (part.text() for part in self._parts(containers)))) if containers else ""
 
     def _parts(self, containers: list[Element]) -> list[Element]:
@@ -83,7 +91,7 @@ class Page:
         above_headline = _lineage(self._headline)
         if best in above_headline or best.tag == "article":
             return [best]
-        least = _MIN_SHARE_OF_BEST * self._weights[best] if best.step in ("div", "td") else 0
+        least = _MIN_SHARE_OF_BEST * self._weights[best] if best.step in _NAMELESS else 0
         parts = [part for part in containers if part.parent is best.parent and self._weights[part] >= least]
         is_titled = best.parent in above_headline[: 3 if best.parent and best.parent.parent else 2]
         return [self._headline, *parts] if is_titled and set(parts).isdisjoint(above_headline) else parts

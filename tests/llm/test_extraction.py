@@ -42,6 +42,10 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert Page(LAYOUTS[layout]).main_text([]) == TEXT
 
 
+def test_a_nameless_path_from_another_template_does_not_overrule_a_marked_article():
+    assert Page(f"<div>Welcome</div>{LAYOUTS['semantic']}").main_text(["body>div", "body"]) == TEXT
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a &amp;lt; b\n\t&#233;&#x41; &lt;p&gt; 1 < 2</p><p></p><p><a href=x>only a link</a></p>AT&T"
     assert Page(page).main_text([]) == "a &lt; b éA <p> 1 < 2 only a link AT&T"
