@@ -28,11 +28,11 @@ from panelrisk.operators.splits import (
 from panelrisk.plans.catalog import job
 from panelrisk.plans.features.tables import write_baseline_table
 from panelrisk.plans.modelling.scoring import submit_with_blends
-from panelrisk.plans.preprocessing.jobs import auto_feature_engineering
+from panelrisk.plans.preprocessing.engineered import engineer_features
 from panelrisk.schema import CUSTOMER, PREDICTION, TARGET
 from panelrisk.session import in_parallel, materialise, output_folder
 from panelrisk.sources import files
-from panelrisk.sources.tables import read_template, small_frame, tagged_union
+from panelrisk.sources.tables import DATASETS, read_template, small_frame, tagged_union
 
 _HOUR = 3_600
 _MIN_TRIALS_PER_FAMILY = 2
@@ -139,7 +139,8 @@ def engineered_search_submission(
         raise ValueError("Give both tables or neither, and a time limit of at most an hour.")
     folder = output_folder(spark, output_dir, "engineered-search")
     if not train_table:
-        auto_feature_engineering(spark, data_dir, f"{folder}/engineered", rounds=rounds, seed=seed)
+        engineered = engineer_features(spark, data_dir, seed=seed)
+        in_parallel(spark, lambda dataset: engineered.store(dataset, f"{folder}/engineered"), DATASETS)
         train_table, test_table = f"{folder}/engineered/train", f"{folder}/engineered/test"
     stored = _labelled(spark, train_table)
     packing, sides = _fit_packing(stored), materialise(with_holdout(stored.select(CUSTOMER), 0.2, seed))

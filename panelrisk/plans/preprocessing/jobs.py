@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from panelrisk.functions.numbers import literal_array
 from panelrisk.ml.encoding import OneHotEncoder, OrdinalEncoder, frequent_levels
 from panelrisk.ml.engineering import Binner, Clusterer, Crosser, prune_correlated
-from panelrisk.ml.learners import ROUNDS, BoostedTrees, Linear, training_table
+from panelrisk.ml.learners import ROUNDS, BoostedTrees, training_table
 from panelrisk.ml.scaling import Standardiser, WhitenedComponents
-from panelrisk.ml.steps import Assembler, FeatureSelector, save_model
+from panelrisk.ml.steps import save_model
 from panelrisk.ml.text import TfIdf
-from panelrisk.ml.validation import fit_folds, out_of_fold
 from panelrisk.operators.cleaning import fill_values
 from panelrisk.operators.distributions import central_values
 from panelrisk.operators.profile import describe, missing_counts
@@ -35,17 +34,11 @@ from panelrisk.operators.reshape import (
     with_features,
 )
 from panelrisk.operators.skew import join_narrow
-from panelrisk.operators.splits import with_balanced_weights, with_folds
 from panelrisk.operators.summaries import history_features, latest_measurements
 from panelrisk.plans.catalog import job
-from panelrisk.plans.preprocessing.inputs import (
-    baseline_matrix,
-    fit_role_based,
-    labelled_baseline,
-    latest_values,
-    scaled_matrices,
-)
-from panelrisk.schema import CATEGORIES, CUSTOMER, FOLD, MEASUREMENTS, PREDICTION, STATEMENTS, TARGET
+from panelrisk.plans.preprocessing.engineered import engineer_features
+from panelrisk.plans.preprocessing.inputs import fit_role_based, latest_values, scaled_matrices
+from panelrisk.schema import CATEGORIES, CUSTOMER, MEASUREMENTS, PREDICTION, STATEMENTS, TARGET
 from panelrisk.session import all_at_once, in_parallel, materialise, output_folder
 from panelrisk.sources import files
 from panelrisk.sources.csv import read_csv, write_csv
@@ -63,7 +56,6 @@ from panelrisk.sources.tables import (
 log = logging.getLogger(__name__)
 
 FILL_STRATEGIES = ("mean", "median", "mode")
-_STACKING_FOLDS = 3
 
 
 @job
@@ -287,57 +279,18 @@ def auto_feature_engineering(
     above 0 cuts the kept features off at so many standard deviations.
     """
     folder = output_folder(spark, output_dir, "auto-features")
-
-    def split(customers: DataFrame) -> DataFrame:
-        return with_folds(with_balanced_weights(customers).drop("class_size"), _STACKING_FOLDS, seed, TARGET)
-
-    labelled, test = all_at_once(
-        spark,
-        lambda: labelled_baseline(spark, data_dir, split),
-        lambda: materialise(baseline_matrix(spark, data_dir, "test")),
-    )
-
-    names = [verdict.name for verdict in prune_correlated(labelled) if verdict.kept][:selected]
-    if not names:
-        raise ValueError("No feature is related to the target; are both classes among the labelled customers?")
-    selector = FeatureSelector(names)
-    scaler = Standardiser.fit(selector.transform(labelled), limit=clip or None)
-    scaled = training_table(scaler.transform(labelled))
-    clusterer, binner = all_at_once(
-        spark,
-        lambda: Clusterer.fit(scaled, clusters, seed),
-        lambda: Binner.fit(select_features(scaled, names[:binned])),
-    )
-    derived = [
-        clusterer,
-        Assembler(["cluster_id", "distance"], ["cluster", "cluster_distance"]),
-        binner,
-        Crosser(names[:crossed]),
-    ]
-    engineered = materialise(PipelineModel(derived).transform(scaled))
-
-    linear = Linear(standardise=False, tolerance=1e-5)
-    stacker, fold_models = all_at_once(
-        spark,
-        lambda: linear.fit(engineered),
-        lambda: fit_folds(engineered, range(_STACKING_FOLDS), lambda split: linear.fit(split.train)),
-    )
-    stacked = Assembler([PREDICTION], ["stacked_score"])
-    train = training_table(stacked.transform(out_of_fold(engineered, fold_models)))
-    trees = BoostedTrees(rounds=rounds, depth=3, rate=0.1, min_leaf=10, weight_column="weight", seed=seed).fit(train)
-
-    preparation = [selector, scaler, *derived, *stacker.stages, stacked]
-    reduced = {"train": train.drop(FOLD, "weight"), "test": materialise(PipelineModel(preparation).transform(test))}
+    engineered = engineer_features(spark, data_dir, selected, binned, crossed, clusters, seed, clip)
+    learner = BoostedTrees(rounds=rounds, depth=3, rate=0.1, min_leaf=10, weight_column="weight", seed=seed)
+    trees = learner.fit(engineered.tables["train"])
+    predictions = trees.transform(engineered.tables["test"]).select(CUSTOMER, PREDICTION)
     all_at_once(
         spark,
-        lambda: save_model(PipelineModel([*preparation, *trees.stages]), f"{folder}/model"),
-        lambda: write_table(
-            trees.transform(reduced["test"]).select(CUSTOMER, PREDICTION), f"{folder}/test_predictions"
-        ),
+        lambda: save_model(PipelineModel([*engineered.steps, *trees.stages]), f"{folder}/model"),
+        lambda: write_table(predictions, f"{folder}/test_predictions"),
     )
 
     def write(dataset: str) -> DataFrame:
-        stored = write_table(unpack(reduced[dataset]), f"{folder}/{dataset}")
+        stored = engineered.store(dataset, folder)
         if dataset == "test":
             stored = stored.withColumn(TARGET, F.lit(None).cast("int"))
         return rows_per_feature(stored, [CUSTOMER, TARGET])
