@@ -27,6 +27,8 @@ from panelrisk.sources import files
 
 # A text's ids are stored as one binary value of this type, the layout that training loaders read.
 TOKEN_ID = np.dtype("<u4")
+# A word is split, looked up and merged once per slice, so larger slices repeat less of that.
+_SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class LexiconTokenizer:
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                split = map(vocabulary.split, slices(batch[0]))
+                split = map(vocabulary.split, slices(batch[0], _SLICE_BYTES))
                 yield from summed(
                     [pa.table({"word": words, "count": np.bincount(texts.values)}) for texts, words in split], "word"
                 )
@@ -74,7 +76,7 @@ class LexiconTokenizer:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and their number ``n_tokens``."""
-        token_ids = sliced_function(lambda texts: self._encode(texts).packed(), "binary")(text)
+        token_ids = sliced_function(lambda texts: self._encode(texts).packed(), "binary", _SLICE_BYTES)(text)
         return _with_token_count(docs.withColumn("token_ids", token_ids))
 
     def decode(self, rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
@@ -82,15 +84,16 @@ class LexiconTokenizer:
         decoded = sliced_function(lambda packed: self.vocabulary.decode(unpacked(packed, TOKEN_ID)), "string")
         return rows.withColumn("decoded", decoded(token_ids))
 
-    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def round_trip(self, docs: DataFrame, text: str = "text", decoded: str = "decoded") -> DataFrame:
         """Add what :meth:`encode` and then :meth:`decode` add, in one pass through Python."""
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts)
             return struct_of(token_ids=ids.packed(), decoded=self.vocabulary.decode(ids))
 
-        both = docs.withColumn("token_ids", sliced_function(there_and_back, "token_ids binary, decoded string")(text))
-        parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+        coded = sliced_function(there_and_back, "token_ids binary, decoded string", _SLICE_BYTES)
+        both = docs.withColumn("token_ids", coded(text))
+        parts = {"token_ids": F.col("token_ids")["token_ids"], decoded: F.col("token_ids")["decoded"]}
         return _with_token_count(both.withColumns(parts))
 
     def _encode(self, texts: pa.Array) -> Ragged:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from panelrisk.llm.batches import Ragged, grouped, offsets_of, unpacked
+from panelrisk.llm.batches import Ragged, grouped, unpacked
 
 # How byte-level tokenizers cut a text into words; no merge crosses a cut.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -29,6 +30,25 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 
 
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """Spark lets strings hold bytes that are not UTF-8; those become U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()], pa.string())
+    return texts
+
+
+def _starts_word(texts: Ragged) -> np.ndarray:
+    """For each byte, and for the end: whether it is a space with a visible character of the same text after it."""
+    is_visible = np.arange(256) > 0x20
+    is_visible[list(_SPACE_LEADS)] = False
+    starts = np.zeros(len(texts.values) + 1, bool)
+    starts[:-2] = (texts.values[:-1] == 0x20) & is_visible[texts.values[1:]]
+    starts[texts.offsets - 1] = False
+    return starts
+
+
 def _check_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     variations = [
@@ -83,32 +103,29 @@ class Vocabulary:
         A space before a visible character always starts a word. Texts are cut there first, so that the pattern
         need only see each distinct stretch once.
         """
-        data, bounds = unpacked(texts)
-        is_visible = np.arange(256) > 0x20
-        is_visible[list(_SPACE_LEADS)] = False
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & is_visible[data[1:]]
-        is_cut[np.maximum(bounds - 1, 0)] = False
+        data, bounds = unpacked(_well_formed(texts))
+        is_cut = _starts_word(Ragged(data, bounds))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = Ragged(data, cuts).packed().dictionary_encode()
 
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        content = data.tobytes()
-        cut = self._cut_around_special if any(token.encode() in content for token in self.special) else _WORD.findall
-        found = [cut(stretch.decode(errors="replace")) for stretch in distinct]
-        words = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
-        by_stretch = Ragged(words.indices.to_numpy(), offsets_of(list(map(len, found)))).packed()
-        indices, offsets = unpacked(by_stretch.take(stretches.indices), np.int32)
+        # For the same reason the distinct stretches can be matched end to end, except where one began a text.
+        distinct = unpacked(stretches.dictionary)
+        seams = np.union1d(distinct.offsets[~_starts_word(distinct)[distinct.offsets]], [0])
+        runs = Ragged(distinct.values, seams).packed().cast(pa.string()).to_pylist()
+        found = pa.array(list(chain.from_iterable(map(self._cut, runs))), pa.string())
+        words = found.dictionary_encode()
+        by_stretch = Ragged(words.indices.to_numpy(), np.searchsorted(unpacked(found).offsets, distinct.offsets))
+        indices, offsets = unpacked(by_stretch.packed().take(stretches.indices), np.int32)
         return Ragged(indices, offsets[np.searchsorted(cuts, bounds)]), words.dictionary
 
     @cached_property
     def _special_pattern(self) -> regex.Pattern:
         return regex.compile(f"({'|'.join(map(regex.escape, sorted(self.special, key=len, reverse=True)))})")
 
-    def _cut_around_special(self, stretch: str) -> list[str]:
-        parts = self._special_pattern.split(stretch)
-        return [word for part in parts for word in ([part] if part in self.special else _WORD.findall(part))]
+    def _cut(self, text: str) -> Iterator[str]:
+        parts = self._special_pattern.split(text) if self.special else [text]
+        return chain.from_iterable([part] if part in self.special else _WORD.findall(part) for part in parts)
 
     def merge(self, words: pa.Array) -> Ragged:
         """The ids of each word: its bytes, with the leftmost pair of lowest rank merged until none is left."""
@@ -174,5 +191,4 @@ class Vocabulary:
     def decode(self, ids: Ragged) -> pa.Array:
         """Spell each row out. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         data, offsets = unpacked(self.spellings.take(np.minimum(ids.values, len(self.spellings) - 1)))
-        texts = Ragged(data, offsets[ids.offsets]).packed().to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _well_formed(Ragged(data, offsets[ids.offsets]).packed().view(pa.string()))
