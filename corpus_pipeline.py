@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again as the next one's
-documents, so no stage is computed twice and none depends on an executor that may be gone.
+documents, so no stage is computed twice and none depends on an executor that may be gone. Every stage reads whole
+texts, hands all other columns on unchanged, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,24 +19,37 @@ from panelrisk.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop the documents that are clearly in none of them.
+
+    Texts that are null, have no letter or are tied between languages go too. A document needs no label to stay.
+    """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of copies and near copies."""
+    """Keep the document with the smallest id in each group of copies and near copies.
+
+    A repeated row stays once. Rows without an id, or without words, belong to no group and stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source has its target share of the words."""
+    """Leave out or repeat whole documents, so that each source has its target share of the words.
+
+    A repeated document keeps its id. A null source counts as a source, and texts without words are left out.
+    """
     return STANDARD_MIX.plan(docs).whole_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids; ``lossless`` tells whether decoding them gives the text back."""
-    coded = LexiconTokenizer.compile(docs, standard_tokenizer()).round_trip(docs)
-    return coded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
+    """Replace each text by its token ids; ``lossless`` tells whether decoding them gives the text back.
+
+    Every row gets a result, a null text one of no tokens. ``token_ids``, ``n_tokens`` and ``lossless`` replace any
+    columns of those names.
+    """
+    coded = LexiconTokenizer.compile(docs, standard_tokenizer()).round_trip(docs, decoded="lossless")
+    return coded.withColumn("lossless", F.col("lossless") == F.coalesce("text", F.lit(""))).drop("text")
 
 
 STAGES = [
