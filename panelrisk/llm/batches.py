@@ -65,6 +65,8 @@ def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> I
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), len(texts)]):
         yield texts[start:stop]
+    # Workers are reused, and would otherwise keep the memory of the hungriest step that they ever ran.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_function(

@@ -28,7 +28,7 @@ from panelrisk.sources import files
 # A text's ids are stored as one binary value of this type, the layout that training loaders read.
 TOKEN_ID = np.dtype("<u4")
 # A word is split, looked up and merged once per slice, so larger slices repeat less of that.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

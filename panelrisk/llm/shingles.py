@@ -55,8 +55,31 @@ def shingle_count(text: Column | str, width: int) -> Column:
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:
-    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return (counts == 1)[which]
+    order, is_new, once = np.argsort(values), np.ones(len(values) + 1, bool), np.empty(len(values), bool)
+    ordered = values[order]
+    is_new[1:-1] = ordered[1:] != ordered[:-1]
+    once[order] = is_new[:-1] & is_new[1:]
+    return once
+
+
+def _dealt(ids: np.ndarray, sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """A row per range of hashes: those that the sets hold once, with their owners, and those that they repeat."""
+    hashes, sizes = np.concatenate(sets), list(map(len, sets))
+    sets.clear()
+    once = _occurs_once(hashes)
+    hashes, owners = np.concatenate([hashes[once], np.unique(hashes[~once])]), np.repeat(ids, sizes)[once]
+    places, hashes = ((hashes >> 32) % ranges).astype(np.int32), hashes.astype(np.int32)
+    used = np.unique(places)
+    single, repeated = np.split(np.searchsorted(used, places).astype(np.min_scalar_type(len(used))), [len(owners)])
+    return pa.record_batch(
+        {
+            "range": used,
+            "sender": np.full(len(used), ids[0]),
+            "single": grouped(hashes[: len(owners)], single, len(used)).packed(),
+            "owners": grouped(owners, single, len(used)).packed(),
+            "repeated": grouped(hashes[len(owners) :], repeated, len(used)).packed(),
+        }
+    )
 
 
 def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> DataFrame:
@@ -73,19 +96,7 @@ def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> Data
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             sets = [found[found <= highest] for found in shingle_sets(batch["text"], width)]
-            hashes, owners = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
-            once = _occurs_once(hashes)
-            single, repeated = hashes[once], np.unique(hashes[~once])
-            used, places = np.unique((np.concatenate([single, repeated]) >> 32) % ranges, return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "range": used,
-                    "sender": np.full(len(used), batch["doc_id"][0].as_py()),
-                    "single": grouped(single.astype(np.int32), places[: len(single)], len(used)).packed(),
-                    "owners": grouped(owners[once], places[: len(single)], len(used)).packed(),
-                    "repeated": grouped(repeated.astype(np.int32), places[len(single) :], len(used)).packed(),
-                }
-            )
+            yield _dealt(batch["doc_id"].to_numpy(), sets, ranges)
 
     def find_lone(dealt: pa.Table) -> pa.Table:
         single, repeated = (unpacked(dealt[name], np.int32).values for name in ("single", "repeated"))
@@ -99,7 +110,7 @@ def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> Data
         return pa.table({"doc_id": owners, "lone": counts})
 
     return (
-        docs.mapInArrow(deal, "range long, sender long, single binary, owners binary, repeated binary")
+        docs.mapInArrow(deal, "range int, sender long, single binary, owners binary, repeated binary")
         .groupBy("range")
         .applyInArrow(find_lone, "sender long, owners binary")
         .groupBy("sender")
