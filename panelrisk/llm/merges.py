@@ -6,13 +6,14 @@ import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex, normalizers
 
 from panelrisk.llm.batches import Ragged, grouped, unpacked
 
@@ -30,6 +31,21 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 
 
+@cache
+def _stand_ins() -> dict[str, str]:
+    """For each character that ``regex`` classes otherwise than the tokenizers library, one of the library's class.
+
+    The two follow their own versions of Unicode, so a new letter or digit may be known to only one of them.
+    """
+    # Letters and digits lie in the first four planes.
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+    ours, theirs = {}, {}
+    for stand_in, others in {"x": r"\P{L}+", "0": r"\P{N}+"}.items():
+        ours |= dict.fromkeys(regex.sub(others, "", characters), stand_in)
+        theirs |= dict.fromkeys(normalizers.Replace(Regex(others), "").normalize_str(characters), stand_in)
+    return {character: theirs.get(character, "!") for character, _ in ours.items() ^ theirs.items()}
+
+
 def _well_formed(texts: pa.Array) -> pa.Array:
     """Spark lets strings hold bytes that are not UTF-8; those become U+FFFD."""
     try:
@@ -73,6 +89,7 @@ class Vocabulary:
     ranks: np.ndarray
     merged_by_rank: np.ndarray
     special: dict[str, int]
+    stand_ins: dict[str, str]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -95,6 +112,7 @@ class Vocabulary:
             np.argsort(pairs),
             np.array([ids[left + right] for left, right in merges]),
             special,
+            _stand_ins(),
         )
 
     def split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
@@ -125,7 +143,13 @@ class Vocabulary:
 
     def _cut(self, text: str) -> Iterator[str]:
         parts = self._special_pattern.split(text) if self.special else [text]
-        return chain.from_iterable([part] if part in self.special else _WORD.findall(part) for part in parts)
+        return chain.from_iterable([part] if part in self.special else self._words(part) for part in parts)
+
+    def _words(self, text: str) -> list[str]:
+        if text.isascii() or self.stand_ins.keys().isdisjoint(text):
+            return _WORD.findall(text)
+        agreed = "".join(map(self.stand_ins.get, text, text))
+        return [text[word.start() : word.end()] for word in _WORD.finditer(agreed)]
 
     def merge(self, words: pa.Array) -> Ragged:
         """The ids of each word: its bytes, with the leftmost pair of lowest rank merged until none is left."""

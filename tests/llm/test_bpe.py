@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,15 @@ def test_splitting_and_merging_give_the_ids_of_the_library(library, vocabulary,
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_code_point_is_split_as_in_the_library(library, vocabulary):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [" ".join(f"a{character}1" for character in some) for some in batched(characters, 512)]
+    sequence, words = vocabulary.split(pa.array(texts))
+    for text, indices in zip(texts, rows(sequence), strict=True):
+        expected = [text[start:stop] for _, (start, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert words.take(indices).to_pylist() == expected
+
+
 @settings(deadline=None)
 @given(ids=st.lists(st.integers(90, 260) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_as_in_the_library(library, vocabulary, ids):
