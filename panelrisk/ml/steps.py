@@ -70,7 +70,9 @@ class _StepReader(MLReader):
 
 
 def save_model(model: MLWritable, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Replace the model at the path. The earlier one is kept; see :func:`files.make_room`."""
+    files.make_room(SparkSession.active(), path)
+    model.save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> Transformer:

@@ -19,6 +19,7 @@ from panelrisk.operators.ordering import with_position
 from panelrisk.operators.skew import join_lookup
 from panelrisk.schema import CUSTOMER, MODEL, PREDICTION
 from panelrisk.session import in_parallel, materialise
+from panelrisk.sources.files import make_room
 from panelrisk.sources.tables import small_frame, union_all
 
 # The key as the header of a prediction file spells it.
@@ -43,7 +44,8 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), sin
 
     ``single_file`` sends every row through one task; use it only for reports whose size is known to be small.
     """
-    writer = (table.coalesce(1) if single_file else table).write.mode("overwrite").partitionBy(*partition_by)
+    make_room(table.sparkSession, path)
+    writer = (table.coalesce(1) if single_file else table).write.partitionBy(*partition_by)
     writer.options(**_DIALECT).csv(path, header=True, emptyValue="", lineSep="\n")
 
 
@@ -53,7 +55,8 @@ def write_unquoted_files(rows: DataFrame, names: DataFrame, path: str) -> None:
     Each of the ``names`` without rows gets a part that holds only the header.
     """
     verbatim = {**_DIALECT, "quote": "", "escape": "", "comment": "\0", "emptyValue": "", "lineSep": "\n"}
-    rows.write.mode("overwrite").partitionBy("file_name").options(**verbatim).csv(path, header=True)
+    make_room(rows.sparkSession, path)
+    rows.write.partitionBy("file_name").options(**verbatim).csv(path, header=True)
     header = [name if name == "file_name" else F.lit(name).alias(name) for name in rows.columns]
     bare = names.join(rows.select("file_name").distinct(), "file_name", "left_anti").select(header)
     bare.write.mode("append").partitionBy("file_name").options(**verbatim).csv(path)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +15,7 @@ from pyspark.sql import SparkSession
 # Spark's readers skip files whose name starts with an underscore.
 FINISHED_MARKER = "_FINISHED"
 OWNER_MARKER = "_OUTPUT_OF"
+EARLIER_VERSIONS = "_earlier"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -55,15 +58,29 @@ def make_transient_folder(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file that was just written its final name, which must be free."""
+    """Give a file or folder another name, which must be free."""
     system, location = _locate(spark, path)
     if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
+def make_room(spark: SparkSession, path: str) -> None:
+    """Free a path for new output. What lies there is kept beside it, as ``_earlier/<time>-<id>/<name>``.
+
+    So neither a write that fails nor a mistaken path costs any data.
+    """
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        parent = system.makeQualified(location).getParent().toString().rstrip("/")
+        version = f"{parent}/{EARLIER_VERSIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        system.mkdirs(_locate(spark, version)[1])
+        rename(spark, path, f"{version}/{location.getName()}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    make_room(spark, path)
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from panelrisk.schema import CUSTOMER, TARGET
 from panelrisk.session import in_parallel, tasks_for
+from panelrisk.sources import files
 
 DATASETS = ("train", "test")
 # A table with more columns holds features. It is searched by key alone, so other statistics would only slow writes.
@@ -54,9 +55,10 @@ def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at the path."""
+    """Replace the Parquet table at the path. The earlier one is kept; see :func:`files.make_room`."""
     options = _KEY_STATISTICS_ONLY if len(table.columns) > _MAX_SEARCHABLE_COLUMNS else {}
-    table.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+    files.make_room(table.sparkSession, path)
+    table.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from panelrisk.session import materialise
 from panelrisk.sources import files
+from panelrisk.sources.tables import write_parquet
 
 _REPLAY_FILES_PER_BATCH = 4
 # A long backlog takes more batches than asked for, so that a stop never loses more than this much work.
@@ -29,7 +30,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType | str, fold
         if files.exists(spark, f"{folder}/checkpoints") and not files.is_finished(spark, replay, made_from):
             raise ValueError(f"{path} has changed since it was streamed into {folder}; choose a new output folder.")
         parts = table.repartition(batches * _REPLAY_FILES_PER_BATCH)
-        files.produce_once(spark, replay, made_from, lambda: parts.write.mode("overwrite").parquet(replay))
+        files.produce_once(spark, replay, made_from, lambda: write_parquet(parts, replay))
         path, table = replay, spark.read.schema(schema).parquet(replay)
     per_batch = min(max(1, math.ceil(len(table.inputFiles()) / batches)), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)

@@ -2,6 +2,8 @@
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelrisk.operators import updates
@@ -11,7 +13,7 @@ from panelrisk.plans.intake import jobs as intake
 from panelrisk.schema import STATEMENTS
 from panelrisk.sources import csv, files
 from panelrisk.sources.keyed import KeyedTable
-from panelrisk.sources.tables import check_schema, read_statements, read_table, small_frame
+from panelrisk.sources.tables import check_schema, read_statements, read_table, small_frame, write_parquet
 from tests.support import assert_same_rows, file_versions
 
 
@@ -103,6 +105,26 @@ def test_a_rerun_replaces_its_own_output_but_no_other_folder(spark, folders, tmp
     assert file_versions(tmp_path) == written
 
 
+@pytest.mark.parametrize("write, kind", [(write_parquet, "parquet"), (csv.write_csv, "csv")])
+def test_a_replaced_table_is_kept_even_if_the_new_one_fails(spark, tmp_path, write, kind):
+    def rows(path) -> int:
+        return spark.read.load([str(part) for part in path.glob("part-*")], kind, header=True).count()
+
+    for size in (1, 2):
+        write(spark.range(size), f"{tmp_path}/table")
+    assert rows(tmp_path / "table") == 2
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write(spark.range(1).selectExpr("string(raise_error('stopped')) AS id"), f"{tmp_path}/table")
+    assert sorted(map(rows, tmp_path.glob(f"{files.EARLIER_VERSIONS}/*/table"))) == [1, 2]
+
+
+def test_a_replaced_report_is_kept(spark, tmp_path):
+    for version in (1, 2):
+        files.write_json(spark, f"{tmp_path}/report.json", version)
+    assert files.read_json(spark, f"{tmp_path}/report.json") == 2
+    assert [path.read_text() for path in tmp_path.glob(f"{files.EARLIER_VERSIONS}/*/report.json")] == ["1"]
+
+
 def test_work_is_redone_only_when_its_input_changes(spark, tmp_path):
     source, calls = tmp_path / "input", []
 
