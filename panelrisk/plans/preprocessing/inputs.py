@@ -63,12 +63,32 @@ def labelled_table(
     return training_table(join_narrow(packed, customers, [CUSTOMER]), customers.count())
 
 
-def stored_baseline(spark: SparkSession, features_dir: str, dataset: str) -> DataFrame:
-    """A stored table of the 918 baseline features as ``baseline_matrix`` gives them, with its ``target`` if any."""
+def stored_history(spark: SparkSession, features_dir: str, dataset: str) -> DataFrame:
+    """A stored table of the 918 baseline features as ``history_features`` gives them, with its ``target`` if any."""
     wide = spark.read.parquet(f"{features_dir}/{dataset}")
     numeric = [f"{column}_{name}" for column in STATEMENTS.measurements for name in BASELINE_STATISTICS]
     keep = [name for name in (CUSTOMER, TARGET) if name in wide.columns]
-    return fully_packed(pack(wide, numeric, [*keep, *category_feature_names(STATEMENTS)]), STATEMENTS)
+    return pack(wide, numeric, [*keep, *category_feature_names(STATEMENTS)])
+
+
+def stored_baseline(spark: SparkSession, features_dir: str, dataset: str) -> DataFrame:
+    """The same table as ``baseline_matrix`` gives it, all numeric."""
+    return fully_packed(stored_history(spark, features_dir, dataset), STATEMENTS)
+
+
+def _labelled_stored(stored: DataFrame, split: Split | None) -> DataFrame:
+    stored = stored.where(F.col(TARGET).isin(0, 1))
+    keys = stored.select(CUSTOMER, TARGET)
+    keys = materialise(split(keys) if split else keys)
+    return training_table(join_narrow(stored.drop(TARGET), keys, [CUSTOMER]), keys.count())
+
+
+def labelled_history(spark: SparkSession, data_dir: str, split: Split, features_dir: str = "") -> DataFrame:
+    """Like ``labelled_baseline``, with the category features in columns of their own, still to be encoded."""
+    if features_dir:
+        return _labelled_stored(stored_history(spark, features_dir, "train"), split)
+    statements = read_statements(spark, data_dir)
+    return labelled_table(spark, data_dir, lambda: history_features(statements, STATEMENTS), split)
 
 
 def labelled_baseline(
@@ -77,10 +97,7 @@ def labelled_baseline(
     """The labelled table of the 918 baseline features: those stored in ``features_dir``, or else built anew."""
     if not features_dir:
         return labelled_table(spark, data_dir, lambda: baseline_matrix(spark, data_dir, "train", fill_first), split)
-    stored = stored_baseline(spark, features_dir, "train").where(F.col(TARGET).isin(0, 1))
-    keys = stored.select(CUSTOMER, TARGET)
-    keys = materialise(split(keys) if split else keys)
-    return training_table(join_narrow(stored.drop(TARGET), keys, [CUSTOMER]), keys.count())
+    return _labelled_stored(stored_baseline(spark, features_dir, "train"), split)
 
 
 def template_matrix(spark: SparkSession, data_dir: str, fill_first: bool = False, features_dir: str = "") -> DataFrame:

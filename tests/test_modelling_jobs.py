@@ -11,6 +11,7 @@ import pytest
 from panelrisk.ml.steps import load_model
 from panelrisk.plans.features import tables
 from panelrisk.plans.modelling import boosting, networks, pseudo_labels, scoring, searches, stored_features
+from panelrisk.session import in_parallel
 from tests.support import assert_same_rows, auc, file_versions, network_scores, risk_score
 
 # A model that has learned anything from 400 customers does better than this on unseen ones.
@@ -236,9 +237,20 @@ def test_each_family_submits_with_the_settings_of_its_best_trial(run):
 
 
 @pytest.mark.job(tables.baseline_feature_tables, "small")
-def test_stored_features_give_the_models_that_rebuilt_ones_give(spark, run):
-    refit = partial(boosting.tuned_refit_submissions, spark, run.data_dir, rounds=2)
-    assert_same_rows(refit(features_dir=str(run.folder)), refit().toArrow())
+@pytest.mark.parametrize(
+    "model_job",
+    [
+        boosting.tuned_refit_submissions,
+        pseudo_labels.pseudo_label_comparison,
+        partial(pseudo_labels.pseudo_label_retraining, trials=1),
+        partial(searches.preprocessing_candidate_search, trials=1),
+    ],
+)
+def test_stored_features_give_the_models_that_rebuilt_ones_give(spark, run, model_job):
+    def result(features_dir: str):
+        return model_job(spark, run.data_dir, rounds=2, features_dir=features_dir).toArrow()
+
+    assert_same_rows(*in_parallel(spark, result, [str(run.folder), ""]))
 
 
 def attributions(run) -> pd.DataFrame:
