@@ -1,6 +1,9 @@
 """Profiles and row filters against their definitions in pandas."""
 
 import hashlib
+import re
+from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -10,7 +13,7 @@ from panelrisk.plans.intake import jobs as intake
 from panelrisk.plans.profiling import jobs as profiling
 from panelrisk.schema import CATEGORIES, MEASUREMENTS, STATEMENTS
 from panelrisk.streaming import jobs as streaming
-from tests.support import assert_close
+from tests.support import assert_close, on_sample_and_odd_tables
 
 
 def train_rows(run) -> pd.DataFrame:
@@ -120,3 +123,26 @@ def test_short_keys_ignore_case_and_so_can_collide(run):
     found = {row.pop("customer_id"): tuple(row.values()) for row in run.table.to_pylist()}
     assert found["aé"] == (hashlib.md5("aé".encode()).hexdigest(), None, False)
     assert found["a" + "f" * 16][1:] == found["a" + "F" * 16][1:] == (-1, True)
+
+
+def kind_of(value: str) -> str:
+    shapes = {"empty": "", "integer": r"[+-]?\d{1,18}", "decimal": r"NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"}
+    for kind, shape in shapes.items():
+        if re.fullmatch(shape, value, re.ASCII):
+            return kind
+    try:
+        return "date" if date.fromisoformat(value).isoformat() == value else "other"
+    except ValueError:
+        return "other"
+
+
+@on_sample_and_odd_tables(intake.infer_csv_schema)
+def test_a_field_gets_the_narrowest_type_that_all_its_values_fit(run, data):
+    lines = run.source("statement_lines").query("line_no != 1")["line_text"].dropna().str.split(",")
+    fields = zip(*lines[lines.str.len() == 190])
+    fitting = {"bigint": {"integer"}, "double": {"integer", "decimal"}, "date": {"date"}}
+    for found, values in zip(run.rows.sort_values("field_no").to_dict("records"), fields, strict=True):
+        counts = Counter(map(kind_of, values))
+        assert all(found[f"{kind}_count"] == counts[kind] for kind in ("empty", "integer", "decimal", "date", "other"))
+        kinds = set(counts) - {"empty"}
+        assert found["inferred_type"] == next((name for name in fitting if kinds and kinds <= fitting[name]), "string")

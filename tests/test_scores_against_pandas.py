@@ -8,7 +8,7 @@ import pytest
 
 from panelrisk.plans.blending import jobs as blending
 from panelrisk.plans.evaluation import jobs as evaluation
-from tests.support import assert_close, risk_score
+from tests.support import assert_close, on_sample_and_odd_tables, risk_score
 
 
 def agreed_scores(run, predictions: pd.DataFrame | None = None) -> pd.DataFrame:
@@ -139,3 +139,11 @@ def test_probabilities_equal_pooling_adjacent_violators_one_by_one(run):
         rates = [defaults / weight for defaults, weight, members in pools for _ in range(int(members))]
         expected = pd.DataFrame({"score": scores[model], "probability": np.interp(scores[model], points.index, rates)})
         assert_close(found.set_index("customer_id").drop(columns="model"), expected)
+
+
+@on_sample_and_odd_tables(evaluation.blend_evaluation)
+def test_blends_and_models_are_judged_on_the_customers_that_all_models_scored(run, data):
+    scores = labelled_scores(run).pivot(index=["customer_id", "target"], columns="model", values="prediction").dropna()
+    candidates = scores.add_prefix("model:").assign(mean=scores.mean(axis=1).round(9), rank=scores.rank().sum(axis=1))
+    expected = candidates.apply(lambda values: risk_score(values.reset_index(name="prediction"))).to_frame("risk_score")
+    assert_close(run.rows.set_index("candidate")[["customers", "risk_score"]], expected.assign(customers=len(scores)))
