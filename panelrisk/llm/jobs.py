@@ -19,6 +19,7 @@ from panelrisk.llm.neighbours import NeighbourSearch
 from panelrisk.llm.sharding import assign_shards, write_shards
 from panelrisk.llm.spotsigs import SpotSigs
 from panelrisk.session import output_folder
+from panelrisk.sources.files import make_room
 from panelrisk.sources.tables import read_table, spread
 
 # Sources weigh 3, 1 and 2 in turn and share one and a half times the corpus, in which no text occurs more than twice.
@@ -75,6 +76,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 64) -> DataFrame:
     """Write the documents to ``shards/shard=<number>``, and report where each one lies."""
     folder = output_folder(spark, output_dir, "document_shards")
+    make_room(spark, f"{folder}/shards")
     written = write_shards(assign_shards(read_table(spark, data_dir, "documents"), shards), f"{folder}/shards")
     return written.select("doc_id", "shard", "slot")
 
@@ -85,6 +87,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes whole-file gzip archives to ``streams``, and their seekable form with its indexes to ``archives``.
     """
     folder = output_folder(spark, output_dir, "archived_pages")
+    for name in ("streams", "archives"):
+        make_room(spark, f"{folder}/{name}")
     warc.write_archives(read_texts(spark, data_dir, "pages"), f"{folder}/streams")
     warc.normalise_archives(spark, f"{folder}/streams", f"{folder}/archives")
     records = warc.read_records(warc.read_index(spark, f"{folder}/archives"))

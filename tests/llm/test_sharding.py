@@ -7,6 +7,7 @@ import pytest
 from panelrisk.llm import jobs
 from panelrisk.llm.sharding import assign_shards, lookup_table, write_shards
 from panelrisk.sources.tables import small_frame
+from tests.support import assert_same_rows
 
 
 def test_shares_differ_by_one_slot_at_most():
@@ -42,3 +43,8 @@ def test_every_document_is_written_once_to_the_shard_of_its_slot(run):
     assert list(stored["text"]) == list(run.source("documents").sort_values("doc_id")["text"])
     assert list(stored["shard"]) == [table[slot] for slot in run.rows.sort_values("doc_id")["slot"]]
     assert run.rows["shard"].value_counts(normalize=True).between(0.2, 0.3).all()
+
+
+def test_a_rerun_into_the_same_folder_gives_every_row_once(spark, folders, tmp_path):
+    first = jobs.document_shards(spark, folders["small"], str(tmp_path)).toArrow()
+    assert_same_rows(jobs.document_shards(spark, folders["small"], str(tmp_path)), first)

@@ -10,6 +10,7 @@ import pytest
 
 from panelrisk.llm import jobs, warc
 from panelrisk.sources.tables import small_frame
+from tests.support import assert_same_rows
 
 SCHEMA = "page_id BIGINT, url STRING, html STRING"
 
@@ -68,3 +69,8 @@ def test_another_writers_archive_is_read_and_a_cut_one_is_named(spark, tmp_path)
     with pytest.raises(Exception, match="cut.warc.gz is not a complete"):
         warc.normalise_archives(spark, f"{tmp_path}/cut.warc.gz", f"{tmp_path}/bad")
     assert not list(tmp_path.glob("bad/*.warc.gz*"))
+
+
+def test_a_rerun_into_the_same_folder_gives_every_row_once(spark, folders, tmp_path):
+    first = jobs.archived_pages(spark, folders["small"], str(tmp_path)).toArrow()
+    assert_same_rows(jobs.archived_pages(spark, folders["small"], str(tmp_path)), first)
