@@ -15,7 +15,7 @@ from panelrisk.ml.scaling import Imputer, Standardiser
 from panelrisk.ml.steps import Assembler
 from panelrisk.operators.blocks import full_history_features
 from panelrisk.operators.cleaning import fill_constant
-from panelrisk.operators.reshape import feature_names, pack, select_features, shared_features
+from panelrisk.operators.reshape import feature_names, join_features, pack, select_features, shared_features
 from panelrisk.operators.skew import join_narrow
 from panelrisk.operators.summaries import (
     BASELINE_STATISTICS,
@@ -135,17 +135,23 @@ class ScaledMatrices(NamedTuple):
     unshared: dict[str, list[str]]
 
 
-def block_matrix(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """The three full-history blocks side by side, with gaps as 0."""
-    features = full_history_features(read_statements(spark, data_dir, dataset), STATEMENTS)
+def block_matrix(spark: SparkSession, data_dir: str, dataset: str, blocks_dir: str = "") -> DataFrame:
+    """The three full-history blocks, stored in ``blocks_dir`` or else built anew, side by side with gaps as 0."""
+    if blocks_dir:
+        stored = (spark.read.parquet(f"{blocks_dir}/{dataset}/{name}") for name in ("cat", "num", "diff"))
+        features = join_features([pack(block, block.drop(CUSTOMER).columns, [CUSTOMER]) for block in stored], CUSTOMER)
+    else:
+        features = full_history_features(read_statements(spark, data_dir, dataset), STATEMENTS)
     return Imputer.constant(features).transform(features)
 
 
-def scaled_matrices(spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS) -> ScaledMatrices:
+def scaled_matrices(
+    spark: SparkSession, data_dir: str, wanted: Sequence[str] = DATASETS, blocks_dir: str = ""
+) -> ScaledMatrices:
     """The ``wanted`` datasets' block matrices, cut to the features that both datasets have, standardised on train."""
 
     def matrix(dataset: str) -> DataFrame:
-        features = block_matrix(spark, data_dir, dataset)
+        features = block_matrix(spark, data_dir, dataset, blocks_dir)
         # Of any other dataset only the feature names are needed.
         return materialise(features) if dataset in ("train", *wanted) else features
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelrisk.ml.steps import load_model
-from panelrisk.plans.features import tables
+from panelrisk.plans.features import blocks, tables
 from panelrisk.plans.modelling import boosting, networks, pseudo_labels, scoring, searches, stored_features
 from panelrisk.session import in_parallel
 from tests.support import assert_same_rows, auc, file_versions, network_scores, risk_score
@@ -253,6 +253,14 @@ def test_stored_features_give_the_models_that_rebuilt_ones_give(spark, run, mode
     assert_same_rows(*in_parallel(spark, result, [str(run.folder), ""]))
 
 
+@pytest.mark.job(blocks.multi_horizon_feature_run, "small")
+def test_stored_blocks_give_the_network_that_rebuilt_ones_give(spark, run):
+    def result(blocks_dir: str):
+        return networks.train_neural_network(spark, run.data_dir, blocks_dir=blocks_dir).toArrow()
+
+    assert_same_rows(*in_parallel(spark, result, [str(run.folder), ""]))
+
+
 def attributions(run) -> pd.DataFrame:
     """Run the saved network on every customer, with each input in turn at its mean."""
     inputs, score = run.latest("test").fillna(0), partial(network_scores, run.source("network_weights"))
