@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from panelrisk.functions.sql import quote
 from panelrisk.llm.components import connected_components
 from panelrisk.llm.frames import shuffle_partitions, visit_blocks
 from panelrisk.llm.rtree import CountTree, count_vectors, reaches
@@ -101,7 +102,7 @@ class JaccardJoin:
         if repeated.count():
             once = join_narrow(kept, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
             kept = join_narrow(kept, repeated, ["doc_id"], "left_anti").unionByName(once)
-        return kept.select(*(f"`{name}`" for name in docs.columns))
+        return kept.select(*map(quote, docs.columns))
 
     def search_block(self, residents: pa.Table, visitors: pa.Table | None, merging: bool) -> pa.Table:
         """Probe the tree of the residents with the visitors, or else with the residents themselves.

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.functions.sql import quote
+
 # The table is broadcast, so its size is bounded.
 MAX_SLOTS = 2_000_000
 
@@ -50,7 +52,7 @@ def assign_shards(rows: DataFrame, shards: int | Iterable[int], key: str = "doc_
     owners = pa.array(lookup_table(shards, slots), pa.int32())
     table = rows.sparkSession.createDataFrame(pa.table({"slot": pa.array(range(slots), pa.int32()), "shard": owners}))
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")).drop("shard")
-    return slotted.join(F.broadcast(table), "slot").select(*(f"`{name}`" for name in slotted.columns), "shard")
+    return slotted.join(F.broadcast(table), "slot").select(*map(quote, slotted.columns), "shard")
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:

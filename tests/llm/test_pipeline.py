@@ -35,6 +35,13 @@ def test_rejected_texts_and_copies_go_and_the_rest_is_mixed_and_tokenized(spark,
     assert sorted(result["doc_id"]) == sorted(mixed["doc_id"]) and result["lossless"].all()
 
 
+def test_other_columns_pass_every_stage_whatever_their_names(spark, sample, tmp_path):
+    others = ["a.b`c", "count", "key", "lang_pred", "row", "score", "size", "times"]
+    sample.assign(**dict.fromkeys(others, "kept")).to_parquet(tmp_path / "documents.parquet", index=False)
+    result = corpus_pipeline.run(spark, str(tmp_path)).toArrow()
+    assert all(result[name].unique().to_pylist() == ["kept"] for name in others)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     spark.read.parquet(f"{data_folder('sf0.001')}/documents.parquet").limit(0).write.parquet(
         f"{tmp_path}/documents.parquet"

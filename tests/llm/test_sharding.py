@@ -28,7 +28,7 @@ def test_impossible_tables_are_refused(shards, slots):
 
 def test_odd_rows_are_placed_without_a_shuffle(spark, capsys, tmp_path):
     rows = [(None, "a", "x"), (None, None, "x"), (1, "", None), (1, "", None), (-(2**63), "w" * 3_000_000, "x")]
-    placed = assign_shards(small_frame(spark, rows, "doc_id BIGINT, text STRING, shard STRING"), 5, slots=101)
+    placed = assign_shards(small_frame(spark, rows, "doc_id BIGINT, `a.b``c` STRING, shard STRING"), 5, slots=101)
     placed.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     found = write_shards(placed, f"{tmp_path}/some").collect()
