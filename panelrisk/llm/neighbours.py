@@ -87,10 +87,11 @@ class NeighbourSearch:
         if not rows:
             return self._ranked(candidates.sparkSession.createDataFrame(_FOUND.empty_table()))
         candidates, queries = (side.where(F.size("embedding") == length) for side in (candidates, _usable(queries)))
+        candidates = self._with_copies_merged(candidates)
         index = _Index(self, np.random.default_rng(self.seed).standard_normal((length, self.projections)))
-        top = index.fit_top(candidates, rows)
+        top = index.fit_top(candidates, candidates.count())
 
-        # A cell that the sample misjudged, or that holds many copies of one vector, is split into parts.
+        # A cell that the sample misjudged is split into parts.
         placed = materialise(index.route(candidates, top))
         cells = placed.groupBy("cell").count().withColumn("parts", F.ceil(F.col("count") / self.block_rows))
         cells = materialise(cells)
@@ -111,6 +112,22 @@ class NeighbourSearch:
         away = in_blocks(index.route(bounded, top), every_part=True).where(~F.col("block").eqNullSafe(F.col("home")))
         return self._ranked(first.union(index.visit(residents, away)))
 
+    def _with_copies_merged(self, candidates: DataFrame) -> DataFrame:
+        """Let the k + 1 smallest ids stand for a larger group of equal vectors.
+
+        Ties go by id, so no query could find any other member. Work then does not grow with the size of the group.
+        """
+        hashed = candidates.withColumn("hash", F.xxhash64("embedding"))
+        crowded = materialise(hashed.groupBy("hash").count().where(F.col("count") > self.k + 1))
+        if crowded.isEmpty():
+            return candidates
+        marked, is_copy = join_lookup(hashed, crowded, ["hash"], "left", frequency="count"), F.col("count").isNotNull()
+        copies, others = (marked.where(side).select(*candidates.columns) for side in (is_copy, ~is_copy))
+        # Spark applies the limit within every task before it shuffles, so no group is gathered.
+        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        leading = copies.distinct().withColumn("place", place).where(F.col("place") <= self.k + 1).drop("place")
+        return others.union(materialise(leading))
+
     def _ranked(self, found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

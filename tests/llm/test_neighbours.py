@@ -55,6 +55,13 @@ def test_recall_over_many_blocks_when_a_third_of_the_vectors_are_copies(spark):
     assert list(found.query("query_id == 60").sort_values("rank")["vec_id"]) == list(range(0, 30, 3))
 
 
+def test_copies_give_their_smallest_ids_even_if_rows_repeat(strained):
+    copies = [(key, [1.0, 1.0]) for key in range(50)]
+    rows = small_frame(strained, [*copies * 3, (99, [1.0, 3.0])], SCHEMA)
+    found = NeighbourSearch(k=3).search(rows.where("vec_id IN (0, 40, 99)"), rows).toPandas().sort_values("rank")
+    assert found.groupby("query_id")["vec_id"].agg(list).to_dict() == {0: [1, 2, 3], 40: [0, 1, 2], 99: [0, 1, 2]}
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
     usable = [(10, [1.0, 1.0]), (12, [1.0, 2.0]), (11, [2.0, 1.0]), (11, [2.0, 1.0]), (None, [1.0, 1.0])]
