@@ -61,10 +61,10 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, kind: np.typing.DTypeLike = np.ui
 def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each exceeding ``max_bytes`` by one text at most. Null becomes empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    texts = (texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts).fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    texts = texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), len(texts)]):
-        yield texts[start:stop]
+        yield texts[start:stop].fill_null("")
     # Workers are reused, and would otherwise keep the memory of the hungriest step that they ever ran.
     pa.default_memory_pool().release_unused()
 
@@ -72,10 +72,14 @@ def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> I
 def sliced_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that runs ``compute`` on bounded slices of strings or binary values."""
+    """A column function that runs ``compute`` on bounded slices of strings or binary values.
 
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, max_bytes)])
+    Each result is handed to Spark at once, so a worker never holds those of a whole batch.
+    """
+
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, slices(texts, max_bytes))
 
     return F.arrow_udf(by_slice, returns)
 

@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import Ragged, sliced_function, slices, struct_of, summed, unpacked
+from panelrisk.llm.batches import Ragged, sliced_function, slices, struct_of, unpacked
 from panelrisk.llm.frames import most_frequent
 from panelrisk.llm.merges import SHORT_WORD_BYTES, Vocabulary
 from panelrisk.llm.transducer import Transducer, compile_transducer
@@ -27,8 +27,8 @@ from panelrisk.sources import files
 
 # A text's ids are stored as one binary value of this type, the layout that training loaders read.
 TOKEN_ID = np.dtype("<u4")
-# A word is split, looked up and merged once per slice, so larger slices repeat less of that.
-_SLICE_BYTES = 4 << 20
+# A word is split, looked up and merged once per slice, which takes about forty times the slice's size in memory.
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,8 @@ class LexiconTokenizer:
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                split = map(vocabulary.split, slices(batch[0], _SLICE_BYTES))
-                yield from summed(
-                    [pa.table({"word": words, "count": np.bincount(texts.values)}) for texts, words in split], "word"
-                )
+                for texts, words in map(vocabulary.split, slices(batch[0], _SLICE_BYTES)):
+                    yield pa.record_batch({"word": words, "count": np.bincount(texts.values)})
 
         counts = (
             docs.select(text)

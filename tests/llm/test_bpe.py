@@ -104,6 +104,12 @@ def test_the_job_reports_the_digests_of_the_library(run, library, data):
     assert set(run.rows.itertuples(index=False)) == expected
 
 
+def test_a_round_trip_passes_through_python_once(spark, capsys):
+    docs = documents(spark, ["to be or not to be"])
+    LexiconTokenizer.compile(docs, jobs.standard_tokenizer()).round_trip(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(jobs.standard_tokenizer().replace("byte_bpe_50k", "word_bpe_49k"))
