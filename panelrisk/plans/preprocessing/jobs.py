@@ -142,20 +142,24 @@ def role_based_preprocessing(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @job
-def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scaled_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compress_above: int = 50_000_000
+) -> DataFrame:
     """Join the full-history blocks, align train and test, and standardise both on train, as input for networks.
 
     Writes ``train`` and ``test`` as CSV with the same columns, and ``unshared_features.json``. Returns, per dataset and
-    feature, the scaling and the range of the written values.
+    feature, the scaling and the range of the written values. A value takes about 20 bytes as text, so the parts of
+    both folders are compressed, as ``.csv.zst``, if the matrices hold more than ``compress_above`` values.
     """
     folder = output_folder(spark, output_dir, "scaled")
-    matrices, scaler, unshared = scaled_matrices(spark, data_dir)
+    matrices, scaler, unshared, *_ = scaled_matrices(spark, data_dir)
     files.write_json(spark, f"{folder}/unshared_features.json", unshared)
     log.info("Features left out because only one dataset has them: %s", unshared)
+    values = sum(in_parallel(spark, lambda matrix: matrix.count(), matrices.values())) * len(scaler.names)
 
     def write(dataset: str) -> DataFrame:
         wide = unpack(matrices[dataset])
-        write_csv(wide, f"{folder}/{dataset}")
+        write_csv(wide, f"{folder}/{dataset}", compress=values > compress_above)
         written = melt(read_csv(spark, f"{folder}/{dataset}", wide.schema), scaler.names).groupBy(COLUMN_NO)
         figures = written.agg(
             F.count("*").alias("customers"),

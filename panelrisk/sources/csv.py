@@ -37,16 +37,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+# Values repeat from row to row, and a wide row outruns gzip's window. This codec comes with Spark and, unlike
+# Hadoop's own, needs no native library.
+_ZSTANDARD = "io.airlift.compress.zstd.ZstdCodec"
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
+def write_csv(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False, compress: bool = False
+) -> None:
     """Replace a folder of CSV parts, each with a header. Null and empty text are written as an empty field.
 
     ``single_file`` sends every row through one task; use it only for reports whose size is known to be small.
+    With ``compress`` the parts are ``.csv.zst`` files.
     """
     make_room(table.sparkSession, path)
     writer = (table.coalesce(1) if single_file else table).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT).csv(path, header=True, emptyValue="", lineSep="\n")
+    codec = _ZSTANDARD if compress else None
+    writer.options(**_DIALECT).csv(path, compression=codec, header=True, emptyValue="", lineSep="\n")
 
 
 def write_unquoted_files(rows: DataFrame, names: DataFrame, path: str) -> None:
