@@ -1,9 +1,15 @@
 """What bounds the disk, the shuffles and the task sizes of the heavier jobs."""
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyarrow import csv as arrow_csv
+from pyspark.sql import functions as F
 
+from panelrisk.ml.learners import training_table
+from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
+from tests.support import packed
 
 
 def test_large_scaled_matrices_are_compressed_without_loss(spark, folders, tmp_path):
@@ -15,3 +21,21 @@ def test_large_scaled_matrices_are_compressed_without_loss(spark, folders, tmp_p
         assert sum(part.stat().st_size for part in parts) < 10 * written.size
         assert set(figures["customers"]) == {len(written)}
         assert written.max().to_dict() == figures["scaled_max"].to_dict()
+
+
+@pytest.mark.parametrize(("count", "size", "missing"), [(1_000, 250, 0), (257, 1, 0), (10_007, 139, 1)])
+def test_network_blocks_weigh_rows_equally_and_lose_none(spark, count, size, missing):
+    arranged, found = in_full_blocks(spark.range(count, numPartitions=7))
+    rows = arranged.select("id", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(rows["id"]) == list(range(count))
+    assert (found, (-rows["task"].value_counts() % size).sum()) == (size, missing)
+
+
+def test_a_network_learns_in_blocks_what_it_learns_row_by_row(spark, monkeypatch):
+    features = pd.DataFrame(np.random.default_rng(0).normal(size=(600, 3)), columns=["a", "b", "c"])
+    table = training_table(packed(spark, features, target=(features["a"] > 0).astype("int32")))
+    in_blocks = Network(max_epochs=1).fit_until_no_gain(table, table, lambda _: 0).model.stages[1]
+    monkeypatch.setattr("panelrisk.ml.networks.in_full_blocks", lambda rows: (rows, 1))
+    by_row = Network(max_epochs=1).fit_until_no_gain(table, table, lambda _: 0).model.stages[1]
+    assert in_blocks.getBlockSize() == 200
+    np.testing.assert_allclose(in_blocks.weights.toArray(), by_row.weights.toArray())
