@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelrisk.ml.learners import training_table
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
+from panelrisk.session import jobs_at_once
 from tests.support import packed
 
 
@@ -39,3 +40,9 @@ def test_a_network_learns_in_blocks_what_it_learns_row_by_row(spark, monkeypatch
     by_row = Network(max_epochs=1).fit_until_no_gain(table, table, lambda _: 0).model.stages[1]
     assert in_blocks.getBlockSize() == 200
     np.testing.assert_allclose(in_blocks.weights.toArray(), by_row.weights.toArray())
+
+
+def test_trials_take_turns_once_one_of_them_fills_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert jobs_at_once(spark.range(1_000, numPartitions=2 * cores)) == 1
+    assert jobs_at_once(spark.range(1_000, numPartitions=1), most=2) == 2
