@@ -49,7 +49,7 @@ def engineer_features(
 
     labelled, test = all_at_once(
         spark,
-        lambda: labelled_baseline(spark, data_dir, split),
+        lambda: labelled_baseline(spark, data_dir, split, for_trees=False),
         lambda: materialise(baseline_matrix(spark, data_dir, "test")),
     )
 
@@ -79,6 +79,6 @@ def engineer_features(
         lambda: fit_folds(engineered, range(_STACKING_FOLDS), lambda split: linear.fit(split.train)),
     )
     stacked = Assembler([PREDICTION], ["stacked_score"])
-    train = training_table(stacked.transform(out_of_fold(engineered, fold_models)))
+    train = training_table(stacked.transform(out_of_fold(engineered, fold_models)), for_trees=True)
     steps = [selector, scaler, *derived, *stacker.stages, stacked]
     return Engineered(steps, {"train": train, "test": materialise(PipelineModel(steps).transform(test))})

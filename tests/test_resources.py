@@ -6,7 +6,7 @@ import pytest
 from pyarrow import csv as arrow_csv
 from pyspark.sql import functions as F
 
-from panelrisk.ml.learners import training_table
+from panelrisk.ml.learners import training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
 from panelrisk.session import jobs_at_once
@@ -46,3 +46,10 @@ def test_trials_take_turns_once_one_of_them_fills_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert jobs_at_once(spark.range(1_000, numPartitions=2 * cores)) == 1
     assert jobs_at_once(spark.range(1_000, numPartitions=1), most=2) == 2
+
+
+def test_trees_get_few_tasks_of_bounded_size(spark):
+    table = packed(spark, pd.DataFrame({"x": np.arange(100.0)}))
+    general, trees = (training_table(table, 400_000_000, for_trees) for for_trees in (False, True))
+    assert (general.rdd.getNumPartitions(), trees.rdd.getNumPartitions(), trees.count()) == (32, 6, 100)
+    assert tree_tasks(3 * 10**12) == 100 * tree_tasks(3 * 10**10)
