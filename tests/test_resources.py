@@ -6,8 +6,9 @@ import pytest
 from pyarrow import csv as arrow_csv
 from pyspark.sql import functions as F
 
-from panelrisk.ml.learners import training_table, tree_tasks
+from panelrisk.ml.learners import BoostedTrees, training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
+from panelrisk.ml.search import run_trials
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
 from panelrisk.session import jobs_at_once
 from tests.support import packed
@@ -53,3 +54,17 @@ def test_trees_get_few_tasks_of_bounded_size(spark):
     general, trees = (training_table(table, 400_000_000, for_trees) for for_trees in (False, True))
     assert (general.rdd.getNumPartitions(), trees.rdd.getNumPartitions(), trees.count()) == (32, 6, 100)
     assert tree_tasks(3 * 10**12) == 100 * tree_tasks(3 * 10**10)
+
+
+def test_the_tree_trials_of_a_search_share_one_cached_table(spark):
+    seen = []
+
+    class Watched(BoostedTrees):
+        def fit(self, train):
+            seen.append((train, train.is_cached))
+            return super().fit(train)
+
+    table = packed(spark, pd.DataFrame({"x": np.arange(40.0)}), target=np.arange(40) // 20)
+    run_trials(spark, [Watched(rounds=1, depth=depth) for depth in (1, 2)], lambda _: (table, table))
+    [(shared, was_cached)] = set(seen)
+    assert was_cached and not shared.is_cached
