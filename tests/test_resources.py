@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from panelrisk.ml.learners import BoostedTrees, training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.ml.search import run_trials
+from panelrisk.plans.modelling.scoring import monthly_risk_alerts
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
-from panelrisk.session import jobs_at_once
+from panelrisk.schema import MEASUREMENTS
+from panelrisk.session import jobs_at_once, tasks_for
+from panelrisk.sources.tables import read_statements
 from tests.support import packed
 
 
@@ -68,3 +71,21 @@ def test_the_tree_trials_of_a_search_share_one_cached_table(spark):
     run_trials(spark, [Watched(rounds=1, depth=depth) for depth in (1, 2)], lambda _: (table, table))
     [(shared, was_cached)] = set(seen)
     assert was_cached and not shared.is_cached
+
+
+@pytest.fixture
+def planned_values(monkeypatch) -> list[int]:
+    """The amounts of work for which histories size their tasks."""
+    amounts = []
+
+    def recorded(spark, values: int) -> int:
+        amounts.append(values)
+        return tasks_for(spark, values)
+
+    monkeypatch.setattr("panelrisk.operators.history.tasks_for", recorded)
+    return amounts
+
+
+def test_months_are_summarised_in_smaller_tasks_than_histories(spark, folders, planned_values):
+    monthly_risk_alerts(spark, folders["small"])
+    assert min(planned_values) > 10 * len(MEASUREMENTS) * read_statements(spark, folders["small"], "test").count()
