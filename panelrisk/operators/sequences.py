@@ -19,6 +19,9 @@ from panelrisk.operators.ordering import attach_ranks, rank_table, with_average_
 from panelrisk.operators.reshape import COLUMN_NO, FEATURES, VALUE
 from panelrisk.schema import PanelSpec
 
+# The ``cost`` of a history for ``percentiles``, which sorts every value as a row of its own, with all its keys.
+PERCENTILE_COST = 16
+
 
 def differences(history: History) -> DataFrame:
     """Per statement and ``column_no``, the ``difference`` from the entity's preceding statement, where there is one."""
@@ -41,7 +44,7 @@ def percentiles(history: History) -> DataFrame:
     def cells(rows: DataFrame) -> DataFrame:
         return denoised_cells(rows, spec, [spec.tiebreak, spec.time, month]).where(F.col(VALUE).isNotNull())
 
-    month_ranks = rank_table(cells(history.rows), VALUE, cohort).drop("rank")
+    month_ranks = rank_table(cells(history.ungrouped_rows), VALUE, cohort).drop("rank")
     month_ranks = month_ranks.withColumnRenamed("percentile", "month_percentile")
 
     def in_place(rows: DataFrame) -> DataFrame:

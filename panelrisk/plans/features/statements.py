@@ -14,8 +14,8 @@ from panelrisk.session import output_folder
 from panelrisk.sources.tables import per_dataset, read_statements, write_table
 
 
-def _history(spark: SparkSession, data_dir: str, dataset: str) -> History:
-    return History.of(read_statements(spark, data_dir, dataset), STATEMENTS.only(MEASUREMENTS))
+def _history(spark: SparkSession, data_dir: str, dataset: str, cost: int = 1) -> History:
+    return History.of(read_statements(spark, data_dir, dataset), STATEMENTS.only(MEASUREMENTS), cost)
 
 
 @job
@@ -34,7 +34,8 @@ def statement_percentiles(spark: SparkSession, data_dir: str, dataset: str = "tr
 
     Together the two tell a customer who moved from one who only moved with everybody else.
     """
-    ranked = sequences.percentiles(_history(spark, data_dir, dataset)).withColumnRenamed(VALUE, "denoised_value")
+    history = _history(spark, data_dir, dataset, sequences.PERCENTILE_COST)
+    ranked = sequences.percentiles(history).withColumnRenamed(VALUE, "denoised_value")
     figures = ("denoised_value", "own_percentile", "month_percentile")
     return ranked.select(*STATEMENTS.keys, column_name(MEASUREMENTS), *figures)
 

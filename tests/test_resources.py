@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from panelrisk.ml.learners import BoostedTrees, training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.ml.search import run_trials
+from panelrisk.operators.history import History
+from panelrisk.plans.features.statements import statement_percentiles
 from panelrisk.plans.modelling.scoring import monthly_risk_alerts
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
-from panelrisk.schema import MEASUREMENTS
+from panelrisk.schema import MEASUREMENTS, STATEMENTS
 from panelrisk.session import jobs_at_once, tasks_for
 from panelrisk.sources.tables import read_statements
 from tests.support import packed
+from tests.test_scale import plan
 
 
 def test_large_scaled_matrices_are_compressed_without_loss(spark, folders, tmp_path):
@@ -89,3 +92,12 @@ def planned_values(monkeypatch) -> list[int]:
 def test_months_are_summarised_in_smaller_tasks_than_histories(spark, folders, planned_values):
     monthly_risk_alerts(spark, folders["small"])
     assert min(planned_values) > 10 * len(MEASUREMENTS) * read_statements(spark, folders["small"], "test").count()
+
+
+def test_percentiles_sort_in_small_tasks_and_count_months_without_a_shuffle(spark, folders, planned_values):
+    statements = read_statements(spark, folders["small"])
+    statement_percentiles(spark, folders["small"])
+    assert min(planned_values) > 10 * len(MEASUREMENTS) * statements.count()
+    history = History.of(statements, STATEMENTS.only(["p_2"]))
+    assert "Exchange" not in plan(history.ungrouped_rows)
+    assert history.recent(1).ungrouped_rows.count() < history.ungrouped_rows.count() == statements.count()
