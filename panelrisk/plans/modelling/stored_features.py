@@ -85,7 +85,8 @@ def grid_search_stored_features(
 
     packing = _fit_packing(train)
     splits = with_folds(with_balanced_weights(train_keys.select(CUSTOMER, TARGET)), folds, seed, TARGET)
-    table = training_table(join_narrow(packing.transform(train), splits.drop(TARGET), [CUSTOMER]), counts[0])
+    placed = join_narrow(packing.transform(train), splits.drop(TARGET), [CUSTOMER])
+    table = training_table(placed, counts[0], for_trees=True)
     forest = RandomForest(classify=True, weight_column="weight", seed=seed)
     learners = list(search.grid_learners(forest, **json.loads(grid)))
     with shared_vectors(table) as vectors:
