@@ -145,7 +145,7 @@ def engineered_search_submission(
         train_table, test_table = f"{folder}/engineered/train", f"{folder}/engineered/test"
     stored = _labelled(spark, train_table)
     packing, sides = _fit_packing(stored), materialise(with_holdout(stored.select(CUSTOMER), 0.2, seed))
-    table = training_table(join_narrow(packing.transform(stored), sides, [CUSTOMER]), sides.count())
+    table = training_table(join_narrow(packing.transform(stored), sides, [CUSTOMER]), sides.count(), for_trees=True)
     tables, families = train_and_holdout(table), _families(rounds, seed)
 
     def tune(family: str) -> tuple[list[dict], dict, DataFrame, PipelineModel]:
