@@ -29,6 +29,8 @@ INDEX_HEADERS = ("", "Unnamed: 0")
 
 # The low bits of Spark's increasing ids, which count a task's rows.
 _ROW_BITS = 33
+# A part with quoted line breaks, or a compressed one, can only be read whole, so none holds more fields than this.
+MAX_FIELDS_PER_PART = 10_000_000
 # RFC 4180 quoting, and no trimming, so that text comes back as it was written.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -52,6 +54,8 @@ def write_csv(
     """
     make_room(table.sparkSession, path)
     writer = (table.coalesce(1) if single_file else table).write.partitionBy(*partition_by)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", max(MAX_FIELDS_PER_PART // len(table.columns), 1))
     codec = _ZSTANDARD if compress else None
     writer.options(**_DIALECT).csv(path, compression=codec, header=True, emptyValue="", lineSep="\n")
 

@@ -15,8 +15,9 @@ from panelrisk.plans.modelling.scoring import monthly_risk_alerts
 from panelrisk.plans.preprocessing.jobs import scaled_feature_matrix
 from panelrisk.schema import MEASUREMENTS, STATEMENTS
 from panelrisk.session import jobs_at_once, tasks_for
+from panelrisk.sources.csv import read_exported, write_csv
 from panelrisk.sources.tables import read_statements
-from tests.support import packed
+from tests.support import assert_same_rows, packed
 from tests.test_scale import plan
 
 
@@ -101,3 +102,11 @@ def test_percentiles_sort_in_small_tasks_and_count_months_without_a_shuffle(spar
     history = History.of(statements, STATEMENTS.only(["p_2"]))
     assert "Exchange" not in plan(history.ungrouped_rows)
     assert history.recent(1).ungrouped_rows.count() < history.ungrouped_rows.count() == statements.count()
+
+
+def test_csv_parts_are_bounded_however_large_the_writing_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelrisk.sources.csv.MAX_FIELDS_PER_PART", 50)
+    table = spark.range(100, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    write_csv(table, f"{tmp_path}/table")
+    assert [len(pd.read_csv(part)) for part in tmp_path.glob("table/*.csv")] == [25] * 4
+    assert_same_rows(read_exported(spark, f"{tmp_path}/table", table.schema), table.toArrow())
