@@ -1,5 +1,7 @@
 """What bounds the disk, the shuffles and the task sizes of the heavier jobs."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from panelrisk.ml.learners import BoostedTrees, training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.ml.search import run_trials
+from panelrisk.operators.blocks import full_history_features
 from panelrisk.operators.history import History
 from panelrisk.plans.features.statements import statement_percentiles
 from panelrisk.plans.modelling.scoring import monthly_risk_alerts
@@ -18,7 +21,7 @@ from panelrisk.session import jobs_at_once, tasks_for
 from panelrisk.sources.csv import read_exported, write_csv
 from panelrisk.sources.tables import read_statements
 from tests.support import assert_same_rows, packed
-from tests.test_scale import plan
+from tests.test_scale import LONGEST_COMPILED_METHOD, plan
 
 
 def test_large_scaled_matrices_are_compressed_without_loss(spark, folders, tmp_path):
@@ -110,3 +113,15 @@ def test_csv_parts_are_bounded_however_large_the_writing_task(spark, tmp_path, m
     write_csv(table, f"{tmp_path}/table")
     assert [len(pd.read_csv(part)) for part in tmp_path.glob("table/*.csv")] == [25] * 4
     assert_same_rows(read_exported(spark, f"{tmp_path}/table", table.schema), table.toArrow())
+
+
+def assert_compiled(frame) -> None:
+    assert not re.search(r"- HashAggregate", plan(frame))
+    stages = (code for code in plan(frame, "codegen").split("== Subtree") if "hashAgg_" in code)
+    assert max(int(re.search(r"maxMethodCodeSize:(\d+)", code)[1]) for code in stages) < LONGEST_COMPILED_METHOD
+
+
+def test_the_aggregates_of_the_joined_blocks_are_compiled(spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert_compiled(full_history_features(read_statements(session, folders["small"]), STATEMENTS))
