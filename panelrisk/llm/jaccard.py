@@ -162,9 +162,11 @@ class _Index:
             .groupBy("digest", "size")
             .agg(F.min("doc_id").alias("doc_id"), F.sum("rows").alias("rows"))
         )
-        texts = join_narrow(docs, self._linkable(docs), ["doc_id"]).where(F.col("digest") == _digest())
+        linkable = self._linkable(docs)
+        texts = join_narrow(docs, linkable, ["doc_id"]).where(F.col("digest") == _digest())
         self.texts = materialise(texts.select("doc_id", "text").dropDuplicates(["doc_id"]))
-        self.routes = materialise(rarest_shared(self.texts, join.width, join.ratio))
+        total = linkable.agg(F.sum("size")).first()[0] or 0
+        self.routes = materialise(rarest_shared(self.texts, join.width, join.ratio, total))
         self.places = materialise(self._place())
 
     def _linkable(self, docs: DataFrame) -> DataFrame:
@@ -176,7 +178,7 @@ class _Index:
         # Counts go by id, so they say nothing certain about a text whose id repeats.
         shared = F.col("size") - F.coalesce(F.when(F.col("rows") == 1, F.col("lone")), F.lit(0))
         linkable = self._distinct.join(lone, "doc_id", "left").where(shared * whole >= F.col("size") * part)
-        return materialise(linkable.select("doc_id", "digest"))
+        return materialise(linkable.select("doc_id", "digest", "size"))
 
     def _place(self) -> DataFrame:
         """Documents with the same rarest shingle share a block, unless they are too many for one."""

@@ -10,18 +10,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.batches import Ragged, grouped, offsets_of, sliced_function, slices, split_words, unpacked
 from panelrisk.llm.frames import shuffle_partitions
-from panelrisk.operators.skew import join_lookup
-from panelrisk.session import materialise
 
 # Any large odd number serves to chain the hashes of successive words.
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 # A range of hashes is counted in one task's memory. Within it, 32 bits tell all but a thousandth of them apart.
 _HASHES_PER_RANGE = 4_000_000
+# Exact counts take whole hashes and several arrays beside them, so they are made in smaller lots.
+_HASHES_PER_BATCH = 400_000
 
 
 def _chained(words: np.ndarray, width: int) -> np.ndarray:
@@ -120,30 +120,58 @@ def lone_shingles(docs: DataFrame, width: int, share: float, total: int) -> Data
     )
 
 
-def rarest_shared(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def rarest_shared(docs: DataFrame, width: int, threshold: Fraction, total: int) -> DataFrame:
     """The shingles through which a document can meet a similar one: ``doc_id``, ``size``, ``shingle``, ``reach``.
 
     Two documents share their rarest common shingle and at most those that are more frequent. ``reach`` is the
     size of the largest set for which that many would do; a shingle that would do for no set is left out.
-    """
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ids = batch["doc_id"].to_numpy()
-            for texts in slices(batch["text"]):
-                sets = list(shingle_sets(texts, width))
-                sizes = np.array(list(map(len, sets)))
-                columns = np.repeat(ids[: len(sets)], sizes), np.repeat(sizes, sizes), np.concatenate(sets)
-                yield pa.record_batch(list(columns), ["doc_id", "size", "shingle"])
-                ids = ids[len(sets) :]
-
-    held = docs.mapInArrow(spell_out, "doc_id long, size long, shingle long")
-    shared = materialise(held.groupBy("shingle").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    Documents are dealt into batches of bounded size. Each batch sends its distinct hashes, packed by range, and gets
+    back only their counts in the corpus, so no shingle travels as a row and a common one makes no hot task.
+    ``total`` is the number of shingles in all rows.
+    """
+    batches = max(shuffle_partitions(docs.sparkSession), math.ceil(total / _HASHES_PER_BATCH))
     part, whole = threshold.as_integer_ratio()
-    return (
-        join_lookup(held, shared, ["shingle"], frequency="count")
-        .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
-        .where(F.col("overlap") * whole >= F.col("size") * part)
-        .select("doc_id", "size", "shingle", F.expr(f"overlap * {part + whole} div {part} - size").alias("reach"))
+
+    def range_of(hashes: np.ndarray) -> np.ndarray:
+        """There are as many ranges as batches, and their numbers rise with the hashes."""
+        return ((hashes >> 32) + 2**31) * batches >> 32
+
+    def ask(texts: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(np.concatenate(list(shingle_sets(texts["text"], width))), return_counts=True)
+        used, lengths = np.unique(range_of(hashes), return_counts=True)
+        packed = (Ragged(values, offsets_of(lengths)).packed() for values in (hashes, counts.astype(np.int32)))
+        senders = np.full(len(used), texts["batch"][0].as_py())
+        return pa.table([used, senders, *packed], ["range", "batch", "hashes", "counts"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        hashes, bounds = unpacked(asked["hashes"], np.int64)
+        _, places = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(places, unpacked(asked["counts"], np.int32).values).astype(np.int64)
+        return asked.select(["range", "batch"]).append_column("counts", Ragged(counts[places], bounds).packed())
+
+    def choose(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(texts["text"], width))
+        sizes = np.array(list(map(len, sets)))
+        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        counts = unpacked(answers.sort_by("range")["counts"], np.int64).values[places]
+        rarest, overlaps = [], []
+        for hashes, held in zip(sets, np.split(counts, np.cumsum(sizes)[:-1])):
+            commonest_first = hashes[np.argsort(-held, kind="stable")[: np.count_nonzero(held > 1)]]
+            least = max(-(-len(hashes) * part // whole), 1)
+            rarest.append(commonest_first[least - 1 :])
+            overlaps.append(np.arange(least, len(commonest_first) + 1))
+        ids, sizes = (np.repeat(values, list(map(len, rarest))) for values in (texts["doc_id"].to_numpy(), sizes))
+        reach = np.concatenate(overlaps) * (part + whole) // part - sizes
+        return pa.table({"doc_id": ids, "size": sizes, "shingle": np.concatenate(rarest), "reach": reach})
+
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"))
+    answers = (
+        dealt.groupBy("batch")
+        .applyInArrow(ask, "range long, batch long, hashes binary, counts binary")
+        .groupBy("range")
+        .applyInArrow(answer, "range long, batch long, counts binary")
     )
+    # Fresh column identities keep the sides apart, as both come from one table.
+    dealt, answers = (side.toDF(*side.columns).groupBy("batch") for side in (dealt, answers))
+    return dealt.cogroup(answers).applyInArrow(choose, "doc_id long, size long, shingle long, reach long")

@@ -1,16 +1,19 @@
 """The shingle join against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelrisk.llm import jobs
 from panelrisk.llm.components import connected_components
 from panelrisk.llm.jaccard import JaccardJoin
 from panelrisk.llm.rtree import CountTree, count_vectors
+from panelrisk.llm.shingles import rarest_shared, shingle_sets
 from panelrisk.sources.tables import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -104,3 +107,21 @@ def test_a_shuffled_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(-50, 50), 100)
     roots = connected_components(small_frame(spark, [*zip(nodes, nodes[1:]), (70, 71), (80, 80)], "a LONG, b LONG"))
     assert dict(roots.collect()) == {**dict.fromkeys(range(-49, 50), -50), 71: 70}
+
+
+@pytest.mark.parametrize("total", [0, 20_000_000])
+def test_the_rarest_shingles_are_exact_in_any_number_of_batches_and_need_no_join(spark, texts, total, capsys):
+    sets = [found.tolist() for found in shingle_sets(pa.array(texts), 5)]
+    counts, expected = Counter(shingle for found in sets for shingle in found), []
+    for key, found in enumerate(sets):
+        shared = sorted((-counts[shingle], shingle) for shingle in found if counts[shingle] > 1)
+        expected += [
+            (key, len(found), shingle, overlap * 9 // 4 - len(found))
+            for overlap, (_, shingle) in enumerate(shared, 1)
+            if 5 * overlap >= 4 * len(found)
+        ]
+    docs = small_frame(spark, enumerate(texts), "doc_id BIGINT, text STRING")
+    routes = rarest_shared(docs, 5, Fraction(4, 5), total)
+    routes.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, routes.collect())) == sorted(expected)
