@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelrisk.ml.learners import BoostedTrees, training_table, tree_tasks
 from panelrisk.ml.networks import Network, in_full_blocks
 from panelrisk.ml.search import run_trials
-from panelrisk.operators.blocks import full_history_features
+from panelrisk.operators.blocks import full_history_features, month_rank_features
 from panelrisk.operators.history import History
 from panelrisk.plans.features.statements import statement_percentiles
 from panelrisk.plans.modelling.scoring import monthly_risk_alerts
@@ -125,3 +125,15 @@ def test_the_aggregates_of_the_joined_blocks_are_compiled(spark, folders):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     assert_compiled(full_history_features(read_statements(session, folders["small"]), STATEMENTS))
+
+
+def test_month_ranks_are_aggregated_by_band_and_equal_those_by_cell(spark, strained, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    by_band, by_cell = (
+        month_rank_features(History.of(read_statements(each, folders["odd"]), STATEMENTS.only(MEASUREMENTS[:6])))
+        for each in (session, strained)
+    )
+    assert "avg(value_3" in plan(by_band)
+    assert_compiled(by_band)
+    assert dict(by_band.collect()) == dict(by_cell.collect())
