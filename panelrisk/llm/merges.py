@@ -118,18 +118,18 @@ class Vocabulary:
     def split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
         """Each text as indices, and the distinct words and special tokens that they point to.
 
-        A space before a visible character always starts a word. Texts are cut there first, so that the pattern
-        need only see each distinct stretch once.
+        A space before a visible character starts a word, unless a special token follows. Texts are cut there first,
+        so that the pattern need only see each distinct stretch once.
         """
         data, bounds = unpacked(_well_formed(texts))
-        is_cut = _starts_word(Ragged(data, bounds))
+        is_cut = self._safe_cuts(Ragged(data, bounds))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = Ragged(data, cuts).packed().dictionary_encode()
 
         # For the same reason the distinct stretches can be matched end to end, except where one began a text.
         distinct = unpacked(stretches.dictionary)
-        seams = np.union1d(distinct.offsets[~_starts_word(distinct)[distinct.offsets]], [0])
+        seams = np.union1d(distinct.offsets[~self._safe_cuts(distinct)[distinct.offsets]], [0])
         runs = Ragged(distinct.values, seams).packed().cast(pa.string()).to_pylist()
         found = pa.array(list(chain.from_iterable(map(self._cut, runs))), pa.string())
         words = found.dictionary_encode()
@@ -137,6 +137,13 @@ class Vocabulary:
         indices, offsets = unpacked(by_stretch.packed().take(stretches.indices), np.int32)
         return Ragged(indices, offsets[np.searchsorted(cuts, bounds)]), words.dictionary
 
+    def _safe_cuts(self, texts: Ragged) -> np.ndarray:
+        """A space before a special token belongs to the white space before it, so none that might be one is cut at."""
+        cuts, following = _starts_word(texts), texts.values[1:]
+        for opening in {token.encode()[0] for token in self.special}:
+            cuts[: len(following)] &= following != opening
+        return cuts
+
     @cached_property
     def _special_pattern(self) -> regex.Pattern:
         return regex.compile(f"({'|'.join(map(regex.escape, sorted(self.special, key=len, reverse=True)))})")

@@ -7,7 +7,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,6 +42,7 @@ def packed_ids(library: Tokenizer, text: str | None) -> bytes:
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
+@example(texts=[" ", " <|endoftext|>"])
 def test_splitting_and_merging_give_the_ids_of_the_library(library, vocabulary, texts):
     sequence, words = vocabulary.split(pa.array(texts, pa.string()))
     ids = rows(vocabulary.merge(words))
