@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from panelrisk.ml.learners import BoostedTrees, for_concurrent_trees
-from panelrisk.plans.modelling import searches
+from panelrisk.plans.modelling import boosting, searches
 from panelrisk.session import materialise
 from tests.support import packed
 
@@ -42,3 +42,17 @@ def test_four_trials_have_the_tasks_of_one_fit(spark, table, fits, monkeypatch):
     monkeypatch.setattr(searches, "labelled_baseline", lambda *_, **__: table)
     searches.tune_boosted_regressors(spark, "", time_limit=0, rounds=1)
     assert fits == [(5, 160)] * 4
+
+
+@pytest.fixture
+def cross_validate(spark, folders, table, monkeypatch):
+    """Runs a cross-validated job on the table, for one round."""
+    monkeypatch.setattr(boosting, "labelled_baseline", lambda *_, **__: table)
+    monkeypatch.setattr(boosting, "template_matrix", lambda *_, **__: table.select("customer_id", "features"))
+    return lambda job: job(spark, folders["small"], rounds=1)
+
+
+def test_five_classifiers_have_the_tasks_of_one_fit(cross_validate, fits):
+    scores = cross_validate(boosting.boosted_classifier_submission)
+    assert fits == [(4, 160)] * 5
+    assert scores.where("dataset = 'train' AND prediction BETWEEN 0 AND 1").count() == 200
