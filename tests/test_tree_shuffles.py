@@ -62,3 +62,9 @@ def test_five_importance_models_have_the_tasks_of_one_fit(cross_validate, fits):
     [importance] = cross_validate(boosting.fold_feature_importance).collect()
     assert fits == [(4, 160)] * 5
     assert importance["folds_used"] == 5
+
+
+def test_five_regressors_have_the_tasks_of_one_fit(cross_validate, fits):
+    scores = cross_validate(boosting.boosted_regressor_submission)
+    assert fits == [(4, 160)] * 5
+    assert scores.where("dataset = 'train' AND prediction IS NOT NULL").count() == 200
