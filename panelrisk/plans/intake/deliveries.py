@@ -106,19 +106,27 @@ def _store_model_inputs(spark: SparkSession, data_dir: str, folder: str) -> dict
 
 @job
 def export_parquet_folders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folders: Sequence[str] = (),
+    compress_above: int = 50_000_000,
 ) -> DataFrame:
     """Read Parquet folders of any flat schema as one table, matching columns by name, and export it as CSV.
 
     Writes ``table``. Without ``folders``, the denoised statements and the extended training set are first stored
     below ``stored``, and exported as ``statements`` and ``features``. Returns checksums of every column as read back.
+    Text is several times the size of Parquet, so the parts are compressed, as ``.csv.zst``, if the exports together
+    hold more than ``compress_above`` values.
     """
     folder = output_folder(spark, output_dir, "export-folders")
     exports = {"table": folders} if folders else _store_model_inputs(spark, data_dir, f"{folder}/stored")
+    tables = {name: read_parquet(spark, *paths) for name, paths in exports.items()}
+    values = sum(in_parallel(spark, lambda table: table.count() * len(table.columns), tables.values()))
 
     def export(name: str) -> DataFrame:
-        table = read_parquet(spark, *exports[name])
-        csv.write_csv(cleaning.nan_to_null(table), f"{folder}/{name}")
+        table = tables[name]
+        csv.write_csv(cleaning.nan_to_null(table), f"{folder}/{name}", compress=values > compress_above)
         return column_checksums(csv.read_exported(spark, f"{folder}/{name}", table.schema))
 
     return tagged_union(dict(zip(exports, in_parallel(spark, export, exports))), "export_name")

@@ -3,6 +3,7 @@
 import json
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelrisk.plans.intake import deliveries
@@ -100,3 +101,16 @@ def test_the_stored_model_inputs_survive_their_export(run):
         assert list(run.csv(name).columns) == list(stored.columns) and set(found["row_count"]) == {len(stored)}
         assert found["positive_sum"].dropna().to_dict() == pytest.approx(numbers.astype(float).clip(0).sum().to_dict())
     assert run.rows["export_name"].value_counts().to_dict() == {"features": 921, "statements": 191}
+
+
+def test_a_large_export_is_compressed_and_holds_the_same_text(spark, tmp_path):
+    rows = pd.DataFrame({"x": [0.1 + 0.2, -2.0, None] * 500, "name": ['a,"b"', "two\nlines", " ü"] * 500})
+    rows.to_parquet(tmp_path / "rows")
+    plain, compressed = (
+        deliveries.export_parquet_folders(spark, "", f"{tmp_path}/{name}", [f"{tmp_path}/rows"], compress_above=limit)
+        for name, limit in {"plain": rows.size, "compressed": rows.size - 1}.items()
+    )
+    [text], [packed] = tmp_path.glob("plain/table/*.csv"), tmp_path.glob("compressed/table/*.csv.zst")
+    assert sorted(compressed.collect()) == sorted(plain.collect())
+    assert pa.input_stream(packed).read() == text.read_bytes()
+    assert 3 * packed.stat().st_size < text.stat().st_size
