@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelrisk.ml import search
 from panelrisk.ml.learners import BoostedTrees, for_concurrent_trees
+from panelrisk.operators.splits import train_and_holdout
 from panelrisk.plans.modelling import boosting, searches
 from panelrisk.session import materialise
 from tests.support import packed
@@ -68,3 +70,10 @@ def test_five_regressors_have_the_tasks_of_one_fit(cross_validate, fits):
     scores = cross_validate(boosting.boosted_regressor_submission)
     assert fits == [(4, 160)] * 5
     assert scores.where("dataset = 'train' AND prediction IS NOT NULL").count() == 200
+
+
+def test_a_mixed_search_divides_the_tasks_among_its_boosted_trials_only(table, fits):
+    sides, spaces = train_and_holdout(table), search.regressor_spaces(rounds=1)
+    search.select_regressor(*sides, spaces, time_limit=3_600, max_trials=3)
+    search.select_regressor(*sides, spaces, time_limit=3_600, max_trials=4)
+    assert fits == [(20, 160), (10, 160), (10, 160)]
